@@ -11,9 +11,6 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapTyp
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _PADDED_WORD = r"(?U)\A\s*+(\S*+)\s*+\z"
 
-# Seventeen significant digits identify any double.
-_MAX_DIGITS = 17
-
 # Values this close, relative to their size, differ only by the rounding of the sums that made them.
 CONSTANT_TOLERANCE = 1e-13
 
@@ -85,16 +82,15 @@ def decimal_text(x: Column) -> Column:
 
 
 def _shortest_scientific(size: Column) -> Column:
-    def with_places(places: Column) -> Column:
-        return F.printf(F.concat(F.lit("%."), places.cast("string"), F.lit("e")), size)
-
-    spellings = F.transform(F.sequence(F.lit(0), F.lit(_MAX_DIGITS - 1)), with_places)
-    return F.get(F.filter(spellings, lambda text: text.try_cast("double") == size), 0)
+    """Before Java 19, casts and format strings give surplus digits here; Spark's JSON library does not."""
+    one_digit = F.format_string("%.0E", size)
+    two_or_more = F.reflect(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), size, F.lit(True))
+    return F.when(one_digit.try_cast("double") == size, one_digit).otherwise(two_or_more)
 
 
 def _without_exponent(scientific: Column) -> Column:
-    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
-    whole_places = F.substring_index(scientific, "e", -1).cast("int") + 1
+    digits = F.replace(F.substring_index(scientific, "E", 1), F.lit("."))
+    whole_places = F.substring_index(scientific, "E", -1).cast("int") + 1
     fraction = F.when(F.length(digits) > whole_places, F.substr(digits, whole_places + 1)).otherwise("0")
     below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_places), digits)
     from_one = F.concat(F.rpad(digits, whole_places, "0"), F.lit("."), fraction)

@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 # The fitting code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CURVE_FIELDS = ("base", "amplitude", "rise_day", "rise_rate", "fall_day", "fall_rate", "rmse", "r2")
+CURVE_FIELDS = ("base", "amplitude", "rise_day", "rise_rate", "fall_day", "fall_rate", "peak_day", "rmse", "r2")
 
 # Six parameters need more observations than that, spread over a good part of the year.
 FEWEST_DAYS = 8
 SHORTEST_SPAN = 120
 
-# Limits of base, amplitude, rise day, rise rate, days from rise to fall, and fall rate.
-_LOWER = np.array([-1.0, 0.0, 1.0, 0.02, 20.0, 0.02])
-_UPPER = np.array([1.0, 1.5, 346.0, 0.5, 300.0, 0.5])
+# Limits of the rise day, the rise rate, the days from rise to fall, and the fall rate.
+_TIMING_LIMITS = ([1.0, 0.02, 20.0, 0.02], [346.0, 0.5, 300.0, 0.5])
+
+# Base and amplitude may exceed the observed range by this share of it. Left free, a huge amplitude with
+# a rise and fall that nearly cancel fits as well as the real one.
+_LEVEL_SLACK = 0.25
 
 _STEPS = 40
-_SEASONS_PER_CHUNK = 1000
+_SEASONS_PER_CHUNK = 250
 
 
 def fit_growth_curves(days: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,21 +47,24 @@ def fit_growth_curves(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     spread = days.withColumn("year", F.year("date")).repartition(_task_count(days), *keys, "year")
     seasons = spread.groupBy(*keys, "year").agg(F.count("*").alias("observations"), observed.alias("points"))
     fit = F.pandas_udf(_fit_batch, ", ".join(f"{name} double" for name in CURVE_FIELDS))
-    return seasons.withColumn("curve", fit("points.day", "points.ndvi")).select(*keys, "year", "observations", "curve.*")
+    fitted = seasons.withColumn("curve", fit("points.day", "points.ndvi"))
+    return fitted.select(*keys, "year", "observations", "curve.*")
 
 
 def _task_count(df: DataFrame) -> int:
     spark = df.sparkSession
-    return 2 * spark.sparkContext.defaultParallelism
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _fit_batch(days: pd.Series, values: pd.Series) -> pd.DataFrame:
     results = np.full((len(days), len(CURVE_FIELDS)), np.nan)
+    sizes = np.array([len(d) for d in days])
     usable = np.flatnonzero([len(d) >= FEWEST_DAYS and d[-1] - d[0] >= SHORTEST_SPAN for d in days])
+    # Seasons of similar length share a chunk, so that little of it is padding.
+    usable = usable[np.argsort(sizes[usable])]
     for start in range(0, len(usable), _SEASONS_PER_CHUNK):
         chunk = usable[start : start + _SEASONS_PER_CHUNK]
-        lengths = np.array([len(d) for d in days.iloc[chunk]])
-        present = np.arange(lengths.max()) < lengths[:, None]
+        present = np.arange(sizes[chunk].max()) < sizes[chunk, None]
         t, y = np.zeros(present.shape), np.zeros(present.shape)
         t[present], y[present] = np.concatenate(days.iloc[chunk].tolist()), np.concatenate(values.iloc[chunk].tolist())
         results[chunk] = _fit_padded(t, y, present)
@@ -67,29 +73,34 @@ def _fit_batch(days: pd.Series, values: pd.Series) -> pd.DataFrame:
 
 def _fit_padded(t: np.ndarray, y: np.ndarray, present: np.ndarray) -> np.ndarray:
     """Fit one season per row from several starts, and keep the best of each."""
-    fits, losses = zip(*(_descend(start, t, y, present) for start in _starts(t, y, present)))
-    params, loss = np.array(fits)[np.argmin(losses, axis=0), np.arange(len(t))], np.min(losses, axis=0)
+    low, high = np.min(y, axis=1, where=present, initial=1), np.max(y, axis=1, where=present, initial=-1)
+    slack = _LEVEL_SLACK * (high - low)
+    limits = _parameters(low - slack, 0, *_TIMING_LIMITS[0]), _parameters(high, high - low + slack, *_TIMING_LIMITS[1])
+
+    # First guesses: a season that spans all green days, and one around the greenest day.
+    green = present & (y >= ((low + high) / 2)[:, None])
+    first, last = np.min(t, axis=1, where=green, initial=366), np.max(t, axis=1, where=green, initial=1)
+    greenest = np.min(t, axis=1, where=present & (y == high[:, None]), initial=366)
+    guesses = [(first - 5, last - first + 10), (greenest - 45, 90)]
+    starts = (_parameters(low, high - low, rise, 0.08, length, 0.08) for rise, length in guesses)
+
+    fits, losses = zip(*(_descend(np.clip(start, *limits), *limits, t, y, present) for start in starts))
+    params = np.array(fits)[np.argmin(losses, axis=0), np.arange(len(t))]
+    peak_day = 1 + np.argmax(np.subtract(*_logistics(params, np.arange(1.0, 367.0))), axis=1)
     params[:, 4] += params[:, 2]
-    mean_square, variance = loss / present.sum(axis=1), np.var(y, axis=1, where=present)
+    mean_square, variance = np.min(losses, axis=0) / present.sum(axis=1), np.var(y, axis=1, where=present)
     r2 = 1 - mean_square / np.where(variance > 1e-18, variance, np.nan)
-    return np.column_stack([params, np.sqrt(mean_square), r2])
+    return np.column_stack([params, peak_day, np.sqrt(mean_square), r2])
 
 
-def _starts(t: np.ndarray, y: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
-    """First guesses: a season spanning all green days, and one around the greenest day."""
-    low, high = np.min(y, axis=1, where=present, initial=1), np.max(y, axis=1, where=present, initial=-1)
-    green = present & (y >= ((low + high) / 2)[:, None])
-    first, last = np.min(t, axis=1, where=green, initial=366), np.max(t, axis=1, where=green, initial=1)
-    peak = t[np.arange(len(t)), np.argmax(np.where(present, y, -np.inf), axis=1)]
-    rate = np.full(len(t), 0.08)
-    seasons = [(first - 5, last - first + 10), (peak - 45, np.full(len(t), 90.0))]
-    return [
-        np.clip(np.column_stack([low, high - low, rise, rate, length, rate]), _LOWER, _UPPER)
-        for rise, length in seasons
-    ]
+def _parameters(*values: np.ndarray | float) -> np.ndarray:
+    """A row per season of base, amplitude, rise day, rise rate, days from rise to fall, and fall rate."""
+    return np.column_stack(np.broadcast_arrays(*values))
 
 
-def _descend(params: np.ndarray, t: np.ndarray, y: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _descend(
+    params: np.ndarray, lower: np.ndarray, upper: np.ndarray, t: np.ndarray, y: np.ndarray, present: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Levenberg-Marquardt within the limits, with its own damping for every season."""
 
     def residuals(at: np.ndarray) -> np.ndarray:
@@ -100,12 +111,12 @@ def _descend(params: np.ndarray, t: np.ndarray, y: np.ndarray, present: np.ndarr
     for _ in range(_STEPS):
         slopes = _jacobian(params, t) * present[:, None, :]
         downhill = (slopes @ misfit[:, :, None])[:, :, 0]
-        free = ~(((params <= _LOWER) & (downhill < 0)) | ((params >= _UPPER) & (downhill > 0)))
+        free = ~(((params <= lower) & (downhill < 0)) | ((params >= upper) & (downhill > 0)))
         slopes *= free[:, :, None]
         curvature = slopes @ slopes.transpose(0, 2, 1)
-        curvature += np.eye(len(_LOWER)) * (damping[:, None, None] * curvature + 1e-9)
+        curvature += np.eye(params.shape[1]) * (damping[:, None, None] * curvature + 1e-9)
         step = np.linalg.solve(curvature, (downhill * free)[:, :, None])[:, :, 0]
-        trial = np.clip(params + step, _LOWER, _UPPER)
+        trial = np.clip(params + step, lower, upper)
         trial_misfit = residuals(trial)
         better = (trial_misfit**2).sum(axis=1) < (misfit**2).sum(axis=1)
         params[better], misfit[better] = trial[better], trial_misfit[better]

@@ -146,12 +146,13 @@ class OlsFit:
         below = np.column_stack([np.zeros(self.df_model), self._factor.T / self._scale])
         return float(np.linalg.cond(np.vstack([math.sqrt(self.n) * np.append(1, means), below])))
 
-    def prediction_margin(self) -> Column:
-        """Half the width of the interval that should hold one new observation with a row's features."""
+    def margin(self, for_one_observation: bool) -> Column:
+        """Half the width of the interval, at a row's features, for one new observation or for their mean."""
         offsets = [F.col(name) - mean for name, mean in zip(self.model.slopes, self.moments.mean.tolist())]
         whitened = (sum(offset * weight for offset, weight in zip(offsets, row)) for row in self._whitener.tolist())
         leverage = sum((value**2 for value in whitened), F.lit(1 / self.n))
-        return t_critical(CONFIDENCE, self.df_resid) * F.sqrt(self.ssr / self.df_resid * (1 + leverage))
+        variance = self.ssr / self.df_resid * (1 + leverage if for_one_observation else leverage)
+        return t_critical(CONFIDENCE, self.df_resid) * F.sqrt(variance)
 
 
 def fit_ols(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, cycle
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -34,10 +34,12 @@ class Moments:
         return F.struct(F.count("*"), F.array(*covariances), *per_column)
 
     @classmethod
-    def from_row(cls, row: Row) -> Moments:
+    def from_row(cls, row: Row, width: int | None = None) -> Moments:
+        """The summary of all aggregated columns, or of the first ``width`` of them."""
         n, *arrays = row
         covariances, mean, low, high = (np.array(values, dtype=float) for values in arrays)
-        return cls(n, mean, n * symmetric(covariances, len(mean)), low, high)
+        scatter = n * symmetric(covariances, len(mean))
+        return cls(n, mean[:width], scatter[:width, :width], low[:width], high[:width])
 
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str]) -> Moments:
@@ -50,10 +52,6 @@ class Moments:
         mean = self.mean + shift * (other.n / n)
         return Moments(n, mean, scatter, np.minimum(self.low, other.low), np.maximum(self.high, other.high))
 
-    def select(self, positions: Sequence[int]) -> Moments:
-        at = list(positions)
-        return Moments(self.n, self.mean[at], self.scatter[np.ix_(at, at)], self.low[at], self.high[at])
-
     @property
     def varies(self) -> np.ndarray:
         return self.high - self.low > CONSTANT_TOLERANCE * np.maximum(np.abs(self.low), np.abs(self.high))
@@ -64,6 +62,24 @@ class Moments:
         return np.sqrt(np.diag(self.scatter) / (self.n - 1))
 
 
+def moments_by_variant(
+    df: DataFrame, variants: Sequence[tuple[Sequence[str], Column]], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Summarise several choices of columns and of rows, given as a condition, in one scan.
+
+    One row per key and ``variant`` number, with ``moments`` for :meth:`Moments.from_row`. Stacking the
+    variants keeps the aggregate narrow; one over all their columns would be too large to compile well.
+    """
+    slots = [f"slot_{i}" for i in range(max(len(columns) for columns, _ in variants))]
+
+    def values(number: int, columns: Sequence[str], condition: Column) -> Column:
+        filled = (F.col(name).alias(slot) for slot, name in zip(slots, cycle(columns)))
+        return F.struct(F.when(condition, number).alias("variant"), *filled)
+
+    stacked = df.select(*keys, F.inline(F.array(*(values(i, *variant) for i, variant in enumerate(variants)))))
+    return stacked.where("variant IS NOT NULL").groupBy(*keys, "variant").agg(Moments.aggregate(slots).alias("moments"))
+
+
 def symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
     """A symmetric matrix from its upper triangle, given row by row."""
     matrix = np.zeros((size, size))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from acrewatch.functions.agronomy import fusion_index
 from acrewatch.models.diagnostics import residual_sums, residual_tests
 from acrewatch.models.linear import FitError, OlsFit, fit_ols
-from acrewatch.models.moments import Moments
+from acrewatch.models.moments import Moments, moments_by_variant
 from acrewatch.operators.filters import all_finite, is_positive
 
 log = logging.getLogger(__name__)
@@ -79,23 +79,14 @@ def columns_of(models: Sequence[YieldModel]) -> list[str]:
 
 def fit_all(annual: DataFrame, models: Sequence[YieldModel] = YIELD_MODELS) -> dict[YieldModel, OlsFit]:
     """Fit several models, each on its own rows, in one scan. Those that cannot be fitted are left out."""
-    slots = [f"slot_{i}" for i in range(max(len(model.features) for model in models) + 1)]
-
-    def inputs(index: int, model: YieldModel) -> Column:
-        # Slots that a smaller model does not need repeat the target.
-        names = [*model.features, *[YIELD] * len(slots)]
-        values = (F.col(name).alias(slot) for slot, name in zip(slots, names))
-        return F.when(model.can_learn_from(), F.struct(F.lit(index).alias("model"), *values))
-
-    stacked = with_product(annual).select(F.inline(F.array(*(inputs(*entry) for entry in enumerate(models)))))
-    summaries = dict(stacked.where("model IS NOT NULL").groupBy("model").agg(Moments.aggregate(slots)).collect())
-
+    variants = [([*model.features, YIELD], model.can_learn_from()) for model in models]
+    summaries = dict(moments_by_variant(with_product(annual), variants).collect())
     fits = {}
     for index, model in enumerate(models):
         try:
             if index not in summaries:
                 raise FitError("There are no complete rows")
-            moments = Moments.from_row(summaries[index]).select(range(len(model.features) + 1))
+            moments = Moments.from_row(summaries[index], len(model.features) + 1)
             fits[model] = OlsFit(moments, model.features, model.min_rows, model.standardized)
         except FitError as error:
             log.warning("Leaving out the %s model: %s", model.name, error)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acrewatch.models.linear import FitError, OlsFit
-from acrewatch.models.moments import Moments
+from acrewatch.models.moments import Moments, moments_by_variant
 from acrewatch.sources.inputs import small_table
 
 # One summary per fold is collected and one model per fold is broadcast, so a fold column with more
@@ -25,13 +25,15 @@ def cross_validate(rows: DataFrame, fold: str, target: str, models: Mapping[str,
     are null where the other folds do not determine the model.
     """
     features = list(dict.fromkeys(name for names in models.values() for name in names))
-    summaries = rows.groupBy(fold).agg(Moments.aggregate([*features, target])).take(MOST_FOLDS + 1)
-    if len(summaries) > MOST_FOLDS:
+    variants = [([*used, target], F.lit(True)) for used in models.values()]
+    summaries = moments_by_variant(rows, variants, [fold]).take(len(models) * MOST_FOLDS + 1)
+    if len(summaries) > len(models) * MOST_FOLDS:
         raise ValueError(f"'{fold}' has more than {MOST_FOLDS} values, too many to be folds")
 
     trained = []
-    for (held_out, _), others in zip(summaries, _all_but_each([Moments.from_row(m) for _, m in summaries])):
-        for name, used in models.items():
+    for number, (name, used) in enumerate(models.items()):
+        folds = {row[fold]: Moments.from_row(row.moments, len(used) + 1) for row in summaries if row.variant == number}
+        for held_out, others in zip(folds, _all_but_each(list(folds.values()))):
             entry = {"model": name, fold: held_out, "train_rows": others.n if others else 0}
             trained.append(entry | _weights(others, features, used))
     schema = f"model string, {fold} int, train_rows bigint, intercept double, slopes array<double>"
@@ -67,7 +69,7 @@ def _weights(moments: Moments | None, features: list[str], used: Sequence[str])
     if moments is None:
         return {}
     try:
-        model = OlsFit(moments.select([*map(features.index, used), len(features)]), used).model
+        model = OlsFit(moments, used).model
     except FitError:
         return {}
     return {"intercept": model.intercept, "slopes": [model.slopes.get(name, 0.0) for name in features]}

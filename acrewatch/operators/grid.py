@@ -17,6 +17,7 @@ SIZED_CELL = ("cell_size", *CELL)
 FINEST_CELL = 1 / 16
 _COARSENING = 8
 _CELLS_ACROSS = 4
+MOST_CELLS_ON_LADDER = (_CELLS_ACROSS + 1) ** 2
 
 
 def point_cell(lon: Column, lat: Column, cell_size: Column | float) -> list[Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lookups here have a few numeric columns, so this many rows take well under 200 MB as a hash table.
@@ -16,6 +16,7 @@ CROWDED_ROWS = 256
 
 # An input below this size is read by very few tasks, and is small enough for any one of them.
 SMALL_INPUT_BYTES = 64 << 20
+_MOST_SHARES = 32
 
 
 class KeyProfile(NamedTuple):
@@ -50,7 +51,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], profil
     crowded = broadcast_if_small(sizes.select(*keys, F.ceil(F.sqrt("count")).alias("_slices")), sizes.count())
     slices = F.coalesce("_slices", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(crowded, keys, "left").withColumn("_salt", salt).drop("_slices")
 
     sliced = salted(lookup, F.pmod(F.xxhash64(*lookup.columns), slices))
@@ -59,7 +60,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], profil
 
 
 def spread_small_input(df: DataFrame, *columns: str) -> DataFrame:
-    """Give every core a share of a small input before costly work. Large inputs are left where they are."""
+    """Share a small input among the cores before costly work. Large inputs are left where they are."""
     if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_INPUT_BYTES:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *columns)
+    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, _MOST_SHARES), *columns)

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from acrewatch.functions.geometry import BOUNDS, Box, distance, has_position, polygon_edges
 from acrewatch.functions.numbers import total
-from acrewatch.operators.grid import SIZED_CELL, cover_cells, fitting_cell_size, on_each_grid, point_cell
-from acrewatch.operators.joins import KeyProfile, broadcast_if_small, lookup_join
+from acrewatch.operators.grid import (
+    MOST_CELLS_ON_LADDER,
+    SIZED_CELL,
+    cover_cells,
+    fitting_cell_size,
+    on_each_grid,
+    point_cell,
+)
+from acrewatch.operators.joins import broadcast_if_small, spread_small_input
 
 # Bands are as tall as a county's mean edge, so its edges reach into at most three bands on average.
 _BANDS_PER_EDGE = 3
@@ -23,16 +30,18 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     height, even along a river border of thousands of vertices.
     """
     lon, lat, box = F.col("lon"), F.col("lat"), Box.named()
-    outlines = _banded_outlines(boundaries)
+    vertices = F.flatten("rings")
+    drawn = boundaries.where(F.array_size(vertices) > 0)
+    grids, county_count, vertex_count = drawn.agg(
+        F.collect_set(fitting_cell_size(Box.enclosing(vertices))), F.count("*"), total(F.array_size(vertices))
+    ).first()
+    outlines = _banded_outlines(spread_small_input(drawn, "county_id"))
     cells = cover_cells(outlines.drop("edges"), box, F.col("cell_size"))
-    per_cell = cells.groupBy(*SIZED_CELL).agg(F.count("*").alias("boxes"))
-    grids, rows, largest = per_cell.agg(F.collect_set("cell_size"), F.sum("boxes"), F.max("boxes")).first()
-    vertices = boundaries.agg(total(F.array_size(F.flatten("rings")))).first()[0]
 
     positions = on_each_grid(points.select("lon", "lat").where(has_position(lon, lat)).distinct(), grids)
-    positions = positions.select("*", *point_cell(lon, lat, F.col("cell_size")))
     candidates = (
-        lookup_join(positions, cells, SIZED_CELL, KeyProfile(rows or 0, largest or 0))
+        positions.select("*", *point_cell(lon, lat, F.col("cell_size")))
+        .join(broadcast_if_small(cells, county_count * MOST_CELLS_ON_LADDER), list(SIZED_CELL))
         .where(box.holds(lon, lat))
         .select("lon", "lat", "county_id", _band(lat).alias("band"))
     )
@@ -43,7 +52,7 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     )
     crosses_ray = (y1 <= lat) & (lat < y2) & (lon < x1 + F.try_divide((x2 - x1) * (lat - y1), y2 - y1))
     crossings = (
-        candidates.join(broadcast_if_small(edges, vertices * _BANDS_PER_EDGE), ["county_id", "band"])
+        candidates.join(broadcast_if_small(edges, vertex_count * _BANDS_PER_EDGE), ["county_id", "band"])
         .where(crosses_ray)
         .groupBy("lon", "lat", "county_id")
         .count()
@@ -54,8 +63,7 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def _banded_outlines(boundaries: DataFrame) -> DataFrame:
     """The edges, box, grid and band height of each outline. Of equal outlines only the lowest id can win."""
-    drawn = boundaries.where(F.array_size(F.flatten("rings")) > 0)
-    outlines = drawn.groupBy("rings").agg(F.min("county_id").alias("county_id"))
+    outlines = boundaries.groupBy("rings").agg(F.min("county_id").alias("county_id"))
     shapes = outlines.select(
         "county_id", polygon_edges(F.col("rings")).alias("edges"), *Box.enclosing(F.flatten("rings")).columns()
     )
@@ -74,7 +82,7 @@ def _band(lat: Column) -> Column:
 
 
 def outline_edges(boundaries: DataFrame) -> DataFrame:
-    """Add each county's distinct ``edges`` and an ``outline`` key that is equal where these are.
+    """Add each county's sorted ``edges``, and their 128-bit digest as ``outline``.
 
     Copies of an outline all border each other and the same neighbours. Working per outline keeps
     them from being paired up edge by edge.
@@ -84,8 +92,9 @@ def outline_edges(boundaries: DataFrame) -> DataFrame:
         return (edge["x1"] != edge["x2"]) | (edge["y1"] != edge["y2"])
 
     edges = F.sort_array(F.filter(polygon_edges(F.col("rings")), has_length))
-    outline = F.unhex(F.sha2(F.coalesce(F.col("edges").cast("string"), F.lit("[]")), 256))
-    return boundaries.withColumn("edges", edges).withColumn("outline", outline).drop("rings")
+    digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), "edges")) for seed in (1, 2)))
+    counties = spread_small_input(boundaries, "county_id")
+    return counties.withColumn("edges", edges).withColumn("outline", digest).drop("rings")
 
 
 def shared_borders(counties: DataFrame) -> DataFrame:

@@ -21,18 +21,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def so_far(keys: Sequence[str | Column]) -> WindowSpec:
-    """A key's rows up to and including this date."""
-    return Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+def by_date(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("date")
 
 
-def from_here_on(keys: Sequence[str]) -> WindowSpec:
-    """A key's rows from its last date back to this one.
+def known_around(column: str, keys: Sequence[str]) -> tuple[Column, Column]:
+    """A column's last value before this row and its first after it, skipping nulls.
 
-    Spark extends a frame that starts at the edge of the partition row by row, but evaluates one that
-    ends there afresh for every row. Reversing the order keeps the work linear.
+    Both take one pass in date order. ``first`` over a frame that runs to the end of the series would be
+    evaluated afresh for every row.
     """
-    return Window.partitionBy(*keys).orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    before, after = (F.expr(f"{step}(`{column}`) IGNORE NULLS").over(by_date(keys)) for step in ("lag", "lead"))
+    return before, after
 
 
 def interpolate(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -40,19 +40,18 @@ def interpolate(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
 
     Nulls before a key's first value stay, and nulls after its last value repeat it.
     """
-    row, before, after = F.col("_row"), so_far(keys), from_here_on(keys)
-    anchors, filled = {}, {}
+    row = F.col("_row")
+    known_rows, anchors, filled = {}, {}, {}
     for name in columns:
-        value = F.col(name)
-        known_row = F.when(value.isNotNull(), row)
-        names = [f"_{name}_{part}" for part in ("from", "from_row", "to", "to_row")]
-        nearest = [F.last(c, ignorenulls=True).over(side) for side in (before, after) for c in (value, known_row)]
-        anchors.update(zip(names, nearest))
-        start, start_row, end, end_row = map(F.col, names)
+        known_rows[f"_{name}_row"] = F.when(F.isnotnull(name), row)
+        # Named first, because Spark evaluates a window function once for every mention of it.
+        names = [f"_{name}_{part}" for part in ("start", "end", "start_row", "end_row")]
+        anchors.update(zip(names, [*known_around(name, keys), *known_around(f"_{name}_row", keys)]))
+        start, end, start_row, end_row = map(F.col, names)
         on_line = start + F.try_divide(end - start, end_row - start_row) * (row - start_row)
-        filled[name] = F.coalesce(value, finite_or_null(on_line), start)
-    numbered = df.withColumn("_row", F.row_number().over(before))
-    return numbered.withColumns(anchors).withColumns(filled).select(*df.columns)
+        filled[name] = F.coalesce(name, finite_or_null(on_line), start)
+    numbered = df.withColumn("_row", F.row_number().over(by_date(keys)))
+    return numbered.withColumns(known_rows).withColumns(anchors).withColumns(filled).select(*df.columns)
 
 
 def fill_calendar(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -60,7 +59,7 @@ def fill_calendar(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
     Adds ``observed``, and ``gap_days``, the distance between the two dates that a value came from.
     """
-    in_order = Window.partitionBy(*keys).orderBy("date")
+    in_order = by_date(keys)
     value, span, offset = F.col(column), F.col("span"), F.col("offset")
     spans = df.withColumns(
         {
@@ -79,7 +78,7 @@ def fill_calendar(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 def upper_envelope(df: DataFrame, keys: Sequence[str], column: str, passes: int) -> DataFrame:
     """Add ``envelope``: a three-row mean, taken repeatedly, that may never sink below the observation."""
-    in_order = Window.partitionBy(*keys).orderBy("date")
+    in_order = by_date(keys)
     envelope = F.col("envelope")
     # The mean is null at both ends of a series, and ``greatest`` then keeps the observation.
     smoothed = (F.lag(envelope).over(in_order) + envelope + F.lead(envelope).over(in_order)) / 3
@@ -96,18 +95,19 @@ def with_nearest(
 
     This is a two-sided as-of join, done with running windows so that no pairs of rows are formed.
     """
-    candidate = F.last(F.when(eligible, F.struct("date", *columns)), ignorenulls=True)
-    sides = df.withColumns({"_before": candidate.over(so_far(keys)), "_after": candidate.over(from_here_on(keys))})
+    marked = df.withColumn("_candidate", F.when(eligible, F.struct("date", *columns)))
+    before, after = known_around("_candidate", keys)
+    sides = marked.withColumns({"_before": F.coalesce("_candidate", before), "_after": after})
     behind, ahead = F.datediff("date", "_before.date"), F.datediff("_after.date", "date")
     closest = F.least(behind, ahead, F.lit(max_days))
     nearest = F.when(behind == closest, F.col("_before")).when(ahead == closest, F.col("_after"))
-    return sides.withColumn("nearest", nearest).drop("_before", "_after")
+    return sides.select(*df.columns, nearest.alias("nearest"))
 
 
 def day_runs(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per run of consecutive dates: ``start_date``, ``end_date``, ``days`` and the aggregates."""
     # Within a run, date and row number advance together, so their difference names the run.
-    runs = df.withColumn("_run", F.unix_date("date") - F.row_number().over(so_far(keys)))
+    runs = df.withColumn("_run", F.unix_date("date") - F.row_number().over(by_date(keys)))
     bounds = [F.min("date").alias("start_date"), F.max("date").alias("end_date")]
     return runs.groupBy(*keys, "_run").agg(*bounds, F.count("*").cast("int").alias("days"), *aggregates).drop("_run")
 

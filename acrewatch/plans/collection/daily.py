@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +19,11 @@ SKIPPED_TABLE = "skipped_sites"
 PANELS = {"ndvi": "NDVI", "rvi": "RVI", "vh": "VH", "temp_c": "Temp_C", "precip_mm": "Precip_mm"}
 
 
-@contextmanager
-def reported_series(seen: Observations, store: Store) -> Iterator[DataFrame]:
-    """Store the list of skipped sites and offer the series of the others, from one pass over the pixels."""
+def store_daily(seen: Observations, store: Store) -> DataFrame:
+    """Store the sites' series and the list of skipped sites, from one pass over the pixels."""
     with cached(seen.days()) as days:
-        store.write(SKIPPED_TABLE, seen.skipped(days))
-        yield fill_series(days)
+        store.write(SKIPPED_TABLE, seen.skipped(seen.scene_counts(days)))
+        return store.write(DAILY_TABLE, seen.to_sites(fill_series(days)))
 
 
 def daily_observations(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -44,15 +40,13 @@ def daily_series(
     There is a row for every day that any sensor saw. Sites without optical or without radar scenes are
     listed in ``skipped_sites`` instead.
     """
-    seen, store = Observations.read(spark, data_dir, study), Store(spark, out_dir)
-    with reported_series(seen, store) as series:
-        return store.write(DAILY_TABLE, seen.to_sites(series))
+    return store_daily(Observations.read(spark, data_dir, study), Store(spark, out_dir))
 
 
 def skipped_sites(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The sites that get no series, and whether optical scenes, radar scenes or both are lacking."""
     seen = Observations.read(spark, data_dir, study, REQUIRED_SENSORS)
-    return seen.skipped(seen.days())
+    return seen.skipped(seen.scene_counts(seen.days()))
 
 
 def dashboard_series(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:

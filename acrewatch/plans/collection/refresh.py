@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.functions.dates import utc_midnight
-from acrewatch.operators.features import annual_features
 from acrewatch.operators.series import union_all
 from acrewatch.operators.zonal import ZONE
 from acrewatch.plans.collection.reports import annual_rows
@@ -51,7 +50,8 @@ def refresh_annual_summary(
         table.create_once(first_build)
 
         affected = materialize(touched_sites(seen.where(is_late)), scratch)
-        table.merge(_annual(Observations(affected, seen.feeds, study), harvests, refreshed=True), on=["site_id"])
+        rebuilt = _annual(Observations(affected, seen.feeds, study), harvests, refreshed=True)
+        table.replace(affected, ["site_id"], rebuilt)
     return table.read()
 
 
@@ -63,5 +63,4 @@ def touched_sites(delivery: Observations) -> DataFrame:
 
 
 def _annual(seen: Observations, harvests: Harvests, refreshed: bool) -> DataFrame:
-    features = seen.to_sites(annual_features(seen.series(), [ZONE]))
-    return annual_rows(features, harvests).withColumn("refreshed", F.lit(refreshed))
+    return annual_rows(harvests.attach(seen.site_years())).withColumn("refreshed", F.lit(refreshed))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.functions.labels import location_key
-from acrewatch.operators.features import annual_features, annual_peaks, monthly_means
+from acrewatch.operators.features import annual_features, annual_peaks
 from acrewatch.operators.zonal import ZONE
-from acrewatch.plans.collection.daily import reported_series
+from acrewatch.plans.collection.daily import SKIPPED_TABLE
 from acrewatch.plans.counties import Harvests
-from acrewatch.plans.observations import Observations
+from acrewatch.plans.observations import SCENE_COUNTS, Observations, fill_days, without_skipped
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.store import Store
+from acrewatch.sources.workspace import materialize, scratch_folder
 
 ANNUAL_TABLE = "annual_summary"
 MONTHLY_TABLE = "monthly_data"
@@ -52,9 +53,9 @@ PEAK_CSV = {
 }
 
 
-def annual_rows(features: DataFrame, harvests: Harvests, july_temp: bool = False) -> DataFrame:
-    """The annual table from the sites' annual features."""
-    located = harvests.attach(features).withColumn("location", location_key(F.col("lon"), F.col("lat")))
+def annual_rows(site_years: DataFrame, july_temp: bool = False) -> DataFrame:
+    """The columns of the annual table, from annual features with their harvests attached."""
+    located = site_years.withColumn("location", location_key(F.col("lon"), F.col("lat")))
     return located.select("site_id", *ANNUAL_CSV, *(["july_temp"] if july_temp else []))
 
 
@@ -85,10 +86,13 @@ def annual_summary(
     about the harvest. ``july_temp`` adds the mean July temperature, which one of the models needs.
     """
     seen, harvests = Observations.read(spark, data_dir, study), Harvests.read(spark, data_dir, study)
+    # Skipped sites are carried along to this small table, so that listing them costs no second pass.
+    features = annual_features(fill_days(seen.days()), [ZONE, *SCENE_COUNTS])
     store = Store(spark, out_dir)
-    with reported_series(seen, store) as series:
-        features = seen.to_sites(annual_features(series, [ZONE]))
-        return store_annual(store, annual_rows(features, harvests, july_temp))
+    with scratch_folder(spark) as scratch:
+        site_years = materialize(harvests.attach(seen.to_sites(features)), scratch)
+        store.write(SKIPPED_TABLE, seen.skipped(site_years.select("site_id", *SCENE_COUNTS).distinct()))
+        return store_annual(store, annual_rows(without_skipped(site_years), july_temp))
 
 
 def monthly_report(
@@ -96,7 +100,7 @@ def monthly_report(
 ) -> DataFrame:
     """Store each site's monthly precipitation total and its mean temperature, indices and backscatter."""
     seen = Observations.read(spark, data_dir, study)
-    return store_monthly(Store(spark, out_dir), seen.to_sites(monthly_means(seen.series(), [ZONE])))
+    return store_monthly(Store(spark, out_dir), seen.site_months())
 
 
 def annual_peak_report(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from acrewatch.operators.features import annual_features, monthly_means, with_year
 from acrewatch.operators.series import union_all
-from acrewatch.plans.collection.daily import DAILY_TABLE, reported_series
+from acrewatch.plans.collection.daily import DAILY_TABLE, store_daily
 from acrewatch.plans.collection.reports import ANNUAL_TABLE, MONTHLY_TABLE, annual_rows, store_annual, store_monthly
 from acrewatch.plans.counties import Harvests
 from acrewatch.plans.observations import Observations
@@ -31,10 +31,9 @@ def collection_run(
     """
     seen, harvests = Observations.read(spark, data_dir, study), Harvests.read(spark, data_dir, study)
     store = Store(spark, out_dir)
-    with reported_series(seen, store) as series:
-        daily = store.write(DAILY_TABLE, seen.to_sites(series))
+    daily = store_daily(seen, store)
     monthly = store_monthly(store, monthly_means(daily, ["site_id"]))
-    annual = store_annual(store, annual_rows(annual_features(daily, ["site_id"]), harvests, july_temp))
+    annual = store_annual(store, annual_rows(harvests.attach(annual_features(daily, ["site_id"])), july_temp))
     return union_all(
         [
             _describe(DAILY_TABLE, with_year(daily), "ndvi"),

@@ -1,9 +1,10 @@
 """The stored tables in the forms that clients and readers need."""
 
 from acrewatch.plans.exports.display import annual_display_table
-from acrewatch.plans.exports.records import annual_json_export, monthly_json_export
+from acrewatch.plans.exports.records import annual_csv_export, annual_json_export, monthly_json_export
 
 __all__ = [
+    "annual_csv_export",
     "annual_display_table",
     "annual_json_export",
     "monthly_json_export",

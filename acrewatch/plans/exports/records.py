@@ -5,15 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatch.operators.features import monthly_means
-from acrewatch.operators.zonal import ZONE
-from acrewatch.plans.collection.reports import MONTHLY_TABLE
+from acrewatch.functions.numbers import finite_or_null
+from acrewatch.plans.collection.reports import ANNUAL_CSV, MONTHLY_TABLE
 from acrewatch.plans.observations import Observations
 from acrewatch.settings import DEFAULT_STUDY, Study
-from acrewatch.sources.annual_table import ARCHIVE, with_row_id
+from acrewatch.sources.annual_table import ARCHIVE, read_annual, with_row_id
 from acrewatch.sources.inputs import read_table
 from acrewatch.sources.store import Store
 
+# Where the archive names a column of the annual CSV differently.
+_ARCHIVE_NAMES = {"location": "location_key", "year": "crop_year", "yield": "yield_bu_acre"}
+
+
+def annual_csv_export(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, table: str = ARCHIVE
+) -> DataFrame:
+    """Export a stored site-year table as CSV under the current captions, and return it as read back.
+
+    Rows keep their stored order, and every missing or non-finite number becomes an empty field.
+    """
+    header = {_ARCHIVE_NAMES.get(column, column): caption for column, caption in ANNUAL_CSV.items()}
+    annual = read_annual(spark, data_dir, ["row_id", *header], table)
+    numbers = {name: finite_or_null(F.col(name)) for name, kind in annual.dtypes if kind == "double"}
+    path = Store(spark, out_dir).write_csv(table, annual.withColumns(numbers), ["row_id"], header)
+    return spark.read.csv(path, annual.select(*header).schema, header=True, escape='"')
+
 
 def annual_json_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, table: str = ARCHIVE
@@ -33,7 +49,7 @@ def monthly_json_export(
 ) -> DataFrame:
     """Store the monthly report, export it as JSON lines, and return each written record with its values."""
     seen, store = Observations.read(spark, data_dir, study), Store(spark, out_dir)
-    store.write(MONTHLY_TABLE, seen.to_sites(monthly_means(seen.series(), [ZONE])))
+    store.write(MONTHLY_TABLE, seen.site_months())
     monthly = store.read(MONTHLY_TABLE)
     records = store.write_json(MONTHLY_TABLE, monthly)
     return records.withColumn("members", F.from_json("record", monthly.schema)).select("members.*", "record")

@@ -1,7 +1,7 @@
 """County yields, and the sites set against them."""
 
 from acrewatch.plans.harvest.county import county_yield_trends, county_yields, neighbour_yield_fill
-from acrewatch.plans.harvest.regional import month_yield_correlations, regional_crop_summary, weakest_sites
+from acrewatch.plans.harvest.regional import month_yield_correlations, regional_crop_summary, site_yields, weakest_sites
 
 __all__ = [
     "county_yield_trends",
@@ -9,5 +9,6 @@ __all__ = [
     "month_yield_correlations",
     "neighbour_yield_fill",
     "regional_crop_summary",
+    "site_yields",
     "weakest_sites",
 ]

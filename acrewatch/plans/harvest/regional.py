@@ -22,6 +22,15 @@ MONTHLY_MEASURES = ["ndvi", "rvi", "vh", "temp_c", "precip_mm"]
 FEWEST_USUAL_YEARS = 3
 
 
+def site_yields(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The reported corn yields of each site's county, which a dashboard draws as bars behind the greenness.
+
+    This needs no imagery, so it also covers the sites that the collection skips.
+    """
+    harvests = Harvests.read(spark, data_dir, study)
+    return harvests.located_sites.join(harvests.yields, COUNTY).select("site_id", *COUNTY, "year", "yield")
+
+
 def regional_crop_summary(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
     """July greenness and yield per year for each county, each state and the whole map.
 
@@ -29,7 +38,7 @@ def regional_crop_summary(spark: SparkSession, data_dir: str, *, study: Study =
     one figure.
     """
     seen, harvests = Observations.read(spark, data_dir, study), Harvests.read(spark, data_dir, study)
-    site_years = harvests.attach(seen.to_sites(annual_features(seen.series(), [ZONE])))
+    site_years = harvests.attach(seen.site_years())
     green = F.when(is_positive("july_ndvi"), F.col("july_ndvi"))
     counties = site_years.fillna({"state_name": UNKNOWN}).groupBy("year", *COUNTY).agg(
         F.count("*").alias("sites"),
@@ -45,7 +54,8 @@ def regional_crop_summary(spark: SparkSession, data_dir: str, *, study: Study =
         F.count("yield").alias("yield_counties"),
         F.avg("yield").alias("mean_yield"),
     )
-    return regions.fillna(ALL, COUNTY).select("year", "scope", *COUNTY, "sites", "july_ndvi", "yield_counties", "mean_yield")
+    named = regions.fillna(ALL, COUNTY)
+    return named.select("year", "scope", *COUNTY, "sites", "july_ndvi", "yield_counties", "mean_yield")
 
 
 def month_yield_correlations(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -74,5 +84,6 @@ def weakest_sites(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_
     )
     states = read_located_sites(spark, data_dir).where("state_name IS NOT NULL")
     # Rounded ratios make sites that differ only by floating-point noise tie.
-    ranked = top_n(seen.to_sites(ratios).join(states, "site_id"), ["state_name", "year"], [F.round("ratio", 9), "site_id"], places)
+    weakest_first = [F.round("ratio", 9), "site_id"]
+    ranked = top_n(seen.to_sites(ratios).join(states, "site_id"), ["state_name", "year"], weakest_first, places)
     return ranked.select("state_name", "year", "place", "site_id", "july_ndvi", "usual_ndvi", "ratio")

@@ -85,7 +85,8 @@ def cloud_limit_sweep(
     seen = Observations.read(spark, data_dir, study, ["optical"])
     strictest = F.coalesce(*(F.when(F.col("cloud_pct") < limit, limit) for limit in sorted(limits)))
     pixels = clear_pixels(seen.feeds["optical"], replace(study, cloud_limit=max(limits)))
-    totals = zonal_totals(seen.match(pixels.withColumn("strictest", strictest)), ["ndvi"], keys=[*SCENE_KEY, "strictest"])
+    matched = seen.match(pixels.withColumn("strictest", strictest))
+    totals = zonal_totals(matched, ["ndvi"], keys=[*SCENE_KEY, "strictest"])
     passed = totals.withColumn("cloud_limit", F.explode(F.lit(sorted(set(limits))))).where("cloud_limit >= strictest")
     scenes = add_totals(passed.drop("strictest"), [*SCENE_KEY, "cloud_limit"])
     days = scenes.groupBy(ZONE, "date", "cloud_limit").agg(F.avg(zonal_mean("ndvi")).alias("ndvi"))

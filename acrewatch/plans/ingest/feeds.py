@@ -10,6 +10,7 @@ from acrewatch.functions.numbers import total
 from acrewatch.operators.filters import all_finite, in_period
 from acrewatch.operators.joins import spread_small_input
 from acrewatch.operators.series import union_all
+from acrewatch.plans.observations import stack_feeds
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.inputs import read_feeds, read_input
 from acrewatch.sources.schemas import SENSOR_BANDS
@@ -26,10 +27,8 @@ def load_observations(
     Both go through one write, so the feeds are read once: the table ``observations`` has the folders
     ``shelf=accepted`` and ``shelf=quarantined``. Returns the stored row and scene counts per outcome.
     """
-    judged = union_all(
-        raw.withColumns({"sensor": F.lit(sensor), "outcome": _outcome(sensor, study)})
-        for sensor, raw in read_feeds(spark, data_dir).items()
-    )
+    feeds = read_feeds(spark, data_dir)
+    judged = stack_feeds({sensor: raw.withColumn("outcome", _outcome(sensor, study)) for sensor, raw in feeds.items()})
     shelf = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantined")
     shelved = judged.withColumns({"shelf": shelf, "year": F.year(utc_date(F.col("ts")))})
     folders = ["shelf", "sensor", "year"]
@@ -59,8 +58,7 @@ def scene_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     again, and the first and last arrival show how late it was.
     """
     key = ["sensor", "scene_id"]
-    feeds = read_feeds(spark, data_dir, ["optical", "radar"])
-    pixels = union_all(raw.withColumn("sensor", F.lit(sensor)) for sensor, raw in feeds.items())
+    pixels = stack_feeds(read_feeds(spark, data_dir, ["optical", "radar"]))
     # Counting the two kinds of distinct values apart spares shuffling every pixel once for each.
     deliveries = pixels.groupBy(*key, "ingested_at").agg(F.count("*").alias("rows"))
     positions = pixels.select(*key, "lon", "lat").distinct()

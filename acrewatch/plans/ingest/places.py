@@ -62,5 +62,5 @@ def load_boundaries(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     is_usable = F.col("status").isin("ok", "unclosed")
     closed = counties.where(is_usable).withColumn("rings", F.transform("rings", close_ring))
     store = Store(spark, out_dir)
-    stored = [store.write("usable_boundaries", closed), store.write("quarantined_boundaries", counties.where(~is_usable))]
-    return union_all(stored).drop("rings")
+    quarantined = store.write("quarantined_boundaries", counties.where(~is_usable))
+    return store.write("usable_boundaries", closed).unionByName(quarantined).drop("rings")

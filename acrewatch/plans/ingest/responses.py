@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatch.sources.inputs import read_input
+from acrewatch.plans.counties import read_responses
 from acrewatch.sources.store import Store
 from acrewatch.sources.yield_responses import record_texts, unpack_records, with_outcome
 
@@ -15,7 +15,7 @@ def load_yield_records(spark: SparkSession, data_dir: str, *, out_dir: str | Non
 
     Responses without a readable data array are set aside with their body and the reason.
     """
-    responses, store = read_input(spark, data_dir, "yield_responses"), Store(spark, out_dir)
+    responses, store = read_responses(spark, data_dir), Store(spark, out_dir)
     store.write("unreadable_responses", with_outcome(responses.where(record_texts(F.col("payload")).isNull())))
     return store.write("yield_records", unpack_records(responses))
 
@@ -25,7 +25,7 @@ def yield_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This tells requests that are worth repeating from figures that the service withholds.
     """
-    responses = with_outcome(read_input(spark, data_dir, "yield_responses"))
+    responses = with_outcome(read_responses(spark, data_dir))
     return responses.groupBy("state_name", "county_name", "crop_year").agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("outcome") == "ok").alias("ok_attempts"),

@@ -41,8 +41,8 @@ class WeatherRevisions:
             F.max("ingested_at").alias("ingested_at"),
             F.count_distinct("ingested_at").alias("versions"),
         )
-        # A revision may correct the date too, and with it the part of the table that the value lies in.
-        self.current.merge(newest, on=PIXEL_KEY, also_remove=earlier)
+        # A revision may correct the date too, so the old versions say where else the value may be stored.
+        self.current.replace(versions, PIXEL_KEY, newest)
         return versions
 
 

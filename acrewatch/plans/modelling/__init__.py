@@ -3,7 +3,7 @@
 Every job takes the name of that ``table``, and accepts the column names of its earlier versions.
 """
 
-from acrewatch.plans.modelling.analysis import fusion_analysis, peak_analysis
+from acrewatch.plans.modelling.analysis import fusion_analysis, peak_analysis, yield_trend_bands
 from acrewatch.plans.modelling.forecasts import forecast_site_yields, forecast_unreported_yields
 from acrewatch.plans.modelling.holdouts import county_fold_validation, nonlinear_yield_model, year_out_validation
 from acrewatch.plans.modelling.regressions import (
@@ -15,6 +15,7 @@ from acrewatch.plans.modelling.regressions import (
     water_heat_yield_model,
 )
 from acrewatch.plans.modelling.report import (
+    collected_yield_report,
     interaction_predictions,
     standardized_features,
     yield_report,
@@ -31,6 +32,7 @@ from acrewatch.plans.modelling.variants import (
 
 __all__ = [
     "bootstrap_model_intervals",
+    "collected_yield_report",
     "county_fold_validation",
     "forecast_site_yields",
     "forecast_unreported_yields",
@@ -53,4 +55,5 @@ __all__ = [
     "yield_report_accuracy",
     "yield_report_impact",
     "yield_report_label_errors",
+    "yield_trend_bands",
 ]

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.functions.agronomy import fusion_index
-from acrewatch.models.presets import PEAK, YIELD
+from acrewatch.models.presets import PEAK, YIELD, YieldModel, fit_all
 from acrewatch.operators.filters import complete_cases
+from acrewatch.operators.series import union_all
 from acrewatch.operators.statistics import correlation_matrix
 from acrewatch.sources.annual_table import ARCHIVE, read_annual
+from acrewatch.sources.inputs import small_table
+
+_BAND_SCHEMA = "measure string, step int, value double, trend_yield double, ci_low double, ci_high double"
 
 
 def peak_analysis(spark: SparkSession, data_dir: str, *, table: str = ARCHIVE) -> DataFrame:
@@ -25,6 +30,24 @@ def fusion_analysis(spark: SparkSession, data_dir: str, *, table: str = ARCHIVE)
     return relate_to_yield(_peaks_with_fusion(spark, data_dir, table), ["max_rvi", "fusion"])
 
 
+def yield_trend_bands(spark: SparkSession, data_dir: str, *, table: str = ARCHIVE, steps: int = 20) -> DataFrame:
+    """The trend line of yield on each peak and on their fusion, with its 95% confidence band, for charting.
+
+    Each line is given at evenly spaced values from the measure's lowest to its highest. A measure with
+    fewer than three rows or without variation has no line.
+    """
+    lines = [YieldModel(name, (name,), min_rows=3) for name in (*PEAK.features, "fusion")]
+    bands = [small_table(spark, [], _BAND_SCHEMA)]
+    for line, fit in fit_all(_peaks_with_fusion(spark, data_dir, table), lines).items():
+        values = np.linspace(fit.moments.low[0], fit.moments.high[0], steps + 1)
+        points = [{"measure": line.name, "step": step, "value": value} for step, value in enumerate(values)]
+        trend, margin = fit.model.predicted(), fit.margin(for_one_observation=False)
+        band = {"trend_yield": trend, "ci_low": trend - margin, "ci_high": trend + margin}
+        grid = small_table(spark, points, _BAND_SCHEMA).withColumn(line.name, F.col("value"))
+        bands.append(grid.withColumns(band).drop(line.name))
+    return union_all(bands)
+
+
 def relate_to_yield(measures: DataFrame, trends_on: Sequence[str]) -> DataFrame:
     """The correlations of all columns among rows with a yield, with lines for yield on the chosen ones."""
     matrix = correlation_matrix(complete_cases(measures, [YIELD]), measures.columns)

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from acrewatch.models.linear import LinearModel
 from acrewatch.models.presets import WATER_HEAT, YIELD
-from acrewatch.operators.features import annual_features
 from acrewatch.operators.filters import all_finite
-from acrewatch.operators.zonal import ZONE
 from acrewatch.plans.counties import Harvests
 from acrewatch.plans.modelling.report import ROW_KEY
 from acrewatch.plans.observations import Observations
@@ -30,9 +28,12 @@ def forecast_unreported_yields(
     model = replace(WATER_HEAT, min_rows=len(WATER_HEAT.features) + 2)
     annual = read_annual(spark, data_dir, [*ROW_KEY, *model.columns], table)
     fit = model.fit(annual)
-    predicted, margin = fit.model.predicted(), fit.prediction_margin()
+    predicted, margin = fit.model.predicted(), fit.margin(for_one_observation=True)
     forecasts = annual.where(model.can_score() & ~all_finite([YIELD])).select(
-        *ROW_KEY, predicted.alias("predicted"), (predicted - margin).alias("pi_low"), (predicted + margin).alias("pi_high")
+        *ROW_KEY,
+        predicted.alias("predicted"),
+        (predicted - margin).alias("pi_low"),
+        (predicted + margin).alias("pi_high"),
     )
     return Store(spark, out_dir).write("unreported_yield_forecasts", forecasts)
 
@@ -52,7 +53,7 @@ def forecast_site_yields(
     seen, harvests = Observations.read(spark, data_dir, study), Harvests.read(spark, data_dir, study)
     store = Store(spark, out_dir)
     WATER_HEAT.fit(read_annual(spark, data_dir, WATER_HEAT.columns, table)).model.save(store, MODEL_TABLE)
-    site_years = harvests.attach(seen.to_sites(annual_features(seen.series(), [ZONE])))
+    site_years = harvests.attach(seen.site_years())
     return store.write("site_yield_forecasts", score_site_years(site_years, LinearModel.load(store, MODEL_TABLE)))
 
 

@@ -9,6 +9,7 @@ from acrewatch.models.presets import JULY, PEAK, SYNERGY, WATER_HEAT, YIELD, col
 from acrewatch.models.splines import fit_splines
 from acrewatch.models.validation import cross_validate
 from acrewatch.operators.filters import complete_cases, is_positive
+from acrewatch.operators.joins import broadcast_if_small
 from acrewatch.operators.ranking import number_in_order
 from acrewatch.operators.yields import COUNTY
 from acrewatch.sources.annual_table import ARCHIVE, read_annual
@@ -32,7 +33,8 @@ def county_fold_validation(spark: SparkSession, data_dir: str, *, table: str = A
     annual = read_annual(spark, data_dir, [*COUNTY, *columns], table).dropna(subset=COUNTY)
     rows = with_product(complete_cases(annual, columns).where(is_positive("july_ndvi")))
     numbered = number_in_order(rows.select(*COUNTY).distinct(), COUNTY)
-    dealt = rows.join(numbered.select(*COUNTY, (F.col("number") % folds).cast("int").alias("fold")), COUNTY)
+    county_folds = numbered.select(*COUNTY, (F.col("number") % folds).cast("int").alias("fold"))
+    dealt = rows.join(broadcast_if_small(county_folds, numbered.count()), COUNTY)
     errors = cross_validate(dealt, "fold", YIELD, {model.name: model.features for model in RIVAL_MODELS})
     return errors.drop("train_rows", "bias")
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from acrewatch.functions.labels import impact_direction, year_location_label
 from acrewatch.models.presets import INTERACTION, STANDARDIZED, YIELD, YieldModel
 from acrewatch.operators.statistics import standardize, value_range
+from acrewatch.plans.collection.reports import ANNUAL_TABLE, annual_summary
+from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.annual_table import ARCHIVE, read_annual
 from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
@@ -72,6 +74,15 @@ def yield_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     return store.write("yield_report", report.errors())
 
 
+def collected_yield_report(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The whole way from raw observations to the report: store the annual table, then report on it."""
+    root = Store(spark, out_dir).root
+    annual_summary(spark, data_dir, out_dir=root, study=study)
+    return yield_report(spark, root, out_dir=root, table=ANNUAL_TABLE)
+
+
 def yield_report_accuracy(spark: SparkSession, data_dir: str, *, table: str = ARCHIVE) -> DataFrame:
     """One row on how closely fitted yields follow actual ones: R², their trend line and their joint range."""
     return YieldReport.read(spark, data_dir, table).accuracy()

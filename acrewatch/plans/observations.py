@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from acrewatch.functions.agronomy import has_ndvi, kelvin_to_celsius, metres_to_mm, ndvi, rvi
 from acrewatch.functions.dates import utc_date
-from acrewatch.functions.numbers import finite_or_null, total
+from acrewatch.functions.numbers import finite_or_null
+from acrewatch.operators.features import annual_features, monthly_means
 from acrewatch.operators.filters import filter_cloud_cover, filter_date_range
 from acrewatch.operators.joins import spread_small_input
-from acrewatch.operators.series import interpolate, union_all
+from acrewatch.operators.series import by_date, interpolate, union_all
 from acrewatch.operators.zonal import SCENE_KEY, ZONE, Zones, zonal_mean, zonal_totals
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.inputs import read_feeds, read_input
@@ -27,6 +28,7 @@ MEASURES = {"optical": ("ndvi",), "radar": ("vv", "vh"), "weather": ("temp_c", "
 
 # A site without a scene from each of these has no series. Weather may be absent.
 REQUIRED_SENSORS = ("optical", "radar")
+SCENE_COUNTS = [f"{sensor}_scenes" for sensor in REQUIRED_SENSORS]
 
 
 def _measure_values(sensor: str) -> list[Column]:
@@ -55,6 +57,11 @@ def clear_pixels(optical: DataFrame, study: Study) -> DataFrame:
     return readings("optical", usable, study).withColumn("year", F.year("date"))
 
 
+def stack_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Several sensors' rows in one table, told apart by ``sensor``."""
+    return union_all(rows.withColumn("sensor", F.lit(sensor)) for sensor, rows in feeds.items())
+
+
 def align_days(totals: Mapping[str, DataFrame]) -> DataFrame:
     """From each sensor's scene totals: one row per zone and date that any of them saw.
 
@@ -72,18 +79,27 @@ def align_days(totals: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def fill_series(days: DataFrame) -> DataFrame:
-    """The gap-filled series of the zones that have the required sensors, from :func:`align_days`.
+def fill_days(days: DataFrame) -> DataFrame:
+    """Fill the gaps of :func:`align_days`. The ``SCENE_COUNTS`` become those of the whole zone.
 
     Precipitation is interpolated like the rest and only then set to 0, which leaves just the days before
     the first record dry. The radar index comes last, from the filled bands.
     """
     measures = [name for names in MEASURES.values() for name in names]
-    whole_zone = Window.partitionBy(ZONE).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    fewest_scenes = F.least(*(F.max(f"{sensor}_scenes").over(whole_zone) for sensor in REQUIRED_SENSORS))
-    marked = days.select(ZONE, "date", *measures, (fewest_scenes > 0).alias("complete"))
-    filled = interpolate(marked, [ZONE], measures).where("complete").drop("complete")
-    return filled.fillna({"precip_mm": 0.0}).withColumn("rvi", rvi(F.col("vv"), F.col("vh")))
+    whole_zone = by_date([ZONE]).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = days.select(ZONE, "date", *measures, *(F.sum(name).over(whole_zone).alias(name) for name in SCENE_COUNTS))
+    filled = interpolate(counted, [ZONE], measures).fillna({"precip_mm": 0.0})
+    return filled.withColumn("rvi", rvi(F.col("vv"), F.col("vh")))
+
+
+def without_skipped(rows: DataFrame) -> DataFrame:
+    """The rows whose ``SCENE_COUNTS`` show all required sensors, without these counts."""
+    return rows.where(F.least(*SCENE_COUNTS) > 0).drop(*SCENE_COUNTS)
+
+
+def fill_series(days: DataFrame) -> DataFrame:
+    """The gap-filled series of the zones that have the required sensors."""
+    return without_skipped(fill_days(days))
 
 
 class Observations:
@@ -131,11 +147,19 @@ class Observations:
     def series(self) -> DataFrame:
         return fill_series(self.days())
 
-    def skipped(self, days: DataFrame) -> DataFrame:
-        """The sites that have no series, given the zones' observed ``days``, with counts and a reason."""
-        counts = [total(F.col(f"{sensor}_scenes")).alias(f"{sensor}_scenes") for sensor in REQUIRED_SENSORS]
-        seen = self.to_sites(days.groupBy(ZONE).agg(*counts))
-        every_site = union_all([seen, self.sites.select("site_id")]).groupBy("site_id").agg(*counts)
+    def site_months(self) -> DataFrame:
+        return self.to_sites(monthly_means(self.series(), [ZONE]))
+
+    def site_years(self) -> DataFrame:
+        return self.to_sites(annual_features(self.series(), [ZONE]))
+
+    def scene_counts(self, days: DataFrame) -> DataFrame:
+        """The ``SCENE_COUNTS`` of each site that occurs in the zones' observed ``days``."""
+        return self.to_sites(days.groupBy(ZONE).agg(*(F.sum(name).alias(name) for name in SCENE_COUNTS)))
+
+    def skipped(self, scene_counts: DataFrame) -> DataFrame:
+        """The sites that have no series, with their counts and the ``reason``."""
+        every_site = self.sites.select("site_id").join(scene_counts, "site_id", "left").fillna(0, SCENE_COUNTS)
         no_optical, no_radar = F.col("optical_scenes") == 0, F.col("radar_scenes") == 0
         reason = F.when(no_optical & no_radar, "neither").when(no_optical, "no_optical").otherwise("no_radar")
         return every_site.where(no_optical | no_radar).withColumn("reason", reason)

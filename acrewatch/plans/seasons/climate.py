@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acrewatch.functions.agronomy import gdd
@@ -42,7 +42,7 @@ def season_progress(spark: SparkSession, data_dir: str, *, study: Study = DEFAUL
     days = with_year(filter_calendar(seen.series(), months=(first_month - 1, last_month)))
     by_day, counts = Window.partitionBy(ZONE, "year").orderBy("day"), in_season(F.col("date"))
 
-    def to_date(amount):
+    def to_date(amount: Column) -> Column:
         return F.sum(F.coalesce(F.when(counts, amount), F.lit(0.0))).over(by_day)
 
     progress = days.withColumn("day", F.unix_date("date")).select(

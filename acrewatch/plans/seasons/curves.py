@@ -37,7 +37,8 @@ def seasonal_ndvi_models(spark: SparkSession, data_dir: str, *, study: Study = D
 
     fit = F.when((F.col("n") >= FEWEST_WAVE_DAYS) & (F.col("span") >= SHORTEST_WAVE_SPAN), F.col("fit"))
     amplitude = F.hypot("fit.cosine", "fit.sine").alias("amplitude")
-    return seen.to_sites(fits.withColumn("fit", fit).select(ZONE, "n", "fit.intercept", "fit.trend", amplitude, "fit.rmse"))
+    waves = fits.withColumn("fit", fit).select(ZONE, "n", "fit.intercept", "fit.trend", amplitude, "fit.rmse")
+    return seen.to_sites(waves)
 
 
 def growth_curve_fit(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:

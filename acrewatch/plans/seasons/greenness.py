@@ -31,7 +31,8 @@ def crop_phenology(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT
     green_date = F.when(ndvi >= F.col("threshold") - PEAK_TOLERANCE, date)
     seasons = (
         with_year(fill_calendar(seen.green_days(), [ZONE], "ndvi"))
-        .withColumns({"peak": F.max(ndvi).over(year), "threshold": (F.min(ndvi).over(year) + F.max(ndvi).over(year)) / 2})
+        .withColumns({"trough": F.min(ndvi).over(year), "peak": F.max(ndvi).over(year)})
+        .withColumn("threshold", (F.col("trough") + F.col("peak")) / 2)
         .withColumns({"first": F.min(green_date).over(year), "last": F.max(green_date).over(year)})
         .groupBy(ZONE, "year")
         .agg(

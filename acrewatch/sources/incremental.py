@@ -7,14 +7,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
 from acrewatch.sources.workspace import SharedPath, cached
 
 BATCH = "batch"
-_INSERT = "_insert"
 
 # Session settings for how finely changing tables are cut. Finer parts make a small change cheaper, and
 # give more files. They cannot be altered for a table that exists.
@@ -60,9 +59,10 @@ def _numbered_folders(store: Store, path: str, name: str) -> set[int]:
 
 def _read_folders(store: Store, path: str, name: str, numbers: Iterable[int], schema: StructType) -> DataFrame:
     folders = [f"{path}/{name}={number}" for number in sorted(numbers)]
+    numbered = StructType([*schema, StructField(name, IntegerType())])
     if not folders:
-        return small_table(store.spark, [], schema).withColumn(name, F.lit(0))
-    return store.spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        return small_table(store.spark, [], numbered)
+    return store.spark.read.schema(numbered).option("basePath", path).parquet(*folders)
 
 
 class BatchLog:
@@ -118,7 +118,7 @@ class KeyedTable:
 
     Spark cannot overwrite parts that it is reading, nor several of them atomically. The new parts are
     therefore staged beside the table and marked ready before the table is touched. If the job stops while
-    it overwrites the table, the next merge first finishes that from the staged copy. One writer at a time.
+    it overwrites the table, the next change first finishes that from the staged copy. One writer at a time.
     """
 
     def __init__(self, store: Store, name: str, schema: StructType | str, partitioning: Partitioning) -> None:
@@ -142,24 +142,25 @@ class KeyedTable:
             self._write(self._with_part(rows).hint("rebalance", self._part), self._path, "static")
             created.touch()
 
-    def merge(self, rows: DataFrame, on: Sequence[str], also_remove: DataFrame | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows that match one of them in the columns ``on``.
+    def upsert(self, rows: DataFrame, on: Sequence[str]) -> None:
+        """Put ``rows`` in the place of the stored rows of their parts that match them in the columns ``on``."""
+        with cached(rows):
+            self.replace(rows, on, rows)
 
-        Stored rows that match ``also_remove`` go too. Matches are sought only in the parts that these
-        two fall into, so ``also_remove`` needs the columns that the table is partitioned by.
+    def replace(self, scope: DataFrame, on: Sequence[str], rows: DataFrame) -> None:
+        """Remove the stored rows that match ``scope`` in the columns ``on``, and add ``rows``.
+
+        ``scope`` is read twice. It must cover the keys of ``rows``, and have the columns that the table is
+        partitioned by, since matches are sought only in the parts that it falls into.
         """
         step = self._finish_staged() + 1
-        changes = self._with_part(rows).withColumn(_INSERT, F.lit(True))
-        if also_remove is not None:
-            removals = also_remove.select(*on, self._part_value.alias(self._part))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        with cached(changes):
-            touched = set(changes.agg(F.collect_set(self._part)).first()[0])
-            if not touched:
-                return
-            kept = self._read(self._path, touched & self._parts(self._path)).join(changes, list(on), "left_anti")
-            merged = kept.unionByName(changes.where(_INSERT).drop(_INSERT)).select(*self._schema.names, self._part)
-            self._write(merged.hint("rebalance", self._part), self._staged(step), "static")
+        touched = set(scope.agg(F.collect_set(self._part_value)).first()[0])
+        merged = self._with_part(rows)
+        if not (occupied := touched & self._parts(self._path)):
+            self._write(merged.hint("rebalance", self._part), self._path, "dynamic")
+            return
+        kept = self._read(self._path, occupied).join(scope.select(*on), list(on), "left_anti")
+        self._write(merged.unionByName(kept).hint("rebalance", self._part), self._staged(step), "static")
         for emptied in touched - self._parts(self._staged(step)):
             SharedPath(self._store.spark, f"{self._staged(step)}/{self._part}={emptied}").make_folder()
         self._marker(f"{step}.ready").touch()
@@ -181,7 +182,8 @@ class KeyedTable:
         # A dynamic overwrite skips parts that have no rows any more.
         for part in parts:
             if not SharedPath(spark, f"{staged}/{self._part}={part}").children():
-                small_table(spark, [], self._schema).write.mode("overwrite").parquet(f"{self._path}/{self._part}={part}")
+                nothing = small_table(spark, [], self._schema)
+                nothing.write.mode("overwrite").parquet(f"{self._path}/{self._part}={part}")
         self._marker(f"{step}.published").touch()
 
     def _with_part(self, rows: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ class Store:
         """
         path = f"{self.root}/{name}.csv"
         rows = df.orderBy(*order).select(*(F.col(column).alias(caption) for column, caption in header.items()))
-        rows.write.mode("overwrite").csv(path, header=True, nullValue="", escape='"')
+        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        rows.write.mode("overwrite").csv(path, header=True, nullValue="", escape='"', **untrimmed)
         log.info("Exported %s", path)
         return path
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.functions.agronomy import gdd, kelvin_to_celsius, metres_to_mm
@@ -14,6 +14,7 @@ from acrewatch.operators.filters import all_finite, filter_cloud_cover
 from acrewatch.operators.ranking import top_n
 from acrewatch.operators.series import union_all
 from acrewatch.plans.ingest.weather import WeatherRevisions
+from acrewatch.plans.observations import stack_feeds
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.incremental import BATCH, BatchLog, KeyedTable, SceneLog, dated
 from acrewatch.sources.schemas import INPUT_SCHEMAS, PIXEL_KEY, SENSOR_BANDS, SENSOR_TABLES
@@ -40,7 +41,8 @@ class RadarLanding(StreamJob):
         self._landed = SceneLog(store, self.name, INPUT_SCHEMAS["radar_pixels"])
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        return streams["radar_pixels"].withColumns({band: finite_or_null(F.col(band)) for band in SENSOR_BANDS["radar"]})
+        bands = {band: finite_or_null(F.col(band)) for band in SENSOR_BANDS["radar"]}
+        return streams["radar_pixels"].withColumns(bands)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
@@ -71,10 +73,8 @@ class FusionPairs(StreamJob):
         )
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        feeds = {"optical": filter_cloud_cover(streams["optical_pixels"], self._cloud_limit), "radar": streams["radar_pixels"]}
-        return union_all(
-            rows.withColumn("sensor", F.lit(sensor)).select(*self._scene, "ingested_at") for sensor, rows in feeds.items()
-        )
+        clear = filter_cloud_cover(streams["optical_pixels"], self._cloud_limit)
+        return stack_feeds({"optical": clear, "radar": streams["radar_pixels"]}).select(*self._scene, "ingested_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         known = self._scenes.others(batch)
@@ -96,7 +96,7 @@ def close_in_time(optical_from: DataFrame, radar_from: DataFrame) -> DataFrame:
     reach = FUSION_HOURS * _MICROS_PER_HOUR
     slot = F.floor(F.unix_micros("ts") / reach)
 
-    def side(scenes: DataFrame, sensor: str, slots) -> DataFrame:
+    def side(scenes: DataFrame, sensor: str, slots: Column) -> DataFrame:
         named = (F.col(column).alias(f"{sensor}_{column}") for column in ("scene_id", "ts", "arrived"))
         return scenes.where(F.col("sensor") == sensor).select("tile", slots.alias("slot"), *named)
 
@@ -136,7 +136,7 @@ class SeasonWeather(StreamJob):
                 total(gdd(kelvin_to_celsius(F.col("temperature_2m")))).alias("gdd"),
                 total(metres_to_mm(F.col("total_precipitation_sum"))).alias("precip_mm"),
             )
-            self._totals.merge(totals, on=self._key, also_remove=touched)
+            self._totals.replace(touched, self._key, totals)
 
     def result(self) -> DataFrame:
         return self._totals.read()

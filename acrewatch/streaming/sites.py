@@ -10,14 +10,13 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.operators.features import monthly_means
 from acrewatch.operators.ranking import top_n
-from acrewatch.operators.series import union_all
 from acrewatch.operators.zonal import SCENE_KEY, ZONE, add_totals, zonal_mean, zonal_totals
-from acrewatch.plans.observations import MEASURES, Observations, align_days, fill_series, readings
+from acrewatch.plans.observations import MEASURES, Observations, align_days, fill_series, readings, stack_feeds
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.incremental import BatchLog, KeyedTable, Partitioning, dated, hashed
 from acrewatch.sources.inputs import read_input
@@ -53,12 +52,8 @@ class SiteStream(StreamJob):
         """Bring the table in line with this batch's ``fresh`` totals, given all ``logged`` ones."""
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        return union_all(
-            readings(sensor, streams[SENSOR_TABLES[sensor]], self.seen.study).select(
-                F.lit(sensor).alias("sensor"), "scene_id", "date", "lon", "lat", *MEASURES[sensor]
-            )
-            for sensor in self.sensors
-        )
+        feeds = {sensor: readings(sensor, streams[SENSOR_TABLES[sensor]], self.seen.study) for sensor in self.sensors}
+        return stack_feeds(feeds).select("sensor", "scene_id", "date", "lon", "lat", *self._measures)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         totals = zonal_totals(self.seen.match(rows), self._measures, keys=["sensor", *SCENE_KEY])
@@ -85,7 +80,7 @@ class DailyGreenness(SiteStream):
         days = add_totals(changed.drop("sensor")).groupBy(ZONE, "date").agg(
             F.count("*").alias("scenes"), F.sum("pixels").alias("pixels"), F.avg(zonal_mean("ndvi")).alias("ndvi")
         )
-        self.table.merge(self.seen.to_sites(days), on=["site_id", "date"])
+        self.table.upsert(self.seen.to_sites(days), on=["site_id", "date"])
 
 
 class SiteStatus(SiteStream):
@@ -101,7 +96,7 @@ class SiteStatus(SiteStream):
         changed = logged.join(fresh.select(ZONE).distinct(), ZONE, "left_semi").drop("sensor")
         scenes = add_totals(changed).select(*SCENE_KEY, zonal_mean("ndvi")).where("ndvi IS NOT NULL")
 
-        def at(place: int, column: str):
+        def at(place: int, column: str) -> Column:
             return F.max(F.when(F.col("place") == place, F.col(column)))
 
         newest = top_n(scenes, [ZONE], [F.desc("date"), F.desc("scene_id")], 2).groupBy(ZONE).agg(
@@ -110,7 +105,7 @@ class SiteStatus(SiteStream):
             F.coalesce(at(2, "ndvi") - at(1, "ndvi") > FADING_DROP, F.lit(False)).alias("fading"),
         )
         status = scenes.groupBy(ZONE).agg(F.count("*").alias("observations")).join(newest, ZONE)
-        self.table.merge(self.seen.to_sites(status), on=["site_id"])
+        self.table.upsert(self.seen.to_sites(status), on=["site_id"])
 
 
 class MonthlyReport(SiteStream):
@@ -121,12 +116,14 @@ class MonthlyReport(SiteStream):
 
     def update(self, fresh: DataFrame, logged: DataFrame) -> None:
         changed = logged.join(fresh.select(ZONE).distinct(), ZONE, "left_semi")
-        totals = {sensor: add_totals(changed.where(F.col("sensor") == sensor).drop("sensor")) for sensor in self.sensors}
+        totals = {name: add_totals(changed.where(F.col("sensor") == name).drop("sensor")) for name in self.sensors}
         months = monthly_means(fill_series(align_days(totals)), [ZONE])
-        self.table.merge(self.seen.to_sites(months), on=["site_id", "date"])
+        self.table.upsert(self.seen.to_sites(months), on=["site_id", "date"])
 
 
-def _run(job: type[SiteStream], spark: SparkSession, data_dir: str, out_dir: str | None, study: Study, batches: int):
+def _run(
+    job: type[SiteStream], spark: SparkSession, data_dir: str, out_dir: str | None, study: Study, batches: int
+) -> DataFrame:
     return job(Store(spark, out_dir), read_input(spark, data_dir, "sites"), study).run(data_dir, batches)
 
 

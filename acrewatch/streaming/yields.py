@@ -35,7 +35,7 @@ class CountyYields(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            self._table.merge(rows.where("yield IS NOT NULL"), COUNTY_YEAR, also_remove=rows.where("yield IS NULL"))
+            self._table.replace(rows, COUNTY_YEAR, rows.where("yield IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self._table.read()

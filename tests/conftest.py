@@ -7,8 +7,7 @@ import pytest
 
 from acrewatch.session import build_session
 from acrewatch.sources.workspace import CHECKPOINT_SETTING
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_rows import write_with_odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        # The tests run many small plans once each, which the quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any use of the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -41,3 +42,9 @@ def tiny(data_root) -> str:
 @pytest.fixture(scope="session")
 def small(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(small, tmp_path_factory) -> str:
+    """The small data set with rows added that are legal but unkind."""
+    return write_with_odd_rows(small, tmp_path_factory.mktemp("odd"))
