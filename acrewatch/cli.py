@@ -17,6 +17,15 @@ from acrewatch.sources.store import Store
 
 _STUDY_OPTIONS = asdict(DEFAULT_STUDY)
 
+_COMMON_HELP = {
+    "start": "first UTC day of the observations",
+    "end": "the day after the last one",
+    "half_width": "degrees from a site to the edges of its box",
+    "cloud_limit": "optical scenes need less cloud than this, in percent",
+    "table": "name of the site-year table in the input folder",
+    "replay_batches": "batches to replay the input in, or 0 to take in only its new files",
+}
+
 
 def _keywords(job: Callable) -> dict:
     """A job's optional arguments with their defaults."""
@@ -46,7 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 reading = {"type": date.fromisoformat if isinstance(default, date) else type(default)}
             flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, default=default, help=f"default: {default}", **reading)
+            meaning = _COMMON_HELP.get(option, option.replace("_", " "))
+            command.add_argument(flag, default=default, help=f"{meaning} (default: {default})", **reading)
     return parser
 
 

@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acrewatch.session import task_count
+
 # The fitting code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -44,18 +46,13 @@ def fit_growth_curves(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     observed = F.sort_array(F.collect_list(F.struct(F.dayofyear("date").alias("day"), "ndvi")))
     # The rows are few for the work they cause, so the tasks are not left to be merged by size.
-    spread = days.withColumn("year", F.year("date")).repartition(_task_count(days), *keys, "year")
+    spread = days.withColumn("year", F.year("date")).repartition(task_count(days.sparkSession), *keys, "year")
     seasons = spread.groupBy(*keys, "year").agg(F.count("*").alias("observations"), observed.alias("points"))
     fit = F.pandas_udf(_fit_batch, ", ".join(f"{name} double" for name in CURVE_FIELDS))
     fitted = seasons.withColumn("curve", fit("points.day", "points.ndvi"))
     return fitted.select(*keys, "year", "observations", "curve.*")
 
 
-def _task_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _fit_batch(days: pd.Series, values: pd.Series) -> pd.DataFrame:
     results = np.full((len(days), len(CURVE_FIELDS)), np.nan)
     sizes = np.array([len(d) for d in days])

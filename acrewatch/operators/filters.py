@@ -1,4 +1,4 @@
-"""Row filters for observations, harvest records and model inputs."""
+"""Conditions and row filters for observations, harvest records and model inputs."""
 
 from __future__ import annotations
 
@@ -31,6 +31,10 @@ def arrival_spans(df: DataFrame, column: str, count: int) -> list[Column]:
     return [(F.col(column) >= start) & (F.col(column) < end) for start, end in pairwise(cuts)]
 
 
+def in_radar_mode(mode: str) -> Column:
+    return F.col("instrument_mode") == mode
+
+
 def all_finite(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null, NaN or infinite. Never null itself."""
     return reduce(operator.and_, (F.isnotnull(name) & is_finite(F.col(name)) for name in columns))
@@ -65,10 +69,6 @@ def filter_cloud_cover(df: DataFrame, below: float) -> DataFrame:
     return df.where(F.col("cloud_pct") < below)
 
 
-def filter_radar_mode(df: DataFrame, mode: str = "IW") -> DataFrame:
-    return df.where(F.col("instrument_mode") == mode)
-
-
 def filter_yield_records(
     records: DataFrame, first_year: int, last_year: int, wanted: Mapping[str, str] = CORN_YIELD
 ) -> DataFrame:

@@ -48,14 +48,17 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = values.unionByName(df.sparkSession.range(0, 1, 1, 1).drop("id"), allowMissingColumns=True)
     stacked = values.select(F.posexplode(F.array(*(F.array(*pair) for pair in pairs))).alias("pair", "values"))
 
-    def oriented(x: int, y: int) -> Column:
-        names = [F.lit([pair[side] for pair in pairs])[F.col("pair")] for side in (x, y)]
-        trend = Trend.of(F.col("values")[x], F.col("values")[y])
-        return F.struct(names[0].alias("measure_x"), names[1].alias("measure_y"), *trend.columns())
-
-    both_ways = stacked.groupBy("pair").agg(F.array(oriented(0, 1), oriented(1, 0)).alias("cells"))
-    cells = both_ways.select(F.posexplode("cells").alias("mirrored", "cell"))
-    return cells.where("mirrored = 0 OR cell.measure_x != cell.measure_y").select("cell.*")
+    a, b = (F.lit([pair[side] for pair in pairs])[F.col("pair")] for side in (0, 1))
+    first, second = F.col("values")[0], F.col("values")[1]
+    forward, backward = Trend.of(first, second), Trend.of(second, first)
+    # One figure serves both orders, so that the matrix is exactly symmetric, with exact ones on its diagonal.
+    correlation = F.when(a == b, F.rint(forward.correlation)).otherwise(forward.correlation)
+
+    def cell(x: Column, y: Column, trend: Trend) -> Column:
+        return F.struct(x.alias("measure_x"), y.alias("measure_y"), *trend._replace(correlation=correlation).columns())
+
+    both_ways = stacked.groupBy("pair").agg(F.array(cell(a, b, forward), cell(b, a, backward)).alias("cells"))
+    return both_ways.select(F.inline(F.array_distinct("cells")))
 
 
 def standardize(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

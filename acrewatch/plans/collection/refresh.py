@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.functions.dates import utc_midnight
-from acrewatch.operators.series import union_all
 from acrewatch.operators.zonal import ZONE
 from acrewatch.plans.collection.reports import annual_rows
 from acrewatch.plans.counties import Harvests
-from acrewatch.plans.observations import Observations, readings
+from acrewatch.plans.observations import Observations, all_readings
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.incremental import KeyedTable, hashed
 from acrewatch.sources.store import Store
@@ -57,8 +56,7 @@ def refresh_annual_summary(
 
 def touched_sites(delivery: Observations) -> DataFrame:
     """The sites whose box holds a row that the study admits, whatever the row's values are."""
-    matches = (delivery.zones.match(readings(sensor, raw, delivery.study)) for sensor, raw in delivery.feeds.items())
-    zones = union_all(rows.select(ZONE) for rows in matches).distinct()
+    zones = delivery.zones.match(all_readings(delivery.feeds, delivery.study)).select(ZONE).distinct()
     return delivery.sites.join(delivery.to_sites(zones), "site_id", "left_semi")
 
 

@@ -13,7 +13,7 @@ from acrewatch.plans.counties import Harvests
 from acrewatch.plans.observations import SCENE_COUNTS, Observations, fill_days, without_skipped
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.store import Store
-from acrewatch.sources.workspace import materialize, scratch_folder
+from acrewatch.sources.workspace import materialized
 
 ANNUAL_TABLE = "annual_summary"
 MONTHLY_TABLE = "monthly_data"
@@ -89,8 +89,7 @@ def annual_summary(
     # Skipped sites are carried along to this small table, so that listing them costs no second pass.
     features = annual_features(fill_days(seen.days()), [ZONE, *SCENE_COUNTS])
     store = Store(spark, out_dir)
-    with scratch_folder(spark) as scratch:
-        site_years = materialize(harvests.attach(seen.to_sites(features)), scratch)
+    with materialized(harvests.attach(seen.to_sites(features))) as site_years:
         store.write(SKIPPED_TABLE, seen.skipped(site_years.select("site_id", *SCENE_COUNTS).distinct()))
         return store_annual(store, annual_rows(without_skipped(site_years), july_temp))
 

@@ -15,16 +15,16 @@ def optical_scene_means(spark: SparkSession, data_dir: str, *, study: Study = DE
     The index is taken per pixel and then averaged. ``valid_pixels`` counts the pixels that have one.
     """
     seen = Observations.read(spark, data_dir, study, ["optical"])
-    return seen.to_sites(seen.scene_means("optical", "pixels", F.col("ndvi_weight").alias("valid_pixels")))
+    return seen.to_sites(seen.scene_means("pixels", F.col("ndvi_weight").alias("valid_pixels")))
 
 
 def radar_scene_means(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Mean backscatter in decibels per site and radar scene, of any instrument mode."""
     seen = Observations.read(spark, data_dir, study, ["radar"])
-    return seen.to_sites(seen.scene_means("radar", "pixels"))
+    return seen.to_sites(seen.scene_means("pixels"))
 
 
 def weather_scene_means(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Mean temperature in Celsius and precipitation in millimetres per site and daily weather grid."""
     seen = Observations.read(spark, data_dir, study, ["weather"])
-    return seen.to_sites(seen.scene_means("weather", F.col("pixels").alias("cells")))
+    return seen.to_sites(seen.scene_means(F.col("pixels").alias("cells")))

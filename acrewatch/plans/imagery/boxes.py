@@ -12,10 +12,10 @@ from acrewatch.functions.agronomy import decibels_to_power, rvi
 from acrewatch.functions.dates import in_july
 from acrewatch.functions.geometry import Box
 from acrewatch.operators.features import with_year
-from acrewatch.operators.filters import complete_cases, filter_month, filter_radar_mode, is_positive
+from acrewatch.operators.filters import complete_cases, filter_month, in_radar_mode, is_positive
 from acrewatch.operators.quantiles import exact_quantiles
 from acrewatch.operators.zonal import SCENE_KEY, ZONE, add_totals, zonal_mean, zonal_totals
-from acrewatch.plans.observations import Observations, align_days, clear_pixels, readings
+from acrewatch.plans.observations import Observations, clear_pixels, readings
 from acrewatch.settings import DEFAULT_STUDY, JULY, Study
 
 
@@ -30,7 +30,7 @@ def weighted_scene_ndvi(spark: SparkSession, data_dir: str, *, study: Study = DE
 def iw_radar_daily(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY, mode: str = "IW") -> DataFrame:
     """Daily backscatter and radar index from one instrument mode, since modes differ in resolution."""
     seen = Observations.read(spark, data_dir, study, ["radar"])
-    days = align_days({"radar": seen.totals("radar", filter_radar_mode(seen.feeds["radar"], mode))})
+    days = seen.where(in_radar_mode(mode)).days()
     return seen.to_sites(days.withColumnRenamed("radar_scenes", "scenes").withColumn("rvi", rvi(days.vv, days.vh)))
 
 

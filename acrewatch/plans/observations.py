@@ -1,13 +1,13 @@
 """The chain that most jobs share: pixels, scene means, observed days, gap-filled series.
 
-Each step is far smaller than the one before, and is summed up within tasks before it is shuffled. Only
-the last needs a zone's rows together, and by then the calendar bounds them.
+Each step is summed up within tasks before it is shuffled. Only the last needs a zone's rows together,
+and by then the calendar bounds them.
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,14 +23,20 @@ from acrewatch.operators.zonal import SCENE_KEY, ZONE, Zones, zonal_mean, zonal_
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.inputs import read_feeds, read_input
 
-# What each sensor contributes to a site's series.
+# What each sensor contributes to a site's series, and the number that marks its rows among the others'.
 MEASURES = {"optical": ("ndvi",), "radar": ("vv", "vh"), "weather": ("temp_c", "precip_mm")}
+SENSOR_IDS = {"optical": 1, "radar": 2, "weather": 3}
+SENSOR_SCENE_KEY = ("sensor_id", *SCENE_KEY)
 
 # A site without a scene from each of these has no series. Weather may be absent.
 REQUIRED_SENSORS = ("optical", "radar")
 SCENE_COUNTS = [f"{sensor}_scenes" for sensor in REQUIRED_SENSORS]
 
 
+def measures_of(sensors: Iterable[str]) -> list[str]:
+    return [name for sensor in sensors for name in MEASURES[sensor]]
+
+
 def _measure_values(sensor: str) -> list[Column]:
     match sensor:
         case "optical":
@@ -51,6 +57,16 @@ def readings(sensor: str, raw: DataFrame, study: Study) -> DataFrame:
     return rows.withColumns({"date": utc_date(F.col("ts")), **dict(zip(MEASURES[sensor], _measure_values(sensor)))})
 
 
+def all_readings(feeds: Mapping[str, DataFrame], study: Study) -> DataFrame:
+    """The :func:`readings` of several feeds in one table, so that they share one join and one shuffle."""
+    return union_all(
+        readings(sensor, raw, study).select(
+            F.lit(SENSOR_IDS[sensor]).alias("sensor_id"), "scene_id", "date", "lon", "lat", *MEASURES[sensor]
+        )
+        for sensor, raw in feeds.items()
+    )
+
+
 def clear_pixels(optical: DataFrame, study: Study) -> DataFrame:
     """The optical :func:`readings` that have an ``ndvi``, with their ``year``."""
     usable = optical.where(has_ndvi(F.col("b8"), F.col("b4")))
@@ -58,24 +74,19 @@ def clear_pixels(optical: DataFrame, study: Study) -> DataFrame:
 
 
 def stack_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Several sensors' rows in one table, told apart by ``sensor``."""
+    """Several feeds' rows as they are, told apart by the name of their ``sensor``."""
     return union_all(rows.withColumn("sensor", F.lit(sensor)) for sensor, rows in feeds.items())
 
 
-def align_days(totals: Mapping[str, DataFrame]) -> DataFrame:
-    """From each sensor's scene totals: one row per zone and date that any of them saw.
+def align_days(totals: DataFrame, sensors: Collection[str]) -> DataFrame:
+    """From scene totals: one row per zone and date that any of the sensors saw.
 
     A day has each sensor's number of ``<sensor>_scenes`` and the plain mean of its scene means, so a
-    scene weighs the same however many pixels it has. Stacking and grouping once takes the place of a
-    chain of full outer joins.
+    scene weighs the same however many pixels it has. Grouping once takes the place of full outer joins.
     """
-    scenes = union_all(
-        frame.select(ZONE, "date", F.lit(True).alias(sensor), *map(zonal_mean, MEASURES[sensor]))
-        for sensor, frame in totals.items()
-    )
-    return scenes.groupBy(ZONE, "date").agg(
-        *(F.count(sensor).alias(f"{sensor}_scenes") for sensor in totals),
-        *(finite_or_null(F.avg(name)).alias(name) for sensor in totals for name in MEASURES[sensor]),
+    return totals.groupBy(ZONE, "date").agg(
+        *(F.count_if(F.col("sensor_id") == SENSOR_IDS[sensor]).alias(f"{sensor}_scenes") for sensor in sensors),
+        *(finite_or_null(F.avg(zonal_mean(name))).alias(name) for name in measures_of(sensors)),
     )
 
 
@@ -85,7 +96,7 @@ def fill_days(days: DataFrame) -> DataFrame:
     Precipitation is interpolated like the rest and only then set to 0, which leaves just the days before
     the first record dry. The radar index comes last, from the filled bands.
     """
-    measures = [name for names in MEASURES.values() for name in names]
+    measures = measures_of(MEASURES)
     whole_zone = by_date([ZONE]).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = days.select(ZONE, "date", *measures, *(F.sum(name).over(whole_zone).alias(name) for name in SCENE_COUNTS))
     filled = interpolate(counted, [ZONE], measures).fillna({"precip_mm": 0.0})
@@ -127,22 +138,21 @@ class Observations:
         # Spread by date, a small input reaches its daily means without another shuffle.
         return self.zones.match(spread_small_input(rows, "date"))
 
-    def totals(self, sensor: str, raw: DataFrame | None = None) -> DataFrame:
-        """The scene totals of a sensor's feed, or of other ``raw`` rows from that sensor."""
-        rows = readings(sensor, self.feeds[sensor] if raw is None else raw, self.study)
-        return zonal_totals(self.match(rows), MEASURES[sensor])
+    def totals(self) -> DataFrame:
+        """The sums of all feeds per zone and scene."""
+        matched = self.match(all_readings(self.feeds, self.study))
+        return zonal_totals(matched, measures_of(self.feeds), keys=SENSOR_SCENE_KEY)
 
-    def scene_means(self, sensor: str, *counts: Column | str) -> DataFrame:
-        return self.totals(sensor).select(*SCENE_KEY, *counts, *map(zonal_mean, MEASURES[sensor]))
+    def scene_means(self, *counts: Column | str) -> DataFrame:
+        return self.totals().select(*SCENE_KEY, *counts, *map(zonal_mean, measures_of(self.feeds)))
 
     def days(self) -> DataFrame:
         """What the feeds really observed on each day; see :func:`align_days`."""
-        return align_days({sensor: self.totals(sensor) for sensor in self.feeds})
+        return align_days(self.totals(), self.feeds)
 
     def green_days(self) -> DataFrame:
         """The days with an observed ``ndvi``."""
-        days = align_days({"optical": self.totals("optical")})
-        return days.where("ndvi IS NOT NULL").select(ZONE, "date", "ndvi")
+        return self.days().where("ndvi IS NOT NULL").select(ZONE, "date", "ndvi")
 
     def series(self) -> DataFrame:
         return fill_series(self.days())

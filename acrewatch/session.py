@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEWEST_TASKS = 8
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,3 +29,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Results do not depend on these settings, only speed does."""
     builder = SparkSession.builder.appName("acrewatch").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of partitions for work that adaptive execution cannot size: as configured, or one per core."""
+    configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    return int(configured) if configured else max(spark.sparkContext.defaultParallelism, _FEWEST_TASKS)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a session during a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

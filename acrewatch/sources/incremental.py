@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
-from acrewatch.sources.workspace import SharedPath, cached
+from acrewatch.sources.workspace import SharedPath
 
 BATCH = "batch"
 
@@ -142,16 +142,12 @@ class KeyedTable:
             self._write(self._with_part(rows).hint("rebalance", self._part), self._path, "static")
             created.touch()
 
-    def upsert(self, rows: DataFrame, on: Sequence[str]) -> None:
-        """Put ``rows`` in the place of the stored rows of their parts that match them in the columns ``on``."""
-        with cached(rows):
-            self.replace(rows, on, rows)
-
     def replace(self, scope: DataFrame, on: Sequence[str], rows: DataFrame) -> None:
         """Remove the stored rows that match ``scope`` in the columns ``on``, and add ``rows``.
 
-        ``scope`` is read twice. It must cover the keys of ``rows``, and have the columns that the table is
-        partitioned by, since matches are sought only in the parts that it falls into.
+        This is an upsert where the two have the same keys, and a delete where ``scope`` has more. ``scope``
+        is read twice. It must cover the keys of ``rows``, and have the columns that the table is partitioned
+        by, since matches are sought only in the parts that it falls into.
         """
         step = self._finish_staged() + 1
         touched = set(scope.agg(F.collect_set(self._part_value)).first()[0])

@@ -44,7 +44,8 @@ class Store:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table, and return it as read back."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        rows = df.coalesce(1) if df.isLocal() else df
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
         log.info("Stored %s", self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)

@@ -77,6 +77,13 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         SharedPath(spark, folder).remove()
 
 
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that are needed only during a block."""
+    with scratch_folder(df.sparkSession) as scratch:
+        yield materialize(df, scratch)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a DataFrame on the executors during a block. Lost parts are computed again."""

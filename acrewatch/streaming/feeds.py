@@ -11,6 +11,7 @@ from acrewatch.functions.agronomy import gdd, kelvin_to_celsius, metres_to_mm
 from acrewatch.functions.dates import in_season, utc_date
 from acrewatch.functions.numbers import finite_or_null, total
 from acrewatch.operators.filters import all_finite, filter_cloud_cover
+from acrewatch.operators.joins import spread_small_input
 from acrewatch.operators.ranking import top_n
 from acrewatch.operators.series import union_all
 from acrewatch.plans.ingest.weather import WeatherRevisions
@@ -19,7 +20,7 @@ from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.incremental import BATCH, BatchLog, KeyedTable, SceneLog, dated
 from acrewatch.sources.schemas import INPUT_SCHEMAS, PIXEL_KEY, SENSOR_BANDS, SENSOR_TABLES
 from acrewatch.sources.store import Store
-from acrewatch.sources.workspace import cached
+from acrewatch.sources.workspace import materialized
 from acrewatch.streaming.job import REPLAY_BATCHES, StreamJob
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -34,7 +35,8 @@ LATE_HOURS = 168
 class RadarLanding(StreamJob):
     """The first delivery of every radar pixel. Files must arrive in the order of ``ingested_at``."""
 
-    name, inputs = "landed_radar", ("radar_pixels",)
+    name = "landed_radar"
+    inputs = ("radar_pixels",)
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
@@ -45,9 +47,8 @@ class RadarLanding(StreamJob):
         return streams["radar_pixels"].withColumns(bands)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            firsts = top_n(rows, PIXEL_KEY, ["ingested_at"], 1)
-            self._landed.append(firsts.join(self._landed.same_scenes(rows, batch), PIXEL_KEY, "left_anti"), batch)
+        firsts = top_n(spread_small_input(rows, "scene_id"), PIXEL_KEY, ["ingested_at"], 1)
+        self._landed.append(firsts.join(self._landed.same_scenes(rows, batch), PIXEL_KEY, "left_anti"), batch)
 
     def result(self) -> DataFrame:
         return self._landed.read().drop(BATCH)
@@ -56,7 +57,8 @@ class RadarLanding(StreamJob):
 class FusionPairs(StreamJob):
     """Optical and radar scenes of a tile that are close in time. Each feed must arrive in order."""
 
-    name, inputs = "fusion_pairs", ("optical_pixels", "radar_pixels")
+    name = "fusion_pairs"
+    inputs = ("optical_pixels", "radar_pixels")
     _scene = ["sensor", "scene_id", "tile", "ts"]
 
     def __init__(self, store: Store, study: Study = DEFAULT_STUDY) -> None:
@@ -109,7 +111,8 @@ def close_in_time(optical_from: DataFrame, radar_from: DataFrame) -> DataFrame:
 class SeasonWeather(StreamJob):
     """Heat and rain per weather point and growing season, from the latest version of each day."""
 
-    name, inputs = "season_weather", ("weather_cells",)
+    name = "season_weather"
+    inputs = ("weather_cells",)
     _key = ["lon", "lat", "year"]
 
     def __init__(self, store: Store) -> None:
@@ -128,7 +131,7 @@ class SeasonWeather(StreamJob):
             return cells.where(in_season(day)).withColumn("year", F.year(day))
 
         # Seasons are added up afresh. Taking a bad value out again would leave its rounding error behind.
-        with cached(seasonal(self._days.apply(rows, batch)).select(*self._key).distinct()) as touched:
+        with materialized(seasonal(self._days.apply(rows, batch)).select(*self._key).distinct()) as touched:
             years = touched.agg(F.collect_set("year")).first()[0]
             current = seasonal(self._days.current.read_years(years)).join(touched, self._key, "left_semi")
             totals = current.groupBy(*self._key).agg(
@@ -145,7 +148,9 @@ class SeasonWeather(StreamJob):
 class DeliveryMonitor(StreamJob):
     """Weekly counts per feed. The state is three rows a week, so it is kept whole and no row is too late."""
 
-    name, inputs, output_mode = "delivery_monitor", tuple(SENSOR_TABLES.values()), "complete"
+    name = "delivery_monitor"
+    inputs = tuple(SENSOR_TABLES.values())
+    output_mode = "complete"
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         rows = union_all(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acrewatch.operators.filters import arrival_spans
 from acrewatch.operators.series import union_all
+from acrewatch.session import SHUFFLE_PARTITIONS, session_settings, task_count
 from acrewatch.sources.inputs import read_input, read_input_stream, table_path
 from acrewatch.sources.store import Store
 from acrewatch.sources.workspace import SharedPath
@@ -51,15 +52,12 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, **trigger) -> StreamingQuery:
         """Start the query where it left off, with a trigger such as ``processingTime="10 minutes"``."""
-        streams = {name: read_input_stream(self.store.spark, inbox, name) for name in self.inputs}
-        return (
-            self.transform(streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/{self.name}.checkpoint")
-            .foreachBatch(self.apply)
-            .trigger(**trigger)
-            .start()
-        )
+        spark = self.store.spark
+        rows = self.transform({name: read_input_stream(spark, inbox, name) for name in self.inputs})
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply).trigger(**trigger)
+        # A query takes its number of state partitions from this setting at its first start, for good.
+        with session_settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+            return writer.start(checkpointLocation=f"{self.store.root}/{self.name}.checkpoint")
 
     def catch_up(self, inbox: str) -> None:
         """Take in all files that have arrived since the last run, then stop."""
@@ -73,12 +71,15 @@ class StreamJob(ABC):
         """
         spark, inbox = self.store.spark, f"{self.store.root}/{self.name}.inbox"
         history = {name: read_input(spark, data_dir, name) for name in self.inputs}
-        for number, span in enumerate(arrival_spans(union_all(history.values()), self.arrival, batches)):
-            for name, table in history.items():
-                delivery = f"{table_path(inbox, name)}/{number}"
-                if not SharedPath(spark, f"{delivery}/_SUCCESS").exists():
-                    table.where(span).write.mode("overwrite").parquet(delivery)
-            self.catch_up(inbox)
+        spans = arrival_spans(union_all(history.values()), self.arrival, batches)
+        for number, span in enumerate(spans, start=1):
+            folders = {name: f"{table_path(inbox, name)}/{number}" for name in self.inputs}
+            due = [name for name, folder in folders.items() if not SharedPath(spark, f"{folder}/_SUCCESS").exists()]
+            for name in due:
+                history[name].where(span).write.mode("overwrite").parquet(folders[name])
+            # The query must not run before a half-written delivery has been replaced.
+            if due or number == len(spans):
+                self.catch_up(inbox)
 
     def run(self, data_dir: str, replay_batches: int) -> DataFrame:
         """Replay the tables of ``data_dir`` in that many batches or, given 0, treat it as the inbox."""

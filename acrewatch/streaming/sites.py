@@ -14,11 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.operators.features import monthly_means
+from acrewatch.operators.joins import spread_small_input
 from acrewatch.operators.ranking import top_n
 from acrewatch.operators.zonal import SCENE_KEY, ZONE, add_totals, zonal_mean, zonal_totals
-from acrewatch.plans.observations import MEASURES, Observations, align_days, fill_series, readings, stack_feeds
+from acrewatch.plans.observations import (
+    MEASURES,
+    SENSOR_SCENE_KEY,
+    Observations,
+    align_days,
+    all_readings,
+    fill_series,
+    measures_of,
+)
 from acrewatch.settings import DEFAULT_STUDY, Study
-from acrewatch.sources.incremental import BatchLog, KeyedTable, Partitioning, dated, hashed
+from acrewatch.sources.incremental import BATCH, BatchLog, KeyedTable, dated, hashed
 from acrewatch.sources.inputs import read_input
 from acrewatch.sources.schemas import SENSOR_TABLES
 from acrewatch.sources.store import Store
@@ -29,96 +38,96 @@ FADING_DROP = 0.1
 
 
 class SiteStream(StreamJob):
-    """A table derived from the scene totals of a site list that stays the same while the table lives."""
+    """A table derived from the scene totals of a site list that stays the same while the table lives.
+
+    Attributes:
+        sensors: The feeds that it follows.
+        schema: The columns of the table.
+        by_day: Whether a new scene changes only its own day, rather than all of its site's rows.
+    """
 
     sensors: tuple[str, ...]
     schema: str
+    by_day = False
 
     def __init__(self, store: Store, sites: DataFrame, study: Study = DEFAULT_STUDY) -> None:
         super().__init__(store)
         self.inputs = tuple(SENSOR_TABLES[sensor] for sensor in self.sensors)
-        self.seen = Observations(sites, {}, study)
-        self.table = KeyedTable(store, self.name, self.schema, self.partitioning())
-        self._measures = [name for sensor in self.sensors for name in MEASURES[sensor]]
+        self._seen, self._measures = Observations(sites, {}, study), measures_of(self.sensors)
+        partitioning = dated(F.col("date")) if self.by_day else hashed("site_id")
+        self._table = KeyedTable(store, self.name, self.schema, partitioning)
         sums = ", ".join(f"{name}_sum double, {name}_weight bigint" for name in self._measures)
-        columns = f"sensor string, {ZONE} bigint, scene_id string, date date, pixels bigint, {sums}"
+        columns = f"sensor_id int, {ZONE} bigint, scene_id string, date date, pixels bigint, {sums}"
         self._log = BatchLog(store, f"{self.name}_scene_totals", columns)
 
-    def partitioning(self) -> Partitioning:
-        return hashed("site_id")
-
     @abstractmethod
-    def update(self, fresh: DataFrame, logged: DataFrame) -> None:
-        """Bring the table in line with this batch's ``fresh`` totals, given all ``logged`` ones."""
+    def summarise(self, totals: DataFrame) -> DataFrame:
+        """The table's rows, per zone, from the complete scene totals of what a batch has touched."""
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        feeds = {sensor: readings(sensor, streams[SENSOR_TABLES[sensor]], self.seen.study) for sensor in self.sensors}
-        return stack_feeds(feeds).select("sensor", "scene_id", "date", "lon", "lat", *self._measures)
+        return all_readings({sensor: streams[SENSOR_TABLES[sensor]] for sensor in self.sensors}, self._seen.study)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        totals = zonal_totals(self.seen.match(rows), self._measures, keys=["sensor", *SCENE_KEY])
-        fresh = self._log.append(totals, batch)
-        self.update(fresh, self._log.read().select(*totals.columns))
+        fresh = self._log.append(zonal_totals(self._seen.match(rows), self._measures, keys=SENSOR_SCENE_KEY), batch)
+        logged, day = self._log.read().drop(BATCH), ["date"] if self.by_day else []
+        if self.by_day:
+            # The bound lets the scan skip the files of older batches.
+            logged = logged.where(F.col("date") >= fresh.agg(F.min("date")).first()[0])
+        touched = fresh.select(ZONE, *day).distinct()
+        parts = spread_small_input(logged, "date").join(touched, touched.columns, "left_semi")
+        summary = self.summarise(add_totals(parts, SENSOR_SCENE_KEY))
+        self._table.replace(self._seen.to_sites(touched), ["site_id", *day], self._seen.to_sites(summary))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self._table.read()
 
 
 class DailyGreenness(SiteStream):
     """Each site's greenness per observed day."""
 
-    name, sensors = "daily_ndvi", ("optical",)
+    name = "daily_ndvi"
+    sensors = ("optical",)
     schema = "site_id bigint, date date, scenes bigint, pixels bigint, ndvi double"
+    by_day = True
 
-    def partitioning(self) -> Partitioning:
-        return dated(F.col("date"))
-
-    def update(self, fresh: DataFrame, logged: DataFrame) -> None:
-        # The bound lets the scan skip the files of all older batches.
-        earliest = fresh.agg(F.min("date")).first()[0]
-        changed = logged.where(F.col("date") >= earliest).join(fresh, [ZONE, "date"], "left_semi")
-        days = add_totals(changed.drop("sensor")).groupBy(ZONE, "date").agg(
+    def summarise(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy(ZONE, "date").agg(
             F.count("*").alias("scenes"), F.sum("pixels").alias("pixels"), F.avg(zonal_mean("ndvi")).alias("ndvi")
         )
-        self.table.upsert(self.seen.to_sites(days), on=["site_id", "date"])
 
 
 class SiteStatus(SiteStream):
     """Each site's two newest observations of greenness."""
 
-    name, sensors = "site_status", ("optical",)
+    name = "site_status"
+    sensors = ("optical",)
     schema = (
         "site_id bigint, observations bigint, latest_scene_id string, latest_date date, latest_ndvi double, "
         "previous_date date, previous_ndvi double, fading boolean"
     )
 
-    def update(self, fresh: DataFrame, logged: DataFrame) -> None:
-        changed = logged.join(fresh.select(ZONE).distinct(), ZONE, "left_semi").drop("sensor")
-        scenes = add_totals(changed).select(*SCENE_KEY, zonal_mean("ndvi")).where("ndvi IS NOT NULL")
-
+    def summarise(self, totals: DataFrame) -> DataFrame:
         def at(place: int, column: str) -> Column:
             return F.max(F.when(F.col("place") == place, F.col(column)))
 
+        scenes = totals.select(*SCENE_KEY, zonal_mean("ndvi")).where("ndvi IS NOT NULL")
         newest = top_n(scenes, [ZONE], [F.desc("date"), F.desc("scene_id")], 2).groupBy(ZONE).agg(
             *(at(1, column).alias(f"latest_{column}") for column in ("scene_id", "date", "ndvi")),
             *(at(2, column).alias(f"previous_{column}") for column in ("date", "ndvi")),
             F.coalesce(at(2, "ndvi") - at(1, "ndvi") > FADING_DROP, F.lit(False)).alias("fading"),
         )
-        status = scenes.groupBy(ZONE).agg(F.count("*").alias("observations")).join(newest, ZONE)
-        self.table.upsert(self.seen.to_sites(status), on=["site_id"])
+        return scenes.groupBy(ZONE).agg(F.count("*").alias("observations")).join(newest, ZONE)
 
 
 class MonthlyReport(SiteStream):
     """Each site's gap-filled monthly report."""
 
-    name, sensors = "monthly_current", tuple(MEASURES)
+    name = "monthly_current"
+    sensors = tuple(MEASURES)
     schema = "site_id bigint, date date, temp_c double, precip_mm double, ndvi double, rvi double, vh double"
 
-    def update(self, fresh: DataFrame, logged: DataFrame) -> None:
-        changed = logged.join(fresh.select(ZONE).distinct(), ZONE, "left_semi")
-        totals = {name: add_totals(changed.where(F.col("sensor") == name).drop("sensor")) for name in self.sensors}
-        months = monthly_means(fill_series(align_days(totals)), [ZONE])
-        self.table.upsert(self.seen.to_sites(months), on=["site_id", "date"])
+    def summarise(self, totals: DataFrame) -> DataFrame:
+        return monthly_means(fill_series(align_days(totals, self.sensors)), [ZONE])
 
 
 def _run(

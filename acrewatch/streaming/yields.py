@@ -11,7 +11,7 @@ from acrewatch.plans.counties import corn_figures
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.incremental import KeyedTable, hashed
 from acrewatch.sources.store import Store
-from acrewatch.sources.workspace import cached
+from acrewatch.sources.workspace import materialized
 from acrewatch.streaming.job import REPLAY_BATCHES, StreamJob
 
 
@@ -21,8 +21,10 @@ class CountyYields(StreamJob):
     A withdrawn figure leaves the table but stays in the state, so an older response cannot bring it back.
     """
 
-    name, inputs = "county_yields", ("yield_responses",)
-    arrival, output_mode = "fetched_at", "update"
+    name = "county_yields"
+    inputs = ("yield_responses",)
+    arrival = "fetched_at"
+    output_mode = "update"
 
     def __init__(self, store: Store, study: Study = DEFAULT_STUDY) -> None:
         super().__init__(store)
@@ -34,8 +36,9 @@ class CountyYields(StreamJob):
         return corn_figures(streams["yield_responses"], self._study)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self._table.replace(rows, COUNTY_YEAR, rows.where("yield IS NOT NULL"))
+        # Written out, because every further read of the batch would update the state again.
+        with materialized(rows) as changes:
+            self._table.replace(changes, COUNTY_YEAR, changes.where("yield IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 
 from acrewatch.plans import imagery, seasons
+from acrewatch.session import session_settings
 from acrewatch.sources.store import Store
-from tests.support import assert_same_rows, optical, rows_of, session_settings, stated, write_inputs
+from tests.support import assert_same_rows, optical, rows_of, stated, write_inputs
 
 
 @pytest.fixture(scope="module")

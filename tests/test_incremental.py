@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from acrewatch.session import session_settings
 from acrewatch.sources.incremental import MONTHS_SETTING, BatchLog, KeyedTable, SceneLog, dated
 from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
-from tests.support import rows_of, session_settings
+from tests.support import rows_of
 
 SCHEMA = "id int, year int, value string"
 
@@ -17,18 +18,22 @@ def open_table(spark, folder) -> KeyedTable:
     return KeyedTable(Store(spark, folder), "t", SCHEMA, dated(F.make_date("year", F.lit(1), F.lit(1))))
 
 
+def upsert(table: KeyedTable, rows) -> None:
+    table.replace(rows, ["id"], rows)
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
     table = open_table(spark, tmp_path)
     assert rows_of(table.read()) == []
-    table.upsert(frame(spark, (1, 2019, "a"), (2, 2020, "b"), (3, 2020, "c")), ["id"])
+    upsert(table, frame(spark, (1, 2019, "a"), (2, 2020, "b"), (3, 2020, "c")))
     return table
 
 
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, table):
     untouched = table.read_years([2019]).inputFiles()
     for _ in range(2):
-        table.upsert(frame(spark, (2, 2020, "B"), (4, 2021, "d")), ["id"])
+        upsert(table, frame(spark, (2, 2020, "B"), (4, 2021, "d")))
     assert rows_of(table.read()) == [(1, 2019, "a"), (2, 2020, "B"), (3, 2020, "c"), (4, 2021, "d")]
     assert table.read_years([2019]).inputFiles() == untouched
 
@@ -46,14 +51,14 @@ def test_a_stop_that_wrecks_a_part_loses_nothing(spark, table, tmp_path, monkeyp
     change = frame(spark, (2, 2020, "B"))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedTable, "_publish", wreck)
-        table.upsert(change, ["id"])
-    open_table(spark, tmp_path).upsert(change, ["id"])
+        upsert(table, change)
+    upsert(open_table(spark, tmp_path), change)
     assert rows_of(table.read()) == [(1, 2019, "a"), (2, 2020, "B"), (3, 2020, "c")]
 
 
 def test_a_changed_layout_is_refused(spark, table, tmp_path):
     with session_settings(spark, {MONTHS_SETTING: "1"}), pytest.raises(ValueError, match="partitioned by period_of_12"):
-        open_table(spark, tmp_path).upsert(frame(spark, (2, 2020, "B")), ["id"])
+        upsert(open_table(spark, tmp_path), frame(spark, (2, 2020, "B")))
 
 
 def test_a_repeated_batch_replaces_itself(spark, tmp_path):

@@ -12,8 +12,9 @@ from acrewatch.operators import filters, quantiles
 from acrewatch.operators.ranking import number_in_order
 from acrewatch.operators.series import interpolate, with_nearest
 from acrewatch.operators.statistics import correlation_matrix, standardize, with_baseline
+from acrewatch.session import session_settings
 from acrewatch.sources.yield_responses import CORN_YIELD, unpack_records
-from tests.support import INF, NAN, as_arrow, assert_same_rows, optical, record, response, rows_of, session_settings
+from tests.support import INF, NAN, as_arrow, assert_same_rows, optical, record, response, rows_of
 
 
 def table(spark, **columns):

@@ -7,8 +7,9 @@ import pytest
 from acrewatch.jobs import JOBS
 from acrewatch.operators import joins
 from acrewatch.plans.observations import Observations
+from acrewatch.session import session_settings
 from acrewatch.settings import DEFAULT_STUDY
-from tests.support import assert_as_stated, session_settings
+from tests.support import assert_as_stated
 
 UNSCALABLE = ["CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition", "BroadcastExchange"]
 

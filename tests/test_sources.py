@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from acrewatch.session import session_settings
 from acrewatch.sources import workspace
 from acrewatch.sources.annual_table import annual_columns
 from acrewatch.sources.inputs import InputError, read_input, site_table, small_table
 from acrewatch.sources.report_files import parse_lines, read_report_folder, split_reports
 from acrewatch.sources.store import Store, json_records
 from acrewatch.sources.yield_responses import is_json
-from tests.support import INF, NAN, record, rows_of, session_settings
+from tests.support import INF, NAN, record, rows_of
 
 
 def test_an_absent_table_is_named(spark, tmp_path):

@@ -8,6 +8,7 @@ from acrewatch.operators import joins, proximity
 from acrewatch.operators.graph import connected_components
 from acrewatch.operators.zonal import Zones
 from acrewatch.plans import geography, harvest
+from acrewatch.session import session_settings
 from tests.support import (
     NAN,
     assert_as_stated,
@@ -15,7 +16,6 @@ from tests.support import (
     record,
     response,
     rows_of,
-    session_settings,
     site,
     square,
     weather,
