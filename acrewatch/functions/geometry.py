@@ -25,7 +25,7 @@ class Box(NamedTuple):
 
     @classmethod
     def around(cls, lon: Column, lat: Column, half_width: float) -> Box:
-        return cls(lon - half_width, lat - half_width, lon + half_width, lat + half_width)
+        return cls(lon, lat, lon, lat).widened(half_width)
 
     @classmethod
     def named(cls, prefix: str = "") -> Box:
@@ -42,6 +42,13 @@ class Box(NamedTuple):
         """The bounds under the names that :meth:`named` reads."""
         return [column.alias(prefix + bound) for bound, column in zip(BOUNDS, self)]
 
+    def widened(self, margin: float) -> Box:
+        return Box(self.xmin - margin, self.ymin - margin, self.xmax + margin, self.ymax + margin)
+
+    def union(self) -> Box:
+        """Aggregates for the bounding box of a group's boxes."""
+        return Box(F.min(self.xmin), F.min(self.ymin), F.max(self.xmax), F.max(self.ymax))
+
     def holds(self, lon: Column, lat: Column) -> Column:
         return lon.between(self.xmin, self.xmax) & lat.between(self.ymin, self.ymax)
 

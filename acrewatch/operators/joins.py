@@ -8,8 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups here have a few numeric columns, so this many rows take well under 200 MB as a hash table.
-BROADCAST_ROWS = 1_000_000
+from acrewatch.session import SHUFFLE_PARTITIONS
+
+# Lookups have a few narrow columns, so a hash table takes about 100 bytes for each of their rows.
+BROADCAST_ROWS = 2_000_000
+HASHED_ROWS_PER_TASK = 500_000
 
 # A key with more lookup rows than this multiplies its facts too much for one task.
 CROWDED_ROWS = 256
@@ -36,6 +39,12 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def _shuffled(lookup: DataFrame, rows: int) -> DataFrame:
+    """Ask for a shuffled join, by hashing if each task's share is small, which spares sorting the facts."""
+    share = rows / int(lookup.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return lookup.hint("shuffle_hash" if share <= HASHED_ROWS_PER_TASK else "merge")
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], profile: KeyProfile) -> DataFrame:
     """An inner join that stays balanced when a key is hot on either side.
 
@@ -45,7 +54,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], profil
     """
     keys = list(keys)
     if profile.largest <= CROWDED_ROWS:
-        return facts.join(broadcast_if_small(lookup, profile.rows), keys)
+        fits = profile.rows <= BROADCAST_ROWS
+        return facts.join(F.broadcast(lookup) if fits else _shuffled(lookup, profile.rows), keys)
 
     sizes = lookup.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS)
     crowded = broadcast_if_small(sizes.select(*keys, F.ceil(F.sqrt("count")).alias("_slices")), sizes.count())
@@ -56,7 +66,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], profil
 
     sliced = salted(lookup, F.pmod(F.xxhash64(*lookup.columns), slices))
     repeated = salted(facts, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return repeated.join(sliced.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return repeated.join(_shuffled(sliced, profile.rows), [*keys, "_salt"]).drop("_salt")
 
 
 def spread_small_input(df: DataFrame, *columns: str) -> DataFrame:

@@ -33,15 +33,13 @@ def block_pyramid(points: DataFrame, cell_size: float) -> list[DataFrame]:
     def position(depth: int, names: list[str]) -> list[Column]:
         return [grid_index(value, cell_size / _SPLIT**depth).alias(name) for name, value in zip(names, (lon, lat))]
 
-    levels = []
+    spot, levels = Box(lon, lat, lon, lat), []
     for depth in range(_DEEPEST_LEVEL + 1):
         placed = points.select("*", *position(max(depth - 1, 0), _PARENT), *position(depth, _BLOCK))
-        bounds = Box(F.min(lon), F.min(lat), F.max(lon), F.max(lat)).columns()
-        levels.append(placed.groupBy(*_PARENT, *_BLOCK).agg(F.sum("weight").alias("weight"), *bounds))
+        levels.append(placed.groupBy(*_PARENT, *_BLOCK).agg(F.sum("weight").alias("weight"), *spot.union().columns()))
         if profile_keys(placed, _BLOCK).largest <= LEAF_POINTS:
             break
-    itself = Box(lon, lat, lon, lat).columns()
-    return [*levels, points.select(*position(depth, _PARENT), *position(depth, _BLOCK), "weight", *itself)]
+    return [*levels, points.select(*position(depth, _PARENT), *position(depth, _BLOCK), "weight", *spot.columns())]
 
 
 def nearest_points(origins: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
@@ -83,7 +81,7 @@ def overlap_weights(points: DataFrame, half_width: float) -> DataFrame:
     own = Box.around(lon, lat, half_width)
     lowest, highest = Box.around(block.xmin, block.ymin, half_width), Box.around(block.xmax, block.ymax, half_width)
     meets_all = own.meets(lowest) & own.meets(highest)
-    may_meet_some = own.meets(Box(lowest.xmin, lowest.ymin, highest.xmax, highest.ymax))
+    may_meet_some = own.meets(block.widened(half_width))
 
     walk = _nearby_cells(points.select("lon", "lat"), 2 * half_width, cell_size)
     walk = walk.withColumn("settled", F.lit(None).cast("long"))

@@ -17,8 +17,9 @@ SCENE_KEY = (ZONE, "scene_id", "date")
 # Keeps cell numbers within 32 bits however small the boxes are.
 _SMALLEST_CELL = 1e-6
 
-# A box as wide as a cell meets two cells each way, or three if rounding puts both its edges on grid lines.
-_MOST_CELLS_PER_BOX = 9
+# Cells are a little wider than boxes, so that even with rounding a box meets at most two each way.
+_CELL_PER_HALF_WIDTH = 2.01
+_MOST_CELLS_PER_BOX = 4
 
 
 class Zones:
@@ -36,17 +37,23 @@ class Zones:
         zones = placed.groupBy(*centre).agg(F.min("site_id").alias(ZONE), F.count("*").alias("sites"))
 
         self._box = Box.around(lon, lat, half_width)
-        self._cell_size = max(2 * half_width, _SMALLEST_CELL)
+        self._cell_size = max(_CELL_PER_HALF_WIDTH * half_width, _SMALLEST_CELL)
         self._cells = cover_cells(zones.drop("sites"), self._box, self._cell_size)
         self._members = placed.join(zones, centre).select(ZONE, "site_id")
 
         per_cell = zones.groupBy(*point_cell(lon, lat, self._cell_size)).agg(
-            F.count("*").alias("zones"), F.sum("sites").alias("sites"), F.max("sites").alias("copies")
+            F.count("*").alias("zones"),
+            F.sum("sites").alias("sites"),
+            F.max("sites").alias("copies"),
+            *self._box.union().columns(),
         )
-        sizes = per_cell.agg(F.sum("zones"), F.max("zones"), F.sum("sites"), F.max("copies")).first()
-        zone_count, densest, site_count, most_copies = (size or 0 for size in sizes)
+        sizes = [F.sum("zones"), F.max("zones"), F.sum("sites"), F.max("copies")]
+        summary = per_cell.agg(*sizes, *Box.named().union()).fillna(0).first()
+        zone_count, densest, site_count, most_copies, *extent = summary
         self._cell_profile = KeyProfile(zone_count * _MOST_CELLS_PER_BOX, densest)
         self._member_profile = KeyProfile(site_count, most_copies)
+        # Parquet filters put -0.0 below 0.0, so a bound must not lie exactly on an edge.
+        self._extent = Box(*map(F.lit, extent)).widened(_SMALLEST_CELL)
 
     def match(self, pixels: DataFrame) -> DataFrame:
         """One row per pixel and zone that holds it, with ``zone_id``, ``zone_lon`` and ``zone_lat`` added.
@@ -55,7 +62,8 @@ class Zones:
         which no pair can come up twice.
         """
         lon, lat = F.col("lon"), F.col("lat")
-        located = pixels.select("*", *point_cell(lon, lat, self._cell_size))
+        # The extent of all boxes reaches the scan, which then skips the files of other regions.
+        located = pixels.where(self._extent.holds(lon, lat)).select("*", *point_cell(lon, lat, self._cell_size))
         candidates = lookup_join(located, self._cells, CELL, self._cell_profile)
         return candidates.where(self._box.holds(lon, lat)).drop(*CELL)
 

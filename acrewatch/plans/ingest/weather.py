@@ -33,7 +33,8 @@ class WeatherRevisions:
         come in any order, overlap, or be applied again.
         """
         fresh = self._history.append(load, number)
-        earlier = self._history.same_scenes(fresh, number).join(fresh, PIXEL_KEY, "left_semi")
+        keys = fresh.select(*PIXEL_KEY).distinct()
+        earlier = self._history.same_scenes(fresh, number).join(keys, PIXEL_KEY, "left_semi")
         versions = fresh.unionByName(earlier)
         newest = versions.groupBy(*PIXEL_KEY).agg(
             F.max_by("ts", "ingested_at").alias("ts"),

@@ -155,7 +155,7 @@ class KeyedTable:
         if not (occupied := touched & self._parts(self._path)):
             self._write(merged.hint("rebalance", self._part), self._path, "dynamic")
             return
-        kept = self._read(self._path, occupied).join(scope.select(*on), list(on), "left_anti")
+        kept = self._read(self._path, occupied).join(scope.select(*on).distinct(), list(on), "left_anti")
         self._write(merged.unionByName(kept).hint("rebalance", self._part), self._staged(step), "static")
         for emptied in touched - self._parts(self._staged(step)):
             SharedPath(self._store.spark, f"{self._staged(step)}/{self._part}={emptied}").make_folder()

@@ -131,7 +131,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
 
 
-def assert_as_stated(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_as_stated(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     assert_same_rows(result, run_sql(data_dir, plain_sql(name)))
 
 

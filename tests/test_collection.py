@@ -123,6 +123,11 @@ def test_indices_are_averaged_per_pixel_and_days_per_scene(spark, tmp_path):
     assert rows_of(collection.daily_observations(spark, folder), "optical_scenes", "ndvi") == [(1, 0.25), (2, 0.5)]
 
 
+def test_a_pixel_at_negative_zero_lies_on_an_edge_at_zero(spark, tmp_path):
+    folder = write_inputs(tmp_path, sites=[site(1, 0.03)], optical_pixels=[optical("2020-07-01", lon=-0.0)])
+    assert rows_of(collection.optical_scene_means(spark, folder), "pixels") == [(1,)]
+
+
 def test_the_study_sets_period_box_and_cloud_limit(spark, world):
     study = Study(start=date(2020, 7, 2), end=date(2020, 8, 1), half_width=10.0, cloud_limit=60)
     means = collection.optical_scene_means(spark, world, study=study).where("site_id = 1")

@@ -52,13 +52,14 @@ def test_the_pixel_scan_is_filtered_and_pruned(spark, tiny):
     (scan,) = [line for line in plan.splitlines() if "optical_pixels" in line]
     pushed, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*)", scan).groups()
     assert all(part in pushed for part in ("GreaterThanOrEqual(ts", "LessThan(ts", "LessThan(cloud_pct,50.0)"))
+    assert all(f"{side}ThanOrEqual({axis}," in pushed for side in ("Greater", "Less") for axis in ("lon", "lat"))
     assert re.findall(r"(\w+):", columns) == ["scene_id", "ts", "lon", "lat", "cloud_pct", "b4", "b8"]
 
 
 def test_a_zone_comes_together_once_and_only_after_its_days_are_summed_up(spark, tiny):
     plan = plan_of(Observations.read(spark, tiny, DEFAULT_STUDY).series())
-    shuffles = re.findall(r"Exchange hashpartitioning\((zone_id.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
-    assert shuffles == ["zone_id", "zone_id, date", *["zone_id, scene_id, date"] * 3]
+    shuffles = re.findall(r"Exchange hashpartitioning\(([\w, ]*zone_id[\w, ]*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert shuffles == ["zone_id", "zone_id, date", "sensor_id, zone_id, scene_id, date"]
     assert plan.count("Sort [zone_id") == 1
     assert all(plan.count(f"{table}.parquet") == 1 for table in ("optical_pixels", "radar_pixels", "weather_cells"))
 
