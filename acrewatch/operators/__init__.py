@@ -1 +1 @@
-"""DataFrame operators that know nothing about files or jobs."""
+"""Operators on DataFrames, whichever tables these come from."""

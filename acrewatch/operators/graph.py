@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acrewatch.operators.joins import splittable
 from acrewatch.sources.workspace import materialize, new_folder, scratch_folder
 
 
@@ -35,7 +36,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return edges.join(splittable(onward), "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

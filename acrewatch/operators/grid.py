@@ -57,7 +57,7 @@ def overlap_join(footprints: DataFrame, footprint: Box, areas: DataFrame, area:
     cell_size = F.col("cell_size")
     proper = footprints.where((footprint.xmin <= footprint.xmax) & (footprint.ymin <= footprint.ymax))
     sized = proper.withColumn("cell_size", fitting_cell_size(footprint, max(FINEST_CELL, 2 * area_width)))
-    grids_in_use = sized.agg(F.collect_set("cell_size")).first()[0]
+    grids_in_use = [size for (size,) in sized.select("cell_size").distinct().collect()]
 
     area_cells = cover_cells(on_each_grid(areas, grids_in_use), area, cell_size)
     footprint_cells = cover_cells(sized, footprint, cell_size)

@@ -17,8 +17,9 @@ HASHED_ROWS_PER_TASK = 500_000
 # A key with more lookup rows than this multiplies its facts too much for one task.
 CROWDED_ROWS = 256
 
-# An input below this size is read by very few tasks, and is small enough for any one of them.
-SMALL_INPUT_BYTES = 64 << 20
+# Spark reads an input this small in about four tasks at most. Spreading it by a key therefore does no
+# harm even if one value has a third of the rows.
+SMALL_INPUT_BYTES = 16 << 20
 _MOST_SHARES = 32
 
 
@@ -39,6 +40,15 @@ def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Let adaptive execution split the hot keys of a join with this lookup.
+
+    It does so only if both sides come straight from a shuffle. A lookup that has just been grouped by the
+    join keys would be joined where it is, and all the facts of a hot key would go to that one task.
+    """
+    return lookup.hint("rebalance")
+
+
 def _shuffled(lookup: DataFrame, rows: int) -> DataFrame:
     """Ask for a shuffled join, by hashing if each task's share is small, which spares sorting the facts."""
     share = rows / int(lookup.sparkSession.conf.get(SHUFFLE_PARTITIONS))
@@ -58,7 +68,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], profil
         return facts.join(F.broadcast(lookup) if fits else _shuffled(lookup, profile.rows), keys)
 
     sizes = lookup.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS)
-    crowded = broadcast_if_small(sizes.select(*keys, F.ceil(F.sqrt("count")).alias("_slices")), sizes.count())
+    crowded = splittable(sizes.select(*keys, F.ceil(F.sqrt("count")).alias("_slices")))
+    crowded = broadcast_if_small(crowded, sizes.count())
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -13,10 +13,10 @@ from acrewatch.functions.geometry import Box, distance, grid_index, has_position
 from acrewatch.operators.grid import CELL, cover_cells
 from acrewatch.operators.joins import profile_keys
 
-# Blocks are split 8 by 8 until none has more points than this, or doubles can split no finer.
+# Blocks are split 4 by 4 until none has more points than this, or doubles can split no finer.
 LEAF_POINTS = 64
-_SPLIT = 8
-_DEEPEST_LEVEL = 12
+_SPLIT = 4
+_DEEPEST_LEVEL = 18
 
 _PARENT = ["parent_x", "parent_y"]
 _BLOCK = ["block_x", "block_y"]
@@ -49,11 +49,7 @@ def nearest_points(origins: DataFrame, targets: DataFrame, radius: float) -> Dat
     ``distance``; ties go west, then south.
     """
     lon, lat, block = F.col("lon"), F.col("lat"), Box.named()
-    zero = F.lit(0.0)
-    at_least = distance(
-        F.greatest(block.xmin - lon, lon - block.xmax, zero), F.greatest(block.ymin - lat, lat - block.ymax, zero)
-    )
-    at_most = distance(F.greatest(lon - block.xmin, block.xmax - lon), F.greatest(lat - block.ymin, block.ymax - lat))
+    at_least, at_most = _distance_bounds(lon, lat, block)
 
     *blocks, points = block_pyramid(targets.withColumn("weight", F.lit(1)), radius)
     starts = origins.select("lon", "lat").where(has_position(lon, lat)).distinct()
@@ -69,6 +65,19 @@ def nearest_points(origins: DataFrame, targets: DataFrame, radius: float) -> Dat
     return nearest.select("lon", "lat", "best.point_lon", "best.point_lat", "best.distance")
 
 
+def _distance_bounds(lon: Column, lat: Column, block: Box) -> tuple[Column, Column]:
+    """Limits on the distance to a block's nearest point.
+
+    The upper one uses that a point lies on each side of the bounding box (Roussopoulos et al., 1995).
+    """
+    gaps, near, far = [], [], []
+    for value, low, high in ((lon, block.xmin, block.xmax), (lat, block.ymin, block.ymax)):
+        gaps.append(F.greatest(low - value, value - high, F.lit(0.0)))
+        near.append(F.least(F.abs(low - value), F.abs(high - value)))
+        far.append(F.greatest(value - low, high - value))
+    return distance(*gaps), F.least(distance(near[0], far[1]), distance(far[0], near[1]))
+
+
 def overlap_weights(points: DataFrame, half_width: float) -> DataFrame:
     """How much weight the box of each distinct point ``(lon, lat, weight)`` overlaps, its own included.
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from acrewatch.operators.joins import broadcast_if_small
 from acrewatch.sources.workspace import materialize, scratch_folder
 
 # Spark's own exact percentile holds a group's values in one task, which is fine up to this many.
@@ -22,11 +23,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], column: str, quantiles:
         values = materialize(df.select(*keys, F.col(column).alias("value")), scratch)
         extent = [F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")]
         large = values.groupBy(*keys).agg(*extent).where(F.col("n") > IN_MEMORY_ROWS)
-        if large.isEmpty():
+        if not (large_count := large.count()):
             return materialize(_in_memory(values, keys, quantiles))
         large = materialize(large, scratch)
-        small_groups = _in_memory(values.join(large, keys, "left_anti"), keys, quantiles)
-        return materialize(small_groups.unionByName(_by_narrowing(values, large, keys, quantiles, scratch)))
+        others = values.join(broadcast_if_small(large, large_count), keys, "left_anti")
+        narrowed = _by_narrowing(values, large, keys, quantiles, scratch)
+        return materialize(_in_memory(others, keys, quantiles).unionByName(narrowed))
 
 
 def _in_memory(values: DataFrame, keys: list[str], quantiles: Mapping[str, float]) -> DataFrame:
@@ -50,7 +52,7 @@ def _by_narrowing(
     target = [*keys, "n", "rank"]
 
     while not ranges.where(low < high).isEmpty():
-        inside = values.join(ranges, keys).where(value.between(low, high))
+        inside = values.join(broadcast_if_small(ranges, ranges.count()), keys).where(value.between(low, high))
         bin_number = F.floor(F.try_divide(value - low, high - low) * _BINS).alias("bin")
         bins = inside.groupBy(*target, "below", bin_number).agg(
             F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")

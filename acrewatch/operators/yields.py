@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acrewatch.functions.labels import county_key
+from acrewatch.operators.joins import splittable
 from acrewatch.operators.polygons import locate_points
 
 COUNTY = ["state_name", "county_name"]
@@ -38,4 +39,4 @@ def locate_sites(sites: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def attach_yield(site_years: DataFrame, located_sites: DataFrame, yields: DataFrame) -> DataFrame:
     """Add the site's place and its county's ``yield`` of that year, which is null if there is none."""
-    return site_years.join(located_sites, "site_id").join(yields, COUNTY_YEAR, "left")
+    return site_years.join(located_sites, "site_id").join(splittable(yields), COUNTY_YEAR, "left")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from acrewatch.functions.geometry import Box, has_position
 from acrewatch.operators.grid import CELL, cover_cells, point_cell
-from acrewatch.operators.joins import KeyProfile, lookup_join
+from acrewatch.operators.joins import CROWDED_ROWS, KeyProfile, lookup_join, profile_keys, splittable
+from acrewatch.sources.workspace import materialize
 
 ZONE = "zone_id"
 SCENE_KEY = (ZONE, "scene_id", "date")
@@ -34,26 +35,27 @@ class Zones:
         lon, lat = F.col("zone_lon"), F.col("zone_lat")
         centre = ["zone_lon", "zone_lat"]
         placed = sites.select("site_id", "lon", "lat").toDF("site_id", *centre).where(has_position(lon, lat))
-        zones = placed.groupBy(*centre).agg(F.min("site_id").alias(ZONE), F.count("*").alias("sites"))
+        zones = placed.groupBy(*centre).agg(F.min("site_id").alias(ZONE))
 
         self._box = Box.around(lon, lat, half_width)
         self._cell_size = max(_CELL_PER_HALF_WIDTH * half_width, _SMALLEST_CELL)
-        self._cells = cover_cells(zones.drop("sites"), self._box, self._cell_size)
-        self._members = placed.join(zones, centre).select(ZONE, "site_id")
-
-        per_cell = zones.groupBy(*point_cell(lon, lat, self._cell_size)).agg(
-            F.count("*").alias("zones"),
-            F.sum("sites").alias("sites"),
-            F.max("sites").alias("copies"),
-            *self._box.union().columns(),
+        self._cells = cover_cells(zones, self._box, self._cell_size)
+        self._members = placed.join(splittable(zones), centre).select(ZONE, "site_id")
+
+        per_cell = placed.groupBy(*point_cell(lon, lat, self._cell_size)).agg(
+            F.count("*").alias("sites"), *self._box.union().columns()
         )
-        sizes = [F.sum("zones"), F.max("zones"), F.sum("sites"), F.max("copies")]
-        summary = per_cell.agg(*sizes, *Box.named().union()).fillna(0).first()
-        zone_count, densest, site_count, most_copies, *extent = summary
-        self._cell_profile = KeyProfile(zone_count * _MOST_CELLS_PER_BOX, densest)
-        self._member_profile = KeyProfile(site_count, most_copies)
+        sites_placed, densest, *extent = per_cell.agg(F.sum("sites"), F.max("sites"), *Box.named().union()).first()
         # Parquet filters put -0.0 below 0.0, so a bound must not lie exactly on an edge.
-        self._extent = Box(*map(F.lit, extent)).widened(_SMALLEST_CELL)
+        self._extent = Box(*(F.lit(bound or 0.0) for bound in extent)).widened(_SMALLEST_CELL)
+        if sites_placed and densest <= CROWDED_ROWS:
+            self._cell_profile = KeyProfile(sites_placed * _MOST_CELLS_PER_BOX, densest)
+            self._member_profile = KeyProfile(sites_placed, densest)
+        else:
+            self._members = materialize(self._members)
+            # Distinct sites crowd the join with the pixels, and copies the join back to the sites.
+            self._cell_profile = profile_keys(self._cells, CELL)
+            self._member_profile = profile_keys(self._members, [ZONE])
 
     def match(self, pixels: DataFrame) -> DataFrame:
         """One row per pixel and zone that holds it, with ``zone_id``, ``zone_lon`` and ``zone_lat`` added.

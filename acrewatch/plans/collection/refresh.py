@@ -35,7 +35,7 @@ def refresh_annual_summary(
 
     A store without the table first gets it built from the earlier rows. One late scene can shift filled
     days of any year, so all years of a touched site are computed again; they are marked ``refreshed``.
-    Running the job again, after a stop or not, gives the same table.
+    Running the job again, after a stop or not, gives the same table. A store must keep to one ``study``.
     """
     seen, store = Observations.read(spark, data_dir, study), Store(spark, out_dir)
     is_late = F.col("ingested_at") >= utc_midnight(since)

@@ -10,6 +10,7 @@ from acrewatch.functions.geometry import BOUNDS, Box, has_position
 from acrewatch.operators.filters import complete_cases, filter_date_range
 from acrewatch.operators.graph import connected_components
 from acrewatch.operators.grid import overlap_join
+from acrewatch.operators.joins import splittable
 from acrewatch.operators.proximity import nearest_points, overlap_weights
 from acrewatch.plans.counties import read_located_sites
 from acrewatch.settings import DEFAULT_STUDY, Study
@@ -41,7 +42,7 @@ def nearest_weather_point(spark: SparkSession, data_dir: str, *, radius: float =
     """Each site's nearest weather grid point within ``radius`` degrees, for sites whose box holds none."""
     sites = read_input(spark, data_dir, "sites")
     points = materialize(read_input(spark, data_dir, "weather_cells").select(*_POSITION).distinct())
-    return sites.join(nearest_points(sites, points, radius), _POSITION, "left").drop(*_POSITION)
+    return sites.join(splittable(nearest_points(sites, points, radius)), _POSITION, "left").drop(*_POSITION)
 
 
 def site_overlap_groups(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -57,8 +58,8 @@ def site_overlap_groups(spark: SparkSession, data_dir: str, *, study: Study = DE
 
     roots = connected_components(overlaps.select("own_cell", "other_cell")).withColumnRenamed("node", "own_cell")
     linked = overlaps.groupBy(*_POSITION, "own_cell").agg((F.sum("weight") - 1).alias("links"))
-    members = sites.join(linked.join(roots, "own_cell", "left"), _POSITION).select(
+    members = sites.join(splittable(linked.join(roots, "own_cell", "left")), _POSITION).select(
         "site_id", "links", F.coalesce("root", "own_cell").alias("root")
     )
     groups = members.groupBy("root").agg(F.min("site_id").alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(materialize(groups), "root").drop("root")
+    return members.join(splittable(groups), "root").drop("root")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from acrewatch.operators.graph import spread_means
+from acrewatch.operators.joins import splittable
 from acrewatch.operators.polygons import outline_edges, shared_borders
 from acrewatch.operators.yields import COUNTY, COUNTY_YEAR
 from acrewatch.plans.counties import read_corn_yields
@@ -48,7 +49,8 @@ def neighbour_yield_fill(spark: SparkSession, data_dir: str, *, study: Study = D
     counties = materialize(outline_edges(read_input(spark, data_dir, "boundaries").withColumns(names)))
     years = F.explode(F.sequence(F.lit(study.first_yield_year), F.lit(study.last_yield_year))).alias("year")
     wanted = counties.select("county_id", *COUNTY, F.col("outline").alias("node"), years)
-    reported = materialize(wanted.join(read_corn_yields(spark, data_dir, study), COUNTY_YEAR, "left").drop(*COUNTY))
+    yields = splittable(read_corn_yields(spark, data_dir, study))
+    reported = materialize(wanted.join(yields, COUNTY_YEAR, "left").drop(*COUNTY))
 
     nodes = reported.groupBy("node", "year").agg(
         F.avg("yield").alias("value"), F.count("yield").alias("known"), F.count_if(F.isnull("yield")).alias("unknown")

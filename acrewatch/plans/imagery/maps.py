@@ -37,7 +37,7 @@ def greenest_pixel_composite(spark: SparkSession, data_dir: str, *, study: Study
     Clouds lower the index, so the greenest view is also the clearest.
     """
     place = ["lon", "lat", "year"]
-    pixels = spread_small_input(clear_pixels(read_input(spark, data_dir, "optical_pixels"), study), "year", "lon")
+    pixels = spread_small_input(clear_pixels(read_input(spark, data_dir, "optical_pixels"), study), "scene_id")
     view = F.struct((-F.col("ndvi")).alias("paleness"), "ts", "scene_id")
     per_scene = pixels.groupBy(*place, "scene_id").agg(F.min(view).alias("view"))
     best = per_scene.groupBy(*place).agg(F.min("view").alias("view"), F.count("*").alias("clear_scenes"))

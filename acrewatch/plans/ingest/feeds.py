@@ -28,9 +28,9 @@ def load_observations(
     ``shelf=accepted`` and ``shelf=quarantined``. Returns the stored row and scene counts per outcome.
     """
     feeds = read_feeds(spark, data_dir)
-    judged = stack_feeds({sensor: raw.withColumn("outcome", _outcome(sensor, study)) for sensor, raw in feeds.items()})
+    checked = stack_feeds({sensor: raw.withColumn("outcome", _outcome(sensor, study)) for sensor, raw in feeds.items()})
     shelf = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantined")
-    shelved = judged.withColumns({"shelf": shelf, "year": F.year(utc_date(F.col("ts")))})
+    shelved = checked.withColumns({"shelf": shelf, "year": F.year(utc_date(F.col("ts")))})
     folders = ["shelf", "sensor", "year"]
     stored = Store(spark, out_dir).write(OBSERVATIONS_TABLE, spread_small_input(shelved, *folders), folders)
     return stored.groupBy("sensor", "year", "outcome").agg(

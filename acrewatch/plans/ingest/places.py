@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from acrewatch.functions.geometry import Box, close_ring, has_position, has_three_corners, is_closed
 from acrewatch.functions.labels import county_key, location_key
+from acrewatch.operators.joins import splittable
 from acrewatch.operators.series import union_all
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.inputs import read_input
@@ -27,7 +28,7 @@ def load_sites(
 
     usable = sites.where("status = 'ok'")
     firsts = usable.groupBy("lon", "lat").agg(F.min("site_id").alias("first_site_id"))
-    described = usable.join(firsts, ["lon", "lat"]).select(
+    described = usable.join(splittable(firsts), ["lon", "lat"]).select(
         *sites.columns, location_key(lon, lat).alias("location"), *box.columns(), "first_site_id"
     )
     store = Store(spark, out_dir)

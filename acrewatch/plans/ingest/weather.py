@@ -27,15 +27,13 @@ class WeatherRevisions:
         self.current = KeyedTable(store, f"{name}_current", CURRENT_SCHEMA, dated(utc_date(F.col("ts"))))
 
     def apply(self, load: DataFrame, number: int) -> DataFrame:
-        """Take in a numbered load, and return all known versions of the values in it.
+        """Take in a numbered load, and return all deliveries so far of the scenes in it.
 
-        Current values are derived from the history rather than from their predecessors, so loads may
-        come in any order, overlap, or be applied again.
+        These scenes are derived afresh from the history rather than patched, so loads may come in any
+        order, overlap, or be applied again. A number must not be reused for different rows.
         """
         fresh = self._history.append(load, number)
-        keys = fresh.select(*PIXEL_KEY).distinct()
-        earlier = self._history.same_scenes(fresh, number).join(keys, PIXEL_KEY, "left_semi")
-        versions = fresh.unionByName(earlier)
+        versions = fresh.unionByName(self._history.same_scenes(fresh, number))
         newest = versions.groupBy(*PIXEL_KEY).agg(
             F.max_by("ts", "ingested_at").alias("ts"),
             *(finite_or_null(F.max_by(band, "ingested_at")).alias(band) for band in SENSOR_BANDS["weather"]),
@@ -43,7 +41,7 @@ class WeatherRevisions:
             F.count_distinct("ingested_at").alias("versions"),
         )
         # A revision may correct the date too, so the old versions say where else the value may be stored.
-        self.current.replace(versions, PIXEL_KEY, newest)
+        self.current.replace(versions, ["scene_id"], newest)
         return versions
 
 

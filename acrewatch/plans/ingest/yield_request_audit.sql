@@ -3,7 +3,7 @@ WITH firsts AS (
     SELECT response_id, value_number FROM corn_yield_records
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY record_idx) = 1
 ),
-judged AS (
+checked AS (
     SELECT r.*,
         CASE WHEN payload IS NULL OR regexp_full_match(payload, '\s*') THEN 'no_body'
             WHEN NOT json_valid(payload) THEN 'malformed'
@@ -14,6 +14,6 @@ judged AS (
     FROM yield_responses r LEFT JOIN firsts USING (response_id)
 )
 SELECT state_name, county_name, crop_year, count(*) AS attempts, count(*) FILTER (verdict = 'ok') AS ok_attempts,
-    max(j.response_id) AS response_id, arg_max(verdict, j.response_id) AS outcome
-FROM judged j
+    max(c.response_id) AS response_id, arg_max(verdict, c.response_id) AS outcome
+FROM checked c
 GROUP BY ALL

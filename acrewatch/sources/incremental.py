@@ -65,6 +65,11 @@ def _read_folders(store: Store, path: str, name: str, numbers: Iterable[int], sc
     return store.spark.read.schema(numbered).option("basePath", path).parquet(*folders)
 
 
+def _key_list(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct keys to filter by. Rebalancing shows their true size, and lets a join split a hot key."""
+    return df.select(*keys).distinct().hint("rebalance")
+
+
 class BatchLog:
     """A table that only grows. Each batch has its own folder, which a repeat of the batch replaces."""
 
@@ -108,9 +113,9 @@ class SceneLog(BatchLog):
 
     def same_scenes(self, rows: DataFrame, batch: int) -> DataFrame:
         """What the other batches hold of the scenes that occur in ``rows``."""
-        known = self._index.others(batch).join(rows.select("scene_id").distinct(), "scene_id", "left_semi")
+        known = self._index.others(batch).join(_key_list(rows, ["scene_id"]), "scene_id", "left_semi")
         holders = known.agg(F.collect_set(BATCH)).first()[0]
-        return self.read(holders).join(known, "scene_id", "left_semi")
+        return self.read(holders).join(_key_list(known, ["scene_id"]), "scene_id", "left_semi")
 
 
 class KeyedTable:
@@ -150,12 +155,12 @@ class KeyedTable:
         by, since matches are sought only in the parts that it falls into.
         """
         step = self._finish_staged() + 1
-        touched = set(scope.agg(F.collect_set(self._part_value)).first()[0])
+        touched = {part for (part,) in scope.select(self._part_value).distinct().collect()}
         merged = self._with_part(rows)
         if not (occupied := touched & self._parts(self._path)):
             self._write(merged.hint("rebalance", self._part), self._path, "dynamic")
             return
-        kept = self._read(self._path, occupied).join(scope.select(*on).distinct(), list(on), "left_anti")
+        kept = self._read(self._path, occupied).join(_key_list(scope, on), list(on), "left_anti")
         self._write(merged.unionByName(kept).hint("rebalance", self._part), self._staged(step), "static")
         for emptied in touched - self._parts(self._staged(step)):
             SharedPath(self._store.spark, f"{self._staged(step)}/{self._part}={emptied}").make_folder()

@@ -11,7 +11,6 @@ from acrewatch.functions.agronomy import gdd, kelvin_to_celsius, metres_to_mm
 from acrewatch.functions.dates import in_season, utc_date
 from acrewatch.functions.numbers import finite_or_null, total
 from acrewatch.operators.filters import all_finite, filter_cloud_cover
-from acrewatch.operators.joins import spread_small_input
 from acrewatch.operators.ranking import top_n
 from acrewatch.operators.series import union_all
 from acrewatch.plans.ingest.weather import WeatherRevisions
@@ -47,7 +46,7 @@ class RadarLanding(StreamJob):
         return streams["radar_pixels"].withColumns(bands)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        firsts = top_n(spread_small_input(rows, "scene_id"), PIXEL_KEY, ["ingested_at"], 1)
+        firsts = top_n(rows, PIXEL_KEY, ["ingested_at"], 1)
         self._landed.append(firsts.join(self._landed.same_scenes(rows, batch), PIXEL_KEY, "left_anti"), batch)
 
     def result(self) -> DataFrame:
@@ -133,13 +132,12 @@ class SeasonWeather(StreamJob):
         # Seasons are added up afresh. Taking a bad value out again would leave its rounding error behind.
         with materialized(seasonal(self._days.apply(rows, batch)).select(*self._key).distinct()) as touched:
             years = touched.agg(F.collect_set("year")).first()[0]
-            current = seasonal(self._days.current.read_years(years)).join(touched, self._key, "left_semi")
-            totals = current.groupBy(*self._key).agg(
+            totals = seasonal(self._days.current.read_years(years)).groupBy(*self._key).agg(
                 F.count("*").alias("days"),
                 total(gdd(kelvin_to_celsius(F.col("temperature_2m")))).alias("gdd"),
                 total(metres_to_mm(F.col("total_precipitation_sum"))).alias("precip_mm"),
             )
-            self._totals.replace(touched, self._key, totals)
+            self._totals.replace(touched, self._key, totals.join(touched, self._key, "left_semi"))
 
     def result(self) -> DataFrame:
         return self._totals.read()

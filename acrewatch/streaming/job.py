@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from acrewatch.operators.filters import arrival_spans
 from acrewatch.operators.series import union_all
 from acrewatch.session import SHUFFLE_PARTITIONS, session_settings, task_count
-from acrewatch.sources.inputs import read_input, read_input_stream, table_path
+from acrewatch.sources.inputs import InputError, read_input, read_input_stream, table_path
 from acrewatch.sources.store import Store
 from acrewatch.sources.workspace import SharedPath
 
@@ -54,7 +54,9 @@ class StreamJob(ABC):
         """Start the query where it left off, with a trigger such as ``processingTime="10 minutes"``."""
         spark = self.store.spark
         rows = self.transform({name: read_input_stream(spark, inbox, name) for name in self.inputs})
-        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply).trigger(**trigger)
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        if trigger:
+            writer = writer.trigger(**trigger)
         # A query takes its number of state partitions from this setting at its first start, for good.
         with session_settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark))}):
             return writer.start(checkpointLocation=f"{self.store.root}/{self.name}.checkpoint")
@@ -73,12 +75,9 @@ class StreamJob(ABC):
         history = {name: read_input(spark, data_dir, name) for name in self.inputs}
         spans = arrival_spans(union_all(history.values()), self.arrival, batches)
         for number, span in enumerate(spans, start=1):
-            folders = {name: f"{table_path(inbox, name)}/{number}" for name in self.inputs}
-            due = [name for name, folder in folders.items() if not SharedPath(spark, f"{folder}/_SUCCESS").exists()]
-            for name in due:
-                history[name].where(span).write.mode("overwrite").parquet(folders[name])
+            written = [_deliver(history[name].where(span), f"{table_path(inbox, name)}/{number}") for name in history]
             # The query must not run before a half-written delivery has been replaced.
-            if due or number == len(spans):
+            if any(written) or number == len(spans):
                 self.catch_up(inbox)
 
     def run(self, data_dir: str, replay_batches: int) -> DataFrame:
@@ -88,3 +87,14 @@ class StreamJob(ABC):
         else:
             self.catch_up(data_dir)
         return self.result()
+
+
+def _deliver(rows: DataFrame, folder: str) -> bool:
+    """Write one delivery of a replay unless an earlier run has, and say whether it was written."""
+    spark = rows.sparkSession
+    if not SharedPath(spark, f"{folder}/_SUCCESS").exists():
+        rows.write.mode("overwrite").parquet(folder)
+        return True
+    if spark.read.parquet(folder).count() != rows.count():
+        raise InputError(f"{folder} is left from a replay of other input; choose a new output folder")
+    return False

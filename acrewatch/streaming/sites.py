@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.operators.features import monthly_means
-from acrewatch.operators.joins import spread_small_input
+from acrewatch.operators.joins import splittable
 from acrewatch.operators.ranking import top_n
 from acrewatch.operators.zonal import SCENE_KEY, ZONE, add_totals, zonal_mean, zonal_totals
 from acrewatch.plans.observations import (
@@ -74,7 +74,8 @@ class SiteStream(StreamJob):
             # The bound lets the scan skip the files of older batches.
             logged = logged.where(F.col("date") >= fresh.agg(F.min("date")).first()[0])
         touched = fresh.select(ZONE, *day).distinct()
-        parts = spread_small_input(logged, "date").join(touched, touched.columns, "left_semi")
+        # Spread by scene, a zone with very many scenes does not stay in the task where the join left it.
+        parts = logged.join(splittable(touched), touched.columns, "left_semi").repartition(*SENSOR_SCENE_KEY)
         summary = self.summarise(add_totals(parts, SENSOR_SCENE_KEY))
         self._table.replace(self._seen.to_sites(touched), ["site_id", *day], self._seen.to_sites(summary))
 

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from acrewatch.jobs import JOBS
 from acrewatch.operators import joins
+from acrewatch.operators.yields import COUNTY_YEAR, attach_yield
 from acrewatch.plans.observations import Observations
 from acrewatch.session import session_settings
 from acrewatch.settings import DEFAULT_STUDY
@@ -66,3 +68,19 @@ def test_a_zone_comes_together_once_and_only_after_its_days_are_summed_up(spark,
 
 def test_rankings_are_cut_before_the_shuffle(spark, tiny):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS["weakest_sites"](spark, tiny)))
+
+
+def test_the_join_with_a_hot_county_is_split(spark):
+    number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500)
+    place = {"state_name": (number % 7).cast("string"), "county_name": number.cast("string")}
+    sites = spark.range(0, 60_000, 1, 8).withColumns(place).withColumnRenamed("id", "site_id")
+    year = (2020 + F.col("site_id") % 3).alias("year")
+    site_years = sites.select("site_id", year, F.array(*map(F.rand, range(7))).alias("features"))
+    yields = sites.select("*", year).groupBy(*COUNTY_YEAR).agg(F.count("*").alias("yield"))
+    limits = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    settings = dict.fromkeys(limits, "20k")
+    settings |= {"skewJoin.skewedPartitionFactor": "2", "forceOptimizeSkewedJoin": "false"}
+    with session_settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in settings.items()}):
+        attached = attach_yield(site_years, sites, yields)
+        assert attached.toArrow().num_rows == 60_000
+    assert "skew=true" in plan_of(attached)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from acrewatch import streaming
-from acrewatch.sources.inputs import site_table
+from acrewatch.sources.inputs import InputError, site_table
 from acrewatch.sources.store import Store
 from acrewatch.streaming.feeds import DeliveryMonitor, FusionPairs, RadarLanding, SeasonWeather
 from acrewatch.streaming.job import StreamJob
@@ -118,11 +118,14 @@ def test_weeks_start_on_monday_and_a_repeated_batch_counts_once(store, feed):
     ]
 
 
-def test_a_replay_can_be_run_again(spark, tmp_path):
+def test_a_replay_can_be_run_again_but_not_on_other_input(spark, tmp_path):
     folder = write_inputs(tmp_path / "in", radar_pixels=[radar("2019-07-01"), radar("2020-07-01")])
     for _ in range(2):
         weeks = streaming.stream_delivery_monitor(spark, folder, out_dir=str(tmp_path / "out"), replay_batches=2)
         assert rows_of(weeks, "row_count") == [(1,), (1,)]
+    grown = write_inputs(tmp_path / "grown", radar_pixels=[radar("2019-07-01"), *[radar("2020-07-01")] * 2])
+    with pytest.raises(InputError, match="other input"):
+        streaming.stream_delivery_monitor(spark, grown, out_dir=str(tmp_path / "out"), replay_batches=2)
 
 
 def test_without_a_replay_the_input_folder_is_the_inbox(spark, tmp_path):
