@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acrewatch.models import presets
 from acrewatch.models.linear import OlsFit
-from acrewatch.models.presets import YIELD_MODELS, YieldModel, columns_of, diagnose, fit_all
-from acrewatch.sources.annual_table import ARCHIVE, read_annual
-from acrewatch.sources.inputs import small_table
+from acrewatch.models.presets import YIELD, YIELD_MODELS, YieldModel, columns_of, diagnose, fit_all
+from acrewatch.sources.annual_table import ARCHIVE, annual_columns, lacking_columns, read_annual
+from acrewatch.sources.inputs import read_table, small_table
 from acrewatch.sources.store import Store
 
 COEFFICIENTS_SCHEMA = (
@@ -40,6 +41,13 @@ def _report_stored(spark: SparkSession, data_dir: str, table: str, model: YieldM
     return report_model(read_annual(spark, data_dir, ["row_id", *model.columns], table), model, Store(spark, out_dir))
 
 
+def _read_for_all_models(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Features that this version of the table lacks count as missing, which rules out only their models."""
+    stored, columns = read_table(spark, data_dir, table), columns_of(YIELD_MODELS)
+    blanks = {name: F.lit(None) for name in lacking_columns(stored, columns) if name != YIELD}
+    return annual_columns(stored.withColumns(blanks), ["row_id", *columns])
+
+
 def _statistics(spark: SparkSession, fits: Mapping[YieldModel, OlsFit]) -> DataFrame:
     return small_table(spark, [{"model": m.name, **fit.statistics()} for m, fit in fits.items()], STATISTICS_SCHEMA)
 
@@ -74,10 +82,10 @@ def synergy_yield_model(
 
 def model_fit_statistics(spark: SparkSession, data_dir: str, *, table: str = ARCHIVE) -> DataFrame:
     """Explained variance, F test and information criteria of all six models, on their training rows."""
-    return _statistics(spark, fit_all(read_annual(spark, data_dir, columns_of(YIELD_MODELS), table)))
+    return _statistics(spark, fit_all(_read_for_all_models(spark, data_dir, table)))
 
 
 def model_residual_diagnostics(spark: SparkSession, data_dir: str, *, table: str = ARCHIVE) -> DataFrame:
     """Check all six models for non-normal residuals, serial correlation and ill-conditioned features."""
-    annual = read_annual(spark, data_dir, ["row_id", *columns_of(YIELD_MODELS)], table)
+    annual = _read_for_all_models(spark, data_dir, table)
     return small_table(spark, diagnose(annual, fit_all(annual)), DIAGNOSTICS_SCHEMA)

@@ -43,11 +43,21 @@ def with_row_id(annual: DataFrame) -> DataFrame:
     return annual.withColumn("row_id", F.monotonically_increasing_id())
 
 
+def lacking_columns(annual: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the archive's columns that a table has under none of their names."""
+    present = {name.lower() for name in annual.columns}
+    return [name for name in columns if present.isdisjoint(map(str.lower, _names_of(name)))]
+
+
+def _names_of(column: str) -> tuple[str, ...]:
+    return (column, *OTHER_NAMES.get(column, ()))
+
+
 def annual_columns(annual: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of any version of the site-year table, under the archive's names and types."""
     if "row_id" in columns:
         annual = with_row_id(annual)
-    resolved = resolve_columns(annual, {name: (name, *OTHER_NAMES.get(name, ())) for name in columns})
+    resolved = resolve_columns(annual, {name: _names_of(name) for name in columns})
     declared = INPUT_SCHEMAS[ARCHIVE]
     return resolved.select(*(F.col(name).try_cast(declared[name].dataType) for name in resolved.columns))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +29,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         return spark.read.parquet(path)
     except AnalysisException as error:
         raise InputError(f"Cannot read the table '{name}' at {path}: {error.getCondition()}") from error
+    except Py4JJavaError as error:
+        raise InputError(f"Cannot read the table '{name}' at {path}: a file is damaged or out of reach") from error
 
 
 def check_schema(name: str, found: StructType, declared: StructType) -> None:

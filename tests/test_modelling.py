@@ -135,6 +135,13 @@ def test_the_older_column_names_are_accepted(spark, tiny, tmp_path, job):
     assert_same_rows(job(spark, str(tmp_path), table="old"), job(spark, tiny))
 
 
+def test_a_table_without_a_feature_is_compared_on_the_other_models(spark, tiny, tmp_path):
+    rows = pd.read_parquet(table_path(tiny, "annual_archive"))
+    rows.drop(columns="july_temp").to_parquet(table_path(tmp_path, "annual_archive"))
+    expected = modelling.model_fit_statistics(spark, tiny).where("model != 'july'")
+    assert_same_rows(modelling.model_fit_statistics(spark, str(tmp_path)), expected)
+
+
 def test_the_report_stores_its_four_tables(spark, tiny, tmp_path):
     modelling.yield_report(spark, tiny, out_dir=str(tmp_path))
     for name in ("yield_report", "yield_report_accuracy", "yield_report_impact", "yield_report_label_errors"):

@@ -23,6 +23,12 @@ def test_an_absent_table_is_named(spark, tmp_path):
         read_input(spark, str(tmp_path), "sites")
 
 
+def test_a_damaged_table_is_named(spark, tmp_path):
+    (tmp_path / "sites.parquet").write_text("deliberately not Parquet")
+    with pytest.raises(InputError, match="Cannot read the table 'sites'.*damaged"):
+        read_input(spark, str(tmp_path), "sites")
+
+
 def test_a_schema_mismatch_lists_every_problem(spark, tmp_path):
     pq.write_table(pa.table({"site_id": [1], "lon": ["west"]}), tmp_path / "sites.parquet")
     with pytest.raises(InputError, match="lon should be double but is string; lat should be double but is absent"):
