@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations_with_replacement
 
@@ -26,7 +26,7 @@ def fit_groups(rows: DataFrame, keys: Sequence[str], target: str, features: Sequ
     def cell(i: int, j: int) -> str:
         return f"_cov_{i}_{j}"
 
-    def pairs(start: int):
+    def pairs(start: int) -> Iterator[tuple[int, int]]:
         return combinations_with_replacement(range(start, last + 1), 2)
 
     summary = rows.groupBy(*keys).agg(
@@ -38,6 +38,7 @@ def fit_groups(rows: DataFrame, keys: Sequence[str], target: str, features: Sequ
     )
     kept = summary.columns[: len(keys) + 1 + len(extra)]
 
+    # Take each feature out of all later columns, then solve for the slopes from the last one back.
     for p in range(last):
         ratios = {i: F.try_divide(cell(p, i), cell(p, p)) for i in range(p + 1, last + 1)}
         summary = summary.withColumns(

@@ -17,6 +17,9 @@ from acrewatch.models.linear import FitError, LinearModel, OlsFit
 from acrewatch.models.moments import symmetric
 
 _MOST_PASSES = 500
+
+# The minimum is reached once the gradient is this small against the threshold, or lost in the rounding
+# of very large weights.
 _FLAT_GRADIENT = 1e-11
 
 
