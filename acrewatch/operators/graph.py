@@ -12,13 +12,13 @@ from acrewatch.operators.joins import splittable
 from acrewatch.sources.workspace import materialize, new_folder, scratch_folder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, within: str | None = None) -> DataFrame:
     """From a table of linked node pairs: each ``node`` with its ``root``, the lowest node it can reach.
 
     Roots and unlinked nodes have no row. This alternates the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), so a chain needs a number of passes
     that is logarithmic in its length. Minima are aggregated and joined back, never taken over a window,
-    because one component may hold most of the nodes.
+    because one component may hold most of the nodes. The result is stored ``within`` a folder, if given.
     """
     a, b = (F.col(name) for name in links.columns)
     edges = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct()
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(edges, scratch)
         while not _are_stars(edges):
             edges = materialize(_small_star(_large_star(edges)), scratch)
-        return materialize(edges)
+        return materialize(edges, within)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

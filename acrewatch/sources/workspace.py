@@ -6,11 +6,14 @@ gives the optimiser their true size.
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +27,10 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -35,7 +42,14 @@ class SharedPath:
         self._fs.mkdirs(self._path)
 
     def touch(self) -> None:
-        self._fs.create(self._path, True).close()
+        self.write(b"")
+
+    def write(self, content: bytes) -> None:
+        stream = self._fs.create(self._path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def remove(self) -> None:
         """Remove a folder that the caller has made itself."""
@@ -92,3 +106,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    name = f"{package.name}-library.zip"
+    if not package.is_dir() or any(file.endswith(name) for file in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{new_folder(spark, 'library')}/{name}"
+    SharedPath(spark, path).write(content.getvalue())
+    context.addPyFile(path)
