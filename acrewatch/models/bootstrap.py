@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from acrewatch.models.linear import FitError, LinearModel, OlsFit
 from acrewatch.models.moments import Moments, symmetric
-from acrewatch.operators.joins import broadcast_if_small, spread_small_input
+from acrewatch.operators.joins import broadcast_if_small
 from acrewatch.operators.ranking import number_in_order
 
 
@@ -35,9 +35,7 @@ def cluster_bootstrap(
     clusters = number_in_order(sums, cluster).drop(*cluster)
     count = clusters.count()
 
-    turns = spread_small_input(clusters.select("number")).withColumn(
-        "replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates)))
-    )
+    turns = clusters.select("number", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     draws = turns.withColumn("number", F.pmod(F.xxhash64(F.lit(seed), "replicate", "number"), count))
     drawn = draws.join(broadcast_if_small(clusters, count * len(parts)), "number")
     totals = drawn.groupBy("replicate").agg(*(merge(f"part_{i}") for i, (merge, _) in enumerate(parts)))

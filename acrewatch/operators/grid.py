@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewatch.functions.geometry import GRID_REACH, Box, grid_index
-from acrewatch.operators.joins import lookup_join, profile_keys
+from acrewatch.operators.joins import can_broadcast, lookup_join, profile_keys
 
 CELL = ("cell_x", "cell_y")
 SIZED_CELL = ("cell_size", *CELL)
@@ -33,6 +33,23 @@ def cover_cells(df: DataFrame, box: Box, cell_size: Column | float) -> DataFrame
     return df
 
 
+def in_occupied_cells(points: DataFrame, cells: DataFrame) -> DataFrame:
+    """Without a shuffle, drop the points whose cell is not among ``cells``, which are too many to broadcast.
+
+    What is broadcast instead is one 64-bit mask for each block of eight by eight cells. For cells of 0.06°
+    the whole globe has under 300,000 blocks. Should even the masks be too many, all points are kept.
+    """
+    x, y = map(F.col, CELL)
+    block = {"_block_x": F.shiftright(x, 3), "_block_y": F.shiftright(y, 3)}
+    bit = F.pmod(x, 8) * 8 + F.pmod(y, 8)
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_mask")
+    masks = cells.withColumns(block).groupBy(*block).agg(mask)
+    if not can_broadcast(masks.count()):
+        return points
+    masked = points.withColumns(block).join(F.broadcast(masks), list(block))
+    return masked.where(F.getbit("_mask", bit) == 1).select(*points.columns)
+
+
 def fitting_cell_size(box: Box, finest: float = FINEST_CELL) -> Column:
     """The finest grid of the ladder on which a box is only a few cells across.
 

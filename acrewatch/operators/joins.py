@@ -17,11 +17,6 @@ HASHED_ROWS_PER_TASK = 500_000
 # A key with more lookup rows than this multiplies its facts too much for one task.
 CROWDED_ROWS = 256
 
-# Spark reads an input this small in about four tasks at most. Spreading it by a key therefore does no
-# harm even if one value has a third of the rows.
-SMALL_INPUT_BYTES = 16 << 20
-_MOST_SHARES = 32
-
 
 class KeyProfile(NamedTuple):
     """How many rows a table has, and how many its most frequent key has."""
@@ -29,15 +24,23 @@ class KeyProfile(NamedTuple):
     rows: int
     largest: int
 
+    @property
+    def is_crowded(self) -> bool:
+        return self.largest > CROWDED_ROWS
+
 
 def profile_keys(df: DataFrame, keys: Sequence[str]) -> KeyProfile:
     rows, largest = df.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     return KeyProfile(rows or 0, largest or 0)
 
 
+def can_broadcast(rows: int) -> bool:
+    return rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """Ask for a broadcast if ``rows``, a counted bound, allows it; otherwise leave the join to shuffle."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+    return F.broadcast(df) if can_broadcast(rows) else df
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -55,33 +58,37 @@ def _shuffled(lookup: DataFrame, rows: int) -> DataFrame:
     return lookup.hint("shuffle_hash" if share <= HASHED_ROWS_PER_TASK else "merge")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], profile: KeyProfile) -> DataFrame:
+def crowded_keys(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have too many lookup rows for one task, with their ``count``."""
+    return lookup.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS)
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], profile: KeyProfile, near_crowds: Column | None = None
+) -> DataFrame:
     """An inner join that stays balanced when a key is hot on either side.
 
     Keys with many facts need no help: a broadcast does not move them, and adaptive execution splits
     them in a shuffle. Keys with many lookup rows do, because it is their output that is large. Such a
-    key's ``n`` lookup rows are salted into ``sqrt(n)`` slices and its facts are sent to each slice.
+    key's ``n`` lookup rows are salted into ``sqrt(n)`` slices, and its facts, and no others, are sent to
+    each slice. ``near_crowds`` is a condition that all those facts meet, which narrows the scan for them.
     """
     keys = list(keys)
-    if profile.largest <= CROWDED_ROWS:
-        fits = profile.rows <= BROADCAST_ROWS
-        return facts.join(F.broadcast(lookup) if fits else _shuffled(lookup, profile.rows), keys)
 
-    sizes = lookup.groupBy(*keys).count().where(F.col("count") > CROWDED_ROWS)
-    crowded = splittable(sizes.select(*keys, F.ceil(F.sqrt("count")).alias("_slices")))
-    crowded = broadcast_if_small(crowded, sizes.count())
-    slices = F.coalesce("_slices", F.lit(1))
+    def plainly(side: DataFrame) -> DataFrame:
+        return facts.join(F.broadcast(side) if can_broadcast(profile.rows) else _shuffled(side, profile.rows), keys)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(crowded, keys, "left").withColumn("_salt", salt).drop("_slices")
+    if not profile.is_crowded:
+        return plainly(lookup)
 
-    sliced = salted(lookup, F.pmod(F.xxhash64(*lookup.columns), slices))
-    repeated = salted(facts, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return repeated.join(_shuffled(sliced, profile.rows), [*keys, "_salt"]).drop("_salt")
+    crowded = splittable(crowded_keys(lookup, keys).select(*keys, F.ceil(F.sqrt("count")).alias("_slices")))
+    crowded = broadcast_if_small(crowded, profile.rows // CROWDED_ROWS)
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(crowded, keys).withColumn("_salt", salt).drop("_slices")
 
-def spread_small_input(df: DataFrame, *columns: str) -> DataFrame:
-    """Share a small input among the cores before costly work. Large inputs are left where they are."""
-    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_INPUT_BYTES:
-        return df
-    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, _MOST_SHARES), *columns)
+    nearby = facts if near_crowds is None else facts.where(near_crowds)
+    sliced = salted(lookup, F.pmod(F.xxhash64(*lookup.columns), "_slices"))
+    repeated = salted(nearby, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    spread = repeated.join(_shuffled(sliced, profile.rows), [*keys, "_salt"]).drop("_salt")
+    return plainly(lookup.join(crowded, keys, "left_anti")).unionByName(spread)

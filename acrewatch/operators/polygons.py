@@ -15,7 +15,7 @@ from acrewatch.operators.grid import (
     on_each_grid,
     point_cell,
 )
-from acrewatch.operators.joins import broadcast_if_small, spread_small_input
+from acrewatch.operators.joins import broadcast_if_small
 
 # Bands are as tall as a county's mean edge, so its edges reach into at most three bands on average.
 _BANDS_PER_EDGE = 3
@@ -35,7 +35,7 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     grids, county_count, vertex_count = drawn.agg(
         F.collect_set(fitting_cell_size(Box.enclosing(vertices))), F.count("*"), total(F.array_size(vertices))
     ).first()
-    outlines = _banded_outlines(spread_small_input(drawn, "county_id"))
+    outlines = _banded_outlines(drawn)
     cells = cover_cells(outlines.drop("edges"), box, F.col("cell_size"))
 
     positions = on_each_grid(points.select("lon", "lat").where(has_position(lon, lat)).distinct(), grids)
@@ -93,8 +93,7 @@ def outline_edges(boundaries: DataFrame) -> DataFrame:
 
     edges = F.sort_array(F.filter(polygon_edges(F.col("rings")), has_length))
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), "edges")) for seed in (1, 2)))
-    counties = spread_small_input(boundaries, "county_id")
-    return counties.withColumn("edges", edges).withColumn("outline", digest).drop("rings")
+    return boundaries.withColumn("edges", edges).withColumn("outline", digest).drop("rings")
 
 
 def shared_borders(counties: DataFrame) -> DataFrame:

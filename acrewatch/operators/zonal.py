@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewatch.functions.geometry import Box, has_position
-from acrewatch.operators.grid import CELL, cover_cells, point_cell
-from acrewatch.operators.joins import CROWDED_ROWS, KeyProfile, lookup_join, profile_keys, splittable
+from acrewatch.operators.grid import CELL, cover_cells, in_occupied_cells, point_cell
+from acrewatch.operators.joins import KeyProfile, can_broadcast, crowded_keys, lookup_join, profile_keys, splittable
 from acrewatch.sources.workspace import materialize
 
 ZONE = "zone_id"
@@ -23,6 +23,11 @@ _CELL_PER_HALF_WIDTH = 2.01
 _MOST_CELLS_PER_BOX = 4
 
 
+def _literal_box(bounds: Sequence[float | None]) -> Box:
+    """A box that scans can filter on. Parquet puts -0.0 below 0.0, so no bound may lie exactly on an edge."""
+    return Box(*(F.lit(bound or 0.0) for bound in bounds)).widened(_SMALLEST_CELL)
+
+
 class Zones:
     """The distinct boxes of a site list, indexed by grid cell.
 
@@ -46,9 +51,8 @@ class Zones:
             F.count("*").alias("sites"), *self._box.union().columns()
         )
         sites_placed, densest, *extent = per_cell.agg(F.sum("sites"), F.max("sites"), *Box.named().union()).first()
-        # Parquet filters put -0.0 below 0.0, so a bound must not lie exactly on an edge.
-        self._extent = Box(*(F.lit(bound or 0.0) for bound in extent)).widened(_SMALLEST_CELL)
-        if sites_placed and densest <= CROWDED_ROWS:
+        self._extent = self._crowded_extent = _literal_box(extent)
+        if sites_placed and not KeyProfile(sites_placed, densest).is_crowded:
             self._cell_profile = KeyProfile(sites_placed * _MOST_CELLS_PER_BOX, densest)
             self._member_profile = KeyProfile(sites_placed, densest)
         else:
@@ -56,6 +60,8 @@ class Zones:
             # Distinct sites crowd the join with the pixels, and copies the join back to the sites.
             self._cell_profile = profile_keys(self._cells, CELL)
             self._member_profile = profile_keys(self._members, [ZONE])
+            in_crowds = self._cells.join(crowded_keys(self._cells, CELL), list(CELL), "left_semi")
+            self._crowded_extent = _literal_box(in_crowds.agg(*self._box.union()).first())
 
     def match(self, pixels: DataFrame) -> DataFrame:
         """One row per pixel and zone that holds it, with ``zone_id``, ``zone_lon`` and ``zone_lat`` added.
@@ -66,7 +72,9 @@ class Zones:
         lon, lat = F.col("lon"), F.col("lat")
         # The extent of all boxes reaches the scan, which then skips the files of other regions.
         located = pixels.where(self._extent.holds(lon, lat)).select("*", *point_cell(lon, lat, self._cell_size))
-        candidates = lookup_join(located, self._cells, CELL, self._cell_profile)
+        if not can_broadcast(self._cell_profile.rows):
+            located = in_occupied_cells(located, self._cells)
+        candidates = lookup_join(located, self._cells, CELL, self._cell_profile, self._crowded_extent.holds(lon, lat))
         return candidates.where(self._box.holds(lon, lat)).drop(*CELL)
 
     def to_sites(self, per_zone: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from acrewatch.operators.filters import filter_yield_records
-from acrewatch.operators.joins import spread_small_input
 from acrewatch.operators.yields import attach_yield, deciding_records, locate_sites
 from acrewatch.settings import Study
 from acrewatch.sources.inputs import read_input
@@ -19,8 +18,7 @@ def corn_figures(responses: DataFrame, study: Study) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved responses, which compress so well that even a small file is much work to parse."""
-    return spread_small_input(read_input(spark, data_dir, "yield_responses"), "response_id")
+    return read_input(spark, data_dir, "yield_responses")
 
 
 def read_corn_yields(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:

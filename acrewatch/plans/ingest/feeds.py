@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from acrewatch.functions.dates import utc_date
 from acrewatch.functions.numbers import total
 from acrewatch.operators.filters import all_finite, in_period
-from acrewatch.operators.joins import spread_small_input
 from acrewatch.operators.series import union_all
 from acrewatch.plans.observations import stack_feeds
 from acrewatch.settings import DEFAULT_STUDY, Study
@@ -32,7 +31,7 @@ def load_observations(
     shelf = F.when(F.col("outcome") == "accepted", "accepted").otherwise("quarantined")
     shelved = checked.withColumns({"shelf": shelf, "year": F.year(utc_date(F.col("ts")))})
     folders = ["shelf", "sensor", "year"]
-    stored = Store(spark, out_dir).write(OBSERVATIONS_TABLE, spread_small_input(shelved, *folders), folders)
+    stored = Store(spark, out_dir).write(OBSERVATIONS_TABLE, shelved.hint("rebalance", *folders), folders)
     return stored.groupBy("sensor", "year", "outcome").agg(
         F.count("*").alias("row_count"), F.count_distinct("scene_id").alias("scene_count")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatch.operators.joins import spread_small_input
 from acrewatch.sources.inputs import read_input
 from acrewatch.sources.report_files import absent_columns, header_name, parse_lines, split_fields, split_reports
 from acrewatch.sources.store import Store
@@ -20,7 +19,7 @@ def load_report_files(spark: SparkSession, data_dir: str, *, out_dir: str | None
     Files that lack a column go to ``refused_reports`` with the names that were looked for. Lines of the
     wrong width or without a year go to ``rejected_report_lines``.
     """
-    files = spread_small_input(read_input(spark, data_dir, "report_files"), "file_id")
+    files = read_input(spark, data_dir, "report_files")
     reports = split_reports(files).withColumn("absent", absent_columns())
     is_refused = F.size("absent") > 0
     lines = parse_lines(reports.where(~is_refused))

@@ -17,7 +17,6 @@ from acrewatch.functions.dates import utc_date
 from acrewatch.functions.numbers import finite_or_null
 from acrewatch.operators.features import annual_features, monthly_means
 from acrewatch.operators.filters import filter_cloud_cover, filter_date_range
-from acrewatch.operators.joins import spread_small_input
 from acrewatch.operators.series import by_date, interpolate, union_all
 from acrewatch.operators.zonal import SCENE_KEY, ZONE, Zones, zonal_mean, zonal_totals
 from acrewatch.settings import DEFAULT_STUDY, Study
@@ -134,9 +133,8 @@ class Observations:
         return self.zones.to_sites(per_zone)
 
     def match(self, rows: DataFrame) -> DataFrame:
-        """Dated rows, once for each zone that holds them."""
-        # Spread by date, a small input reaches its daily means without another shuffle.
-        return self.zones.match(spread_small_input(rows, "date"))
+        """The rows, once for each zone that holds them."""
+        return self.zones.match(rows)
 
     def totals(self) -> DataFrame:
         """The sums of all feeds per zone and scene."""

@@ -20,7 +20,6 @@ UNSCALABLE = ["CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartiti
 def as_if_large(spark, monkeypatch):
     """Plan as for inputs that are all too large to broadcast."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
     with session_settings(spark, settings):
         yield
