@@ -7,16 +7,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 
 from acrewatch.jobs import JOBS
 from acrewatch.session import build_session
-from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.store import Store
 
-_STUDY_OPTIONS = asdict(DEFAULT_STUDY)
-
 _COMMON_HELP = {
     "start": "first UTC day of the observations",
     "end": "the day after the last one",
@@ -45,13 +42,13 @@ def build_parser() -> argparse.ArgumentParser:
 
         options = _keywords(job)
         options.pop("out_dir", None)
-        if options.pop("study", None):
-            options |= _STUDY_OPTIONS
+        for group in [option for option, default in options.items() if is_dataclass(default)]:
+            options |= asdict(options.pop(group))
         for option, default in options.items():
             if isinstance(default, bool):
                 reading = {"action": argparse.BooleanOptionalAction}
             elif isinstance(default, tuple):
-                reading = {"type": type(default[0]), "nargs": "+"}
+                reading = {"type": type(default[0]) if default else float, "nargs": "+"}
             else:
                 reading = {"type": date.fromisoformat if isinstance(default, date) else type(default)}
             flag = "--" + option.replace("_", "-")
@@ -62,8 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(arguments: argparse.Namespace) -> None:
     job, given = JOBS[arguments.job], vars(arguments) | {"out_dir": arguments.output}
-    if "study" in _keywords(job):
-        given["study"] = Study(**{option: given[option] for option in _STUDY_OPTIONS})
+    for group, default in _keywords(job).items():
+        if is_dataclass(default):
+            given[group] = replace(default, **{option: given[option] for option in asdict(default)})
     spark = build_session()
     result = job(spark, arguments.input, **{keyword: given[keyword] for keyword in _keywords(job)})
     if arguments.output and "out_dir" not in _keywords(job):

@@ -10,10 +10,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acrewatch.models.linear import FitError
+
 # Once no mean lies further than this from the centre that drew its rows, no row is nearer to another
 # mean by more than twice as much.
 SETTLED = 1e-3
 
+# Every pass lowers the clusters' spread, so only rounding could keep them moving for this long.
+_MOST_PASSES = 1000
+
 
 def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int, number_by: str, seed: int) -> DataFrame:
     """Add ``cluster``, numbered from 0 by its mean of ``number_by``, and the ``distance`` to its mean.
@@ -27,7 +32,7 @@ def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int, number_by:
     centres = np.array(KMeans(k=k, seed=seed, maxIter=100, tol=SETTLED / 2).fit(vectors).clusterCenters())
 
     # MLlib may stop early or leave a centre without rows, so the last steps are taken here.
-    while True:
+    for _ in range(_MOST_PASSES):
         distances = _distances(columns, centres)
         nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
         groups = sorted(rows.groupBy(nearest).agg(*map(F.avg, columns)).collect())
@@ -38,6 +43,8 @@ def assign_clusters(rows: DataFrame, columns: Sequence[str], k: int, number_by:
             centres = means
         else:
             break
+    else:
+        raise FitError(f"The clusters did not settle in {_MOST_PASSES} passes")
 
     numbers = np.argsort(np.argsort(means[:, list(columns).index(number_by)], kind="stable"))
     assigned = rows.withColumn("_nearest", nearest)

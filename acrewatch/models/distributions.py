@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 
-# Beyond this the distributions have stopped changing, while the log-gamma terms start to lose digits.
-_MOST_DEGREES = 1e7
+# From here on, three terms of Stirling's series give the log-gamma function to full precision.
+_STIRLING_FROM = 100
 
 _TINY = 1e-300
 
 
 def f_upper_tail(f: float, df_model: float, df_resid: float) -> float:
-    df_resid = min(df_resid, _MOST_DEGREES)
     explained = df_model * max(f, 0.0)
     scale = df_resid + explained
     return _incomplete_beta(df_resid / scale, explained / scale, df_resid / 2, df_model / 2)
@@ -34,20 +33,36 @@ def t_critical(level: float, df: float) -> float:
 def _incomplete_beta(x: float, rest: float, a: float, b: float) -> float:
     """The regularised incomplete beta function at ``x``, where ``rest`` is ``1 - x`` at full precision.
 
-    Evaluates the continued fraction 8.17.22 of the NIST Digital Library of Mathematical Functions.
+    Evaluates the continued fraction of DiDonato and Morris (1992), which loses no digits however large ``a`` is.
     """
     if x <= 0:
         return 0.0
     if rest <= 0:
         return 1.0
-    if x * (b + 1) > rest * (a + 1):
+    if x * b > rest * a:
         return 1 - _incomplete_beta(rest, x, b, a)
-    fraction, upper, lower, index = 1.0, 1.0, 0.0, 0
+    lead = a * rest - b * x + 1
+    fraction = upper = a * lead / (a + 1) or _TINY
+    lower, m = 0.0, 0
     while abs(upper * lower - 1) > 1e-15:
-        index += 1
-        m = index // 2
-        term = x * (-(a + m) * (a + b + m) if index % 2 else m * (b - m)) / ((a + index - 1) * (a + index))
-        upper, lower = (1 + term / upper) or _TINY, 1 / ((1 + term * lower) or _TINY)
+        m += 1
+        share = m * (b - m) * x / (a + 2 * m - 1)
+        numerator = share * x * (a + m - 1) * (a + b + m - 1) / (a + 2 * m - 1)
+        denominator = m + share + (a + m) * (lead + m * (1 + rest)) / (a + 2 * m + 1)
+        upper, lower = (denominator + numerator / upper) or _TINY, 1 / ((denominator + numerator * lower) or _TINY)
         fraction *= upper * lower
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log(rest) - log_beta) / (a * fraction)
+    log_x, log_rest = (math.log(x), math.log1p(-x)) if x < rest else (math.log1p(-rest), math.log(rest))
+    return math.exp(a * log_x + b * log_rest - _log_beta(min(a, b), max(a, b))) / fraction
+
+
+def _log_beta(small: float, large: float) -> float:
+    """The log-gammas of two large, close numbers would cancel, so their difference is expanded instead."""
+    both = small + large
+    if large < _STIRLING_FROM:
+        return math.lgamma(small) + math.lgamma(large) - math.lgamma(both)
+
+    def correction(z: float) -> float:
+        return 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
+
+    difference = small - small * math.log(both) - (large - 0.5) * math.log1p(small / large)
+    return math.lgamma(small) + difference + correction(large) - correction(both)

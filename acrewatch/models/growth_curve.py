@@ -8,55 +8,75 @@ task fits a whole Arrow batch of seasons at once with damped Gauss-Newton steps.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acrewatch.session import task_count
-
-# The fitting code travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from acrewatch.sources.workspace import ship_library
 
 CURVE_FIELDS = ("base", "amplitude", "rise_day", "rise_rate", "fall_day", "fall_rate", "peak_day", "rmse", "r2")
 
-# Six parameters need more observations than that, spread over a good part of the year.
-FEWEST_DAYS = 8
-SHORTEST_SPAN = 120
-
-# Limits of the rise day, the rise rate, the days from rise to fall, and the fall rate.
-_TIMING_LIMITS = ([1.0, 0.02, 20.0, 0.02], [346.0, 0.5, 300.0, 0.5])
-
-# Base and amplitude may exceed the observed range by this share of it. Left free, a huge amplitude with
-# a rise and fall that nearly cancel fits as well as the real one.
-_LEVEL_SLACK = 0.25
-
-_STEPS = 40
 _SEASONS_PER_CHUNK = 250
+_LEAST_DAMPING, _MOST_DAMPING = 1e-7, 1e7
+
+
+@dataclass(frozen=True)
+class CurveLimits:
+    """Which seasons are fitted, within which bounds, and how closely.
+
+    Attributes:
+        fewest_days: Six parameters need more observations than that.
+        shortest_span: Days from the first observation to the last.
+        rise_days: The earliest and latest day of the rise.
+        season_days: The fewest and most days from rise to fall.
+        rates: The slowest and fastest rise or fall, per day.
+        level_slack: Base and amplitude may exceed the observed range by this share of it. Left free, a huge
+            amplitude with a rise and fall that nearly cancel fits as well as the real one.
+        tolerance: A fit has converged once a step lowers its squared error by less than this share.
+        most_steps: A fit that takes more steps is reported as not converged.
+    """
+
+    fewest_days: int = 8
+    shortest_span: int = 120
+    rise_days: tuple[float, float] = (1.0, 346.0)
+    season_days: tuple[float, float] = (20.0, 300.0)
+    rates: tuple[float, float] = (0.02, 0.5)
+    level_slack: float = 0.25
+    tolerance: float = 1e-10
+    most_steps: int = 10_000
 
 
-def fit_growth_curves(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fit_growth_curves(days: DataFrame, keys: Sequence[str], limits: CurveLimits = CurveLimits()) -> DataFrame:
     """From daily ``date`` and ``ndvi``: per key and ``year``, its ``observations`` and the fitted curve.
 
-    Days count from 1 January. The curve is null for a season with too few or too bunched observations.
+    Days count from 1 January. ``status`` is ``converged``, ``at_limit`` if it converged with the parameters
+    named in ``limited`` on a bound, or ``not_converged``. With ``too_few_days`` and ``too_short_a_span`` the
+    curve is null.
     """
+
+    def fit(days: pd.Series, values: pd.Series) -> pd.DataFrame:
+        return _fit_batch(days, values, limits)
+
+    ship_library(days.sparkSession)
     observed = F.sort_array(F.collect_list(F.struct(F.dayofyear("date").alias("day"), "ndvi")))
     # The rows are few for the work they cause, so the tasks are not left to be merged by size.
     spread = days.withColumn("year", F.year("date")).repartition(task_count(days.sparkSession), *keys, "year")
     seasons = spread.groupBy(*keys, "year").agg(F.count("*").alias("observations"), observed.alias("points"))
-    fit = F.pandas_udf(_fit_batch, ", ".join(f"{name} double" for name in CURVE_FIELDS))
-    fitted = seasons.withColumn("curve", fit("points.day", "points.ndvi"))
+    fields = ", ".join(f"{name} double" for name in CURVE_FIELDS) + ", status string, limited string"
+    fitted = seasons.withColumn("curve", F.pandas_udf(fit, fields)("points.day", "points.ndvi"))
     return fitted.select(*keys, "year", "observations", "curve.*")
 
 
-def _fit_batch(days: pd.Series, values: pd.Series) -> pd.DataFrame:
-    results = np.full((len(days), len(CURVE_FIELDS)), np.nan)
+def _fit_batch(days: pd.Series, values: pd.Series, limits: CurveLimits) -> pd.DataFrame:
+    results, limited = np.full((len(days), len(CURVE_FIELDS)), np.nan), np.full(len(days), None)
     sizes = np.array([len(d) for d in days])
-    usable = np.flatnonzero([len(d) >= FEWEST_DAYS and d[-1] - d[0] >= SHORTEST_SPAN for d in days])
+    status = np.where(sizes < limits.fewest_days, "too_few_days", "too_short_a_span").astype(object)
+    usable = np.flatnonzero([len(d) >= limits.fewest_days and d[-1] - d[0] >= limits.shortest_span for d in days])
     # Seasons of similar length share a chunk, so that little of it is padding.
     usable = usable[np.argsort(sizes[usable])]
     for start in range(0, len(usable), _SEASONS_PER_CHUNK):
@@ -64,15 +84,18 @@ def _fit_batch(days: pd.Series, values: pd.Series) -> pd.DataFrame:
         present = np.arange(sizes[chunk].max()) < sizes[chunk, None]
         t, y = np.zeros(present.shape), np.zeros(present.shape)
         t[present], y[present] = np.concatenate(days.iloc[chunk].tolist()), np.concatenate(values.iloc[chunk].tolist())
-        results[chunk] = _fit_padded(t, y, present)
-    return pd.DataFrame(results, columns=CURVE_FIELDS)
+        results[chunk], converged, on_bound = _fit_padded(t, y, present, limits)
+        status[chunk] = np.select([~converged, on_bound.any(axis=1)], ["not_converged", "at_limit"], "converged")
+        limited[chunk] = [",".join(name for name, on in zip(CURVE_FIELDS, row) if on) or None for row in on_bound]
+    return pd.DataFrame(results, columns=CURVE_FIELDS).assign(status=status, limited=limited)
 
 
-def _fit_padded(t: np.ndarray, y: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """Fit one season per row from several starts, and keep the best of each."""
+def _fit_padded(t: np.ndarray, y: np.ndarray, present: np.ndarray, limits: CurveLimits) -> tuple[np.ndarray, ...]:
+    """Fit one season per row from several starts: the best curve, whether it converged, and the bounds it is on."""
     low, high = np.min(y, axis=1, where=present, initial=1), np.max(y, axis=1, where=present, initial=-1)
-    slack = _LEVEL_SLACK * (high - low)
-    limits = _parameters(low - slack, 0, *_TIMING_LIMITS[0]), _parameters(high, high - low + slack, *_TIMING_LIMITS[1])
+    slack = limits.level_slack * (high - low)
+    least, most = zip(limits.rise_days, limits.rates, limits.season_days, limits.rates)
+    bounds = np.stack([_parameters(low - slack, 0, *least), _parameters(high, high - low + slack, *most)])
 
     # First guesses: a season that spans all green days, and one around the greenest day.
     green = present & (y >= ((low + high) / 2)[:, None])
@@ -81,13 +104,16 @@ def _fit_padded(t: np.ndarray, y: np.ndarray, present: np.ndarray) -> np.ndarray
     guesses = [(first - 5, last - first + 10), (greenest - 45, 90)]
     starts = (_parameters(low, high - low, rise, 0.08, length, 0.08) for rise, length in guesses)
 
-    fits, losses = zip(*(_descend(np.clip(start, *limits), *limits, t, y, present) for start in starts))
-    params = np.array(fits)[np.argmin(losses, axis=0), np.arange(len(t))]
+    descents = [_descend(np.clip(start, *bounds), bounds, t, y, present, limits) for start in starts]
+    fits, losses, converged = map(np.array, zip(*descents))
+    best = np.argmin(losses, axis=0), np.arange(len(t))
+    params = fits[best]
+    on_bound = (params == bounds).any(axis=0)
     peak_day = 1 + np.argmax(np.subtract(*_logistics(params, np.arange(1.0, 367.0))), axis=1)
     params[:, 4] += params[:, 2]
-    mean_square, variance = np.min(losses, axis=0) / present.sum(axis=1), np.var(y, axis=1, where=present)
+    mean_square, variance = losses[best] / present.sum(axis=1), np.var(y, axis=1, where=present)
     r2 = 1 - mean_square / np.where(variance > 1e-18, variance, np.nan)
-    return np.column_stack([params, peak_day, np.sqrt(mean_square), r2])
+    return np.column_stack([params, peak_day, np.sqrt(mean_square), r2]), converged[best], on_bound
 
 
 def _parameters(*values: np.ndarray | float) -> np.ndarray:
@@ -96,29 +122,38 @@ def _parameters(*values: np.ndarray | float) -> np.ndarray:
 
 
 def _descend(
-    params: np.ndarray, lower: np.ndarray, upper: np.ndarray, t: np.ndarray, y: np.ndarray, present: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Levenberg-Marquardt within the limits, with its own damping for every season."""
-
-    def residuals(at: np.ndarray) -> np.ndarray:
-        rising, falling = _logistics(at, t)
-        return (y - at[:, :1] - at[:, 1:2] * (rising - falling)) * present
-
-    misfit, damping = residuals(params), np.full(len(t), 0.01)
-    for _ in range(_STEPS):
-        slopes = _jacobian(params, t) * present[:, None, :]
-        downhill = (slopes @ misfit[:, :, None])[:, :, 0]
-        free = ~(((params <= lower) & (downhill < 0)) | ((params >= upper) & (downhill > 0)))
+    params: np.ndarray, bounds: np.ndarray, t: np.ndarray, y: np.ndarray, present: np.ndarray, limits: CurveLimits
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Levenberg-Marquardt within the bounds: the parameters, squared errors, and which seasons converged.
+
+    Every season has its own damping, and drops out when steps stop gaining or no short step leads downhill.
+    """
+
+    def residuals(at: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        rising, falling = _logistics(at, t[rows])
+        return (y[rows] - at[:, :1] - at[:, 1:2] * (rising - falling)) * present[rows]
+
+    rows, converged = np.arange(len(t)), np.zeros(len(t), bool)
+    misfit, damping = residuals(params, rows), np.full(len(t), 0.01)
+    for _ in range(limits.most_steps):
+        current, (lower, upper) = params[rows], bounds[:, rows]
+        slopes = _jacobian(current, t[rows]) * present[rows, None, :]
+        downhill = (slopes @ misfit[rows, :, None])[:, :, 0]
+        free = ~(((current <= lower) & (downhill < 0)) | ((current >= upper) & (downhill > 0)))
         slopes *= free[:, :, None]
         curvature = slopes @ slopes.transpose(0, 2, 1)
-        curvature += np.eye(params.shape[1]) * (damping[:, None, None] * curvature + 1e-9)
-        step = np.linalg.solve(curvature, (downhill * free)[:, :, None])[:, :, 0]
-        trial = np.clip(params + step, lower, upper)
-        trial_misfit = residuals(trial)
-        better = (trial_misfit**2).sum(axis=1) < (misfit**2).sum(axis=1)
-        params[better], misfit[better] = trial[better], trial_misfit[better]
-        damping = np.clip(np.where(better, damping / 4, damping * 4), 1e-7, 1e7)
-    return params, (misfit**2).sum(axis=1)
+        curvature += np.eye(params.shape[1]) * damping[rows, None, None] * (curvature + 1e-9)
+        trial = np.clip(current + np.linalg.solve(curvature, (downhill * free)[:, :, None])[:, :, 0], lower, upper)
+        trial_misfit = residuals(trial, rows)
+        loss = (misfit[rows] ** 2).sum(axis=1)
+        gain = loss - (trial_misfit**2).sum(axis=1)
+        better = gain > 0
+        params[rows[better]], misfit[rows[better]] = trial[better], trial_misfit[better]
+        converged[rows] = np.where(better, gain <= limits.tolerance * loss, damping[rows] >= _MOST_DAMPING)
+        damping[rows] = np.maximum(np.where(better, damping[rows] / 3, damping[rows] * 4), _LEAST_DAMPING)
+        if not len(rows := np.flatnonzero(~converged)):
+            break
+    return params, (misfit**2).sum(axis=1), converged
 
 
 def _logistics(params: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,20 +1,25 @@
-"""Cross-validation of linear models in two passes, however many folds and models there are."""
+"""Cross-validation of linear models in three passes, however many folds and models there are.
+
+Folds are dealt into one block per task. A fold's training summary pools the other blocks, of which one
+summary each is collected, with the other folds of its own block, which stay on the executors.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from acrewatch.models.linear import FitError, OlsFit
 from acrewatch.models.moments import Moments, moments_by_variant
-from acrewatch.sources.inputs import small_table
-
-# One summary per fold is collected and one model per fold is broadcast, so a fold column with more
-# values than this is refused as a mistake.
-MOST_FOLDS = 10_000
+from acrewatch.operators.joins import broadcast_if_small
+from acrewatch.session import task_count
+from acrewatch.sources.workspace import materialize, ship_library
 
 
 def cross_validate(rows: DataFrame, fold: str, target: str, models: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -26,18 +31,29 @@ def cross_validate(rows: DataFrame, fold: str, target: str, models: Mapping[str,
     """
     features = list(dict.fromkeys(name for names in models.values() for name in names))
     variants = [([*used, target], F.lit(True)) for used in models.values()]
-    summaries = moments_by_variant(rows, variants, [fold]).take(len(models) * MOST_FOLDS + 1)
-    if len(summaries) > len(models) * MOST_FOLDS:
-        raise ValueError(f"'{fold}' has more than {MOST_FOLDS} values, too many to be folds")
-
-    trained = []
-    for number, (name, used) in enumerate(models.items()):
-        folds = {row[fold]: Moments.from_row(row.moments, len(used) + 1) for row in summaries if row.variant == number}
-        for held_out, others in zip(folds, _all_but_each(list(folds.values()))):
-            entry = {"model": name, fold: held_out, "train_rows": others.n if others else 0}
-            trained.append(entry | _weights(others, features, used))
-    schema = f"model string, {fold} int, train_rows bigint, intercept double, slopes array<double>"
-    scored = rows.join(F.broadcast(small_table(rows.sparkSession, trained, schema)), fold)
+    spark = rows.sparkSession
+    dealt = rows.withColumn("_block", F.pmod(F.xxhash64(fold), task_count(spark)))
+    blocks, outside = moments_by_variant(dealt, variants, ["_block"]).collect(), {}
+    for number, used in enumerate(models.values()):
+        own = {(block, n): Moments.from_row(moments, len(used) + 1) for block, n, moments in blocks if n == number}
+        outside.update(zip(own, _all_but_each(list(own.values()))))
+    schema = StructType.fromDDL(f"model string, {fold} int, train_rows bigint, intercept double, slopes array<double>")
+
+    def train(folds: pa.Table) -> pa.Table:
+        block, number = folds["_block"][0].as_py(), folds["variant"][0].as_py()
+        name, used = list(models.items())[number]
+        parts = [Moments.from_row(moments.values(), len(used) + 1) for moments in folds["moments"].to_pylist()]
+        pools = (_pool(inside, outside[block, number]) for inside in _all_but_each(parts))
+        fits = [
+            {"model": name, fold: held_out, "train_rows": pool.n if pool else 0} | _weights(pool, features, used)
+            for held_out, pool in zip(folds[fold].to_pylist(), pools)
+        ]
+        return pa.Table.from_pylist(fits, to_arrow_schema(schema))
+
+    ship_library(spark)
+    summaries = moments_by_variant(dealt, variants, ["_block", fold])
+    trained = materialize(summaries.groupBy("_block", "variant").applyInArrow(train, schema))
+    scored = rows.join(broadcast_if_small(trained, trained.count()), fold)
 
     predicted = sum((F.col(name) * F.col("slopes")[i] for i, name in enumerate(features)), F.col("intercept"))
     error = F.col("error")
@@ -53,15 +69,15 @@ def cross_validate(rows: DataFrame, fold: str, target: str, models: Mapping[str,
     )
 
 
-def _all_but_each(parts: list[Moments]) -> list[Moments | None]:
-    """For each part the pool of all others, built from running pools so that nothing is subtracted."""
+def _pool(a: Moments | None, b: Moments | None) -> Moments | None:
+    return a + b if a and b else a or b
 
-    def pool(a: Moments | None, b: Moments | None) -> Moments | None:
-        return a + b if a and b else a or b
 
+def _all_but_each(parts: list[Moments]) -> list[Moments | None]:
+    """For each part the pool of all others, built from running pools so that nothing is subtracted."""
     before = [None, *accumulate(parts)]
     after = [*reversed(list(accumulate(reversed(parts)))), None]
-    return [pool(before[i], after[i + 1]) for i in range(len(parts))]
+    return [_pool(before[i], after[i + 1]) for i in range(len(parts))]
 
 
 def _weights(moments: Moments | None, features: list[str], used: Sequence[str]) -> dict:

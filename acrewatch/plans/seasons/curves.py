@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from acrewatch.functions.dates import calendar_parts
 from acrewatch.models.clustering import assign_clusters
 from acrewatch.models.grouped import fit_groups
-from acrewatch.models.growth_curve import fit_growth_curves
+from acrewatch.models.growth_curve import CurveLimits, fit_growth_curves
 from acrewatch.models.splines import fit_splines
 from acrewatch.operators.zonal import ZONE
 from acrewatch.plans.observations import Observations
@@ -41,14 +41,17 @@ def seasonal_ndvi_models(spark: SparkSession, data_dir: str, *, study: Study = D
     return seen.to_sites(waves)
 
 
-def growth_curve_fit(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
+def growth_curve_fit(
+    spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY, limits: CurveLimits = CurveLimits()
+) -> DataFrame:
     """Fit a rising and falling S-curve to the observed greenness of each site and year.
 
     ``base`` is the bare-soil level and ``amplitude`` the crop's addition to it. ``rise_day`` and
     ``fall_day`` are the days of the year on which the change is fastest, and the rates are per day.
+    ``status`` says whether the fit converged, or why a season has no curve.
     """
     seen = Observations.read(spark, data_dir, study, ["optical"])
-    return seen.to_sites(fit_growth_curves(seen.green_days(), [ZONE]))
+    return seen.to_sites(fit_growth_curves(seen.green_days(), [ZONE], limits))
 
 
 def growth_pattern_clusters(
