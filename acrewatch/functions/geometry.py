@@ -45,6 +45,10 @@ class Box(NamedTuple):
     def widened(self, margin: float) -> Box:
         return Box(self.xmin - margin, self.ymin - margin, self.xmax + margin, self.ymax + margin)
 
+    def within_reach(self) -> Box:
+        """The part of the box that grids tell apart."""
+        return Box(*map(_within_reach, self))
+
     def union(self) -> Box:
         """Aggregates for the bounding box of a group's boxes."""
         return Box(F.min(self.xmin), F.min(self.ymin), F.max(self.xmax), F.max(self.ymax))
@@ -69,9 +73,13 @@ def has_position(lon: Column, lat: Column) -> Column:
     return is_finite(lon) & is_finite(lat)
 
 
+def _within_reach(coordinate: Column) -> Column:
+    return F.least(F.greatest(coordinate, F.lit(-GRID_REACH)), F.lit(GRID_REACH))
+
+
 def grid_index(coordinate: Column, cell_size: Column | float) -> Column:
     """The grid row or column of a coordinate. It never falls as the coordinate rises."""
-    return F.floor(F.least(F.greatest(coordinate, F.lit(-GRID_REACH)), F.lit(GRID_REACH)) / cell_size)
+    return F.floor(_within_reach(coordinate) / cell_size)
 
 
 def distance(dx: Column, dy: Column) -> Column:

@@ -67,17 +67,13 @@ def spread_means(nodes: DataFrame, links: DataFrame, layer: Sequence[str]) -> Da
     with scratch_folder(spark) as scratch:
         waiting = materialize(nodes.where("unknown > 0").select(*key, "unknown").join(links, "node"), scratch)
         front = nodes.where("known > 0").select(*key, "known", "value")
-        recent: list[DataFrame] = []
         for hops in itertools.count(1):
             offers = waiting.join(front.withColumnRenamed("node", "source"), ["source", *layer])
-            # Links run both ways, so the front can only touch nodes that the last two hops reached.
-            for earlier in recent[-2:]:
-                offers = offers.join(earlier, key, "left_anti")
             mean = F.sum(F.col("value") * F.col("known")) / F.sum("known")
             means = offers.groupBy(*key, F.col("unknown").alias("members")).agg(mean.alias("value"))
             reached = materialize(means.withColumn("hops", F.lit(hops)), results)
             if reached.isEmpty():
                 break
-            recent.append(reached)
+            waiting = materialize(waiting.join(reached, key, "left_anti"), scratch)
             front = reached.select(*key, F.col("members").alias("known"), "value")
     return spark.read.schema(reached.schema).parquet(results, recursiveFileLookup=True).drop("members")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acrewatch.functions.geometry import BOUNDS, Box, distance, has_position, polygon_edges
+from acrewatch.functions.geometry import BOUNDS, GRID_REACH, Box, distance, has_position, polygon_edges
 from acrewatch.functions.numbers import total
 from acrewatch.operators.grid import (
+    CELL,
     MOST_CELLS_ON_LADDER,
     SIZED_CELL,
     cover_cells,
@@ -15,11 +16,18 @@ from acrewatch.operators.grid import (
     on_each_grid,
     point_cell,
 )
-from acrewatch.operators.joins import broadcast_if_small
+from acrewatch.operators.joins import broadcast_if_small, lookup_join, profile_keys
+from acrewatch.sources.workspace import materialize
 
 # Bands are as tall as a county's mean edge, so its edges reach into at most three bands on average.
 _BANDS_PER_EDGE = 3
 
+# A map of counties has about this many cells at most, so that it can be broadcast.
+_MAP_CELLS = 1_000_000
+
+# Far more than the rounding error of a ray's crossing, in degrees.
+_EDGE_MARGIN = 1e-9
+
 
 def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Each distinct ``lon``, ``lat`` that lies in a county, with the lowest such ``county_id``.
@@ -61,6 +69,46 @@ def locate_points(points: DataFrame, boundaries: DataFrame) -> DataFrame:
     return inside.groupBy("lon", "lat").agg(F.min("county_id").alias("county_id"))
 
 
+def with_cell_county(points: DataFrame, boundaries: DataFrame, finest_cell: float) -> DataFrame:
+    """Settle most points by their grid cell alone, without moving them.
+
+    A cell that no edge touches lies wholly in one county or in none, as its centre does. Points in such a
+    county get its ``county_id``, points in no county go, and points in border cells keep a null, to be
+    looked up with :func:`locate_points`. Cells grow beyond ``finest_cell`` if the outlines are very large.
+    """
+    vertices, box = F.flatten("rings"), Box.named()
+    drawn = boundaries.where(F.array_size(vertices) > 0)
+    boxes = drawn.select(*Box.enclosing(vertices).within_reach().columns()).distinct()
+    width, height = box.xmax - box.xmin, box.ymax - box.ymin
+    area, sides = boxes.agg(total(width * height), total(width + height)).first()
+    size = max(finest_cell, (area / _MAP_CELLS) ** 0.5, sides / _MAP_CELLS)
+
+    x, y = map(F.col, CELL)
+    centres = cover_cells(boxes, box, size).select(((x + 0.5) * size).alias("lon"), ((y + 0.5) * size).alias("lat"))
+    cell = point_cell(F.col("lon"), F.col("lat"), size)
+    inside = locate_points(centres, boundaries).select(*cell, "county_id")
+    claims = inside.unionByName(_border_cells(drawn, size), allowMissingColumns=True)
+    undisputed = F.when(F.count("county_id") == F.count("*"), F.min("county_id")).alias("county_id")
+    cells = materialize(claims.groupBy(*CELL).agg(undisputed))
+    return points.select("*", *cell).join(broadcast_if_small(cells, cells.count()), list(CELL)).drop(*CELL)
+
+
+def _border_cells(boundaries: DataFrame, size: float) -> DataFrame:
+    """The cells that edges touch, with repeats. An edge is followed in steps of one cell at most."""
+    x1, y1, x2, y2, step, steps = map(F.col, ("x1", "y1", "x2", "y2", "step", "steps"))
+    is_near = F.greatest(*map(F.abs, (x1, y1, x2, y2))) <= GRID_REACH
+    count = F.when(is_near, F.floor(F.greatest(F.abs(x2 - x1), y2 - y1) / size) + 1).otherwise(1)
+    edges = boundaries.select(F.inline(polygon_edges(F.col("rings")))).distinct().withColumn("steps", count)
+
+    def ends(start: Column, end: Column) -> list[Column]:
+        return [start * (1 - at / steps) + end * (at / steps) for at in (step - 1, step)]
+
+    xs, ys = ends(x1, x2), ends(y1, y2)
+    stretch = Box(F.least(*xs), F.least(*ys), F.greatest(*xs), F.greatest(*ys)).widened(_EDGE_MARGIN)
+    stretches = edges.withColumn("step", F.explode(F.sequence(F.lit(1), steps))).select(*stretch.columns())
+    return cover_cells(stretches, Box.named(), size).select(*CELL)
+
+
 def _banded_outlines(boundaries: DataFrame) -> DataFrame:
     """The edges, box, grid and band height of each outline. Of equal outlines only the lowest id can win."""
     outlines = boundaries.groupBy("rings").agg(F.min("county_id").alias("county_id"))
@@ -99,14 +147,19 @@ def outline_edges(boundaries: DataFrame) -> DataFrame:
 def shared_borders(counties: DataFrame) -> DataFrame:
     """From :func:`outline_edges`: ``shared_edges`` and ``border_length`` per ``outline`` and ``other``.
 
-    Both orders of a pair are there, and every outline that has an edge is paired with itself.
+    Both orders of a pair are there, and every outline that has an edge is paired with itself. Pairs
+    are counted in one order and mirrored, and an edge that very many outlines share is salted over tasks.
     """
     ends = ["x1", "y1", "x2", "y2"]
     outlines = counties.select("outline", "edges").dropDuplicates(["outline"])
-    edges = outlines.select("outline", F.inline("edges")).distinct()
+    edges = materialize(outlines.select("outline", F.inline("edges")).distinct())
     length = distance(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
-    return (
-        edges.join(edges.withColumnRenamed("outline", "other"), ends)
+    one_way = (
+        lookup_join(edges, edges.withColumnRenamed("outline", "other"), ends, profile_keys(edges, ends))
+        .where("outline <= other")
         .groupBy("outline", "other")
         .agg(F.count("*").alias("shared_edges"), F.sum(length).alias("border_length"))
     )
+    mirrored = F.struct(F.col("other").alias("outline"), F.col("outline").alias("other"))
+    both_ways = F.inline(F.array_distinct(F.array(F.struct("outline", "other"), mirrored)))
+    return one_way.select(both_ways, "shared_edges", "border_length")

@@ -9,24 +9,37 @@ from acrewatch.functions.agronomy import fusion_index, rvi
 from acrewatch.functions.dates import month_start, utc_date
 from acrewatch.operators.features import with_year
 from acrewatch.operators.filters import complete_cases, filter_month
-from acrewatch.operators.polygons import locate_points
+from acrewatch.operators.joins import splittable
+from acrewatch.operators.polygons import locate_points, with_cell_county
 from acrewatch.plans.observations import clear_pixels, readings
 from acrewatch.settings import DEFAULT_STUDY, JULY, Study
 from acrewatch.sources.inputs import read_feeds, read_input
 from acrewatch.sources.workspace import materialize
 
 
-def county_monthly_ndvi(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
+def county_monthly_ndvi(
+    spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY, cells_per_degree: int = 64
+) -> DataFrame:
     """Monthly mean greenness of whole counties, the grain at which yields are reported.
 
-    Scenes revisit the same positions, so each position is looked up once and the answer joined back.
+    The pixels are read once. Those in grid cells inside a county are summed up where they lie, and only
+    positions in border cells are tested against the outlines. The grid does not affect the result.
     """
+    boundaries = read_input(spark, data_dir, "boundaries")
     pixels = clear_pixels(read_input(spark, data_dir, "optical_pixels"), study)
-    counties = materialize(locate_points(pixels, read_input(spark, data_dir, "boundaries")))
-    return (
-        pixels.join(counties, ["lon", "lat"])
-        .groupBy("county_id", month_start(F.col("date")).alias("month"))
-        .agg(F.count("*").alias("pixels"), F.count_distinct("scene_id").alias("scenes"), F.avg("ndvi").alias("ndvi"))
+    on_border = F.isnull("county_id")
+    position = [F.when(on_border, F.col(axis)).alias(axis) for axis in ("lon", "lat")]
+    sums = materialize(
+        with_cell_county(pixels, boundaries, 1 / cells_per_degree)
+        .groupBy("county_id", *position, month_start(F.col("date")).alias("month"), "scene_id")
+        .agg(F.count("*").alias("rows"), F.sum("ndvi").alias("ndvi_sum"))
+    )
+    border = sums.where(on_border).drop("county_id")
+    located = border.join(splittable(locate_points(border, boundaries)), ["lon", "lat"])
+    return sums.where(~on_border).unionByName(located).groupBy("county_id", "month").agg(
+        F.sum("rows").alias("pixels"),
+        F.count_distinct("scene_id").alias("scenes"),
+        (F.sum("ndvi_sum") / F.sum("rows")).alias("ndvi"),
     )
 
 
