@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.functions.labels import ALL
-from acrewatch.operators.ranking import top_n
+from acrewatch.operators.sampling import sample_per_group
 from acrewatch.plans.observations import clear_pixels
 from acrewatch.settings import DEFAULT_STUDY, Study
 from acrewatch.sources.inputs import read_input
@@ -20,8 +20,8 @@ _RANK_ACCURACY = 500
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# A dense tile's sample is drawn in this many lots first, from runs of 2^20 stored rows.
-_LOTS, _RUN_BITS = 256, 20
+# For sampling, each scene's pixels are dealt into this many lots by their position.
+_LOTS = 64
 
 
 def approx_ndvi_percentiles(spark: SparkSession, data_dir: str, *, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -62,19 +62,12 @@ def sampled_tile_ndvi(
 ) -> DataFrame:
     """Store an equally large random sample of each tile's clear pixels per year, and summarise it.
 
-    The rows with the lowest hashes are drawn. The hash includes a row's place in its file, so repeated
-    rows are drawn independently, and neither the size of the cluster nor a retried task changes the draw.
+    The draw depends on the seed and the rows' values alone, not on files, partitions or retried tasks.
     """
     raw, group = read_input(spark, data_dir, "optical_pixels"), ["tile", "year"]
-    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
-    tickets = {
-        "ticket": F.xxhash64(F.lit(seed), file, row, "scene_id", "lon", "lat"),
-        "lot": F.pmod(F.xxhash64(file, F.shiftright(row, _RUN_BITS)), _LOTS),
-    }
-    pixels = clear_pixels(raw.withColumns(tickets), study)
-    shortlist = top_n(pixels, [*group, "lot"], ["ticket"], size)
-    drawn = top_n(shortlist, group, ["ticket"], size).select(*raw.columns, "year", "ndvi")
-
-    sample = Store(spark, out_dir).write("pixel_sample", drawn)
-    means = sample.groupBy(*group).agg(F.count("*").alias("sample_size"), F.avg("ndvi").alias("sample_ndvi"))
-    return pixels.groupBy(*group).agg(F.count("*").alias("pixels")).join(means, group)
+    pixels = clear_pixels(raw, study).select(*raw.columns, "year", "ndvi")
+    lot = F.xxhash64("scene_id", F.pmod(F.xxhash64("lon", "lat"), _LOTS))
+    sample = Store(spark, out_dir).write("pixel_sample", sample_per_group(pixels, group, lot, size, seed))
+    return sample.groupBy(*group, F.col("population").alias("pixels")).agg(
+        F.count("*").alias("sample_size"), F.avg("ndvi").alias("sample_ndvi")
+    )
