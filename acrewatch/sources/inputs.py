@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from acrewatch.sources.footers import one_file_per_layout
 from acrewatch.sources.schemas import INPUT_SCHEMAS, SENSOR_TABLES
 
+MISMATCH = "does not match its declared schema"
+
+# The folder column by which a changing table is cut into parts. It is no part of the table's content.
+_PART_COLUMN = re.compile(r"(bucket|period|region)_of_[0-9]+")
+
+# For each type, a value that no feed delivers. In a stream it stands in for a column that a file lacks.
+_ABSENT = {
+    "string": "'<no such column in this file>'",
+    "double": "-1.2345678912345E-300D",
+    "int": "-2139062143",
+    "bigint": "-9187201950435737471L",
+    "timestamp": "TIMESTAMP '9876-05-04 03:02:01.234567Z'",
+}
+
 
 class InputError(ValueError):
     """A table is absent, unreadable, or not shaped as declared."""
@@ -22,18 +41,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored table with whatever columns it has."""
-    path = table_path(folder, name)
+@contextmanager
+def reading(name: str, path: str) -> Iterator[None]:
+    """Turn Spark's failures to open a table into one clear message."""
     try:
-        return spark.read.parquet(path)
+        yield
     except AnalysisException as error:
         raise InputError(f"Cannot read the table '{name}' at {path}: {error.getCondition()}") from error
     except Py4JJavaError as error:
         raise InputError(f"Cannot read the table '{name}' at {path}: a file is damaged or out of reach") from error
 
 
-def check_schema(name: str, found: StructType, declared: StructType) -> None:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored table with whatever columns it has."""
+    path = table_path(folder, name)
+    with reading(name, path):
+        table = spark.read.parquet(path)
+    return table.drop(*filter(_PART_COLUMN.fullmatch, table.columns))
+
+
+def check_schema(name: str, found: StructType, declared: StructType, file: str) -> None:
     """Fail unless every declared column is there with its type. Further columns are allowed."""
     types = {field.name.lower(): field.dataType.simpleString() for field in found}
     problems = [
@@ -42,18 +69,24 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         if types.get(field.name) != field.dataType.simpleString()
     ]
     if problems:
-        raise InputError(f"The table '{name}' does not match its declared schema: {'; '.join(problems)}")
+        raise InputError(f"The table '{name}' {MISMATCH} in {file}: {'; '.join(problems)}")
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with exactly its declared columns.
 
-    The files are checked first, because Spark reads a declared column that they lack as all null,
+    Every file is checked first, because Spark reads a declared column that one of them lacks as null,
     which would pass for missing observations.
     """
-    declared = INPUT_SCHEMAS[name]
-    table = read_table(spark, folder, name)
-    check_schema(name, table.schema, declared)
+    declared, path = INPUT_SCHEMAS[name], table_path(folder, name)
+    with reading(name, path):
+        table = spark.read.schema(declared).parquet(path)
+    if not (files := table.inputFiles()):
+        raise InputError(f"Cannot read the table '{name}' at {path}: it has no files")
+    for file in map(unquote, one_file_per_layout(spark, files) if len(files) > 1 else files):
+        with reading(name, file):
+            found = spark.read.parquet(re.sub(r"[][{}*?\\]", r"\\\g<0>", file)).schema
+        check_schema(name, found, StructType([field for field in declared if f"/{field.name}=" not in file]), file)
     return table.select(*declared.names)
 
 
@@ -62,9 +95,22 @@ def read_feeds(spark: SparkSession, folder: str, sensors: Iterable[str] = SENSOR
     return {sensor: read_input(spark, folder, SENSOR_TABLES[sensor]) for sensor in sensors}
 
 
-def read_input_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table as a stream of the files that arrive anywhere under its folder."""
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name), recursiveFileLookup=True)
+def read_input_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """An input table as a stream of the files that arrive anywhere under its folder, ``batch_bytes`` at a time.
+
+    A file that lacks a declared column fails its batch, and the error names it. For that, each column is
+    read with a default value, which Spark uses only where a file has no such column.
+    """
+    absent = {field.name: _ABSENT[field.dataType.simpleString()] for field in INPUT_SCHEMAS[name]}
+    fields = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": absent[f.name]}) for f in INPUT_SCHEMAS[name]]
+    reader = spark.readStream.schema(StructType(fields)).option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    files = reader.parquet(table_path(folder, name))
+    lacking = F.coalesce(*(F.when(F.col(column) == F.expr(value), column) for column, value in absent.items()))
+    complaint = F.format_string(f"The table '{name}' {MISMATCH} in %s: %s is absent", "_metadata.file_path", lacking)
+    checked = files.where(F.assert_true(lacking.isNull(), complaint).isNull())
+    return checked.select(*(F.col(column).alias(column, metadata={"checked": True}) for column in absent))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:

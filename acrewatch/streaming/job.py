@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from acrewatch.operators.filters import arrival_spans
 from acrewatch.operators.series import union_all
 from acrewatch.session import SHUFFLE_PARTITIONS, session_settings, task_count
-from acrewatch.sources.inputs import InputError, read_input, read_input_stream, table_path
+from acrewatch.sources.inputs import MISMATCH, InputError, read_input, read_input_stream, table_path
 from acrewatch.sources.store import Store
 from acrewatch.sources.workspace import SharedPath
 
 REPLAY_BATCHES = 3
 
+# The session setting for how many bytes of each table's files one live batch takes from a backlog.
+BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES = "spark.acrewatch.stream.bytesPerBatch", 64 << 30
+
 
 class StreamJob(ABC):
     """Keeps a stored table current from the files that arrive in an inbox.
@@ -50,10 +56,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored table as it stands."""
 
-    def start(self, inbox: str, **trigger) -> StreamingQuery:
-        """Start the query where it left off, with a trigger such as ``processingTime="10 minutes"``."""
+    def start(self, inbox: str, whole_backlog: bool = False, **trigger) -> StreamingQuery:
+        """Start the query where it left off, with a trigger such as ``processingTime="10 minutes"``.
+
+        A backlog is taken in batches of bounded size, oldest files first, unless ``whole_backlog`` is set.
+        """
         spark = self.store.spark
-        rows = self.transform({name: read_input_stream(spark, inbox, name) for name in self.inputs})
+        limit = None if whole_backlog else int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+        rows = self.transform({name: read_input_stream(spark, inbox, name, limit) for name in self.inputs})
         writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -61,9 +71,14 @@ class StreamJob(ABC):
         with session_settings(spark, {SHUFFLE_PARTITIONS: str(task_count(spark))}):
             return writer.start(checkpointLocation=f"{self.store.root}/{self.name}.checkpoint")
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, whole_backlog: bool = False) -> None:
         """Take in all files that have arrived since the last run, then stop."""
-        self.start(inbox, availableNow=True).awaitTermination()
+        try:
+            self.start(inbox, whole_backlog, availableNow=True).awaitTermination()
+        except StreamingQueryException as error:
+            if complaint := re.search(rf"The table '\w+' {MISMATCH} in .*? is absent", str(error)):
+                raise InputError(complaint[0]) from error
+            raise
 
     def replay(self, data_dir: str, batches: int) -> None:
         """Build the table from stored history, delivering it in order of arrival to an inbox of its own.
@@ -78,7 +93,8 @@ class StreamJob(ABC):
             written = [_deliver(history[name].where(span), f"{table_path(inbox, name)}/{number}") for name in history]
             # The query must not run before a half-written delivery has been replaced.
             if any(written) or number == len(spans):
-                self.catch_up(inbox)
+                # The files of one delivery are in no order among themselves, so they make one batch.
+                self.catch_up(inbox, whole_backlog=True)
 
     def run(self, data_dir: str, replay_batches: int) -> DataFrame:
         """Replay the tables of ``data_dir`` in that many batches or, given 0, treat it as the inbox."""
@@ -95,6 +111,12 @@ def _deliver(rows: DataFrame, folder: str) -> bool:
     if not SharedPath(spark, f"{folder}/_SUCCESS").exists():
         rows.write.mode("overwrite").parquet(folder)
         return True
-    if spark.read.parquet(folder).count() != rows.count():
+    if _digest(spark.read.parquet(folder)) != _digest(rows):
         raise InputError(f"{folder} is left from a replay of other input; choose a new output folder")
     return False
+
+
+def _digest(rows: DataFrame) -> Row:
+    """The number of rows and a sum of their hashes, which does not depend on their order."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
