@@ -6,18 +6,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from acrewatch.functions.dates import utc_midnight
 from acrewatch.operators.zonal import ZONE
-from acrewatch.plans.collection.reports import annual_rows
+from acrewatch.plans.collection.reports import ANNUAL_TABLE, annual_rows, annual_table, with_annual_csv
 from acrewatch.plans.counties import Harvests
 from acrewatch.plans.observations import Observations, all_readings
 from acrewatch.settings import DEFAULT_STUDY, Study
-from acrewatch.sources.incremental import KeyedTable, hashed
 from acrewatch.sources.store import Store
 from acrewatch.sources.workspace import materialize, scratch_folder
 
-CURRENT_ANNUAL_TABLE = "annual_summary_current"
+REFRESHED_TABLE = "refreshed_sites"
 
 # By this day the last season's regular deliveries are in; what comes later is late.
 LATE_SINCE = date(2024, 12, 1)
@@ -31,10 +31,11 @@ def refresh_annual_summary(
     study: Study = DEFAULT_STUDY,
     since: date = LATE_SINCE,
 ) -> DataFrame:
-    """Bring the stored annual table up to date with the rows that arrived from the day ``since`` on.
+    """Bring the table that ``annual_summary`` stores, and its CSV copy, up to date with late deliveries.
 
-    A store without the table first gets it built from the earlier rows. One late scene can shift filled
-    days of any year, so all years of a touched site are computed again; they are marked ``refreshed``.
+    These are the rows that arrived from the day ``since`` on. A store without the table first gets it built
+    from the earlier rows. One late scene can shift filled days of any year, so all years of a touched site
+    are computed again. Those sites are stored as ``refreshed_sites``, and marked in the result.
     Running the job again, after a stop or not, gives the same table. A store must keep to one ``study``.
     """
     seen, store = Observations.read(spark, data_dir, study), Store(spark, out_dir)
@@ -44,21 +45,20 @@ def refresh_annual_summary(
         lookups = Harvests.read(spark, data_dir, study)
         harvests = Harvests(materialize(lookups.located_sites, scratch), materialize(lookups.yields, scratch))
 
-        first_build = _annual(seen.where(~is_late), harvests, refreshed=False)
-        table = KeyedTable(store, CURRENT_ANNUAL_TABLE, first_build.schema, hashed("site_id"))
-        table.create_once(first_build)
+        is_built = annual_table(store, StructType()).is_built()
+        july_temp = is_built and "july_temp" in store.read(ANNUAL_TABLE).columns
+        affected = store.write(REFRESHED_TABLE, touched_sites(seen.where(is_late)))
+        rebuilt = annual_rows(harvests.attach(Observations(affected, seen.feeds, study).site_years()), july_temp)
 
-        affected = materialize(touched_sites(seen.where(is_late)), scratch)
-        rebuilt = _annual(Observations(affected, seen.feeds, study), harvests, refreshed=True)
+        table = annual_table(store, rebuilt.schema)
+        if not is_built:
+            table.overwrite(annual_rows(harvests.attach(seen.where(~is_late).site_years())))
         table.replace(affected, ["site_id"], rebuilt)
-    return table.read()
+    marks = affected.select("site_id", F.lit(True).alias("refreshed"))
+    return with_annual_csv(store, table.read()).join(marks, "site_id", "left").fillna({"refreshed": False})
 
 
 def touched_sites(delivery: Observations) -> DataFrame:
     """The sites whose box holds a row that the study admits, whatever the row's values are."""
     zones = delivery.zones.match(all_readings(delivery.feeds, delivery.study)).select(ZONE).distinct()
     return delivery.sites.join(delivery.to_sites(zones), "site_id", "left_semi")
-
-
-def _annual(seen: Observations, harvests: Harvests, refreshed: bool) -> DataFrame:
-    return annual_rows(harvests.attach(seen.site_years())).withColumn("refreshed", F.lit(refreshed))

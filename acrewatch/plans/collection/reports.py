@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from acrewatch.functions.labels import location_key
 from acrewatch.operators.features import annual_features, annual_peaks
@@ -12,6 +13,7 @@ from acrewatch.plans.collection.daily import SKIPPED_TABLE
 from acrewatch.plans.counties import Harvests
 from acrewatch.plans.observations import SCENE_COUNTS, Observations, fill_days, without_skipped
 from acrewatch.settings import DEFAULT_STUDY, Study
+from acrewatch.sources.incremental import KeyedTable, hashed
 from acrewatch.sources.store import Store
 from acrewatch.sources.workspace import materialized
 
@@ -59,9 +61,20 @@ def annual_rows(site_years: DataFrame, july_temp: bool = False) -> DataFrame:
     return located.select("site_id", *ANNUAL_CSV, *(["july_temp"] if july_temp else []))
 
 
+def annual_table(store: Store, schema: StructType) -> KeyedTable:
+    """The stored annual table, cut by site so that a refresh can replace a few sites' rows."""
+    return KeyedTable(store, ANNUAL_TABLE, schema, hashed("site_id"))
+
+
 def store_annual(store: Store, annual: DataFrame) -> DataFrame:
-    stored = store.write(ANNUAL_TABLE, annual)
-    header = ANNUAL_CSV | ({"july_temp": "July_Temp"} if "july_temp" in annual.columns else {})
+    table = annual_table(store, annual.schema)
+    table.overwrite(annual)
+    return with_annual_csv(store, table.read())
+
+
+def with_annual_csv(store: Store, stored: DataFrame) -> DataFrame:
+    """Replace the CSV copy of the annual table, and pass the table on."""
+    header = ANNUAL_CSV | ({"july_temp": "July_Temp"} if "july_temp" in stored.columns else {})
     store.write_csv(ANNUAL_TABLE, stored, ["site_id", "year"], header)
     return stored
 

@@ -23,7 +23,7 @@ class WeatherRevisions:
     """Every weather delivery, and the ``current`` value of each day and grid point."""
 
     def __init__(self, store: Store, name: str = "weather") -> None:
-        self._history = SceneLog(store, f"{name}_history", INPUT_SCHEMAS["weather_cells"])
+        self.history = SceneLog(store, f"{name}_history", INPUT_SCHEMAS["weather_cells"])
         self.current = KeyedTable(store, f"{name}_current", CURRENT_SCHEMA, dated(utc_date(F.col("ts"))))
 
     def apply(self, load: DataFrame, number: int) -> DataFrame:
@@ -32,8 +32,8 @@ class WeatherRevisions:
         These scenes are derived afresh from the history rather than patched, so loads may come in any
         order, overlap, or be applied again. A number must not be reused for different rows.
         """
-        fresh = self._history.append(load, number)
-        versions = fresh.unionByName(self._history.same_scenes(fresh, number))
+        fresh = self.history.append(load, number)
+        versions = fresh.unionByName(self.history.same_scenes(fresh, number))
         newest = versions.groupBy(*PIXEL_KEY).agg(
             F.max_by("ts", "ingested_at").alias("ts"),
             *(finite_or_null(F.max_by(band, "ingested_at")).alias(band) for band in SENSOR_BANDS["weather"]),
@@ -50,9 +50,11 @@ def merge_weather_revisions(
 ) -> DataFrame:
     """Upsert the weather deliveries, oldest first, into a table of the latest value per day and point.
 
-    The latest delivery wins even if it withdraws a value. ``versions`` counts the deliveries seen.
+    The latest delivery wins even if it withdraws a value. ``versions`` counts the deliveries seen. A later
+    run on the same ``out_dir`` adds to what is stored, and deliveries that are there already change nothing.
     """
     cells, revisions = read_input(spark, data_dir, "weather_cells"), WeatherRevisions(Store(spark, out_dir))
-    for number, span in enumerate(arrival_spans(cells, "ingested_at", loads)):
+    unused = max(revisions.history.batches(), default=-1) + 1
+    for number, span in enumerate(arrival_spans(cells, "ingested_at", loads), start=unused):
         revisions.apply(cells.where(span), number)
     return revisions.current.read()

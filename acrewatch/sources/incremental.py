@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from acrewatch.functions.dates import utc_date
+from acrewatch.functions.geometry import grid_index
+from acrewatch.session import session_settings
 from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
 from acrewatch.sources.workspace import SharedPath
@@ -17,36 +19,51 @@ BATCH = "batch"
 
 # Session settings for how finely changing tables are cut. Finer parts make a small change cheaper, and
 # give more files. They cannot be altered for a table that exists.
-BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.acrewatch.table.buckets", 8
-MONTHS_SETTING, DEFAULT_MONTHS = "spark.acrewatch.table.monthsPerPart", 12
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.acrewatch.table.buckets", 16
+MONTHS_SETTING, DEFAULT_MONTHS = "spark.acrewatch.table.monthsPerPart", 1
+DEGREES_SETTING, DEFAULT_DEGREES = "spark.acrewatch.table.degreesPerPart", 1
 
+# How a table is cut into numbered parts: the name of the folder column, and a row's number. The name
+# records the setting, so that a change of it is noticed.
+Partitioning = Callable[[SparkSession], tuple[str, Column]]
 
-class Partitioning(NamedTuple):
-    """How a table is cut into numbered parts: by a hash of some columns, or by the months of a date."""
 
-    hash_of: Sequence[str] = ()
-    months_of: Column | None = None
+def _partitioning(kind: str, setting: str, default: int, number: Callable[[int], Column]) -> Partitioning:
+    def column(spark: SparkSession) -> tuple[str, Column]:
+        size = int(spark.conf.get(setting, str(default)))
+        return f"{kind}_of_{size}", number(size).cast("int")
 
-    def column(self, store: Store) -> tuple[str, Column]:
-        """The partition column. Its name records the setting, so that a change of it is noticed."""
-        if self.months_of is None:
-            buckets = int(store.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-            return f"bucket_of_{buckets}", F.pmod(F.xxhash64(*self.hash_of), buckets).cast("int")
-        months = _months_per_part(store)
-        month_number = F.year(self.months_of) * 12 + F.month(self.months_of) - 1
-        return f"period_of_{months}", F.floor(month_number / months).cast("int")
-
-
-def _months_per_part(store: Store) -> int:
-    return int(store.spark.conf.get(MONTHS_SETTING, str(DEFAULT_MONTHS)))
+    return column
 
 
 def hashed(*columns: str) -> Partitioning:
-    return Partitioning(hash_of=columns)
+    return _partitioning("bucket", BUCKETS_SETTING, DEFAULT_BUCKETS, lambda count: F.pmod(F.xxhash64(*columns), count))
 
 
 def dated(day: Column) -> Partitioning:
-    return Partitioning(months_of=day)
+    month = F.year(day) * 12 + F.month(day) - 1
+    return _partitioning("period", MONTHS_SETTING, DEFAULT_MONTHS, lambda months: F.floor(month / months))
+
+
+def regional(lon: Column, lat: Column) -> Partitioning:
+    """Squares of the map. A delivery covers few of them, and their number grows with the land."""
+
+    def square(degrees: int) -> Column:
+        return grid_index(lon, degrees) * 10_000 + grid_index(lat, degrees)
+
+    return _partitioning("region", DEGREES_SETTING, DEFAULT_DEGREES, square)
+
+
+def _parts_of(rows: DataFrame, number: Column) -> set[int]:
+    return {part for (part,) in rows.select(number).distinct().collect()}
+
+
+def _write_parts(rows: DataFrame, path: str, mode: str, *folders: str) -> None:
+    """Overwrite a whole table (``static``) or the parts that have rows (``dynamic``), in few files per part."""
+    writer = rows.hint("rebalance", *folders).write.mode("overwrite").option("partitionOverwriteMode", mode)
+    # Opening a file costs more than filling a small one, so even small parts are shared among the cores.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+        writer.parquet(path, partitionBy=list(folders))
 
 
 def _numbered_folders(store: Store, path: str, name: str) -> set[int]:
@@ -57,12 +74,11 @@ def _numbered_folders(store: Store, path: str, name: str) -> set[int]:
     return {int(number) for _, number in folders}
 
 
-def _read_folders(store: Store, path: str, name: str, numbers: Iterable[int], schema: StructType) -> DataFrame:
-    folders = [f"{path}/{name}={number}" for number in sorted(numbers)]
-    numbered = StructType([*schema, StructField(name, IntegerType())])
-    if not folders:
+def _read_paths(store: Store, root: str, paths: Sequence[str], schema: StructType, *folder_columns: str) -> DataFrame:
+    numbered = StructType([*schema, *(StructField(name, IntegerType()) for name in folder_columns)])
+    if not paths:
         return small_table(store.spark, [], numbered)
-    return store.spark.read.schema(numbered).option("basePath", path).parquet(*folders)
+    return store.spark.read.schema(numbered).option("basePath", root).parquet(*paths)
 
 
 def _key_list(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,51 +86,63 @@ def _key_list(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys).distinct().hint("rebalance")
 
 
-class BatchLog:
-    """A table that only grows. Each batch has its own folder, which a repeat of the batch replaces."""
+class PartedLog:
+    """A table that only grows, cut into parts so that a batch need open only those that concern it.
 
-    def __init__(self, store: Store, name: str, schema: StructType | str) -> None:
+    A part has a folder for each batch that added to it, which a repeat of the batch replaces.
+    """
+
+    def __init__(self, store: Store, name: str, schema: StructType | str, partitioning: Partitioning) -> None:
         self._store, self._path = store, store.path(name)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._part, self.part_value = partitioning(store.spark)
 
     def batches(self) -> set[int]:
-        return _numbered_folders(self._store, self._path, BATCH)
+        return {batch for _, batch in self._folders()}
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Write a batch, and return it as read back."""
-        rows.select(*self._schema.names).write.mode("overwrite").parquet(f"{self._path}/{BATCH}={batch}")
-        return self.read([batch])
+        _numbered_folders(self._store, self._path, self._part)
+        filed = rows.select(*self._schema.names, self.part_value.alias(self._part), F.lit(batch).alias(BATCH))
+        _write_parts(filed, self._path, "dynamic", self._part, BATCH)
+        return self.read(self._folders(batch=batch))
+
+    def read(self, folders: Iterable[tuple[int, int]] | None = None) -> DataFrame:
+        """The rows of the given pairs of part and batch, or of all, with their ``batch``."""
+        chosen = sorted(self._folders() if folders is None else folders)
+        paths = [f"{self._path}/{self._part}={part}/{BATCH}={batch}" for part, batch in chosen]
+        return _read_paths(self._store, self._path, paths, self._schema, self._part, BATCH).drop(self._part)
 
-    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, with their ``batch``."""
-        chosen = self.batches() if batches is None else batches
-        return _read_folders(self._store, self._path, BATCH, chosen, self._schema)
+    def others_near(self, rows: DataFrame, batch: int) -> DataFrame:
+        """What the other batches hold in the parts that ``rows`` fall into."""
+        parts = _parts_of(rows, self.part_value) & _numbered_folders(self._store, self._path, self._part)
+        return self.read(folder for part in parts for folder in self._folders(part) if folder[1] != batch)
 
-    def others(self, batch: int) -> DataFrame:
-        """All rows but those of one batch, which an earlier attempt at it may have left."""
-        return self.read(self.batches() - {batch})
+    def _folders(self, part: int | str = "*", batch: int | str = "*") -> list[tuple[int, int]]:
+        found = SharedPath(self._store.spark, self._path).matches(f"{self._part}={part}/{BATCH}={batch}")
+        return [tuple(int(name.partition("=")[2]) for name in names) for names in found]
 
 
-class SceneLog(BatchLog):
-    """A log of pixels with an index of the batches that each scene came in.
+class SceneLog(PartedLog):
+    """A log of pixels by the month they were taken in, with an index of the folders that each scene is in.
 
     Repeats and revisions may come at any time, so no watermark can bound the search for a pixel's other
-    deliveries. The index does: only batches that hold the same scene are opened.
+    deliveries. The index does: only folders that hold the same scene are opened.
     """
 
     def __init__(self, store: Store, name: str, schema: StructType | str) -> None:
-        super().__init__(store, name, schema)
-        self._index = BatchLog(store, f"{name}_scenes", "scene_id string")
+        super().__init__(store, name, schema, dated(utc_date(F.col("ts"))))
+        self._index = PartedLog(store, f"{name}_scenes", "scene_id string, part int", hashed("scene_id"))
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         stored = super().append(rows, batch)
-        self._index.append(stored.select("scene_id").distinct(), batch)
+        self._index.append(stored.select("scene_id", self.part_value.alias("part")).distinct(), batch)
         return stored
 
     def same_scenes(self, rows: DataFrame, batch: int) -> DataFrame:
         """What the other batches hold of the scenes that occur in ``rows``."""
-        known = self._index.others(batch).join(_key_list(rows, ["scene_id"]), "scene_id", "left_semi")
-        holders = known.agg(F.collect_set(BATCH)).first()[0]
+        known = self._index.others_near(rows, batch).join(_key_list(rows, ["scene_id"]), "scene_id", "left_semi")
+        holders = known.select("part", BATCH).distinct().collect()
         return self.read(holders).join(_key_list(known, ["scene_id"]), "scene_id", "left_semi")
 
 
@@ -123,29 +151,39 @@ class KeyedTable:
 
     Spark cannot overwrite parts that it is reading, nor several of them atomically. The new parts are
     therefore staged beside the table and marked ready before the table is touched. If the job stops while
-    it overwrites the table, the next change first finishes that from the staged copy. One writer at a time.
+    it overwrites the table, the next change first finishes that from the staged copy, and until then
+    reads take those parts from there. One writer at a time.
     """
 
     def __init__(self, store: Store, name: str, schema: StructType | str, partitioning: Partitioning) -> None:
         self._store, self._path, self._staging = store, store.path(name), f"{store.root}/{name}.staging"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._part, self._part_value = partitioning.column(store)
-
-    def read(self) -> DataFrame:
-        return self._read(self._path, self._parts(self._path)).drop(self._part)
-
-    def read_years(self, years: Iterable[int]) -> DataFrame:
-        """Those parts of a table partitioned by date that hold the given years."""
-        months = _months_per_part(self._store)
-        wanted = {(year * 12 + month) // months for year in years for month in range(12)}
-        return self._read(self._path, self._parts(self._path) & wanted).drop(self._part)
-
-    def create_once(self, rows: DataFrame) -> None:
-        """Fill the table with its first rows, unless an earlier run has completed that."""
-        created = self._marker("created")
-        if not created.exists():
-            self._write(self._with_part(rows).hint("rebalance", self._part), self._path, "static")
-            created.touch()
+        self._part, self._part_value = partitioning(store.spark)
+        self._built = SharedPath(store.spark, f"{self._path}/_BUILT")
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The whole table, or only the parts that the rows of ``near`` fall into."""
+        step, is_unfinished = self._last_step()
+        stored, staged = self._parts(self._path), self._parts(self._staged(step)) if is_unfinished else set()
+        wanted = stored | staged
+        if wanted and near is not None:
+            wanted &= _parts_of(near, self._part_value)
+        rows = self._read(self._path, wanted - staged)
+        return (rows.union(self._read(self._staged(step), wanted & staged)) if staged else rows).drop(self._part)
+
+    def is_built(self) -> bool:
+        """Whether an :meth:`overwrite` has been completed, and nothing else has replaced the table since."""
+        return self._built.exists()
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all rows, and with them the schema and the way the table is cut."""
+        step, is_unfinished = self._last_step()
+        _write_parts(self._with_part(rows), self._path, "static", self._part)
+        if not self._parts(self._path):
+            self._write_empty(0)
+        if is_unfinished:
+            self._marker(f"{step}.published").touch()
+        self._built.touch()
 
     def replace(self, scope: DataFrame, on: Sequence[str], rows: DataFrame) -> None:
         """Remove the stored rows that match ``scope`` in the columns ``on``, and add ``rows``.
@@ -154,47 +192,49 @@ class KeyedTable:
         is read twice. It must cover the keys of ``rows``, and have the columns that the table is partitioned
         by, since matches are sought only in the parts that it falls into.
         """
-        step = self._finish_staged() + 1
-        touched = {part for (part,) in scope.select(self._part_value).distinct().collect()}
-        merged = self._with_part(rows)
+        last, is_unfinished = self._last_step()
+        if is_unfinished:
+            self._publish(last)
+        if not (touched := _parts_of(scope, self._part_value)):
+            return
+        step, merged = last + 1, self._with_part(rows)
         if not (occupied := touched & self._parts(self._path)):
-            self._write(merged.hint("rebalance", self._part), self._path, "dynamic")
+            _write_parts(merged, self._path, "dynamic", self._part)
             return
         kept = self._read(self._path, occupied).join(_key_list(scope, on), list(on), "left_anti")
-        self._write(merged.unionByName(kept).hint("rebalance", self._part), self._staged(step), "static")
+        _write_parts(merged.unionByName(kept), self._staged(step), "static", self._part)
         for emptied in touched - self._parts(self._staged(step)):
             SharedPath(self._store.spark, f"{self._staged(step)}/{self._part}={emptied}").make_folder()
         self._marker(f"{step}.ready").touch()
         self._publish(step)
         SharedPath(self._store.spark, self._staged(step)).remove()
 
-    def _finish_staged(self) -> int:
-        """Publish the last staged step if that was interrupted, and return its number."""
+    def _last_step(self) -> tuple[int, bool]:
+        """The number of the last step that was staged, and whether it has yet to be published."""
         names = SharedPath(self._store.spark, self._staging).children()
         step = max((int(name.removesuffix(".ready")) for name in names if name.endswith(".ready")), default=0)
-        if step and f"{step}.published" not in names:
-            self._publish(step)
-        return step
+        return step, step > 0 and f"{step}.published" not in names
 
     def _publish(self, step: int) -> None:
         staged, spark = self._staged(step), self._store.spark
         parts = self._parts(staged)
-        self._write(self._read(staged, parts), self._path, "dynamic")
+        _write_parts(self._read(staged, parts), self._path, "dynamic", self._part)
         # A dynamic overwrite skips parts that have no rows any more.
         for part in parts:
             if not SharedPath(spark, f"{staged}/{self._part}={part}").children():
-                nothing = small_table(spark, [], self._schema)
-                nothing.write.mode("overwrite").parquet(f"{self._path}/{self._part}={part}")
+                self._write_empty(part)
         self._marker(f"{step}.published").touch()
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.names, self._part_value.alias(self._part))
 
-    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path, partitionBy=self._part)
+    def _write_empty(self, part: int) -> None:
+        nothing = small_table(self._store.spark, [], self._schema)
+        nothing.write.mode("overwrite").parquet(f"{self._path}/{self._part}={part}")
 
     def _read(self, path: str, parts: Iterable[int]) -> DataFrame:
-        return _read_folders(self._store, path, self._part, parts, self._schema)
+        paths = [f"{path}/{self._part}={part}" for part in sorted(parts)]
+        return _read_paths(self._store, path, paths, self._schema, self._part)
 
     def _parts(self, path: str) -> set[int]:
         return _numbered_folders(self._store, path, self._part)

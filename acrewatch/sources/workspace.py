@@ -38,6 +38,11 @@ class SharedPath:
         """The names in this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def matches(self, pattern: str) -> list[list[str]]:
+        """The paths below this folder that match a glob, each as the list of its names."""
+        found = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return [entry.getPath().toString().split("/")[-pattern.count("/") - 1 :] for entry in found]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.functions.agronomy import gdd, kelvin_to_celsius, metres_to_mm
-from acrewatch.functions.dates import in_season, utc_date
+from acrewatch.functions.dates import in_season, month_start, utc_date
 from acrewatch.functions.numbers import finite_or_null, total
 from acrewatch.operators.filters import all_finite, filter_cloud_cover
+from acrewatch.operators.joins import lookup_join, profile_keys
 from acrewatch.operators.ranking import top_n
 from acrewatch.operators.series import union_all
 from acrewatch.plans.ingest.weather import WeatherRevisions
 from acrewatch.plans.observations import stack_feeds
-from acrewatch.settings import DEFAULT_STUDY, Study
-from acrewatch.sources.incremental import BATCH, BatchLog, KeyedTable, SceneLog, dated
+from acrewatch.settings import DEFAULT_STUDY, SEASON_MONTHS, Study
+from acrewatch.sources.incremental import BATCH, KeyedTable, PartedLog, SceneLog, dated
 from acrewatch.sources.schemas import INPUT_SCHEMAS, PIXEL_KEY, SENSOR_BANDS, SENSOR_TABLES
 from acrewatch.sources.store import Store
 from acrewatch.sources.workspace import materialized
@@ -26,6 +27,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 # Scenes this many hours apart still show the same state of the crop.
 FUSION_HOURS = 72
+_FUSION_MICROS = FUSION_HOURS * _MICROS_PER_HOUR
 
 # Rows that arrive more than this many hours after they were observed have missed the weekly run.
 LATE_HOURS = 168
@@ -63,24 +65,23 @@ class FusionPairs(StreamJob):
     def __init__(self, store: Store, study: Study = DEFAULT_STUDY) -> None:
         super().__init__(store)
         self._cloud_limit = study.cloud_limit
-        self._scenes = BatchLog(
-            store, "fusion_scenes", "sensor string, scene_id string, tile string, ts timestamp, arrived timestamp"
-        )
-        self._pairs = BatchLog(
-            store,
-            self.name,
+        scene = "sensor string, scene_id string, tile string, ts timestamp, arrived timestamp"
+        self._scenes = PartedLog(store, "fusion_scenes", scene, dated(utc_date(F.col("ts"))))
+        pair = (
             "tile string, optical_scene_id string, optical_ts timestamp, radar_scene_id string, "
-            "radar_ts timestamp, ready_at timestamp",
+            "radar_ts timestamp, ready_at timestamp"
         )
+        self._pairs = PartedLog(store, self.name, pair, dated(utc_date(F.col("ready_at"))))
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         clear = filter_cloud_cover(streams["optical_pixels"], self._cloud_limit)
         return stack_feeds({"optical": clear, "radar": streams["radar_pixels"]}).select(*self._scene, "ingested_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        known = self._scenes.others(batch)
-        scenes = rows.groupBy(*self._scene).agg(F.min("ingested_at").alias("arrived"))
-        new = self._scenes.append(scenes.join(known, self._scene, "left_anti"), batch)
+        with materialized(rows.groupBy(*self._scene).agg(F.min("ingested_at").alias("arrived"))) as scenes:
+            limits = (F.timestamp_micros(F.unix_micros("ts") + side * _FUSION_MICROS) for side in (-1, 1))
+            known = self._scenes.others_near(scenes.select(F.explode(F.array(*limits)).alias("ts")), batch)
+            new = self._scenes.append(scenes.join(known, self._scene, "left_anti"), batch)
         # A pair is announced by the batch that brings the later of its scenes.
         pairs = close_in_time(new, known.unionByName(new)).unionByName(close_in_time(known, new))
         self._pairs.append(pairs, batch)
@@ -92,18 +93,19 @@ class FusionPairs(StreamJob):
 def close_in_time(optical_from: DataFrame, radar_from: DataFrame) -> DataFrame:
     """Pair the optical scenes of one list with the radar scenes of another, by tile and time.
 
-    Joining on slots of time as well keeps a busy tile's scenes from all being compared with each other.
+    Joining on slots of time as well keeps a busy tile's scenes from all being compared with each other,
+    and a slot with very many radar scenes is salted over tasks.
     """
-    reach = FUSION_HOURS * _MICROS_PER_HOUR
-    slot = F.floor(F.unix_micros("ts") / reach)
+    slot = F.floor(F.unix_micros("ts") / _FUSION_MICROS)
 
     def side(scenes: DataFrame, sensor: str, slots: Column) -> DataFrame:
         named = (F.col(column).alias(f"{sensor}_{column}") for column in ("scene_id", "ts", "arrived"))
         return scenes.where(F.col("sensor") == sensor).select("tile", slots.alias("slot"), *named)
 
     optical = side(optical_from, "optical", F.explode(F.sequence(slot - 1, slot + 1)))
-    pairs = optical.join(side(radar_from, "radar", slot), ["tile", "slot"])
-    close = pairs.where(F.abs(F.unix_micros("optical_ts") - F.unix_micros("radar_ts")) <= reach)
+    radar, key = side(radar_from, "radar", slot), ["tile", "slot"]
+    pairs = lookup_join(optical, radar, key, profile_keys(radar, key))
+    close = pairs.where(F.abs(F.unix_micros("optical_ts") - F.unix_micros("radar_ts")) <= _FUSION_MICROS)
     return close.withColumn("ready_at", F.greatest("optical_arrived", "radar_arrived"))
 
 
@@ -117,8 +119,10 @@ class SeasonWeather(StreamJob):
     def __init__(self, store: Store) -> None:
         super().__init__(store)
         self._days = WeatherRevisions(store, self.name)
-        schema = "lon double, lat double, year int, days bigint, gdd double, precip_mm double"
-        self._totals = KeyedTable(store, self.name, schema, dated(F.make_date("year", F.lit(1), F.lit(1))))
+        sums = "days bigint, gdd double, precip_mm double"
+        monthly, yearly = dated(F.col("month")), dated(F.make_date("year", F.lit(1), F.lit(1)))
+        self._months = KeyedTable(store, f"{self.name}_months", f"lon double, lat double, month date, {sums}", monthly)
+        self._totals = KeyedTable(store, self.name, f"lon double, lat double, year int, {sums}", yearly)
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         return streams["weather_cells"]
@@ -127,16 +131,24 @@ class SeasonWeather(StreamJob):
         day = utc_date(F.col("ts"))
 
         def seasonal(cells: DataFrame) -> DataFrame:
-            return cells.where(in_season(day)).withColumn("year", F.year(day))
-
-        # Seasons are added up afresh. Taking a bad value out again would leave its rounding error behind.
-        with materialized(seasonal(self._days.apply(rows, batch)).select(*self._key).distinct()) as touched:
-            years = touched.agg(F.collect_set("year")).first()[0]
-            totals = seasonal(self._days.current.read_years(years)).groupBy(*self._key).agg(
+            return cells.where(in_season(day)).withColumns({"month": month_start(day), "year": F.year(day)})
+
+        # Touched months are added up afresh, and their seasons from the months. Taking a bad value out of
+        # a sum again would leave its rounding error behind.
+        month = ["lon", "lat", "month"]
+        with materialized(seasonal(self._days.apply(rows, batch)).select(*month, "year").distinct()) as touched:
+            starts = touched.select(F.timestamp_seconds(F.unix_date("month").cast("long") * 86_400).alias("ts"))
+            sums = seasonal(self._days.current.read(near=starts)).groupBy(*month).agg(
                 F.count("*").alias("days"),
                 total(gdd(kelvin_to_celsius(F.col("temperature_2m")))).alias("gdd"),
                 total(metres_to_mm(F.col("total_precipitation_sum"))).alias("precip_mm"),
             )
+            self._months.replace(touched, month, sums.join(touched, month, "left_semi"))
+
+            seasons = touched.select("year", F.explode(F.sequence(*map(F.lit, SEASON_MONTHS))).alias("number"))
+            months = self._months.read(near=seasons.withColumn("month", F.make_date("year", "number", F.lit(1))))
+            added = (F.sum(name).alias(name) for name in ("days", "gdd", "precip_mm"))
+            totals = months.withColumn("year", F.year("month")).groupBy(*self._key).agg(*added)
             self._totals.replace(touched, self._key, totals.join(touched, self._key, "left_semi"))
 
     def result(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """Site tables that follow the imagery as it arrives.
 
 Pixels of one scene may come over a year apart and none may be dropped, so no watermark could ever close
-a window. The state is therefore a table rather than a state store: a log of each batch's sums per zone
-and scene. A batch recomputes what it touches from those sums, and old pixels are never read again.
+a window. The state is therefore a table rather than a state store: the running sums per zone
+and scene, cut by month or by region. A batch reads and rewrites only the parts that it falls into, and old
+pixels are never read again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from acrewatch.operators.features import monthly_means
 from acrewatch.operators.joins import splittable
 from acrewatch.operators.ranking import top_n
-from acrewatch.operators.zonal import SCENE_KEY, ZONE, add_totals, zonal_mean, zonal_totals
+from acrewatch.operators.zonal import SCENE_KEY, ZONE, zonal_mean, zonal_totals
 from acrewatch.plans.observations import (
     MEASURES,
     SENSOR_SCENE_KEY,
@@ -27,15 +28,18 @@ from acrewatch.plans.observations import (
     measures_of,
 )
 from acrewatch.settings import DEFAULT_STUDY, Study
-from acrewatch.sources.incremental import BATCH, BatchLog, KeyedTable, dated, hashed
+from acrewatch.sources.incremental import BATCH, KeyedTable, dated, regional
 from acrewatch.sources.inputs import read_input
 from acrewatch.sources.schemas import SENSOR_TABLES
 from acrewatch.sources.store import Store
+from acrewatch.sources.workspace import materialized
 from acrewatch.streaming.job import REPLAY_BATCHES, StreamJob
 
 # A crop counts as fading when its greenness drops by more than this between two observations.
 FADING_DROP = 0.1
 
+_PLACE = ("zone_lon", "zone_lat")
+
 
 class SiteStream(StreamJob):
     """A table derived from the scene totals of a site list that stays the same while the table lives.
@@ -54,11 +58,12 @@ class SiteStream(StreamJob):
         super().__init__(store)
         self.inputs = tuple(SENSOR_TABLES[sensor] for sensor in self.sensors)
         self._seen, self._measures = Observations(sites, {}, study), measures_of(self.sensors)
-        partitioning = dated(F.col("date")) if self.by_day else hashed("site_id")
+        partitioning = dated(F.col("date")) if self.by_day else regional(*map(F.col, _PLACE))
         self._table = KeyedTable(store, self.name, self.schema, partitioning)
         sums = ", ".join(f"{name}_sum double, {name}_weight bigint" for name in self._measures)
-        columns = f"sensor_id int, {ZONE} bigint, scene_id string, date date, pixels bigint, {sums}"
-        self._log = BatchLog(store, f"{self.name}_scene_totals", columns)
+        key = f"sensor_id int, {ZONE} bigint, scene_id string, date date, zone_lon double, zone_lat double"
+        columns = f"{key}, pixels bigint, {sums}, {BATCH} int"
+        self._totals = KeyedTable(store, f"{self.name}_scene_totals", columns, partitioning)
 
     @abstractmethod
     def summarise(self, totals: DataFrame) -> DataFrame:
@@ -68,16 +73,26 @@ class SiteStream(StreamJob):
         return all_readings({sensor: streams[SENSOR_TABLES[sensor]] for sensor in self.sensors}, self._seen.study)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._log.append(zonal_totals(self._seen.match(rows), self._measures, keys=SENSOR_SCENE_KEY), batch)
-        logged, day = self._log.read().drop(BATCH), ["date"] if self.by_day else []
-        if self.by_day:
-            # The bound lets the scan skip the files of older batches.
-            logged = logged.where(F.col("date") >= fresh.agg(F.min("date")).first()[0])
-        touched = fresh.select(ZONE, *day).distinct()
-        # Spread by scene, a zone with very many scenes does not stay in the task where the join left it.
-        parts = logged.join(splittable(touched), touched.columns, "left_semi").repartition(*SENSOR_SCENE_KEY)
-        summary = self.summarise(add_totals(parts, SENSOR_SCENE_KEY))
-        self._table.replace(self._seen.to_sites(touched), ["site_id", *day], self._seen.to_sites(summary))
+        day = ["date"] if self.by_day else []
+        sums = zonal_totals(self._seen.match(rows), self._measures, keys=(*SENSOR_SCENE_KEY, *_PLACE))
+        with materialized(sums) as fresh:
+            self._totals.replace(fresh, SENSOR_SCENE_KEY, self._added_to_totals(fresh, batch))
+            touched = fresh.select(ZONE, *day, *_PLACE).distinct()
+            totals = self._totals.read(near=fresh).join(splittable(touched), [ZONE, *day], "left_semi")
+            # Spread by scene, a zone with very many scenes does not stay in the task where the join left it.
+            summary = self.summarise(totals.repartition(*SENSOR_SCENE_KEY)).join(touched, [ZONE, *day])
+            self._table.replace(self._seen.to_sites(touched), ["site_id", *day], self._seen.to_sites(summary))
+
+    def _added_to_totals(self, fresh: DataFrame, batch: int) -> DataFrame:
+        """The new totals of a batch's scenes. A total names the last batch in it, so a repeat adds nothing."""
+        sums = [name for name in fresh.columns if name not in (*SENSOR_SCENE_KEY, *_PLACE)]
+        stored = self._totals.read(near=fresh).select(*SENSOR_SCENE_KEY, F.struct(*sums, BATCH).alias("old"))
+        old = F.col("old")
+        added = {
+            name: F.when(old[BATCH] == batch, old[name]).otherwise(F.coalesce(old[name] + F.col(name), old[name], name))
+            for name in sums
+        }
+        return fresh.join(stored, list(SENSOR_SCENE_KEY), "left").withColumns(added | {BATCH: F.lit(batch)})
 
     def result(self) -> DataFrame:
         return self._table.read()
