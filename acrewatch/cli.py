@@ -13,13 +13,16 @@ from datetime import date
 from acrewatch.jobs import JOBS
 from acrewatch.session import build_session
 from acrewatch.sources.store import Store
+from acrewatch.sources.workspace import run_folder
 
 _COMMON_HELP = {
     "start": "first UTC day of the observations",
     "end": "the day after the last one",
     "half_width": "degrees from a site to the edges of its box",
     "cloud_limit": "optical scenes need less cloud than this, in percent",
-    "table": "name of the site-year table in the input folder",
+    "table": "name of the site-year table in the input folder, or NAME.csv",
+    "points": "longitude and latitude of each site in turn, in place of the site file",
+    "choices": "the figures to look up, each as CROP:STATISTIC:UNIT",
     "replay_batches": "batches to replay the input in, or 0 to take in only its new files",
 }
 
@@ -63,11 +66,12 @@ def run(arguments: argparse.Namespace) -> None:
         if is_dataclass(default):
             given[group] = replace(default, **{option: given[option] for option in asdict(default)})
     spark = build_session()
-    result = job(spark, arguments.input, **{keyword: given[keyword] for keyword in _keywords(job)})
-    if arguments.output and "out_dir" not in _keywords(job):
-        result = Store(spark, arguments.output).write(arguments.job, result)
-    if arguments.show:
-        result.show(arguments.show, truncate=False)
+    with run_folder(spark):
+        result = job(spark, arguments.input, **{keyword: given[keyword] for keyword in _keywords(job)})
+        if arguments.output and "out_dir" not in _keywords(job):
+            result = Store(spark, arguments.output).write(arguments.job, result)
+        if arguments.show:
+            result.show(arguments.show, truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

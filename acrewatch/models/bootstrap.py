@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from acrewatch.models.linear import FitError, LinearModel, OlsFit
 from acrewatch.models.moments import Moments, symmetric
 from acrewatch.operators.joins import broadcast_if_small
-from acrewatch.operators.ranking import number_in_order
+from acrewatch.sources.numbering import number_in_order
 
 
 def cluster_bootstrap(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acrewatch.operators.joins import splittable
-from acrewatch.sources.workspace import materialize, new_folder, scratch_folder
+from acrewatch.sources.workspace import materialize, scratch_folder, step_folder
 
 
 def connected_components(links: DataFrame, within: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def spread_means(nodes: DataFrame, links: DataFrame, layer: Sequence[str]) -> Da
     """
     key = ["node", *layer]
     spark = nodes.sparkSession
-    results = new_folder(spark, "hops")
+    results = step_folder(spark)
     with scratch_folder(spark) as scratch:
         waiting = materialize(nodes.where("unknown > 0").select(*key, "unknown").join(links, "node"), scratch)
         front = nodes.where("known > 0").select(*key, "known", "value")

@@ -1,16 +1,12 @@
-"""Ranking and numbering without sending a whole table or a hot group through one task."""
+"""Ranking without sending a hot group through one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acrewatch.sources.inputs import small_table
-from acrewatch.sources.workspace import materialize
-
 
 def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in ``place``.
@@ -19,20 +15,3 @@ def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n:
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= n)
-
-
-def number_in_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``number``, which counts all rows from 0 in the given order.
-
-    The rows are sorted in ranges and counted within each. Only one size per range is collected, to
-    give the ranges their offsets. The sorted rows are written first, since a sort that is run again may
-    choose other ranges.
-    """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    marked = materialize(ordered.withColumns(marks))
-    ranges = sorted(marked.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in ranges), initial=0)
-    shifts = [{"_range": index, "_shift": start - first} for (index, first, _), start in zip(ranges, starts)]
-    shifted = marked.join(small_table(df.sparkSession, shifts, "_range int, _shift bigint"), "_range")
-    return shifted.select(*df.columns, (F.col("_serial") + F.col("_shift")).alias("number"))

@@ -9,8 +9,7 @@ from acrewatch.functions.numbers import finite_or_null
 from acrewatch.plans.collection.reports import ANNUAL_CSV, MONTHLY_TABLE
 from acrewatch.plans.observations import Observations
 from acrewatch.settings import DEFAULT_STUDY, Study
-from acrewatch.sources.annual_table import ARCHIVE, read_annual, with_row_id
-from acrewatch.sources.inputs import read_table
+from acrewatch.sources.annual_table import ARCHIVE, read_annual, read_site_years, with_row_id
 from acrewatch.sources.store import Store
 
 # Where the archive names a column of the annual CSV differently.
@@ -28,14 +27,14 @@ def annual_csv_export(
     annual = read_annual(spark, data_dir, ["row_id", *header], table)
     numbers = {name: finite_or_null(F.col(name)) for name, kind in annual.dtypes if kind == "double"}
     path = Store(spark, out_dir).write_csv(table, annual.withColumns(numbers), ["row_id"], header)
-    return spark.read.csv(path, annual.select(*header).schema, header=True, escape='"')
+    return spark.read.csv(path, annual.select(*header).schema, header=True, multiLine=True, escape='"')
 
 
 def annual_json_export(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, table: str = ARCHIVE
 ) -> DataFrame:
     """Export a stored site-year table as JSON lines, and return each written record with its null count."""
-    records = Store(spark, out_dir).write_json(table, with_row_id(read_table(spark, data_dir, table)))
+    records = Store(spark, out_dir).write_json(table, with_row_id(read_site_years(spark, data_dir, table)))
     members = F.col("members")
     return records.withColumn("members", F.from_json("record", "map<string, string>")).select(
         members["row_id"].cast("long").alias("row_id"),

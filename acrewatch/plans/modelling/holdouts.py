@@ -10,9 +10,9 @@ from acrewatch.models.splines import fit_splines
 from acrewatch.models.validation import cross_validate
 from acrewatch.operators.filters import complete_cases, is_positive
 from acrewatch.operators.joins import broadcast_if_small
-from acrewatch.operators.ranking import number_in_order
 from acrewatch.operators.yields import COUNTY
 from acrewatch.sources.annual_table import ARCHIVE, read_annual
+from acrewatch.sources.numbering import number_in_order
 
 RIVAL_MODELS = (PEAK, JULY, WATER_HEAT, SYNERGY)
 

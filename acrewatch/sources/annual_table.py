@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewatch.sources.inputs import InputError, read_table
+from acrewatch.sources.inputs import InputError, read_table, reading
+from acrewatch.sources.numbering import number_in_order
 from acrewatch.sources.schemas import INPUT_SCHEMAS
 
 ARCHIVE = "annual_archive"
@@ -20,8 +21,6 @@ OTHER_NAMES = {
     "max_temp": ("Max_Temp_C",),
 }
 
-_YEARS_PER_SITE = 10_000
-
 
 def resolve_columns(df: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Select, for each wanted name, the first of its candidates that exists, in any letter case."""
@@ -39,7 +38,7 @@ def with_row_id(annual: DataFrame) -> DataFrame:
     if "row_id" in columns:
         return annual
     if {"site_id", "year"} <= columns:
-        return annual.withColumn("row_id", F.col("site_id") * _YEARS_PER_SITE + F.col("year"))
+        return number_in_order(annual, ["site_id", "year"]).withColumnRenamed("number", "row_id")
     return annual.withColumn("row_id", F.monotonically_increasing_id())
 
 
@@ -62,6 +61,18 @@ def annual_columns(annual: DataFrame, columns: Sequence[str]) -> DataFrame:
     return resolved.select(*(F.col(name).try_cast(declared[name].dataType) for name in resolved.columns))
 
 
+def read_site_years(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stored site-year table as it is. A name that ends in ``.csv`` means a CSV file or a folder of them."""
+    if not table.endswith(".csv"):
+        return read_table(spark, folder, table)
+    path = f"{str(folder).rstrip('/')}/{table}"
+    with reading(table, path):
+        rows = spark.read.csv(path, header=True, inferSchema=True, enforceSchema=False, multiLine=True, escape='"')
+    place = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
+    numbered = number_in_order(rows.withColumns(place), list(place)).drop(*place)
+    return numbered.withColumn("row_id", F.col("number")).drop("number")
+
+
 def read_annual(spark: SparkSession, folder: str, columns: Sequence[str], table: str = ARCHIVE) -> DataFrame:
     """Read the given columns of a stored site-year table; see :func:`annual_columns`."""
-    return annual_columns(read_table(spark, folder, table), columns)
+    return annual_columns(read_site_years(spark, folder, table), columns)

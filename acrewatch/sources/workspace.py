@@ -17,7 +17,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acrewatch.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.acrewatch.runFolder"
 
 
 class SharedPath:
@@ -78,10 +81,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/acrewatch/{purpose}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate table, inside the current :func:`run_folder` if there is one."""
+    run = spark.conf.get(_RUN_FOLDER_SETTING, None)
+    return f"{run}/{uuid.uuid4().hex}" if run else new_folder(spark, "step")
+
+
 def materialize(df: DataFrame, within: str | None = None) -> DataFrame:
     """Compute a DataFrame once and read it back, from inside a :func:`scratch_folder` if one is given."""
     spark = df.sparkSession
-    path = f"{within}/{uuid.uuid4().hex}" if within else new_folder(spark, "step")
+    path = f"{within}/{uuid.uuid4().hex}" if within else step_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -96,6 +105,13 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         SharedPath(spark, folder).remove()
 
 
+@contextmanager
+def run_folder(spark: SparkSession) -> Iterator[None]:
+    """Remove all intermediate tables made during a block when it ends. Store or show results before that."""
+    with scratch_folder(spark) as folder, session_settings(spark, {_RUN_FOLDER_SETTING: folder}):
+        yield
+
+
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are needed only during a block."""
