@@ -13,15 +13,16 @@ COUNTY = ["state_name", "county_name"]
 COUNTY_YEAR = [*COUNTY, "year"]
 
 
-def deciding_records(records: DataFrame) -> DataFrame:
+def deciding_records(records: DataFrame, *kinds: str) -> DataFrame:
     """Per county-year: the ``yield`` of the first record in the newest response, and its ``response_id``.
 
     The record is chosen before its value is looked at. A withheld figure therefore gives a null yield,
-    not an outdated one or that of another farming practice. Works on streams too.
+    not an outdated one or that of another farming practice. Records that differ in the columns ``kinds``
+    do not compete. Works on streams too.
     """
     precedence = F.struct("response_id", (-F.col("record_idx")).alias("earliness"), "value_number")
-    chosen = records.groupBy(*COUNTY_YEAR).agg(F.max(precedence).alias("record"))
-    return chosen.select(*COUNTY_YEAR, F.col("record.value_number").alias("yield"), "record.response_id")
+    chosen = records.groupBy(*COUNTY_YEAR, *kinds).agg(F.max(precedence).alias("record"))
+    return chosen.select(*COUNTY_YEAR, *kinds, F.col("record.value_number").alias("yield"), "record.response_id")
 
 
 def locate_sites(sites: DataFrame, boundaries: DataFrame) -> DataFrame:

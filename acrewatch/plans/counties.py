@@ -8,12 +8,13 @@ from acrewatch.operators.filters import filter_yield_records
 from acrewatch.operators.yields import attach_yield, deciding_records, locate_sites
 from acrewatch.settings import Study
 from acrewatch.sources.inputs import read_input
-from acrewatch.sources.yield_responses import unpack_records
+from acrewatch.sources.yield_responses import CHOICE, unpack_records
 
 
 def corn_figures(responses: DataFrame, study: Study) -> DataFrame:
-    """The deciding corn ``yield`` of each county-year with its ``response_id``; null where it was withheld."""
-    records = filter_yield_records(unpack_records(responses), study.first_yield_year, study.last_yield_year)
+    """The study's deciding ``yield`` of each county-year with its ``response_id``; null where it was withheld."""
+    wanted = dict(zip(CHOICE, (study.crop, study.statistic, study.unit)))
+    records = filter_yield_records(unpack_records(responses), study.first_yield_year, study.last_yield_year, wanted)
     return deciding_records(records)
 
 

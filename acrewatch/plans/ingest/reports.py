@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.sources.inputs import read_input
-from acrewatch.sources.report_files import absent_columns, header_name, parse_lines, split_fields, split_reports
+from acrewatch.sources.report_files import (
+    MEASURES,
+    REQUIRED,
+    absent_columns,
+    header_name,
+    parse_lines,
+    split_fields,
+    split_reports,
+)
 from acrewatch.sources.store import Store
 
 # The short names by which the audit lists the peak model's missing inputs.
@@ -19,15 +29,18 @@ def load_report_files(spark: SparkSession, data_dir: str, *, out_dir: str | None
     Files that lack a column go to ``refused_reports`` with the names that were looked for. Lines of the
     wrong width or without a year go to ``rejected_report_lines``.
     """
-    files = read_input(spark, data_dir, "report_files")
-    reports = split_reports(files).withColumn("absent", absent_columns())
-    is_refused = F.size("absent") > 0
-    lines = parse_lines(reports.where(~is_refused))
+    files, store = read_input(spark, data_dir, "report_files"), Store(spark, out_dir)
+    return store.write("stacked_reports", accepted_lines(files, store, REQUIRED, MEASURES))
 
-    store = Store(spark, out_dir)
+
+def accepted_lines(files: DataFrame, store: Store, required: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The usable lines of the files that have the ``required`` columns. All else is stored with its reason."""
+    reports = split_reports(files).withColumn("absent", absent_columns(required))
+    is_refused = F.size("absent") > 0
+    lines = parse_lines(reports.where(~is_refused), measures)
     store.write("refused_reports", reports.where(is_refused).select("file_id", "header", "absent"))
     store.write("rejected_report_lines", lines.where("fault IS NOT NULL").select("file_id", "line_no", "line", "fault"))
-    return store.write("stacked_reports", lines.where("fault IS NULL").drop("line", "fault"))
+    return lines.where("fault IS NULL").drop("line", "fault")
 
 
 def report_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Every job takes the name of that ``table``, and accepts the column names of its
 """
 
 from acrewatch.plans.modelling.analysis import fusion_analysis, peak_analysis, yield_trend_bands
+from acrewatch.plans.modelling.backtest import in_season_backtest
 from acrewatch.plans.modelling.forecasts import forecast_site_yields, forecast_unreported_yields
 from acrewatch.plans.modelling.holdouts import county_fold_validation, nonlinear_yield_model, year_out_validation
 from acrewatch.plans.modelling.regressions import (
@@ -23,6 +24,7 @@ from acrewatch.plans.modelling.report import (
     yield_report_impact,
     yield_report_label_errors,
 )
+from acrewatch.plans.modelling.saved_reports import saved_csv_yield_report
 from acrewatch.plans.modelling.variants import (
     bootstrap_model_intervals,
     ridge_yield_path,
@@ -37,6 +39,7 @@ __all__ = [
     "forecast_site_yields",
     "forecast_unreported_yields",
     "fusion_analysis",
+    "in_season_backtest",
     "interaction_predictions",
     "july_yield_model",
     "model_fit_statistics",
@@ -46,6 +49,7 @@ __all__ = [
     "peak_yield_model",
     "ridge_yield_path",
     "robust_yield_model",
+    "saved_csv_yield_report",
     "standardized_features",
     "state_yield_models",
     "synergy_yield_model",

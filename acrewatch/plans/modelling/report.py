@@ -19,6 +19,7 @@ from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
 
 ROW_KEY = ["row_id", "location_key", "crop_year"]
+REPORT_TABLES = ("yield_report_accuracy", "yield_report_impact", "yield_report_label_errors", "yield_report")
 
 # The captions of the report's features.
 FEATURE_LABELS = {"july_ndvi": "Greenness (NDVI)", "july_rvi": "Volume (RVI)", "july_gdd": "Heat Stress (GDD)"}
@@ -64,14 +65,15 @@ class YieldReport:
         impacts = small_table(self.scored.sparkSession, rows, "feature string, label string, impact double")
         return impacts.withColumn("direction", impact_direction(F.col("impact")))
 
+    def save(self, store: Store) -> DataFrame:
+        """Store the ``REPORT_TABLES``, and return the errors as read back."""
+        tables = self.accuracy(), self.impact(), self.label_errors(), self.errors()
+        return [store.write(name, table) for name, table in zip(REPORT_TABLES, tables)][-1]
+
 
 def yield_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, table: str = ARCHIVE) -> DataFrame:
     """Store the report's four tables, and return each site-year's error. Positive means over-predicted."""
-    report, store = YieldReport.read(spark, data_dir, table), Store(spark, out_dir)
-    store.write("yield_report_accuracy", report.accuracy())
-    store.write("yield_report_impact", report.impact())
-    store.write("yield_report_label_errors", report.label_errors())
-    return store.write("yield_report", report.errors())
+    return YieldReport.read(spark, data_dir, table).save(Store(spark, out_dir))
 
 
 def collected_yield_report(

@@ -56,11 +56,11 @@ def readings(sensor: str, raw: DataFrame, study: Study) -> DataFrame:
     return rows.withColumns({"date": utc_date(F.col("ts")), **dict(zip(MEASURES[sensor], _measure_values(sensor)))})
 
 
-def all_readings(feeds: Mapping[str, DataFrame], study: Study) -> DataFrame:
+def all_readings(feeds: Mapping[str, DataFrame], study: Study, *extra: Column) -> DataFrame:
     """The :func:`readings` of several feeds in one table, so that they share one join and one shuffle."""
     return union_all(
         readings(sensor, raw, study).select(
-            F.lit(SENSOR_IDS[sensor]).alias("sensor_id"), "scene_id", "date", "lon", "lat", *MEASURES[sensor]
+            F.lit(SENSOR_IDS[sensor]).alias("sensor_id"), "scene_id", "date", "lon", "lat", *MEASURES[sensor], *extra
         )
         for sensor, raw in feeds.items()
     )

@@ -23,6 +23,9 @@ class Study:
         cloud_limit: Optical scenes count only if their cloud cover, in percent, is below this.
         first_yield_year: First harvest that is attached to sites.
         last_yield_year: Last such harvest.
+        crop: The crop whose figure serves as the yield, as the harvest statistics spell it.
+        statistic: The kind of that figure.
+        unit: Its unit.
     """
 
     start: date = date(2015, 4, 1)
@@ -31,6 +34,9 @@ class Study:
     cloud_limit: float = 50.0
     first_yield_year: int = 2015
     last_yield_year: int = 2023
+    crop: str = "CORN"
+    statistic: str = "YIELD"
+    unit: str = "BU / ACRE"
 
     def __post_init__(self) -> None:
         if self.start >= self.end:

@@ -1,4 +1,7 @@
-"""Readers of the input tables. Table ``name`` is the Parquet file or folder ``<folder>/<name>.parquet``."""
+"""Readers of the input tables. Table ``name`` is the Parquet file or folder ``<folder>/<name>.parquet``.
+
+Where that is absent, sites, responses and reports may be text files instead; see :mod:`.text_files`.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +20,8 @@ from pyspark.sql.types import StructField, StructType
 
 from acrewatch.sources.footers import one_file_per_layout
 from acrewatch.sources.schemas import INPUT_SCHEMAS, SENSOR_TABLES
+from acrewatch.sources.text_files import TEXT_FORMS
+from acrewatch.sources.workspace import SharedPath
 
 MISMATCH = "does not match its declared schema"
 
@@ -79,6 +84,11 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     which would pass for missing observations.
     """
     declared, path = INPUT_SCHEMAS[name], table_path(folder, name)
+    if name in TEXT_FORMS and not SharedPath(spark, path).exists():
+        text_name, read_text = TEXT_FORMS[name]
+        if SharedPath(spark, text_path := f"{str(folder).rstrip('/')}/{text_name}").exists():
+            with reading(name, text_path):
+                return read_text(spark, text_path)
     with reading(name, path):
         table = spark.read.schema(declared).parquet(path)
     if not (files := table.inputFiles()):

@@ -6,7 +6,9 @@ are plain: fields end at every comma and nothing is quoted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewatch.functions.numbers import parse_decimal
@@ -16,23 +18,18 @@ HEADER_NAMES = {
     "location": ("Location",),
     "year": ("Year",),
     "yield": ("Yield", "USDA_Yield_bu_acre"),
+    "july_ndvi": ("July_NDVI",),
+    "july_rvi": ("July_RVI",),
+    "july_precip": ("July_Precip",),
+    "july_gdd": ("July_GDD",),
+    "july_temp": ("July_Temp",),
     "max_ndvi": ("Max_NDVI",),
     "max_rvi": ("Max_RVI",),
     "max_temp": ("Max_Temp", "Max_Temp_C"),
 }
 MEASURES = ("yield", "max_ndvi", "max_rvi", "max_temp")
 REQUIRED = ("year", *MEASURES)
-
-
-def read_report_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files under a folder in the shape of the ``report_files`` table."""
-    texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return texts.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("saved_at"),
-        F.col("value").alias("csv_text"),
-    )
+ALL_MEASURES = tuple(name for name in HEADER_NAMES if name not in ("location", "year"))
 
 
 def split_fields(line: Column) -> Column:
@@ -53,16 +50,16 @@ def header_name(column: str) -> Column:
     return F.coalesce(*(F.when(F.array_contains("header", name), name) for name in HEADER_NAMES[column]))
 
 
-def absent_columns() -> Column:
+def absent_columns(required: Sequence[str] = REQUIRED) -> Column:
     """The required columns that a ``header`` lacks, each with the names that were looked for."""
     notes = [
         F.when(header_name(column).isNull(), f"{column}: {' or '.join(HEADER_NAMES[column])}")
-        for column in REQUIRED
+        for column in required
     ]
     return F.array_compact(F.array(*notes))
 
 
-def parse_lines(reports: DataFrame) -> DataFrame:
+def parse_lines(reports: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One typed row per non-empty data line, with its ``line`` text and a ``fault`` if it is unusable."""
     positions = [F.array_position("header", header_name(c)).cast("int").alias(c) for c in HEADER_NAMES]
     files = reports.select("file_id", "lines", F.size("header").alias("width"), F.struct(*positions).alias("at"))
@@ -81,7 +78,7 @@ def parse_lines(reports: DataFrame) -> DataFrame:
         (F.col("index") + 2).alias("line_no"),
         F.nullif(field("location"), F.lit("")).alias("location"),
         field("year").try_cast("int").alias("year"),
-        *(parse_decimal(field(column)).alias(column) for column in MEASURES),
+        *(parse_decimal(field(column)).alias(column) for column in measures),
         "line",
         F.when(F.size("fields") != F.col("width"), "ragged").when(~is_year, "no_year").alias("fault"),
     )

@@ -14,8 +14,9 @@ RECORD_SCHEMA = (
     "statisticcat_desc string, unit_desc string, Value string"
 )
 
-# The members that mark a record as a corn yield in bushels per acre.
-CORN_YIELD = {"commodity_desc": "CORN", "statisticcat_desc": "YIELD", "unit_desc": "BU / ACRE"}
+# The members that say what a record measures, and their values for a corn yield in bushels per acre.
+CHOICE = ("commodity_desc", "statisticcat_desc", "unit_desc")
+CORN_YIELD = dict(zip(CHOICE, ("CORN", "YIELD", "BU / ACRE")))
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
