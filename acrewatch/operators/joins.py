@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acrewatch.session import SHUFFLE_PARTITIONS
+from acrewatch.session import SHUFFLE_PARTITIONS, task_count
 
 # Lookups have a few narrow columns, so a hash table takes about 100 bytes for each of their rows.
 BROADCAST_ROWS = 2_000_000
@@ -69,9 +69,11 @@ def lookup_join(
     """An inner join that stays balanced when a key is hot on either side.
 
     Keys with many facts need no help: a broadcast does not move them, and adaptive execution splits
-    them in a shuffle. Keys with many lookup rows do, because it is their output that is large. Such a
-    key's ``n`` lookup rows are salted into ``sqrt(n)`` slices, and its facts, and no others, are sent to
-    each slice. ``near_crowds`` is a condition that all those facts meet, which narrows the scan for them.
+    them in a shuffle. Keys with many lookup rows do, because it is their output that is large. For a key
+    with ``n`` lookup rows, both sides are salted into ``sqrt(n)`` slices, and every two slices meet in a task.
+    The facts of other keys are not moved for this.
+
+    ``near_crowds`` is a condition that all those facts meet, which narrows the scan for them.
     """
     keys = list(keys)
 
@@ -85,10 +87,14 @@ def lookup_join(
     crowded = broadcast_if_small(crowded, profile.rows // CROWDED_ROWS)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(crowded, keys).withColumn("_salt", salt).drop("_slices")
+        # The slices are small for the output they cause, so their tasks are not left to be merged by size.
+        dealt = side.join(crowded, keys).withColumn("_salt", salt).drop("_slices")
+        return dealt.repartition(task_count(side.sparkSession), *keys, "_salt")
 
     nearby = facts if near_crowds is None else facts.where(near_crowds)
-    sliced = salted(lookup, F.pmod(F.xxhash64(*lookup.columns), "_slices"))
-    repeated = salted(nearby, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    slices = F.col("_slices")
+    column, row = (F.pmod(F.xxhash64(*side.columns), slices) for side in (lookup, facts))
+    sliced = salted(lookup, F.explode(F.sequence(column, slices * slices - 1, slices)))
+    repeated = salted(nearby, F.explode(F.sequence(row * slices, (row + 1) * slices - 1)))
     spread = repeated.join(_shuffled(sliced, profile.rows), [*keys, "_salt"]).drop("_salt")
     return plainly(lookup.join(crowded, keys, "left_anti")).unionByName(spread)

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 from acrewatch.functions.labels import label_missing
 from acrewatch.functions.numbers import decimal_text, round_display
 from acrewatch.sources.annual_table import ARCHIVE
-from acrewatch.sources.inputs import read_table
+from acrewatch.sources.annual_table import read_site_years
 
 # Decimal places of the columns that are rounded; the temperature peak has been stored under both names.
 DISPLAY_DIGITS = {"max_ndvi": 3, "max_temp": 1, "max_temp_c": 1}
@@ -31,4 +31,4 @@ def display_table(annual: DataFrame) -> DataFrame:
 
 def annual_display_table(spark: SparkSession, data_dir: str, *, table: str = ARCHIVE) -> DataFrame:
     """A stored site-year table of any version, formatted for display."""
-    return display_table(read_table(spark, data_dir, table))
+    return display_table(read_site_years(spark, data_dir, table))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from acrewatch.models import presets
 from acrewatch.models.linear import OlsFit
 from acrewatch.models.presets import YIELD, YIELD_MODELS, YieldModel, columns_of, diagnose, fit_all
-from acrewatch.sources.annual_table import ARCHIVE, annual_columns, lacking_columns, read_annual
-from acrewatch.sources.inputs import read_table, small_table
+from acrewatch.sources.annual_table import ARCHIVE, annual_columns, lacking_columns, read_annual, read_site_years
+from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
 
 COEFFICIENTS_SCHEMA = (
@@ -43,7 +43,7 @@ def _report_stored(spark: SparkSession, data_dir: str, table: str, model: YieldM
 
 def _read_for_all_models(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Features that this version of the table lacks count as missing, which rules out only their models."""
-    stored, columns = read_table(spark, data_dir, table), columns_of(YIELD_MODELS)
+    stored, columns = read_site_years(spark, data_dir, table), columns_of(YIELD_MODELS)
     blanks = {name: F.lit(None) for name in lacking_columns(stored, columns) if name != YIELD}
     return annual_columns(stored.withColumns(blanks), ["row_id", *columns])
 

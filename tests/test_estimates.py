@@ -7,7 +7,7 @@ import pytest
 from acrewatch.plans import imagery, seasons
 from acrewatch.session import session_settings
 from acrewatch.sources.store import Store
-from tests.support import assert_same_rows, optical, rows_of, stated, write_inputs
+from tests.support import assert_same_rows, deliver, optical, rows_of, stated, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,13 @@ def test_samples_are_even_close_and_independent_of_partitioning(spark, odd, pixe
         assert_same_rows(imagery.sampled_tile_ndvi(spark, odd), summary)
 
 
+def test_a_sample_depends_on_neither_file_names_nor_row_order(spark, tmp_path):
+    rows = [optical("2020-07-01", number / 1000, lon=10.0 + number % 90) for number in range(1000)]
+    deliver(tmp_path / "split", optical_pixels=rows[:400:-1])
+    folders = write_inputs(tmp_path, optical_pixels=rows), deliver(tmp_path / "split", optical_pixels=rows[:401])
+    assert_same_rows(*(imagery.sampled_tile_ndvi(spark, folder) for folder in folders))
+
+
 def test_repeated_rows_are_drawn_independently(spark, tmp_path):
     bare, green = optical("2020-07-01", 0.0), optical("2020-07-02", 1.0)
     folder = write_inputs(tmp_path, optical_pixels=[bare] * 3000 + [green] * 1000)
@@ -89,6 +96,8 @@ def test_growth_curves_explain_the_observed_seasons(spark, odd, green_days):
     squares = (rows.base + rows.amplitude * (rising - falling) - rows.ndvi) ** 2
     np.testing.assert_allclose(fitted.rmse, np.sqrt(squares.groupby([rows.site_id, rows.year]).mean()), atol=1e-10)
     assert len(fitted) > 0.85 * len(curves)
+    assert set(fitted.status) == {"converged", "at_limit"}
+    assert set(curves.drop(fitted.index).status) <= {"too_few_days", "too_short_a_span"}
     assert fitted.r2.median() > 0.85
     assert (fitted.rise_day < fitted.fall_day).all()
 

@@ -2,10 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from acrewatch.session import session_settings
-from acrewatch.sources.incremental import MONTHS_SETTING, BatchLog, KeyedTable, SceneLog, dated
+from acrewatch.sources.incremental import MONTHS_SETTING, KeyedTable, PartedLog, SceneLog, dated, hashed
 from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
-from tests.support import rows_of
+from tests.support import instant, rows_of
 
 SCHEMA = "id int, year int, value string"
 
@@ -31,11 +31,11 @@ def table(spark, tmp_path) -> KeyedTable:
 
 
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, table):
-    untouched = table.read_years([2019]).inputFiles()
+    untouched = table.read(near=frame(spark, (0, 2019, None))).inputFiles()
     for _ in range(2):
         upsert(table, frame(spark, (2, 2020, "B"), (4, 2021, "d")))
     assert rows_of(table.read()) == [(1, 2019, "a"), (2, 2020, "B"), (3, 2020, "c"), (4, 2021, "d")]
-    assert table.read_years([2019]).inputFiles() == untouched
+    assert table.read(near=frame(spark, (0, 2019, None))).inputFiles() == untouched
 
 
 def test_removing_the_last_row_of_a_part_empties_it(spark, table, tmp_path):
@@ -45,34 +45,37 @@ def test_removing_the_last_row_of_a_part_empties_it(spark, table, tmp_path):
 
 def test_a_stop_that_wrecks_a_part_loses_nothing(spark, table, tmp_path, monkeypatch):
     def wreck(self, step):
-        frame(spark).write.mode("overwrite").parquet(str(tmp_path / "t.parquet" / "period_of_12=2020"))
+        frame(spark).write.mode("overwrite").parquet(str(tmp_path / "t.parquet" / f"period_of_1={2020 * 12}"))
         raise OSError("stopped while overwriting")
 
     change = frame(spark, (2, 2020, "B"))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedTable, "_publish", wreck)
         upsert(table, change)
+    assert rows_of(open_table(spark, tmp_path).read(), "value") == [("B",), ("a",), ("c",)]
     upsert(open_table(spark, tmp_path), change)
     assert rows_of(table.read()) == [(1, 2019, "a"), (2, 2020, "B"), (3, 2020, "c")]
 
 
 def test_a_changed_layout_is_refused(spark, table, tmp_path):
-    with session_settings(spark, {MONTHS_SETTING: "1"}), pytest.raises(ValueError, match="partitioned by period_of_12"):
+    with session_settings(spark, {MONTHS_SETTING: "3"}), pytest.raises(ValueError, match="partitioned by period_of_1,"):
         upsert(open_table(spark, tmp_path), frame(spark, (2, 2020, "B")))
 
 
 def test_a_repeated_batch_replaces_itself(spark, tmp_path):
-    log = BatchLog(Store(spark, tmp_path), "log", SCHEMA)
+    log = PartedLog(Store(spark, tmp_path), "log", SCHEMA, hashed("year"))
     for batch, value in [(0, "a"), (1, "first try"), (1, "b")]:
         log.append(frame(spark, (batch, 2020, value)), batch)
     assert rows_of(log.read(), "batch", "value") == [(0, "a"), (1, "b")]
-    assert rows_of(log.others(1), "value") == [("a",)]
+    assert rows_of(log.others_near(frame(spark, (0, 2020, None)), 1), "value") == [("a",)]
 
 
-def test_only_batches_with_the_same_scene_are_opened(spark, tmp_path):
-    log = SceneLog(Store(spark, tmp_path), "log", "scene_id string")
-    for batch, scene in enumerate("ABA"):
-        latest = log.append(spark.sql(f"SELECT '{scene}' AS scene_id"), batch)
+def test_only_the_months_and_batches_with_the_same_scene_are_opened(spark, tmp_path):
+    schema = "scene_id string, ts timestamp"
+    log, days = SceneLog(Store(spark, tmp_path), "log", schema), {"A": "2020-01-01", "B": "2020-01-02", "C": "2020-02-01"}
+    for batch, scenes in enumerate(["AC", "B", "A"]):
+        latest = log.append(small_table(spark, [{"scene_id": s, "ts": instant(days[s])} for s in scenes], schema), batch)
     earlier = log.same_scenes(latest, 2)
-    assert rows_of(earlier) == [("A", 0)]
-    assert not any("log.parquet/batch=1" in path for path in earlier.inputFiles())
+    assert rows_of(earlier, "scene_id", "batch") == [("A", 0)]
+    opened = {tuple(path.split("/")[-3:-1]) for path in earlier.inputFiles() if "/log.parquet/" in path}
+    assert opened == {(f"period_of_1={2020 * 12}", f"batch={batch}") for batch in (0, 2)}

@@ -4,14 +4,17 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from acrewatch.models.distributions import t_critical, t_two_sided
 from acrewatch.models.linear import FitError
 from acrewatch.plans import modelling
 from acrewatch.sources.inputs import InputError, table_path
+from acrewatch.sources.schemas import INPUT_SCHEMAS, SENSOR_TABLES
 from acrewatch.sources.store import Store
-from tests.support import assert_same_rows, rows_of, stated, write_inputs
+from tests.support import assert_same_rows, instant, rows_of, stated, write_inputs
 
 YIELD = "yield_bu_acre"
 WATER_HEAT = ["july_ndvi", "july_rvi", "july_precip", "july_gdd"]
@@ -110,6 +113,37 @@ def test_fit_statistics_and_diagnostics_of_all_models(spark, odd, archive):
         )
 
 
+def test_a_weak_fit_has_the_p_values_of_closed_forms(spark, tmp_path):
+    # Residuals with a published omnibus statistic of 13.034263, and features that cannot explain them.
+    residuals = np.array([148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236]) - 172.0
+    basis = np.linalg.qr(np.column_stack([np.ones(11), residuals, np.random.default_rng(0).normal(size=(11, 4))]))[0]
+    rows = pd.DataFrame(basis[:, 2:] + 2, columns=WATER_HEAT).assign(row_id=range(11))
+    rows[YIELD] = 150 + residuals + np.linalg.norm(residuals) * basis[:, 2] / 2
+    folder = write_inputs(tmp_path, annual_archive=rows.to_dict("records"))
+
+    # With 4 and 6 degrees of freedom, the tail of F is (1 - R²)³ (1 + 3 R²).
+    statistics = fetch(modelling.model_fit_statistics(spark, folder), "model").loc["water_heat"]
+    close(statistics[["r2", "f_p_value"]], [0.2, 0.8**3 * 1.6])
+    tests = fetch(modelling.model_residual_diagnostics(spark, folder), "model").loc["water_heat"]
+    close(tests[["omnibus", "omnibus_p", "jarque_bera", "jarque_bera_p"]], [13.034263, 0.001478, 6.982848, 0.030457], 1e-6)
+
+
+def test_the_backtest_equals_whole_runs_on_what_had_arrived_by_each_cut_off(spark, odd, archive, tmp_path):
+    found = fetch(modelling.in_season_backtest(spark, odd), ["year", "site_id"])
+    assert list(found.index.unique("year")) == list(range(2016, 2025))
+    for year in (2016, 2020, 2024):
+        cut_off = instant(f"{year}-08-15")
+        arrived = (pc.field("ts") < cut_off) & (pc.field("ingested_at") < cut_off)
+        for name in INPUT_SCHEMAS:
+            rows = pq.read_table(table_path(odd, name), filters=arrived if name in SENSOR_TABLES.values() else None)
+            pq.write_table(rows, table_path(tmp_path, name))
+        annual = stated(str(tmp_path), "annual_summary").query(f"year == {year}").set_index("site_id").sort_index()
+        model = solve(usable(archive[archive.crop_year < year], WATER_HEAT, True), WATER_HEAT)
+        predicted = np.where((annual.july_ndvi > 0) & annual.max_temp.notna(), design(annual, WATER_HEAT) @ model, np.nan)
+        assert list(found.loc[year].index) == list(annual.index)
+        close(found.loc[year], np.column_stack([annual[WATER_HEAT], predicted, annual["yield"], predicted - annual["yield"]]))
+
+
 def test_too_few_rows_end_a_job_and_drop_out_of_the_comparison(spark, archive, tmp_path):
     four = archive.dropna().query("july_ndvi > 0").drop_duplicates("max_ndvi").iloc[5:9]
     folder = write_inputs(tmp_path, annual_archive=four.to_dict("records"))

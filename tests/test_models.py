@@ -13,7 +13,7 @@ from acrewatch.models.clustering import assign_clusters
 from acrewatch.models.diagnostics import residual_sums, residual_tests
 from acrewatch.models.distributions import f_upper_tail, t_critical, t_two_sided
 from acrewatch.models.grouped import fit_groups
-from acrewatch.models.growth_curve import fit_growth_curves
+from acrewatch.models.growth_curve import CurveLimits, fit_growth_curves
 from acrewatch.models.linear import FitError, LinearModel, fit_ols
 from acrewatch.models.robust import fit_huber
 from acrewatch.models.splines import fit_splines
@@ -45,6 +45,13 @@ def test_critical_values_match_the_tables():
     assert found == pytest.approx([12.706205, 3.182446, 2.042272, 1.959964], abs=1e-6)
 
 
+def test_very_many_degrees_of_freedom_are_not_capped():
+    normal = 1.959963984540054
+    assert t_critical(0.95, 1e10) == pytest.approx(normal, abs=1e-9)
+    for degrees in (1e6, 1e8, 1e10):
+        assert (t_critical(0.95, degrees) - normal) * degrees == pytest.approx((normal**3 + normal) / 4, rel=1e-3)
+
+
 def test_a_textbook_regression(spark):
     rows = table(spark, position=[-(2**63), -1, 0, 2**40, 2**63 - 1], x=X, y=Y)
     fit = fit_ols(rows, "y", ["x"])
@@ -120,6 +127,14 @@ def test_a_fold_has_no_error_if_the_others_do_not_determine_the_model(spark):
     assert rows_of(alone, "train_rows", "mae") == [(0, None)]
 
 
+def test_ten_thousand_and_one_folds_give_the_leave_one_out_errors(spark):
+    x, y = np.random.default_rng(5).normal(size=(2, 10_001))
+    rows = table(spark, fold=np.arange(10_001, dtype=np.int32), x=x, y=y)
+    found = cross_validate(rows, "fold", "y", {"line": ["x"]}).toArrow().sort_by("fold")
+    leverage = (1 + (x - x.mean()) ** 2 / x.var()) / len(x)
+    np.testing.assert_allclose(found["bias"], (np.polyval(np.polyfit(x, y, 1), x) - y) / (1 - leverage), atol=1e-10)
+
+
 def test_the_robust_fit_settles_when_outliers_leave_no_row_near_the_start(spark):
     rng = np.random.default_rng(2)
     x = rng.uniform(0, 10, 200)
@@ -160,7 +175,14 @@ def test_growth_curves_recover_their_parameters(spark):
     seasons.append(((0.3, 0.0, 165, 0.1, 270, 0.1), range(1, 365, 10)))
     eve = date(2020, 12, 31)
     rows = [(i, eve + timedelta(day), curve(day, *true)) for i, (true, days) in enumerate(seasons) for day in days]
-    fits = sorted(fit_growth_curves(table(spark, **dict(zip(["key", "date", "ndvi"], zip(*rows)))), ["key"]).collect())
+    observed = table(spark, **dict(zip(["key", "date", "ndvi"], zip(*rows))))
+    fits = sorted(fit_growth_curves(observed, ["key"]).collect())
+    assert [fit.status for fit in fits] == ["converged", "converged", "too_few_days", "too_short_a_span", "at_limit"]
+    cramped, hurried = (
+        fit_growth_curves(observed.where("key = 1"), ["key"], limits).first()
+        for limits in (CurveLimits(rates=(0.02, 0.12)), CurveLimits(most_steps=2))
+    )
+    assert (cramped.status, cramped.limited, hurried.status) == ("at_limit", "fall_rate", "not_converged")
 
     assert fits[0][3:9] == pytest.approx(corn, rel=1e-4)
     assert fits[1][3:9] == pytest.approx(grain, rel=1e-4)

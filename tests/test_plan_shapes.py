@@ -6,12 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from acrewatch.jobs import JOBS
-from acrewatch.operators import joins
+from acrewatch.operators import joins, polygons
 from acrewatch.operators.yields import COUNTY_YEAR, attach_yield
+from acrewatch.operators.zonal import Zones
+from acrewatch.plans.imagery import maps
 from acrewatch.plans.observations import Observations
 from acrewatch.session import session_settings
 from acrewatch.settings import DEFAULT_STUDY
-from tests.support import assert_as_stated
+from acrewatch.sources.inputs import site_table
+from acrewatch.sources.workspace import materialize
+from acrewatch.streaming.feeds import close_in_time
+from tests.support import as_arrow, assert_as_stated, county, optical, rows_of, square, write_inputs
 
 UNSCALABLE = ["CartesianProduct", "NestedLoopJoin", "EvalPython", "SinglePartition", "BroadcastExchange"]
 
@@ -83,3 +88,75 @@ def test_the_join_with_a_hot_county_is_split(spark):
         attached = attach_yield(site_years, sites, yields)
         assert attached.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(attached)
+
+
+def shuffles_of(df) -> list[tuple[str, int]]:
+    """Run a DataFrame, and return the columns and the number of rows of each of its shuffles."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.output().toString(), node.metrics().apply("shuffleRecordsWritten").value()
+        for child in range(node.children().size()):
+            yield from below(node.children().apply(child))
+
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df = df.select("*")
+        df.collect()
+    return list(below(df._jdf.queryExecution().executedPlan()))
+
+
+def pixels_shuffled(spark, points) -> tuple[int, int]:
+    """Of 1000 pixels at each whole longitude from 0 to 9: how many are shuffled, and how many matches there are."""
+    pixels = spark.range(10_000).select((F.col("id") % 10).cast("double").alias("lon"), F.lit(0.0).alias("lat"), "id")
+    counted = Zones(site_table(spark, points), 0.03).match(pixels).agg(F.count("*"), F.sum("id"))
+    return sum(rows for columns, rows in shuffles_of(counted) if " id#" in columns), counted.first()[0]
+
+
+def test_a_crowded_cell_does_not_shuffle_the_pixels_of_other_cells(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10**6)
+    points = [(float(lon), 0.0) for lon in range(1, 10)] + [(number * 1e-6, 0.0) for number in range(257)]
+    # The crowd is cut into 17 slices, each of which gets its 1000 pixels.
+    assert pixels_shuffled(spark, points) == (17 * 1000, (9 + 257) * 1000)
+
+
+def test_with_too_many_sites_to_broadcast_only_pixels_of_occupied_cells_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
+    points = [(lon + number * 1e-6, 0.0) for lon in (0, 9) for number in range(10)]
+    assert pixels_shuffled(spark, points) == (2000, 20_000)
+
+
+def test_pixels_inside_a_county_are_summed_before_any_shuffle_in_every_step(spark, tmp_path, monkeypatch):
+    pixels = [optical("2020-07-01", lon=x / 100, lat=y / 100) for x in range(-10, 110) for y in range(100)]
+    folder = write_inputs(tmp_path, optical_pixels=pixels, boundaries=[county(1, [square(0, 0)])])
+    steps = []
+    for module in (maps, polygons):
+        monkeypatch.setattr(module, "materialize", lambda df: steps.append(df) or materialize(df))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10**6)
+    steps.append(JOBS["county_monthly_ndvi"](spark, folder))
+    assert rows_of(steps[-1]) == [(1, "2020-07-01", 10_000, 1, 0.5)]
+    assert not [part for step in steps for part in UNSCALABLE[:-1] if part in plan_of(step)]
+    (scan,) = [step for step in steps if "optical_pixels.parquet" in plan_of(step)]
+    assert sum(rows for _, rows in shuffles_of(scan)) < len(pixels) / 10
+
+
+def test_an_edge_of_very_many_outlines_is_spread_over_tasks(spark, monkeypatch):
+    fans = [county(number, [[(0, 0), (1, 0), (0.5, 1 + number)]]) for number in range(300)]
+    joined = []
+    monkeypatch.setattr(polygons, "lookup_join", lambda *sides: joined.append(joins.lookup_join(*sides)) or joined[0])
+    borders = polygons.shared_borders(polygons.outline_edges(spark.createDataFrame(as_arrow("boundaries", fans))))
+    assert borders.where("shared_edges = 1 AND border_length = 1").count() == 300 * 299
+    assert largest_task_share(joined[0]) < 0.4
+
+
+def test_a_busy_tile_is_spread_over_tasks(spark):
+    sensor = F.when(F.col("id") < 300, "radar").otherwise("optical")
+    columns = {"sensor": sensor, "scene_id": F.col("id"), "tile": F.lit("T"), "ts": F.timestamp_seconds("id")}
+    scenes = spark.range(400).withColumns(columns).withColumn("arrived", F.col("ts"))
+    pairs = close_in_time(scenes, scenes)
+    assert pairs.count() == 300 * 100
+    assert largest_task_share(pairs) < 0.4
+
+
+def largest_task_share(df) -> float:
+    sizes = [size for _, size in df.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)

@@ -12,8 +12,9 @@ from acrewatch.session import session_settings
 from acrewatch.sources import workspace
 from acrewatch.sources.annual_table import annual_columns
 from acrewatch.sources.inputs import InputError, read_input, site_table, small_table
-from acrewatch.sources.report_files import parse_lines, read_report_folder, split_reports
+from acrewatch.sources.report_files import parse_lines, split_reports
 from acrewatch.sources.store import Store, json_records
+from acrewatch.sources.text_files import read_report_folder
 from acrewatch.sources.yield_responses import is_json
 from tests.support import INF, NAN, record, rows_of
 
@@ -119,3 +120,11 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(cluster)
+
+
+def test_files_may_differ_in_further_columns_and_a_column_may_be_a_folder(spark, tmp_path):
+    for site_id, extra in ((1, {}), (2, {"note": ["x"]})):
+        folder = tmp_path / "odd name" / "sites.parquet" / f"site_id={site_id}"
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"lon": [1.0], "lat": [2.0], **extra}), folder / "part [1].parquet")
+    assert rows_of(read_input(spark, str(tmp_path / "odd name"), "sites")) == [(1, 1.0, 2.0), (2, 1.0, 2.0)]

@@ -1,13 +1,17 @@
 """The streaming jobs under late, repeated and revised deliveries, and after a stop."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from acrewatch import streaming
+from acrewatch.session import session_settings
+from acrewatch.sources import incremental
 from acrewatch.sources.inputs import InputError, site_table
 from acrewatch.sources.store import Store
 from acrewatch.streaming.feeds import DeliveryMonitor, FusionPairs, RadarLanding, SeasonWeather
-from acrewatch.streaming.job import StreamJob
+from acrewatch.streaming.job import BATCH_BYTES_SETTING, StreamJob
 from acrewatch.streaming.sites import DailyGreenness, MonthlyReport, SiteStatus
 from acrewatch.streaming.yields import CountyYields
 from tests.support import INF, deliver, optical, radar, record, response, rows_of, weather, write_inputs
@@ -124,8 +128,10 @@ def test_a_replay_can_be_run_again_but_not_on_other_input(spark, tmp_path):
         weeks = streaming.stream_delivery_monitor(spark, folder, out_dir=str(tmp_path / "out"), replay_batches=2)
         assert rows_of(weeks, "row_count") == [(1,), (1,)]
     grown = write_inputs(tmp_path / "grown", radar_pixels=[radar("2019-07-01"), *[radar("2020-07-01")] * 2])
-    with pytest.raises(InputError, match="other input"):
-        streaming.stream_delivery_monitor(spark, grown, out_dir=str(tmp_path / "out"), replay_batches=2)
+    revised = write_inputs(tmp_path / "revised", radar_pixels=[radar("2019-07-01"), radar("2020-07-01", vv=None)])
+    for other in (grown, revised):
+        with pytest.raises(InputError, match="other input"):
+            streaming.stream_delivery_monitor(spark, other, out_dir=str(tmp_path / "out"), replay_batches=2)
 
 
 def test_without_a_replay_the_input_folder_is_the_inbox(spark, tmp_path):
@@ -133,3 +139,59 @@ def test_without_a_replay_the_input_folder_is_the_inbox(spark, tmp_path):
         inbox = deliver(tmp_path / "in", radar_pixels=[radar(day)])
         landed = streaming.stream_radar_landing(spark, inbox, out_dir=str(tmp_path / "out"), replay_batches=0)
         assert landed.count() == count
+
+
+@pytest.fixture
+def parts_used(store, monkeypatch):
+    """The months and regions of the store that are opened or written during a call."""
+
+    def parts_used(action) -> set[str]:
+        before, opened, read_paths = set(Path(store.root).rglob("*.parquet")), [], incremental._read_paths
+
+        def recording(store, root, paths, *rest):
+            opened.extend(map(Path, paths))
+            return read_paths(store, root, paths, *rest)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(incremental, "_read_paths", recording)
+            action()
+        paths = [*opened, *before.symmetric_difference(Path(store.root).rglob("*.parquet"))]
+        return {name for path in paths for name in path.parts if name.startswith(("period_of", "region_of"))}
+
+    return parts_used
+
+
+def months_of_2020(*numbers: int) -> set[str]:
+    return {f"period_of_1={2020 * 12 + number - 1}" for number in numbers}
+
+
+@pytest.mark.parametrize(
+    ("kind", "expected"),
+    [
+        (DailyGreenness, months_of_2020(7)),
+        (SiteStatus, {"region_of_1=100050"}),
+        (MonthlyReport, {"region_of_1=100050"}),
+        (RadarLanding, months_of_2020(7)),
+        (FusionPairs, months_of_2020(7)),
+        # The season's totals are filed under January, and take June from its monthly sums.
+        (SeasonWeather, months_of_2020(1, 6, 7)),
+    ],
+)
+def test_one_late_day_at_one_site_uses_only_its_own_parts(spark, store, feed, parts_used, tmp_path, kind, expected):
+    sites = site_table(spark, [(10.0, 50.0), (20.0, 50.0), (30.0, 50.0)])
+    job = kind(store, sites) if kind in (DailyGreenness, SiteStatus, MonthlyReport) else kind(store)
+    makers = {"optical_pixels": optical, "radar_pixels": radar, "weather_cells": weather}
+    history = [(day, lon) for day in ("2019-07-15", "2020-06-15", "2020-07-15", "2021-07-15") for lon in (10, 20, 30)]
+    feed(job, **{name: [make(day, lon=float(lon)) for day, lon in history] for name, make in makers.items()})
+    inbox = deliver(tmp_path / "inbox", **{name: [makers[name]("2020-07-15", lon=10.01)] for name in job.inputs})
+    assert parts_used(lambda: job.catch_up(inbox)) == expected
+
+
+def test_a_backlog_is_taken_in_several_batches_with_nothing_dropped(spark, store, one_site, tmp_path):
+    for ndvi in (0.1, 0.2, 0.6):
+        inbox = deliver(tmp_path / "inbox", optical_pixels=[optical("2020-07-01", ndvi)])
+    job = DailyGreenness(store, one_site)
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        job.catch_up(inbox)
+    assert rows_of(job.result()) == [(1, "2020-07-01", 1, 3, 0.3)]
+    assert rows_of(store.read("daily_ndvi_scene_totals"), "batch") == [(2,)]
