@@ -76,7 +76,7 @@ class StreamJob(ABC):
         try:
             self.start(inbox, whole_backlog, availableNow=True).awaitTermination()
         except StreamingQueryException as error:
-            if complaint := re.search(rf"The table '\w+' {MISMATCH} in .*? is absent", str(error)):
+            if complaint := re.search(rf"The table '\w+' {MISMATCH} in \S+: \w+ is absent", str(error)):
                 raise InputError(complaint[0]) from error
             raise
 
