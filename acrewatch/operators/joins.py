@@ -89,12 +89,14 @@ def lookup_join(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         # The slices are small for the output they cause, so their tasks are not left to be merged by size.
         dealt = side.join(crowded, keys).withColumn("_salt", salt).drop("_slices")
-        return dealt.repartition(task_count(side.sparkSession), *keys, "_salt")
+        return dealt.withColumn("_salt", F.xxhash64(*keys, "_salt")).repartition(task_count(side.sparkSession), "_salt")
 
     nearby = facts if near_crowds is None else facts.where(near_crowds)
     slices = F.col("_slices")
     column, row = (F.pmod(F.xxhash64(*side.columns), slices) for side in (lookup, facts))
     sliced = salted(lookup, F.explode(F.sequence(column, slices * slices - 1, slices)))
     repeated = salted(nearby, F.explode(F.sequence(row * slices, (row + 1) * slices - 1)))
-    spread = repeated.join(_shuffled(sliced, profile.rows), [*keys, "_salt"]).drop("_salt")
+    met = repeated.join(_shuffled(sliced.withColumn("_key", F.struct(*keys)).drop(*keys), profile.rows), "_salt")
+    # Written as a range, because Spark would make an equality a join key and shuffle once more for it.
+    spread = met.where(F.struct(*keys).between(F.col("_key"), F.col("_key"))).drop("_salt", "_key")
     return plainly(lookup.join(crowded, keys, "left_anti")).unionByName(spread)
