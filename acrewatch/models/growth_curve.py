@@ -134,7 +134,7 @@ def _descend(
         return (y[rows] - at[:, :1] - at[:, 1:2] * (rising - falling)) * present[rows]
 
     rows, converged = np.arange(len(t)), np.zeros(len(t), bool)
-    misfit, damping = residuals(params, rows), np.full(len(t), 0.01)
+    misfit, damping, scale = residuals(params, rows), np.full(len(t), 0.01), np.full(params.shape, 1e-9)
     for _ in range(limits.most_steps):
         current, (lower, upper) = params[rows], bounds[:, rows]
         slopes = _jacobian(current, t[rows]) * present[rows, None, :]
@@ -142,7 +142,9 @@ def _descend(
         free = ~(((current <= lower) & (downhill < 0)) | ((current >= upper) & (downhill > 0)))
         slopes *= free[:, :, None]
         curvature = slopes @ slopes.transpose(0, 2, 1)
-        curvature += np.eye(params.shape[1]) * damping[rows, None, None] * (curvature + 1e-9)
+        # Moré's scaling: a parameter that has lost its influence must not be free to take huge steps.
+        scale[rows] = np.maximum(scale[rows], np.diagonal(curvature, axis1=1, axis2=2))
+        curvature += np.eye(params.shape[1]) * damping[rows, None, None] * scale[rows, None, :]
         trial = np.clip(current + np.linalg.solve(curvature, (downhill * free)[:, :, None])[:, :, 0], lower, upper)
         trial_misfit = residuals(trial, rows)
         loss = (misfit[rows] ** 2).sum(axis=1)
@@ -150,7 +152,9 @@ def _descend(
         better = gain > 0
         params[rows[better]], misfit[rows[better]] = trial[better], trial_misfit[better]
         converged[rows] = np.where(better, gain <= limits.tolerance * loss, damping[rows] >= _MOST_DAMPING)
-        damping[rows] = np.maximum(np.where(better, damping[rows] / 3, damping[rows] * 4), _LEAST_DAMPING)
+        # A step that gains far less than the linear model promised has overshot, even if it is taken.
+        as_promised = better & (gain > ((trial - current) * downhill).sum(axis=1) / 4)
+        damping[rows] = np.maximum(np.where(as_promised, damping[rows] / 3, damping[rows] * 4), _LEAST_DAMPING)
         if not len(rows := np.flatnonzero(~converged)):
             break
     return params, (misfit**2).sum(axis=1), converged
