@@ -36,7 +36,7 @@ class Smoothing:
 
     order: int = 2
     added: float = 0.1
-    prior: float = 100.0
+    prior: float = 16.0
 
     def __post_init__(self) -> None:
         if self.order < 1 or self.added <= 0 or self.prior <= 0:
