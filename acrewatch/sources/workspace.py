@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import re
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from acrewatch.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER_SETTING = "spark.acrewatch.runFolder"
+_SHIPPING = threading.Lock()
 
 
 class SharedPath:
@@ -133,12 +135,13 @@ def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     name = f"{package.name}-library.zip"
-    if not package.is_dir() or any(file.endswith(name) for file in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{new_folder(spark, 'library')}/{name}"
-    SharedPath(spark, path).write(content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if not package.is_dir() or any(file.endswith(name) for file in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{new_folder(spark, 'library')}/{name}"
+        SharedPath(spark, path).write(content.getvalue())
+        context.addPyFile(path)
