@@ -8,6 +8,8 @@ The package is layered, and each layer uses only those above it in this list:
 - ``models``: regression, clustering and curve fitting.
 - ``plans``: the batch jobs, each a function of a session and an input folder.
 - ``streaming``: jobs that keep stored tables current as deliveries arrive.
+
+The optional subpackage ``llm`` prepares text corpora. Nothing else depends on it.
 """
 
 from acrewatch.settings import DEFAULT_STUDY, Study

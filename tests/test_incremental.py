@@ -72,9 +72,11 @@ def test_a_repeated_batch_replaces_itself(spark, tmp_path):
 
 def test_only_the_months_and_batches_with_the_same_scene_are_opened(spark, tmp_path):
     schema = "scene_id string, ts timestamp"
-    log, days = SceneLog(Store(spark, tmp_path), "log", schema), {"A": "2020-01-01", "B": "2020-01-02", "C": "2020-02-01"}
+    log = SceneLog(Store(spark, tmp_path), "log", schema)
+    days = {"A": "2020-01-01", "B": "2020-01-02", "C": "2020-02-01"}
     for batch, scenes in enumerate(["AC", "B", "A"]):
-        latest = log.append(small_table(spark, [{"scene_id": s, "ts": instant(days[s])} for s in scenes], schema), batch)
+        rows = [{"scene_id": scene, "ts": instant(days[scene])} for scene in scenes]
+        latest = log.append(small_table(spark, rows, schema), batch)
     earlier = log.same_scenes(latest, 2)
     assert rows_of(earlier, "scene_id", "batch") == [("A", 0)]
     opened = {tuple(path.split("/")[-3:-1]) for path in earlier.inputFiles() if "/log.parquet/" in path}

@@ -125,7 +125,8 @@ def test_a_weak_fit_has_the_p_values_of_closed_forms(spark, tmp_path):
     statistics = fetch(modelling.model_fit_statistics(spark, folder), "model").loc["water_heat"]
     close(statistics[["r2", "f_p_value"]], [0.2, 0.8**3 * 1.6])
     tests = fetch(modelling.model_residual_diagnostics(spark, folder), "model").loc["water_heat"]
-    close(tests[["omnibus", "omnibus_p", "jarque_bera", "jarque_bera_p"]], [13.034263, 0.001478, 6.982848, 0.030457], 1e-6)
+    close(tests[["omnibus", "omnibus_p"]], [13.034263, 0.001478], 1e-6)
+    close(tests[["jarque_bera", "jarque_bera_p"]], [6.982848, 0.030457], 1e-6)
 
 
 def test_the_backtest_equals_whole_runs_on_what_had_arrived_by_each_cut_off(spark, odd, archive, tmp_path):
@@ -139,9 +140,10 @@ def test_the_backtest_equals_whole_runs_on_what_had_arrived_by_each_cut_off(spar
             pq.write_table(rows, table_path(tmp_path, name))
         annual = stated(str(tmp_path), "annual_summary").query(f"year == {year}").set_index("site_id").sort_index()
         model = solve(usable(archive[archive.crop_year < year], WATER_HEAT, True), WATER_HEAT)
-        predicted = np.where((annual.july_ndvi > 0) & annual.max_temp.notna(), design(annual, WATER_HEAT) @ model, np.nan)
+        can_score, actual = (annual.july_ndvi > 0) & annual.max_temp.notna(), annual["yield"]
+        predicted = np.where(can_score, design(annual, WATER_HEAT) @ model, np.nan)
         assert list(found.loc[year].index) == list(annual.index)
-        close(found.loc[year], np.column_stack([annual[WATER_HEAT], predicted, annual["yield"], predicted - annual["yield"]]))
+        close(found.loc[year], np.column_stack([annual[WATER_HEAT], predicted, actual, predicted - actual]))
 
 
 def test_too_few_rows_end_a_job_and_drop_out_of_the_comparison(spark, archive, tmp_path):

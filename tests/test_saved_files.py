@@ -28,9 +28,10 @@ def test_figures_of_several_crops_from_a_csv_site_list_and_json_files(spark, tmp
     folder, soy = deliver(tmp_path, boundaries=[county(1, [square(9.5, 49.5)])]), {"commodity_desc": "SOYBEANS"}
     (tmp_path / "sites.csv").write_text("site_id,lon,lat\n1,10.0,50.0\n2,,50\n3,west,NaN\n4,0,0\n")
     harvested = record("1,200,000", statisticcat_desc="PRODUCTION", unit_desc="BU")
+    revised = [record("160"), record("170"), record("(D)", 2021, **soy), record("1", 2024)]
     bodies = {
         9: json.dumps({"data": [record("150"), record("50", **soy), record("51", 2021, **soy), harvested]}),
-        10: json.dumps({"data": [record("160"), record("170"), record("(D)", 2021, **soy), record("1", 2024)]}, indent=2),
+        10: json.dumps({"data": revised}, indent=2),
         11: '{"data": [',
     }
     (tmp_path / "yield_responses").mkdir()
@@ -65,7 +66,8 @@ def test_one_model_over_files_with_their_own_headers_and_no_stale_report(spark,
     assert rows_of(store.read("refused_reports"), "file_id", "absent") == [(3, ["yield: Yield or USDA_Yield_bu_acre"])]
     assert rows_of(store.read("yield_report_accuracy"), "n") == [(7,)]
 
-    assert rows_of(modelling.saved_csv_yield_report(spark, str(tmp_path / "few"), out_dir=out), "error") == [(None,)] * 5
+    unfitted = modelling.saved_csv_yield_report(spark, str(tmp_path / "few"), out_dir=out)
+    assert rows_of(unfitted, "error") == [(None,)] * 5
     assert "at least 5 complete rows" in store.read("yield_report_status").first().problem
     assert store.read("yield_report_accuracy").isEmpty()
 
@@ -89,7 +91,8 @@ def test_refresh_models_and_exports_share_one_annual_table_and_its_csv(spark, tm
             collection.annual_summary(spark, str(folder), out_dir=out, july_temp=True)
     collection.refresh_annual_summary(spark, str(folder), out_dir=out)
 
-    records = [json.loads(row.record) for row in exports.annual_json_export(spark, out, table="annual_summary").collect()]
+    exported = exports.annual_json_export(spark, out, table="annual_summary")
+    records = [json.loads(row.record) for row in exported.collect()]
     assert sorted((row["row_id"], row["year"]) for row in records) == [(n, 2016 + n) for n in range(7)]
     assert list(records[0])[-3:] == ["max_temp", "july_temp", "row_id"]
 

@@ -5,7 +5,19 @@ from datetime import date, timedelta
 import pytest
 
 from acrewatch.jobs import JOBS
-from tests.support import county, instant, optical, radar, record, response, rows_of, site, square, weather, write_inputs
+from tests.support import (
+    county,
+    instant,
+    optical,
+    radar,
+    record,
+    response,
+    rows_of,
+    site,
+    square,
+    weather,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -90,7 +102,9 @@ def test_weak_sites_are_ranked_against_their_own_other_years(result):
     assert found[:2] == [("WESTLAND", 2020, 1, 2, 0.3, 0.6, 0.5), ("WESTLAND", 2020, 2, 1, 0.2, 0.2, 1)]
 
 
-THREE_HARVESTS = [response(1, [record("100"), record("140", 2021), record("120", 2022), record("9", county_name="OAK")])]
+THREE_HARVESTS = [
+    response(1, [record("100"), record("140", 2021), record("120", 2022), record("9", county_name="OAK")])
+]
 
 
 def test_a_trend_needs_three_years(result):
@@ -115,7 +129,8 @@ def test_the_small_box_sees_only_the_nearest_pixels(result):
 
 
 def test_pixels_weigh_what_was_seen_of_them(result):
-    pixels = [optical("2020-07-01", ndvi, coverage=seen) for ndvi, seen in ((0.2, 1), (0.8, 0.5), (0.9, 0), (0.9, None))]
+    views = (0.2, 1), (0.8, 0.5), (0.9, 0), (0.9, None)
+    pixels = [optical("2020-07-01", ndvi, coverage=seen) for ndvi, seen in views]
     assert result("weighted_scene_ndvi", optical_pixels=pixels) == [(1, "O_2020-07-01", "2020-07-01", 1.5, 0.4)]
 
 
@@ -138,8 +153,8 @@ def test_the_greenest_view_is_the_earliest_of_equals(result):
 
 
 def listed(scene_id: str, xmin: float = 9.0, sensor: str = "optical", cloud_pct: float | None = 5.0) -> dict:
-    box = {"xmin": xmin, "ymin": 49.0, "xmax": 11.0, "ymax": 51.0}
-    return {"scene_id": scene_id, "sensor": sensor, "tile": "T1", "ts": instant("2020-07-01"), "cloud_pct": cloud_pct} | box
+    place = {"tile": "T1", "xmin": xmin, "ymin": 49.0, "xmax": 11.0, "ymax": 51.0}
+    return {"scene_id": scene_id, "sensor": sensor, "ts": instant("2020-07-01"), "cloud_pct": cloud_pct} | place
 
 
 def test_a_footprint_that_only_touches_the_box_counts(result):
@@ -150,7 +165,8 @@ def test_a_footprint_that_only_touches_the_box_counts(result):
 
 
 def test_the_delivery_audit_tells_rows_positions_and_deliveries_apart(result):
-    pixels = [optical("2020-07-01", scene_id="a", **change) for change in ({}, {"lon": 10.1}, {"arrived": "2021-01-01"})]
+    changes = {}, {"lon": 10.1}, {"arrived": "2021-01-01"}
+    pixels = [optical("2020-07-01", scene_id="a", **change) for change in changes]
     tables = {"optical_pixels": pixels, "radar_pixels": [radar("2020-07-01", scene_id="a")]}
     assert result("scene_delivery_audit", scenes=[listed("a"), listed("a"), listed("b")], **tables) == [
         ("optical", "a", "delivered", 3, 2, 2, "2020-07-02", "2021-01-01"),
