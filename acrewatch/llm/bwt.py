@@ -2,7 +2,7 @@
 
 The merge follows Holt and McMillan (2014), with the common prefixes of Egidi and Manzini (2017): a shard's
 rows keep their order, and only the way in which the shards interleave is refined. The published methods
-gain one byte of depth per round. Here the shards' successor maps are squared, which doubles the depth.
+gain one byte of depth per pass. Here the shards' successor maps are squared, which doubles the depth.
 """
 
 from __future__ import annotations
@@ -69,8 +69,8 @@ def _jump(jumps: dict[int, np.ndarray], distance: int) -> np.ndarray:
 def merge(shards: Sequence[np.ndarray], depth: int) -> Interleave:
     """Interleave the rows of transformed shards by the first ``depth`` symbols of their suffixes.
 
-    Rows that agree so far form a block. Each round tells the rows of a block apart by the block of their
-    continuation. Within a shard these keys already ascend, so a round only merges sorted runs, which is
+    Rows that agree so far form a block. Each pass tells the rows of a block apart by the block of their
+    continuation. Within a shard these keys already ascend, so a pass only merges sorted runs, which is
     what numpy's stable sort does with them.
     """
     first, successor = _first_symbols_and_successors(shards)
@@ -98,7 +98,7 @@ def repeated_windows(strings: Ragged, length: int, shards: int) -> np.ndarray:
     """Marks each byte at which ``length`` bytes of one string start that also start at an earlier byte.
 
     The strings are dealt out in turn, so that copies tend to lie in different shards. Sorting a shard then
-    takes few rounds, and the merge never looks deeper than ``length``.
+    takes few passes, and the merge never looks deeper than ``length``.
     """
     dealt = (np.arange(shard, len(strings), shards) for shard in range(min(shards, len(strings))))
     transforms = [transform(strings.take(own), strings.starts[own] + own) for own in dealt]

@@ -1,8 +1,8 @@
 """Removing passages that have occurred before, anywhere in the corpus.
 
 A *window* is a string of ``length`` bytes of one text. Whether it has occurred before is decided by merging
-Burrows-Wheeler transforms (:mod:`~acrewatch.llm.bwt`). One merge of a whole corpus would pass every byte
-through a shuffle in every round, so the corpus is first divided into many small merges, without ever
+Burrows-Wheeler transforms (:mod:`~acrewatch.llm.bwt`). One merge of a whole corpus would send every byte
+through a shuffle in every pass, so the corpus is first divided into many small merges, without ever
 parting equal windows:
 
 1. Each window has an *anchor*, a part of it that its content alone selects. Neighbouring windows mostly

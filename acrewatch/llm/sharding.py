@@ -1,6 +1,6 @@
 """Shards of equal bytes by histogram sort (Kale and Krishnan, 1993).
 
-The boundaries are found before any text moves. Each round counts the exact bytes and rows between probe
+The boundaries are found before any text moves. Each pass counts the exact bytes and rows between probe
 keys in all partitions, and probes more finely wherever a boundary still misses its target. Then the rows
 are exchanged once. A shard too large for one task is cut into parts by further boundaries.
 """
@@ -22,7 +22,7 @@ from acrewatch.sources.workspace import scratch_folder
 ROW_OVERHEAD = 16
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _ID_BITS = 24
-_PROBES_PER_ROUND = 1 << 11
+_PROBES_PER_PASS = 1 << 11
 
 
 class _Histogram(NamedTuple):
@@ -108,7 +108,7 @@ def _splitters(
 
 def _refined(weights: DataFrame, histogram: _Histogram, coarse: np.ndarray, boundaries: np.ndarray) -> _Histogram:
     """Replace the ``coarse`` ranges by finer ones, with probes in proportion to the boundaries that each holds."""
-    counts = boundaries * max(4, _PROBES_PER_ROUND // boundaries.sum())
+    counts = boundaries * max(4, _PROBES_PER_PASS // boundaries.sum())
     spans = zip(histogram.low[coarse].tolist(), histogram.high[coarse].tolist(), counts.tolist())
     probes = [low + (high - low + 1) * step // count for low, high, count in spans for step in range(count)]
     probes = distinct(np.array(probes))

@@ -48,7 +48,8 @@ def assert_as_plain_model(scores, rows, is_held_out, smoothing):
     model = PlainModel([text for doc_id, text, *_ in rows if not is_held_out(doc_id)], smoothing)
     expected = [(doc_id, is_held_out(doc_id), *model.row(text)) for doc_id, text, *_ in rows]
     found = tuples(scores, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    for row, wanted in zip(*(sorted(side, key=lambda row: (str(row[0]), row[-1])) for side in (found, expected)), strict=True):
+    found, expected = (sorted(side, key=lambda row: (str(row[0]), row[-1])) for side in (found, expected))
+    for row, wanted in zip(found, expected, strict=True):
         assert row[:5] == wanted[:5] and row[5:] == pytest.approx(wanted[5:], rel=1e-9)
     return model
 

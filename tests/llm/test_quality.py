@@ -42,7 +42,8 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_gets_the_benefit_of_the
     pages = {f"fair{number}": [good] * 18 + [bad] * 2 for number in range(20)}
     pages |= {"spam": [good] * 4 + [bad] * 36, "small": [good, bad, bad], None: [good] + [bad] * 30}
     rows = [(0, text, None, host) for host, texts in pages.items() for text in texts]
-    judged = tuples(judge_documents(documents(spark, rows), F.col("source")), "host", "base_failed", "kept", "host_rate")
+    verdicts = judge_documents(documents(spark, rows), F.col("source"))
+    judged = tuples(verdicts, "host", "base_failed", "kept", "host_rate")
     assert len(judged) == len(rows)
     assert {host for host, failed, kept, _ in judged if kept == failed} == {"spam"}
     rates = {host: rate for host, _, _, rate in judged}
