@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -27,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NO_TOKEN = -1
 _MEMO_BITS = 21
+_RECENT_ANSWERS = 1 << 15
 # Pieces up to this length advance side by side in arrays. Longer ones are too few to fill them.
 _SIDE_BY_SIDE_BYTES = 192
 
@@ -69,7 +70,8 @@ class _Rules:
         self._states = {beginning: state for state, beginning in enumerate(self._beginnings)}
         self.longest_match = np.array([self._longest_ending(text, self.ranks) for text in self._beginnings])
         self.next_shorter = np.array([self._longest_ending(token[1:], self.ranks) for token in tokens])
-        self.step_all, self.fit_all = _Memo(self.step, np.int32), _Memo(self.fits, bool)
+        self.step_all, self.fit_all = _Memo(self._step, np.int32), _Memo(self._fits, bool)
+        self.step, self.fits = map(lru_cache(_RECENT_ANSWERS), (self._step, self._fits))
 
     @staticmethod
     def _longest_ending(text: bytes, known: Mapping[bytes, int]) -> int:
@@ -77,7 +79,7 @@ class _Rules:
             text = text[1:]
         return known.get(text, _NO_TOKEN)
 
-    def step(self, state: int, byte: int) -> int:
+    def _step(self, state: int, byte: int) -> int:
         return self._longest_ending(self._beginnings[state] + bytes([byte]), self._states)
 
     def _history(self, token: int) -> list | None:
@@ -94,7 +96,7 @@ class _Rules:
             self._merges[token] = stages if len(parts) == 1 else None
         return self._merges[token]
 
-    def fits(self, left: int, right: int) -> bool:
+    def _fits(self, left: int, right: int) -> bool:
         """Whether no merge crosses the seam while both tokens are built; the leftmost of equal ranks goes first."""
         history = self._history(right)
         if history is None or left == _NO_TOKEN:
