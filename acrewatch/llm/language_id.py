@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +68,7 @@ class Profiler:
         # Two blanks in a row tell of layout and not of language, and lie between any two texts.
         is_blank = spelled == _BLANK
         telling = ~(is_blank[:, :-1] & is_blank[:, 1:]).any(axis=1)
-        return self._bundled(counts.astype(np.float32) * telling, self._bound(spelled))
+        return self._bundled(counts.astype(np.float32) * telling, spelled)
 
     def letter_vectors(self, codes: np.ndarray) -> np.ndarray:
         """The vectors of these code points as packed bits, a set bit for -1. A product is then an exclusive or."""
@@ -81,18 +81,15 @@ class Profiler:
         codes = np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4")
         return Ragged(_letter_codes().take(codes), offsets_of(np.array([len(text) for text in lowered])))
 
-    def _bound(self, spelled: np.ndarray) -> np.ndarray:
+    def _bundled(self, counts: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        """Bind the ``spelled`` n-grams, a few at a time, and add up their vectors by each row's ``counts``."""
         numbers, alphabet = numbered(spelled.ravel())
-        letters, vectors = self.letter_vectors(alphabet), np.zeros((len(spelled), self.dimensions // 8), np.uint8)
-        for place in range(self.gram):
-            vectors ^= np.roll(letters, place, axis=1)[numbers[place :: self.gram]]
-        return vectors
-
-    def _bundled(self, counts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        negative = np.zeros((len(counts), self.dimensions), np.float32)
-        for first in range(0, len(vectors), _GRAMS_PER_PRODUCT):
+        rotated = [np.roll(self.letter_vectors(alphabet), place, axis=1) for place in range(self.gram)]
+        numbers, negative = numbers.reshape(spelled.shape), np.zeros((len(counts), self.dimensions), np.float32)
+        for first in range(0, len(spelled), _GRAMS_PER_PRODUCT):
             grams = slice(first, first + _GRAMS_PER_PRODUCT)
-            negative += counts[:, grams] @ np.unpackbits(vectors[grams], axis=1).astype(np.float32)
+            bound = reduce(np.bitwise_xor, (letters[numbers[grams, place]] for place, letters in enumerate(rotated)))
+            negative += counts[:, grams] @ np.unpackbits(bound, axis=1).astype(np.float32)
         return counts.sum(axis=1, dtype=np.float64, keepdims=True) - 2 * negative
 
 
@@ -163,7 +160,10 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
 def keep_known_languages(docs: DataFrame, prototypes: Prototypes, min_score: float = 0.1) -> DataFrame:
     """The documents that resemble a learned language, with their own columns.
 
-    The cosine of unrelated vectors scatters by one over the root of their dimensions, about 0.02.
+    The cosine of unrelated vectors scatters by one over the root of their dimensions, about 0.02. If no
+    language was learned, there is nothing to compare with, and only the texts without a letter go.
     """
+    if not prototypes.languages:
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
     identified = identify_languages(docs.select("text", F.struct("*").alias("row")), prototypes)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from acrewatch.llm import reports
-from acrewatch.llm.language_id import Profiler, identify_languages, train_languages
+from acrewatch.llm.language_id import Profiler, identify_languages, keep_known_languages, train_languages
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, read_rows, tuples, write_folder
 
 
@@ -33,8 +33,10 @@ def test_ties_the_end_of_a_long_text_and_nothing_to_learn_from(spark, empty_corp
     texts = pa.array([prose(5, 30), f"{prose(6, 30_000)} {prose(7, 90_000, 'east')}"])
     assert prototypes.predict(texts)[0].to_pylist() == ["a", "east"]
 
-    unlabelled = documents(spark, [(1, "text")])
-    assert tuples(identify_languages(unlabelled, train_languages(unlabelled)), "lang_pred", "score") == [("und", 0)]
+    unlabelled = documents(spark, [(1, "text"), (2, "123")])
+    nothing = train_languages(unlabelled)
+    assert tuples(identify_languages(unlabelled, nothing), "lang_pred", "score") == [("und", 0)] * 2
+    assert tuples(keep_known_languages(unlabelled, nothing), "doc_id") == [(1,)]
     assert tuples(reports.language_report(spark, empty_corpus)) == []
 
 
