@@ -21,7 +21,7 @@ from acrewatch.sources.workspace import scratch_folder
 
 ROW_OVERHEAD = 16
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
-_ID_BITS = 24
+_ID_MASK = (1 << 24) - 1
 _PROBES_PER_PASS = 1 << 11
 
 
@@ -34,10 +34,23 @@ class _Histogram(NamedTuple):
     rows: np.ndarray
 
 
+class _Cuts(NamedTuple):
+    """Where the key order is cut into ``parts`` per shard.
+
+    ``splitters`` are the first keys of the parts after the first, as far as there are rows for them.
+    ``uncut`` are the keys of several rows each that a boundary would have had to divide.
+    """
+
+    parts: int
+    splitters: np.ndarray
+    rows_before: np.ndarray
+    uncut: list[int]
+
+
 def mixing_key() -> Column:
     """A key that shuffles the corpus, but keeps equal texts side by side."""
-    by_text = F.xxhash64(text_or_empty()).bitwiseAND(-1 << _ID_BITS)
-    return by_text.bitwiseOR(F.xxhash64("doc_id").bitwiseAND((1 << _ID_BITS) - 1))
+    by_text = F.xxhash64(text_or_empty()).bitwiseAND(~_ID_MASK)
+    return by_text.bitwiseOR(F.xxhash64("doc_id").bitwiseAND(_ID_MASK))
 
 
 def assign_shards(
@@ -50,18 +63,22 @@ def assign_shards(
     a shard's size from its ideal place, or as near as the rows allow. So a group of equal texts is divided
     if balance requires it.
 
-    Rows with one key, such as repeated rows, stay in one shard and get different slots. Null keys come
+    Repeated rows are divided likewise, but rows that share a given ``key`` stay in one shard. Null keys come
     last. Shards may be empty if rows are few or very long, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    key = F.coalesce((mixing_key() if key is None else key).cast("long"), F.lit(_HIGHEST))
+    order, place, part = (spare_name(docs, stem) for stem in ("key", "place", "part"))
+    keyed = docs.withColumn(order, mixing_key() if key is None else F.coalesce(key.cast("long"), F.lit(_HIGHEST)))
     size = F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD
-    with scratch_folder(docs.sparkSession) as scratch:
-        weights = stored(docs.select(key.alias("key"), size.alias("size")), scratch)
-        histogram = _count_between(weights, np.array([_LOWEST]), np.array([_HIGHEST]))
-        parts = max(1, math.ceil(histogram.size.sum() / shards / part_bytes))
-        splitters, rows_before = _splitters(weights, histogram, shards, parts, tolerance)
+    cuts = _find_cuts(keyed.select(order, size), shards, tolerance, part_bytes)
+    if key is None and cuts.uncut:
+        # Nothing tells repeated rows apart, so they are stored with keys of their own.
+        is_uncut, draw = F.col(order).isin(cuts.uncut), F.xxhash64(F.monotonically_increasing_id())
+        spread = keyed.where(is_uncut).withColumn(order, F.col(order).bitwiseXOR(draw.bitwiseAND(_ID_MASK)))
+        keyed = keyed.where(~is_uncut).union(stored(spread))
+        cuts = _find_cuts(keyed.select(order, size), shards, tolerance, part_bytes)
+    parts, splitters, rows_before, _ = cuts
 
     # A part's first slot is the number of rows in the earlier parts of its shard.
     first_slots = rows_before - np.repeat(rows_before[::parts], parts)
@@ -72,8 +89,7 @@ def assign_shards(
         part = np.searchsorted(shared.value[0], keys.to_numpy(), "right").astype(np.int32)
         return pa.StructArray.from_arrays([part, shared.value[1][part]], ["part", "first_slot"])
 
-    order, place, part = (spare_name(docs, stem) for stem in ("key", "place", "part"))
-    placed = docs.withColumn(order, key).withColumn(place, locate(order)).withColumn(part, F.col(place).part)
+    placed = keyed.withColumn(place, locate(order)).withColumn(part, F.col(place).part)
     slot = F.col(place).first_slot + F.row_number().over(Window.partitionBy(part).orderBy(order, "doc_id", "text")) - 1
     columns = {"size": size, "shard": (F.col(part) / parts).cast("int"), "slot": slot}
     return placed.repartitionById(shards * parts, part).withColumns(columns).drop(order, place, part)
@@ -85,25 +101,28 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
-def _splitters(
-    weights: DataFrame, histogram: _Histogram, shards: int, parts: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first key of every part after the first that any row reaches, and the rows before each part."""
-    total = int(histogram.size.sum())
-    numbers = np.arange(1, shards * parts)
-    targets = total * (numbers / (shards * parts))
-    # Boundaries inside a shard only bound a task, so they may be rough.
-    slack = total / shards * np.where(numbers % parts == 0, tolerance, 0.25 / parts)
-    cuts = np.zeros(len(targets), np.int64)
-    while total:
-        below = offsets_of(histogram.size)
-        holder = np.searchsorted(below, targets, "right") - 1
-        cuts = holder + (below[holder + 1] - targets < targets - below[holder])
-        missed = (np.abs(below[cuts] - targets) > slack) & (histogram.low[holder] < histogram.high[holder])
-        if not missed.any():
-            break
-        histogram = _refined(weights, histogram, *np.unique(holder[missed], return_counts=True))
-    return histogram.low[cuts[cuts < len(histogram.low)]], offsets_of(histogram.rows)[np.append(0, cuts)]
+def _find_cuts(keys_and_sizes: DataFrame, shards: int, tolerance: float, part_bytes: int) -> _Cuts:
+    with scratch_folder(keys_and_sizes.sparkSession) as scratch:
+        weights = stored(keys_and_sizes.toDF("key", "size"), scratch)
+        histogram = _count_between(weights, np.array([_LOWEST]), np.array([_HIGHEST]))
+        if not (total := int(histogram.size.sum())):
+            return _Cuts(1, histogram.low, np.zeros(shards, np.int64), [])
+        parts = math.ceil(total / shards / part_bytes)
+        numbers = np.arange(1, shards * parts)
+        targets = total * (numbers / (shards * parts))
+        # Boundaries inside a shard only bound a task, so they may be rough.
+        slack = total / shards * np.where(numbers % parts == 0, tolerance, 0.25 / parts)
+        while True:
+            below = offsets_of(histogram.size)
+            holder = np.searchsorted(below, targets, "right") - 1
+            cuts = holder + (below[holder + 1] - targets < targets - below[holder])
+            missed = holder[np.abs(below[cuts] - targets) > slack]
+            # Every pass narrows the ranges that it refines, and one of a single key is final.
+            if not len(coarse := missed[histogram.low[missed] < histogram.high[missed]]):
+                break
+            histogram = _refined(weights, histogram, *np.unique(coarse, return_counts=True))
+    splitters, uncut = histogram.low[cuts[cuts < len(histogram.low)]], histogram.low[missed[histogram.rows[missed] > 1]]
+    return _Cuts(parts, splitters, offsets_of(histogram.rows)[np.append(0, cuts)], distinct(uncut).tolist())
 
 
 def _refined(weights: DataFrame, histogram: _Histogram, coarse: np.ndarray, boundaries: np.ndarray) -> _Histogram:

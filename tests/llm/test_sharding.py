@@ -29,8 +29,8 @@ def test_the_written_shards_hold_every_document_and_no_boundary_could_be_much_be
         assert miss <= max(0.002 * share, min(abs(cut - shard * share) for cut in possible)) + 1e-6
 
 
-def test_a_third_of_the_rows_with_one_text_is_divided_evenly(spark):
-    rows = [(number, prose(number if number % 3 else 0, 20)) for number in range(3000)]
+def test_a_third_of_the_rows_with_one_text_and_a_third_that_are_one_row_are_divided_evenly(spark):
+    rows = [(number, prose(number if number % 2 else 0, 20)) for number in range(2000)] + [(None, "again" * 20)] * 1000
     sizes = assign_shards(documents(spark, rows), 12).groupBy("shard").agg(F.sum("size"))
     sizes = [size for _, size in tuples(sizes)]
     assert sizes == pytest.approx([sum(sizes) / 12] * 12, rel=0.006)
@@ -46,5 +46,7 @@ def test_shards_cut_into_parts_keep_the_key_order_with_one_exchange(spark):
 
 def test_fewer_rows_than_shards_and_none(spark, empty_corpus):
     sharded = assign_shards(documents(spark, [(None, None)] * 2), 5)
-    assert sorted(tuples(sharded, "size", "slot", "part")) == [(16, 0, "mine"), (16, 1, "mine")]
+    assert tuples(sharded, "size", "slot", "part") == [(16, 0, "mine")] * 2
+    together = assign_shards(documents(spark, [(None, None)] * 2), 5, F.col("doc_id"))
+    assert sorted(tuples(together, "size", "slot", "part")) == [(16, 0, "mine"), (16, 1, "mine")]
     assert tuples(reports.shard_index(spark, empty_corpus)) == []
