@@ -111,6 +111,8 @@ def confirmed_links(seats: DataFrame, texts: DataFrame, rule: Similarity) -> Dat
     """Pairs of nodes that connect exactly those members of each panel which their full sets connect."""
 
     def confirm(batch: pa.RecordBatch):
+        # Links lead to the lowest node, so no node has more lower neighbours than it has panels.
+        batch = batch.sort_by([("panel", "ascending"), ("node", "ascending")])
         sets, nodes = shingle_sets(batch["text"], rule.shingle_words), batch["node"].to_numpy()
         roots, sizes = np.empty(len(nodes), np.int64), sets.lengths
         for start, end in pairwise(run_offsets(changes(batch["panel"].to_numpy()))):
