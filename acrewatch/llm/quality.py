@@ -7,7 +7,7 @@ Everything here is a native Spark expression, and no text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ _SPACE = r"[\x20\x09-\x0D]"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WORDS = 3
+_PLACE_MASK = (1 << 31) - 1
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -85,19 +86,37 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the runs of three words with their places, so that equal runs are neighbours in any length of text."""
+    """Count by sorting, which takes about the same time per word in any length of text.
+
+    Numbers sort much faster than strings, so the runs of three words are first sorted as a hash above their
+    place. Only those that share a hash are then spelled out and compared.
+    """
     count = F.size(words) - _REPEAT_WORDS + 1
-    shifted = (F.slice(words, ahead + 1, count).alias(f"word{ahead}") for ahead in range(_REPEAT_WORDS))
-    runs = F.arrays_zip(F.arrays_zip(*shifted).alias("run"), F.sequence(F.lit(1), count).alias("at"))
 
-    def covered(ordered: Column) -> Column:
-        def places(a: Column, b: Column) -> Column:
-            return F.when(a.run == b.run, F.array(*(run.at + n for run in (a, b) for n in range(_REPEAT_WORDS))))
+    def run(at: Column) -> list[Column]:
+        return [words[at + ahead] for ahead in range(_REPEAT_WORDS)]
+
+    def spelled(hashed: Column) -> Column:
+        at = hashed.bitwiseAND(_PLACE_MASK).cast("int")
+        return F.struct(F.concat_ws(" ", *run(at)).alias("run"), at.alias("at"))
+
+    places = F.sequence(F.lit(0), count - 1)
+    hashes = F.transform(places, lambda at: F.xxhash64(*run(at)).bitwiseAND(~_PLACE_MASK) + at)
+    suspects = F.array_distinct(_twins(hashes, lambda hashed: hashed.bitwiseAND(~_PLACE_MASK)))
+    repeats = _twins(F.transform(suspects, spelled), lambda suspect: suspect.run)
+    covered = F.transform(repeats, lambda repeat: F.sequence(repeat.at, repeat.at + _REPEAT_WORDS - 1))
+    return F.when(count > 1, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 
-        twins = F.zip_with(ordered, F.slice(ordered, 2, count), places)
-        return F.size(F.array_distinct(F.flatten(F.filter(twins, lambda twin: twin.isNotNull()))))
 
-    return F.when(count > 1, let(F.sort_array(runs), covered)).otherwise(0)
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that, once sorted, have the key of a neighbour; some of them twice."""
+
+    def neighbours(ordered: Column) -> Column:
+        following = F.slice(ordered, 2, F.size(ordered))
+        pairs = F.zip_with(ordered, following, lambda a, b: F.when(key(a) == key(b), F.array(a, b)))
+        return F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))
+
+    return let(F.sort_array(items), neighbours)
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
@@ -138,12 +157,12 @@ def judge_documents(
     """
     measured = measure_documents(docs.withColumn("host", host.cast("string")), rules)
     columns = list(dict.fromkeys([*carry, *_MEASURES, "base_failed", "host"]))
-    measured = stored(measured.select(*columns))
-    hosts = host_verdicts(measured, rules)
-
     # Rows are salted over the shuffle's partitions. Only the salts that occur get a copy of a host's verdict.
     salt, verdict = spare_name(measured, "salt"), spare_name(measured, "verdict")
-    salted = measured.withColumn(salt, F.pmod(F.xxhash64(*columns), 4 * task_count(docs.sparkSession)))
+    draw = F.pmod(F.xxhash64(F.monotonically_increasing_id()), 4 * task_count(docs.sparkSession))
+    salted = stored(measured.select(*columns, draw.alias(salt)))
+    hosts = host_verdicts(salted, rules)
+
     verdicts = hosts.select("host", F.struct("host_rate", "host_failed").alias(verdict))
     copies = salted.select("host", salt).distinct().join(verdicts, "host")
     rate, failed = F.col(verdict).host_rate, F.coalesce(F.col(verdict).host_failed, F.lit(False))
