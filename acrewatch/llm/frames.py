@@ -9,9 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,10 +22,11 @@ _STEP_SETTINGS = {
     # Once a step is stored nothing reads its shuffle files again, and they are as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 # A row counts for so many bytes besides its content, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -74,6 +74,17 @@ def bounded(batches: Batches, content: str, limit: int, row_bytes: int = _ROW_BY
     return (batch[rows] for batch in batches for rows in packs(_weights(batch[content], row_bytes), limit))
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and make Arrow batches small unless the session has chosen their size.
+
+    An executor holds several copies of each batch outside its heap. The setting stays, because Spark reads
+    it only when the caller runs the returned plan.
+    """
+    ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
@@ -84,7 +95,7 @@ def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[Sequence]], fields: str) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns as plain numpy or Arrow arrays."""
-    ship_library(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
     return df.mapInArrow(lambda batches: (_record_batch(columns, schema) for columns in work(batches)), fields)
 
@@ -101,17 +112,17 @@ def with_computed(
 
     They replace any of the same name. All other columns stay in the JVM.
     """
-    ship_library(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
-    def over_batches(arrays):
+    def over_batches(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
             for rows in packs(_weights(array, row_bytes), limit):
                 yield _record_batch(compute(array[rows]), schema).to_struct_array()
 
     # Marked so that a filter on the result does not make Spark call the function a second time.
-    function = F.arrow_udf(over_batches, struct, ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    function = F.arrow_udf(over_batches, struct).asNondeterministic()
     result = spare_name(df, "result")
     computed = df.withColumn(result, function(content))
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
