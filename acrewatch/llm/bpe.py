@@ -39,3 +39,14 @@ def decode(encoded: DataFrame, encoder: Encoder) -> DataFrame:
         return (shared.value.decode(Ragged.from_binary(ids, "<u4")).to_binary(),)
 
     return with_computed(encoded, F.col("ids"), compute, "decoded binary", _BATCH_BYTES)
+
+
+def encode_and_decode(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def compute(texts):
+        ids = shared.value.encode(texts)
+        return ids.to_binary(), ids.lengths, shared.value.decode(ids).to_binary()
+
+    return with_computed(docs, text_or_empty(), compute, "ids binary, n_tokens long, decoded binary", _BATCH_BYTES)

@@ -45,7 +45,7 @@ def _in_fold(folds: int, fold: int) -> Column:
 def bpe_round_trip(spark: SparkSession, folder: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text with the multilingual vocabulary and decode it again: token counts and both digests."""
     encoder = Encoder.from_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), encoder), encoder)
+    decoded = bpe.encode_and_decode(read_table(spark, folder, "documents"), encoder)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 

@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``ids`` and ``n_tokens``, and ``round_trip``, which says that the ids decode to the text."""
     encoder = Encoder.from_rank_file(tokenizer_file(RANK_FILE))
-    decoded = bpe.decode(bpe.encode(docs, encoder), encoder)
+    decoded = bpe.encode_and_decode(docs, encoder)
     return decoded.withColumn("round_trip", F.col("decoded") == text_or_empty().cast("binary")).drop("decoded")
 
 
