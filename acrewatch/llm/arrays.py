@@ -87,6 +87,16 @@ def packs(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def compressed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with their bytes grouped by significance."""
+    return pa.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def decompressed(content: bytes | pa.Buffer, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(content, 4 * count, "zstd"), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view("<i4").ravel()
+
+
 def loads_at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
     """A view whose element ``i`` is the number that starts at byte ``i``; zeros follow the data."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

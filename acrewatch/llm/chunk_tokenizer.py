@@ -96,6 +96,8 @@ class ChunkTokenizer:
         ids = Ragged.from_binary(self._ids.take(places), "<u4")
         if self._chunks.nbytes + self._ids.nbytes > self._memory_bytes:
             self._chunks, self._ids = self._chunks[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+        # Each look-up has left the previous copy of the memory behind.
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _ask_library(self, texts: pa.Array) -> Ragged:

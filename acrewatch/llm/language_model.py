@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acrewatch.llm.arrays import GOLDEN, Ragged, changes, numbered, run_offsets, stretch_sums
+from acrewatch.llm.arrays import GOLDEN, Ragged, changes, compressed, decompressed, numbered, run_offsets, stretch_sums
 from acrewatch.llm.backoff_automaton import END, Automaton, Smoothing, list_grams
 from acrewatch.llm.frames import bounded, map_batches, map_groups, serial_numbers, stored, text_or_empty
 from acrewatch.llm.words import split_words
@@ -68,16 +68,6 @@ def score_documents(
         return stored(scores.withColumn("train_tokens", F.lit(train_tokens).cast("long")))
 
 
-def _packed(stream: np.ndarray) -> bytes:
-    """Token numbers, compressed with their bytes grouped by significance."""
-    return pa.compress(stream.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(content: pa.Buffer, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(content, 4 * count, "zstd"), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).view("<i4").ravel()
-
-
 def _tokenised_shards(docs: DataFrame, training: Column, shard_bytes: int) -> DataFrame:
     def tokenise(batches):
         for number, part in zip(serial_numbers(), bounded(batches, "text", shard_bytes)):
@@ -85,7 +75,7 @@ def _tokenised_shards(docs: DataFrame, training: Column, shard_bytes: int) -> Da
             keys = np.insert(Ragged.from_binary(vocabulary).hashes(), END, GOLDEN).astype("<u8")
             trained = stream.lengths[part["training"].to_numpy(zero_copy_only=False)].sum()
             documents = part["doc_id"].to_pylist(), part["training"].to_pylist()
-            row = number, *documents, keys.tobytes(), _packed(stream.values), len(stream.values), trained
+            row = number, *documents, keys.tobytes(), compressed(stream.values), len(stream.values), trained
             yield [[value] for value in row]
 
     columns = F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)), text_or_empty()
@@ -98,7 +88,7 @@ class _Shard:
     def __init__(self, rows: pa.Table | pa.RecordBatch, row: int, order: int) -> None:
         self.doc_ids = rows["doc_ids"][row].values
         self.training = rows["training"][row].values.to_numpy(zero_copy_only=False)
-        self.stream = _unpacked(rows["stream"][row].as_buffer(), rows["n_tokens"][row].as_py())
+        self.stream = decompressed(rows["stream"][row].as_buffer(), rows["n_tokens"][row].as_py())
         self.offsets = np.append(0, np.flatnonzero(self.stream == END) + 1)
         self.levels = list_grams(self.stream, np.frombuffer(rows["token_keys"][row].as_py(), "<u8"), order)
         self.keys = np.concatenate([level.keys for level in self.levels]) >> 1 << 1

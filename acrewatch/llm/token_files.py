@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acrewatch.llm import stream_vbyte
-from acrewatch.llm.arrays import Ragged, offsets_of
+from acrewatch.llm.arrays import Ragged, compressed, decompressed, offsets_of
 from acrewatch.llm.chunk_tokenizer import ChunkTokenizer
 from acrewatch.llm.frames import bounded, document_key, map_batches, serial_numbers, stored, text_or_empty
 from acrewatch.session import task_count
@@ -114,14 +114,14 @@ def read_frames(stream: BinaryIO, ids_by_rank: np.ndarray) -> Iterator[Frame]:
         yield Frame(doc_ids, Ragged(ids, offsets_of(entries["n_tokens"])))
 
 
-def _frame_bytes(entries: bytes, ranks: np.ndarray) -> bytes:
+def _frame_bytes(entries: np.ndarray, ranks: np.ndarray) -> bytes:
     control, data = stream_vbyte.encode(ranks)
-    body = b"".join([entries, control, data])
-    return _HEADER.pack(_MAGIC, len(entries) // _ENTRY.itemsize, len(ranks), len(data), zlib.crc32(body)) + body
+    body = b"".join([entries.tobytes(), control, data])
+    return _HEADER.pack(_MAGIC, len(entries), len(ranks), len(data), zlib.crc32(body)) + body
 
 
 def _tokenised_frames(docs: DataFrame, tokenizer_path: str, end_id: int, frame_bytes: int) -> DataFrame:
-    """One row per frame, numbered in document order, with its ids and their counts."""
+    """One row per frame, numbered in document order, with its compressed ids and their counts."""
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(ChunkTokenizer(tokenizer_path))
 
@@ -133,12 +133,14 @@ def _tokenised_frames(docs: DataFrame, tokenizer_path: str, end_id: int, frame_b
             ids.values[ids.offsets[1:] - 1] = end_id
             entries = np.rec.fromarrays([part["doc_id"].fill_null(0), ids.lengths, part["doc_id"].is_null()], _ENTRY)
             counts = np.bincount(ids.values)
-            yield [number], [entries.tobytes()], [ids.values.tobytes()], [np.flatnonzero(counts)], [counts[counts > 0]]
+            row = number, entries.tobytes(), compressed(ids.values), np.flatnonzero(counts), counts[counts > 0]
+            yield [[value] for value in row]
 
     keyed = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), document_key().alias("key"))
-    order = "key.rank", "key.text_hash"
+    # Ranges may part repeated rows by the task that they come from.
+    keyed, order = keyed.withColumn("origin", F.spark_partition_id()), ("key.rank", "key.text_hash", "origin")
     ordered = keyed.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
-    return map_batches(ordered.drop("key"), tokenise, _FRAMES)
+    return map_batches(ordered.select("doc_id", "text"), tokenise, _FRAMES)
 
 
 def _write_ranking(frames: DataFrame, folder: str) -> np.ndarray:
@@ -163,9 +165,9 @@ def _write_frames(frames: DataFrame, ids_by_rank: np.ndarray, root: str) -> Data
             name, numbers, totals = f"tokens/{uuid.uuid4().hex}.svb", [], np.zeros((3, 1), np.int64)
             with files.open_output_stream(f"{path}/{name}") as stream:
                 for _, row in run:
-                    ranks = rank_of.take(np.frombuffer(row["ids"], "<u4"))
-                    written = stream.write(_frame_bytes(row["entries"], ranks))
-                    totals[:, 0] += len(row["entries"]) // _ENTRY.itemsize, len(ranks), written
+                    entries = np.frombuffer(row["entries"], _ENTRY)
+                    ranks = rank_of.take(decompressed(row["ids"], entries["n_tokens"].sum()))
+                    totals[:, 0] += len(entries), len(ranks), stream.write(_frame_bytes(entries, ranks))
                     numbers.append(row["frame"])
             yield numbers[:1], [name], *totals
 
