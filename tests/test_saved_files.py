@@ -7,8 +7,8 @@ import pytest
 
 from acrewatch import Study, cli
 from acrewatch.plans import collection, exports, harvest, modelling
+from acrewatch.sources import workspace
 from acrewatch.sources.store import Store
-from acrewatch.sources.workspace import SharedPath, shared_root
 from tests.support import (
     county,
     deliver,
@@ -97,13 +97,13 @@ def test_refresh_models_and_exports_share_one_annual_table_and_its_csv(spark, tm
     assert list(records[0])[-3:] == ["max_temp", "july_temp", "row_id"]
 
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    working = SharedPath(spark, f"{shared_root(spark)}/acrewatch")
-    before = sorted(working.children())
+    # Other sessions may be at work in the configured folder.
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path / "shared"))
     for table in ("annual_summary", "annual_summary.csv"):
         assert cli.main(["yield_report", "--input", out, "--table", table, "--output", out, "--show", "0"]) == 0
         fitted = rows_of(Store(spark, out).read("yield_report"), "row_id", "crop_year", "predicted")
         assert fitted == [(n, 2016 + n, 100 + 10 * n) for n in range(7)]
-    assert sorted(working.children()) == before
+    assert list((tmp_path / "shared" / "acrewatch").iterdir()) == []
     assert rows_of(modelling.saved_csv_yield_report(spark, f"{out}/annual_summary.csv"), "error") == [(0,)] * 7
 
 
