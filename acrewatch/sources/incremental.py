@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence, Set
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from acrewatch.functions.dates import utc_date
 from acrewatch.functions.geometry import grid_index
-from acrewatch.session import session_settings
+from acrewatch.session import session_settings, task_count
 from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
 from acrewatch.sources.workspace import SharedPath
 
 BATCH = "batch"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Session settings for how finely changing tables are cut. Finer parts make a small change cheaper, and
 # give more files. They cannot be altered for a table that exists.
@@ -78,7 +79,9 @@ def _read_paths(store: Store, root: str, paths: Sequence[str], schema: StructTyp
     numbered = StructType([*schema, *(StructField(name, IntegerType()) for name in folder_columns)])
     if not paths:
         return small_table(store.spark, [], numbered)
-    return store.spark.read.schema(numbered).option("basePath", root).parquet(*paths)
+    # Spark would list each folder in a task of its own, which takes longer to start than to run.
+    with session_settings(store.spark, {_LISTING_TASKS: str(task_count(store.spark))}):
+        return store.spark.read.schema(numbered).option("basePath", root).parquet(*paths)
 
 
 def _key_list(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -161,13 +164,17 @@ class KeyedTable:
         self._part, self._part_value = partitioning(store.spark)
         self._built = SharedPath(store.spark, f"{self._path}/_BUILT")
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The whole table, or only the parts that the rows of ``near`` fall into."""
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that rows fall into. Passing them on spares every later step a pass over the rows."""
+        return _parts_of(rows, self._part_value)
+
+    def read(self, near: DataFrame | Set[int] | None = None) -> DataFrame:
+        """The whole table, or only the parts that ``near`` names, or that its rows fall into."""
         step, is_unfinished = self._last_step()
         stored, staged = self._parts(self._path), self._parts(self._staged(step)) if is_unfinished else set()
         wanted = stored | staged
         if wanted and near is not None:
-            wanted &= _parts_of(near, self._part_value)
+            wanted &= self.parts_of(near) if isinstance(near, DataFrame) else near
         rows = self._read(self._path, wanted - staged)
         return (rows.union(self._read(self._staged(step), wanted & staged)) if staged else rows).drop(self._part)
 
@@ -185,17 +192,17 @@ class KeyedTable:
             self._marker(f"{step}.published").touch()
         self._built.touch()
 
-    def replace(self, scope: DataFrame, on: Sequence[str], rows: DataFrame) -> None:
+    def replace(self, scope: DataFrame, on: Sequence[str], rows: DataFrame, parts: Set[int] | None = None) -> None:
         """Remove the stored rows that match ``scope`` in the columns ``on``, and add ``rows``.
 
         This is an upsert where the two have the same keys, and a delete where ``scope`` has more. ``scope``
-        is read twice. It must cover the keys of ``rows``, and have the columns that the table is partitioned
-        by, since matches are sought only in the parts that it falls into.
+        must cover the keys of ``rows``. Matches are sought only in the ``parts`` that it falls into. Unless
+        these are given, it needs the columns that the table is partitioned by, and is read twice.
         """
         last, is_unfinished = self._last_step()
         if is_unfinished:
             self._publish(last)
-        if not (touched := _parts_of(scope, self._part_value)):
+        if not (touched := self.parts_of(scope) if parts is None else parts):
             return
         step, merged = last + 1, self._with_part(rows)
         if not (occupied := touched & self._parts(self._path)):

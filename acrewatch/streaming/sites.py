@@ -76,28 +76,31 @@ class SiteStream(StreamJob):
         day = ["date"] if self.by_day else []
         sums = zonal_totals(self._seen.match(rows), self._measures, keys=(*SENSOR_SCENE_KEY, *_PLACE))
         with materialized(sums) as fresh:
-            self._totals.replace(fresh, SENSOR_SCENE_KEY, self._added_to_totals(fresh, batch))
+            # Both tables are cut alike.
+            if not (parts := self._totals.parts_of(fresh)):
+                return
+            self._totals.replace(fresh, SENSOR_SCENE_KEY, _added_totals(self._totals.read(parts), fresh, batch), parts)
             touched = fresh.select(ZONE, *day, *_PLACE).distinct()
-            totals = self._totals.read(near=fresh).join(splittable(touched), [ZONE, *day], "left_semi")
+            totals = self._totals.read(parts).join(splittable(touched), [ZONE, *day], "left_semi")
             # Spread by scene, a zone with very many scenes does not stay in the task where the join left it.
             summary = self.summarise(totals.repartition(*SENSOR_SCENE_KEY)).join(touched, [ZONE, *day])
-            self._table.replace(self._seen.to_sites(touched), ["site_id", *day], self._seen.to_sites(summary))
-
-    def _added_to_totals(self, fresh: DataFrame, batch: int) -> DataFrame:
-        """The new totals of a batch's scenes. A total names the last batch in it, so a repeat adds nothing."""
-        sums = [name for name in fresh.columns if name not in (*SENSOR_SCENE_KEY, *_PLACE)]
-        stored = self._totals.read(near=fresh).select(*SENSOR_SCENE_KEY, F.struct(*sums, BATCH).alias("old"))
-        old = F.col("old")
-        added = {
-            name: F.when(old[BATCH] == batch, old[name]).otherwise(F.coalesce(old[name] + F.col(name), old[name], name))
-            for name in sums
-        }
-        return fresh.join(stored, list(SENSOR_SCENE_KEY), "left").withColumns(added | {BATCH: F.lit(batch)})
+            self._table.replace(self._seen.to_sites(touched), ["site_id", *day], self._seen.to_sites(summary), parts)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
+def _added_totals(stored: DataFrame, fresh: DataFrame, batch: int) -> DataFrame:
+    """The new totals of a batch's scenes. A total names the last batch in it, so a repeat adds nothing."""
+    sums = [name for name in fresh.columns if name not in (*SENSOR_SCENE_KEY, *_PLACE)]
+    earlier, old = stored.select(*SENSOR_SCENE_KEY, F.struct(*sums, BATCH).alias("old")), F.col("old")
+    added = {
+        name: F.when(old[BATCH] == batch, old[name]).otherwise(F.coalesce(old[name] + F.col(name), old[name], name))
+        for name in sums
+    }
+    return fresh.join(earlier, list(SENSOR_SCENE_KEY), "left").withColumns(added | {BATCH: F.lit(batch)})
+
+
 class DailyGreenness(SiteStream):
     """Each site's greenness per observed day."""
 

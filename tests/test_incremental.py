@@ -38,6 +38,14 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, table):
     assert table.read(near=frame(spark, (0, 2019, None))).inputFiles() == untouched
 
 
+def test_known_parts_need_no_partition_columns_in_the_scope(spark, table):
+    change = frame(spark, (2, 2020, "B"))
+    parts = table.parts_of(change)
+    table.replace(change.select("id"), ["id"], change, parts)
+    assert rows_of(table.read(parts)) == [(2, 2020, "B"), (3, 2020, "c")]
+    assert rows_of(table.read(set())) == []
+
+
 def test_removing_the_last_row_of_a_part_empties_it(spark, table, tmp_path):
     table.replace(frame(spark, (1, 2019, None)), ["id"], frame(spark))
     assert rows_of(table.read(), "id") == rows_of(Store(spark, tmp_path).read("t"), "id") == [(2,), (3,)]
