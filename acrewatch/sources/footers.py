@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from acrewatch.sources.workspace import ship_library
+from acrewatch.sources.workspace import ship_library, task_file_system
 
 _FILES_PER_TASK = 500
 
@@ -34,7 +32,7 @@ def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _layout(file: str) -> str:
     try:
-        store, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", file))
+        store, path = task_file_system(file)
         columns = pq.read_metadata(path, filesystem=store).schema
     except (OSError, pa.ArrowException):
         return file

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from acrewatch.session import session_settings
@@ -66,6 +67,11 @@ class SharedPath:
         self._fs.delete(self._path, True)
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python code in a task reaches one of Spark's addresses."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
     context = spark.sparkContext
