@@ -7,11 +7,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 
 from acrewatch.jobs import JOBS
 from acrewatch.session import build_session
+from acrewatch.sources.inputs import site_table, substitute_input
 from acrewatch.sources.store import Store
 from acrewatch.sources.workspace import run_folder
 
@@ -21,6 +23,7 @@ _COMMON_HELP = {
     "half_width": "degrees from a site to the edges of its box",
     "cloud_limit": "optical scenes need less cloud than this, in percent",
     "table": "name of the site-year table in the input folder, or NAME.csv",
+    "site": "a site to use in place of the site file; repeat it for more, which are numbered from 1",
     "points": "longitude and latitude of each site in turn, in place of the site file",
     "choices": "the figures to look up, each as CROP:STATISTIC:UNIT",
     "replay_batches": "batches to replay the input in, or 0 to take in only its new files",
@@ -42,6 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", help="folder to store the results in")
         command.add_argument("--show", type=int, default=20, help="result rows to print (default: %(default)s)")
+        coordinates = {"type": float, "nargs": 2, "action": "append", "metavar": ("LON", "LAT")}
+        command.add_argument("--site", help=_COMMON_HELP["site"], **coordinates)
 
         options = _keywords(job)
         options.pop("out_dir", None)
@@ -66,7 +71,9 @@ def run(arguments: argparse.Namespace) -> None:
         if is_dataclass(default):
             given[group] = replace(default, **{option: given[option] for option in asdict(default)})
     spark = build_session()
-    with run_folder(spark):
+    with run_folder(spark), ExitStack() as substitutes:
+        if arguments.site:
+            substitutes.enter_context(substitute_input("sites", site_table(spark, arguments.site).coalesce(1)))
         result = job(spark, arguments.input, **{keyword: given[keyword] for keyword in _keywords(job)})
         if arguments.output and "out_dir" not in _keywords(job):
             result = Store(spark, arguments.output).write(arguments.job, result)

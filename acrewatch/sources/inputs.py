@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from acrewatch.session import session_settings
 from acrewatch.sources.footers import one_file_per_layout
 from acrewatch.sources.schemas import INPUT_SCHEMAS, SENSOR_TABLES
 from acrewatch.sources.text_files import TEXT_FORMS
-from acrewatch.sources.workspace import SharedPath
+from acrewatch.sources.workspace import SharedPath, scratch_folder
 
 MISMATCH = "does not match its declared schema"
 
+# With a table's name added, the session setting for the folder that holds a substitute for it.
+_SUBSTITUTE_SETTING = "spark.acrewatch.substitute."
+
 # The folder column by which a changing table is cut into parts. It is no part of the table's content.
 _PART_COLUMN = re.compile(r"(bucket|period|region)_of_[0-9]+")
 
@@ -83,6 +87,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Every file is checked first, because Spark reads a declared column that one of them lacks as null,
     which would pass for missing observations.
     """
+    folder = spark.conf.get(_SUBSTITUTE_SETTING + name, None) or folder
     declared, path = INPUT_SCHEMAS[name], table_path(folder, name)
     if name in TEXT_FORMS and not SharedPath(spark, path).exists():
         text_name, read_text = TEXT_FORMS[name]
@@ -100,6 +105,15 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table.select(*declared.names)
 
 
+@contextmanager
+def substitute_input(name: str, rows: DataFrame) -> Iterator[None]:
+    """Let jobs take these rows for an input table during a block. Store or show results before it ends."""
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder, session_settings(spark, {_SUBSTITUTE_SETTING + name: folder}):
+        rows.write.parquet(table_path(folder, name))
+        yield
+
+
 def read_feeds(spark: SparkSession, folder: str, sensors: Iterable[str] = SENSOR_TABLES) -> dict[str, DataFrame]:
     """The raw observations of each sensor."""
     return {sensor: read_input(spark, folder, SENSOR_TABLES[sensor]) for sensor in sensors}

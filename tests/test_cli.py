@@ -25,6 +25,18 @@ def test_options_reach_the_job_and_its_result_is_stored(spark, tmp_path, capsys)
     assert "july_ndvi" in capsys.readouterr().out
 
 
+def test_coordinates_stand_in_for_the_site_file_during_one_command(spark, tmp_path):
+    pixels = [optical("2020-07-01", 0.2), optical("2020-07-01", 0.7, lon=-93.5, lat=42.0)]
+    folder = write_inputs(tmp_path / "in", sites=[site(7)], optical_pixels=pixels)
+
+    def greenness(*options: str) -> list[tuple]:
+        assert cli.main(["optical_scene_means", "--input", folder, "--output", str(tmp_path), *options]) == 0
+        return rows_of(Store(spark, tmp_path).read("optical_scene_means"), "site_id", "ndvi")
+
+    assert greenness("--site", "-93.5", "42", "--site", "10", "50") == [(1, 0.7), (2, 0.2)]
+    assert greenness() == [(7, 0.2)]
+
+
 def test_a_bad_input_gives_a_message_and_a_failing_status(tmp_path, capsys):
     assert cli.main(["yield_report", "--input", str(tmp_path)]) == 1
     assert "yield_report: Cannot read the table 'annual_archive'" in capsys.readouterr().err
