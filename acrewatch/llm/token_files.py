@@ -5,9 +5,10 @@ Every id is replaced by its rank in the corpus's token frequencies, and ranks ar
 
 - ``manifest``: a Parquet table of the valid files, with the position of each in the token stream.
 - ``ranking``: a Parquet table of ``rank``, ``token_id`` and ``occurrences``.
-- ``tokens/*.svb``: sequences of frames. All numbers are little-endian. A frame is a header (``SVB1``, then
-  as 64-bit numbers its documents, tokens and data bytes, then the CRC-32 of the rest), a 17-byte entry per
-  document (id, tokens, whether the id is null), the control bytes and the data bytes.
+- ``tokens/*.svb``: sequences of frames, whose names sort in the order of the stream. All numbers are
+  little-endian. A frame is a header (``SVB1``, then as 64-bit numbers its documents, tokens and data bytes,
+  then the CRC-32 of the rest), a 17-byte entry per document (id, tokens, whether the id is null), the
+  control bytes and the data bytes.
 
 Every task attempt writes files under names of its own, and Spark commits only the successful attempts to
 the manifest. So a lost executor can leave an unlisted file behind, but never a damaged data set.
@@ -20,12 +21,11 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ from acrewatch.llm.chunk_tokenizer import ChunkTokenizer
 from acrewatch.llm.frames import bounded, document_key, map_batches, serial_numbers, stored, text_or_empty
 from acrewatch.session import task_count
 from acrewatch.sources.inputs import small_table
-from acrewatch.sources.workspace import SharedPath, scratch_folder
+from acrewatch.sources.workspace import SharedPath, scratch_folder, task_file_system
 
 _MAGIC = b"SVB1"
 _HEADER = struct.Struct("<4sQQQI")
@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ids_by_rank, root = ranking["token_id"].to_numpy().astype("<u4"), SharedPath(spark, folder).uri()
 
     def read(batches):
-        files, path = FileSystem.from_uri(root)
+        files, path = task_file_system(root)
         for row in (row for batch in batches for row in batch.to_pylist()):
             start = row["start"]
             with files.open_input_stream(f"{path}/{row['file']}") as stream:
@@ -159,16 +159,17 @@ def _write_frames(frames: DataFrame, ids_by_rank: np.ndarray, root: str) -> Data
     rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
 
     def write(batches):
-        files, path = FileSystem.from_uri(root)
+        files, path = task_file_system(root)
         rows = enumerate(row for batch in batches for row in batch.to_pylist())
         for _, run in groupby(rows, lambda counted: counted[1]["frame"] - counted[0]):
-            name, numbers, totals = f"tokens/{uuid.uuid4().hex}.svb", [], np.zeros((3, 1), np.int64)
+            later = (row for _, row in run)
+            first = next(later)
+            name, totals = f"tokens/{first['frame']:016x}-{uuid.uuid4().hex}.svb", np.zeros((3, 1), np.int64)
             with files.open_output_stream(f"{path}/{name}") as stream:
-                for _, row in run:
+                for row in chain([first], later):
                     entries = np.frombuffer(row["entries"], _ENTRY)
                     ranks = rank_of.take(decompressed(row["ids"], entries["n_tokens"].sum()))
                     totals[:, 0] += len(entries), len(ranks), stream.write(_frame_bytes(entries, ranks))
-                    numbers.append(row["frame"])
-            yield numbers[:1], [name], *totals
+            yield [name], *totals
 
-    return map_batches(frames.select("frame", "entries", "ids"), write, f"first_frame long, {_FILES}")
+    return map_batches(frames.select("frame", "entries", "ids"), write, _FILES)

@@ -45,6 +45,7 @@ def test_frequent_ids_get_low_ranks_and_only_listed_and_intact_files_count(spark
     ranking = sorted(tuples(spark.read.parquet(f"{folder}/ranking")))
     assert [row[1:] for row in ranking] == sorted(counts.items(), key=lambda item: (-item[1], item[0]))
     assert sum(file.n_bytes for file in manifest) < 1.7 * counts.total()
+    assert len(manifest) > 1 and sorted(manifest, key=lambda file: file.start) == sorted(manifest)
 
     # What a lost executor might leave behind: half a file that the manifest does not list.
     content = (folder / manifest[0].file).read_bytes()
