@@ -148,3 +148,18 @@ def map_groups(
             yield from work(batch)
 
     return map_batches(df.repartition(key).sortWithinPartitions(key), over_batches, fields)
+
+
+def map_cogroups(
+    left: DataFrame,
+    left_key: str,
+    right: DataFrame,
+    right_key: str,
+    work: Callable[[pa.Table, pa.Table], Sequence],
+    fields: str,
+) -> DataFrame:
+    """Call ``work`` on both sides' rows of each key, for columns as in :func:`map_batches`. Callers bound groups."""
+    _prepare_workers(left.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+    paired = left.groupBy(left_key).cogroup(right.groupBy(right_key))
+    return paired.applyInArrow(lambda ours, theirs: pa.table(_record_batch(work(ours, theirs), schema)), fields)

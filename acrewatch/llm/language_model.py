@@ -6,7 +6,8 @@ collected or broadcast. Instead:
 1. The corpus is tokenised once, into shards of a few megabytes.
 2. Each shard sends its different n-grams, with their counts in its training documents, to the tasks that
    own their keys. These add the counts up and answer with the totals. However frequent an n-gram is, a
-   shard mentions it once.
+   shard mentions it once. An owner hears from a bounded number of askers: where there are more, relays
+   each merge the questions of one cluster of them, ask the next tier, and hand its answers back.
 3. Each shard builds the part of the :mod:`~acrewatch.llm.backoff_automaton` that its texts can reach, and
    traverses it. The scores are those of the whole automaton.
 
@@ -16,16 +17,29 @@ N-grams are identified by 63-bit hashes.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acrewatch.llm.arrays import GOLDEN, Ragged, changes, compressed, decompressed, numbered, run_offsets, stretch_sums
+from acrewatch.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    changes,
+    compressed,
+    decompressed,
+    mix,
+    numbered,
+    run_offsets,
+    stretch_sums,
+)
 from acrewatch.llm.backoff_automaton import END, Automaton, Smoothing, list_grams
-from acrewatch.llm.frames import bounded, map_batches, map_groups, serial_numbers, stored, text_or_empty
+from acrewatch.llm.frames import bounded, map_batches, map_cogroups, map_groups, serial_numbers, stored, text_or_empty
 from acrewatch.llm.words import split_words
 from acrewatch.sources.workspace import scratch_folder
 
@@ -34,11 +48,37 @@ _SHARDS = (
     "shard long, doc_ids array<long>, training array<boolean>, token_keys binary, stream binary, "
     "n_tokens long, train_tokens long"
 )
+_QUESTIONS = "owner long, asker long, keys binary, counts binary"
+_ANSWERS = "asker long, owner long, totals binary, known_tokens long"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
+class _Tier(NamedTuple):
+    """Askers are divided into ``clusters`` of about ``fan_in``. Each has an owner for each of the key ``ranges``."""
+
+    clusters: int
+    ranges: int
+    fan_in: int
+    count_type: str
+
+    def range_of(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> 32) * np.uint64(self.ranges) >> 32).view(np.int64)
+
+    def questions(self, asker: int, cluster: int, keys: np.ndarray, counts: np.ndarray) -> tuple:
+        """One asker's ascending keys and their counts, as one row for each owner."""
+        owners = cluster * self.ranges + self.range_of(keys)
+        offsets = run_offsets(changes(owners))
+        blocks = (Ragged(values, offsets).to_binary() for values in (keys, counts.astype(self.count_type)))
+        return owners[offsets[:-1]], np.full(len(offsets) - 1, asker), *blocks
+
+
 def score_documents(
-    docs: DataFrame, training: Column, smoothing: Smoothing = Smoothing(), shard_bytes: int = 4 << 20, waves: int = 2
+    docs: DataFrame,
+    training: Column,
+    smoothing: Smoothing = Smoothing(),
+    shard_bytes: int = 4 << 20,
+    waves: int = 2,
+    fan_in: int = 1 << 14,
 ) -> DataFrame:
     """Learn from the rows where ``training`` is true, and score every whole text.
 
@@ -49,22 +89,24 @@ def score_documents(
     A null or empty text is the end token alone. A row whose ``training`` is null is held out. Repeated rows
     all count and all get a result, and null ids pass through. With nothing to learn from, every token is
     unknown and has probability 1. Other columns are ignored, and an empty table gives no rows.
-    N-grams are exchanged in ``waves``; more of them need less disk at a time, and change no result.
+    N-grams are exchanged in ``waves``; more of them need less disk at a time. An owner hears from about
+    ``fan_in`` askers at most. Neither changes the result.
     """
+    if waves < 1 or fan_in < 2:
+        raise ValueError("There must be at least one wave, and a fan-in of at least 2")
     with scratch_folder(docs.sparkSession) as scratch:
         shards = stored(_tokenised_shards(docs, training, shard_bytes), scratch)
-        tokens, train_tokens = (total or 0 for total in shards.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
-        owners = max(waves, math.ceil(tokens * smoothing.order / _GRAMS_PER_OWNER))
-        questions = (_questions(shards, smoothing.order, owners, wave, waves) for wave in range(waves))
-        answers = reduce(DataFrame.union, (stored(_answers(asked), scratch) for asked in questions))
+        sizes = shards.agg(F.count("*"), F.sum("n_tokens"), F.sum("train_tokens")).first()
+        shard_count, tokens, train_tokens = (total or 0 for total in sizes)
+        tiers = _tiers(shard_count, tokens * smoothing.order, waves, fan_in)
+        questions = (_questions(shards, smoothing.order, tiers[0], wave, waves) for wave in range(waves))
+        answers = reduce(DataFrame.union, (_answers(asked, tiers, scratch) for asked in questions))
         vocabulary = answers.agg(F.sum("known_tokens")).first()[0] or 0
 
-        def score(row: pa.Table, totals: pa.Table) -> pa.Table:
-            counts = Ragged.from_binary(totals.sort_by("owner")["totals"], "<i8").values
-            return _Shard(row, 0, smoothing.order).scores(counts, smoothing, train_tokens, vocabulary)
+        def score(row: pa.Table, replies: pa.Table) -> tuple:
+            return _Shard(row, 0, smoothing.order).scores(_totals(replies), smoothing, train_tokens, vocabulary)
 
-        totals = answers.select(F.col("shard").alias("asker"), "owner", "totals")
-        scores = shards.groupBy("shard").cogroup(totals.groupBy("asker")).applyInArrow(score, _SCORES)
+        scores = map_cogroups(shards, "shard", answers, "asker", score, _SCORES)
         return stored(scores.withColumn("train_tokens", F.lit(train_tokens).cast("long")))
 
 
@@ -99,53 +141,84 @@ class _Shard:
         counts = (np.bincount(level.ending_at[trained] + 1, minlength=len(level.keys) + 1) for level in self.levels)
         return np.concatenate([count[1:] for count in counts]).astype("<u4")
 
-    def scores(self, totals: np.ndarray, smoothing: Smoothing, train_tokens: int, vocabulary: int) -> pa.Table:
+    def scores(self, totals: np.ndarray, smoothing: Smoothing, train_tokens: int, vocabulary: int) -> tuple:
         """Score the documents, given the corpus's counts of this shard's n-grams in the order of their keys."""
         counts = np.empty(len(self.keys), np.int64)
         counts[np.argsort(self.keys)] = totals
         counts = np.split(counts, np.cumsum([len(level.keys) for level in self.levels])[:-1])
         alone = smoothing.token_probabilities(counts[0], train_tokens, vocabulary)
         weights = Automaton.build(self.levels, counts, alone, smoothing.prior).traverse(self.stream)
-        columns = {
-            "doc_id": self.doc_ids,
-            "held_out": ~self.training,
-            "n_tokens": np.diff(self.offsets),
-            "n_known": stretch_sums((counts[0] > 0)[self.stream], self.offsets),
-            "base_score": np.add.reduceat(np.log10(alone)[self.stream], self.offsets[:-1]),
-            "score": np.add.reduceat(weights, self.offsets[:-1]),
-        }
-        return pa.table(columns)
+        known = stretch_sums((counts[0] > 0)[self.stream], self.offsets)
+        sums = (np.add.reduceat(logs, self.offsets[:-1]) for logs in (np.log10(alone)[self.stream], weights))
+        return self.doc_ids, ~self.training, np.diff(self.offsets), known, *sums
 
 
-def _questions(shards: DataFrame, order: int, owners: int, wave: int, waves: int) -> DataFrame:
-    """For each shard and each owner of this wave: the keys in the owner's range, ascending, and their counts."""
+def _tiers(askers: int, grams: int, waves: int, fan_in: int) -> list[_Tier]:
+    """From the tier that the shards ask up to one with a single cluster, whose owners know the totals."""
+    tiers = []
+    while not tiers or askers > 1:
+        askers = max(1, math.ceil(askers / fan_in))
+        ranges = max(waves, math.ceil(grams / askers / _GRAMS_PER_OWNER))
+        tiers.append(_Tier(askers, ranges, fan_in, "<i8" if tiers else "<u4"))
+    return tiers
 
-    def owner_of(keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * np.uint64(owners) >> 32).view(np.int64)
+
+def _questions(shards: DataFrame, order: int, tier: _Tier, wave: int, waves: int) -> DataFrame:
+    """For each shard and each of its owners in this wave: the keys in the owner's range, and their counts."""
 
     def ask(batches):
-        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-            shard = _Shard(batch, row, order)
-            due = np.flatnonzero(owner_of(shard.keys) % waves == wave)
-            due = due[np.argsort(shard.keys[due])]
-            owner = owner_of(shard.keys[due])
-            offsets = run_offsets(changes(owner))
-            keys, counts = (Ragged(values[due], offsets) for values in (shard.keys, shard.training_counts()))
-            yield owner[offsets[:-1]], pa.repeat(batch["shard"][row], len(keys)), keys.to_binary(), counts.to_binary()
-
-    return map_batches(shards, ask, "owner long, shard long, keys binary, counts binary")
-
-
-def _answers(questions: DataFrame) -> DataFrame:
-    """The ``totals`` for the keys of each question. ``known_tokens`` adds up to the size of the vocabulary."""
-
-    def answer(batch: pa.RecordBatch):
-        asked = Ragged.from_binary(batch["keys"], "<u8")
-        numbers, keys = numbered(asked.values)
-        totals = np.bincount(numbers, Ragged.from_binary(batch["counts"], "<u4").values).astype("<i8")
-        known_tokens = np.zeros(len(batch), np.int64)
-        known_tokens[0] = np.count_nonzero(totals[keys & 1 == 1])
-        yield batch["shard"], batch["owner"], Ragged(totals[numbers], asked.offsets).to_binary(), known_tokens
-
-    fields = "shard long, owner long, totals binary, known_tokens long"
-    return map_groups(questions, "owner", "keys", answer, fields, _GRAMS_PER_OWNER)
+        for batch in batches:
+            numbers = batch["shard"].to_numpy()
+            for row, cluster in enumerate((mix(numbers.view(np.uint64)) % tier.clusters).tolist()):
+                shard = _Shard(batch, row, order)
+                due = np.flatnonzero(tier.range_of(shard.keys) % waves == wave)
+                due = due[np.argsort(shard.keys[due])]
+                yield tier.questions(numbers[row], cluster, shard.keys[due], shard.training_counts()[due])
+
+    return map_batches(shards, ask, _QUESTIONS)
+
+
+def _answers(questions: DataFrame, tiers: Sequence[_Tier], within: str) -> DataFrame:
+    """Store the ``totals`` for the keys of each question. ``known_tokens`` adds up to the size of the vocabulary."""
+    tier, *higher = tiers
+
+    def sums(asked: pa.RecordBatch, numbers: np.ndarray) -> np.ndarray:
+        return np.bincount(numbers, Ragged.from_binary(asked["counts"], tier.count_type).values).astype("<i8")
+
+    def answer(asked: pa.RecordBatch):
+        numbers, keys = numbered(_keys(asked).values)
+        totals = sums(asked, numbers)
+        yield _replies(asked, totals[numbers], np.count_nonzero(totals[keys & 1 == 1]))
+
+    def pass_on(batch: pa.RecordBatch):
+        for start, end in pairwise(run_offsets(changes(batch["owner"].to_numpy()))):
+            asked, relay = batch[start:end], batch["owner"][start].as_py()
+            keys, numbers = np.unique(_keys(asked).values, return_inverse=True)
+            yield higher[0].questions(relay, relay // tier.ranges // tier.fan_in, keys, sums(asked, numbers))
+
+    def hand_back(asked: pa.Table, replies: pa.Table) -> tuple:
+        _, numbers = np.unique(_keys(asked).values, return_inverse=True)
+        return _replies(asked, _totals(replies)[numbers], replies["known_tokens"].to_numpy().sum())
+
+    if not higher:
+        return stored(map_groups(questions, "owner", "keys", answer, _ANSWERS, _GRAMS_PER_OWNER), within)
+    with scratch_folder(questions.sparkSession) as scratch:
+        questions = stored(questions, scratch)
+        merged = map_groups(questions, "owner", "keys", pass_on, _QUESTIONS, _GRAMS_PER_OWNER)
+        answers = _answers(merged, higher, scratch)
+        return stored(map_cogroups(questions, "owner", answers, "asker", hand_back, _ANSWERS), within)
+
+
+def _keys(asked: pa.Table | pa.RecordBatch) -> Ragged:
+    return Ragged.from_binary(asked["keys"], "<u8")
+
+
+def _replies(asked: pa.Table | pa.RecordBatch, totals: np.ndarray, known_tokens: int) -> tuple:
+    """One row for each question. The first carries the count of known tokens."""
+    blocks = Ragged(totals, _keys(asked).offsets).to_binary()
+    return asked["asker"].to_numpy(), asked["owner"].to_numpy(), blocks, np.pad([known_tokens], (0, len(asked) - 1))
+
+
+def _totals(replies: pa.Table) -> np.ndarray:
+    """The totals that one asker was sent, in the order of its keys."""
+    return Ragged.from_binary(replies.sort_by("owner")["totals"], "<i8").values

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from acrewatch.llm import reports
 from acrewatch.llm.backoff_automaton import Smoothing
-from acrewatch.llm.language_model import score_documents
+from acrewatch.llm.language_model import _tiers, score_documents
 from tests.llm.corpus import documents, read_rows, tuples, words_of
 
 START, END = "\tstart", "\tend"
@@ -71,6 +71,15 @@ def test_other_orders_over_many_shards_equal_a_formula_that_sums_to_one(spark, o
         assert sum(model.probability(history, token) for token in [*model.vocabulary, "unknown"]) == pytest.approx(1)
 
 
+def test_three_tiers_of_owners_give_the_totals_of_the_whole_corpus(spark):
+    draw, smoothing = random.Random(0), Smoothing(3)
+    rows = [(i, " ".join(draw.choices("abcdef"[: 2 + i % 5], k=40)) + f" only{i % 9}") for i in range(20)]
+    rows.append((20, None))
+    assert [tier.clusters for tier in _tiers(len(rows), 1000, 2, 3)] == [7, 3, 1]
+    scores = score_documents(documents(spark, rows), F.col("doc_id") % 4 != 0, smoothing, shard_bytes=1, fan_in=3)
+    assert_as_plain_model(scores, rows, lambda doc_id: doc_id % 4 == 0, smoothing)
+
+
 def test_context_helps_on_held_out_documents(spark, small):
     held_out = reports.language_model_report(spark, small).where("held_out")
     score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
