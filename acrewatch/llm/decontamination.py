@@ -23,6 +23,7 @@ from acrewatch.llm.arrays import Ragged, changes, distinct, offsets_of, owners_o
 from acrewatch.llm.frames import spare_name, stored, text_or_empty, with_computed
 from acrewatch.llm.suffix_array import first_not_below, suffix_array
 from acrewatch.llm.words import ASCII_NON_ALPHANUMERIC, split_words
+from acrewatch.sources.workspace import SharedPath, step_folder
 
 _MATCHES = "array<struct<start: long, n_words: long, item_id: string, item_start: long>>"
 
@@ -75,14 +76,17 @@ def mark_contamination(
     )
     fields = f"{n_words} long, {new_matches} {_MATCHES}, {new_ids} array<string>"
     marked = docs.withColumns({matches: F.array().cast(_MATCHES), item_ids: F.array().cast("array<string>")})
+    spark, held = docs.sparkSession, None
     for number, block in enumerate(_blocks(benchmark, window, block_bytes)):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+        if number:
+            # A pass is as large as the corpus, so only the latest stays.
+            obsolete, held = held, step_folder(spark)
+            marked = stored(marked, held)
+            if obsolete:
+                SharedPath(spark, obsolete).remove()
+        shared = spark.sparkContext.broadcast(block)
         marked = with_computed(
-            stored(marked) if number else marked,
-            text_or_empty(),
-            lambda texts, shared=shared: _search_shard(texts, shared.value),
-            fields,
-            shard_bytes,
+            marked, text_or_empty(), lambda texts, own=shared: _search_shard(texts, own.value), fields, shard_bytes
         )
         found = {matches: F.concat(matches, new_matches), item_ids: F.array_union(item_ids, new_ids)}
         marked = marked.withColumns(found).drop(new_matches, new_ids)
@@ -132,9 +136,16 @@ def _search_shard(texts: pa.Array, block: _Block) -> tuple:
 
 
 def _search(words: np.ndarray, order: np.ndarray, items: np.ndarray, suffix: np.ndarray, needed: np.ndarray) -> _Hits:
-    """Narrow every suffix's range of rows word by word. A range that is long enough is noted before it shrinks."""
-    low, high = np.zeros(len(suffix), np.int64), np.full(len(suffix), len(order))
-    noted, depth = [np.empty((4, 0), np.int64)], 0
+    """Narrow every suffix's range of rows word by word. A range that is long enough is noted before it shrinks.
+
+    The search ends at once if the shard lacks one of the needed words. As in Manber and Myers (1993), the
+    range of the first word is read from a table.
+    """
+    lacking, first_rows = offsets_of(items == 0), offsets_of(np.bincount(words))
+    possible = lacking[suffix + needed] == lacking[suffix]
+    suffix, needed = suffix[possible], needed[possible]
+    low, high = first_rows[items[suffix]], first_rows[items[suffix] + 1]
+    noted, depth = [np.empty((4, 0), np.int64)], 1
     while len(suffix):
         wanted = items[suffix + depth]
         limit = np.where(wanted > 0, high, low)
