@@ -51,6 +51,8 @@ _GNU = (
 )
 _GNU_VERSION = r"(?: [a-z]?gpl)?(?: as published by the free software foundation)?(?: either)?(?: version | ?v ?| )"
 _OR_LATER = r"(?: 0)?(?: of the license)? or (?:at your option )?(?:any )?later"
+# What follows the name and version in the title of a licence's own text.
+_TITLE_DATE = r"(?: 0)? (?:[0-9]{1,2} )?[a-z]+ [0-9]{4}\b"
 
 # The Creative Commons licences, the longest names first: identifier, category, and conditions as written.
 _NC, _ND, _SA = "(?:nc|non ?commercial)", "(?:nd|no ?deriv[a-z]*)", "(?:sa|share ?alike)"
@@ -73,21 +75,26 @@ def _named_licences() -> list[tuple[str, str, str]]:
         for version, number in versions.items():
             grant = f"{_UNDER}{name}{_GNU_VERSION}{number}"
             named.append((f"{family}-{version}-or-later", "copyleft", grant + _OR_LATER))
-            named.append((f"{family}-{version}-only", "copyleft", grant + r"\b"))
+            title = f"^{name} version {number}{_TITLE_DATE}"
+            named.append((f"{family}-{version}-only", "copyleft", rf"{grant}\b|{title}"))
         named.append((family, "copyleft", rf"{_UNDER}{name}\b"))
     for family, category, conditions in _COMMONS:
         for version, number in _COMMONS_VERSIONS.items():
             named.append((f"{family}-{version}", category, rf"{_COMMONS_NAME}{conditions}(?: license)? {number}\b"))
         named.append((family, category, rf"{_COMMONS_NAME}{conditions}\b"))
+    apache = "apache (?:software )?(?:license )?(?:version |v ?)?2"
+    mozilla = f"(?:{_UNDER}|^)(?:mozilla public license|mpl) (?:version |v ?)?"
     return [
         *named,
-        ("Apache-2.0", "permissive", _UNDER + r"apache (?:software )?(?:license )?(?:version |v ?)?2\b"),
-        ("MPL-2.0", "copyleft", _UNDER + r"(?:mozilla public license|mpl) (?:version |v ?)?2\b"),
+        ("Apache-2.0", "permissive", rf"{_UNDER}{apache}\b|^{apache}{_TITLE_DATE}"),
+        ("MPL-2.0", "copyleft", mozilla + r"2\b"),
+        ("MPL-1.1", "copyleft", mozilla + r"1 1\b"),
         ("EPL-2.0", "copyleft", _UNDER + r"(?:eclipse public license|epl) (?:version |v ?)?2\b"),
         ("BSL-1.0", "permissive", _UNDER + r"(?:boost software license|bsl 1 0)\b"),
         ("BSD-3-Clause", "permissive", _UNDER + r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)\b"),
         ("BSD-2-Clause", "permissive", _UNDER + r"(?:bsd 2 clause|2 clause bsd|simplified bsd)\b"),
-        ("MIT", "permissive", _UNDER + r"mit(?: license\b|$)|^(?:the )?mit license(?: mit)?$"),
+        ("BSD", "permissive", _UNDER + r"bsd(?: style)? license\b"),
+        ("MIT", "permissive", _UNDER + r"mit(?: style)?(?: license\b|$)|^(?:the )?mit license(?: mit)?$"),
         ("ISC", "permissive", _UNDER + r"isc(?: license\b|$)"),
         ("CC0-1.0", "public_domain", r"\bcc0\b|\bcreative commons zero\b"),
         ("Unlicense", "public_domain", _UNDER + r"unlicense\b|free and unencumbered software released into"),
@@ -99,7 +106,6 @@ _NAMED = _named_licences()
 
 # A sentence takes the identifier of the first pattern found in it. The wordings are those of the licences.
 SENTENCES = {
-    "apache_compliance": "you may not use this file except in compliance with the license",
     "denial": r"\b(?:not|never|no longer|isn t) (?:be |been )?(?:licensed|released|distributed|available|placed) ",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}shall be included",
@@ -109,7 +115,9 @@ SENTENCES = {
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
+    "psf_agreement": "this license agreement is between the python software foundation",
     **{f"names_{licence}": pattern for licence, _, pattern in _NAMED},
+    "apache_compliance": "you may not use this file except in compliance with the license",
     "apache_copy": "you may obtain a copy of the license at",
     "apache_permissions": "see the license for the specific language governing permissions",
     "gnu_no_warranty": "distributed in the hope that it will be useful but without any warranty",
@@ -134,5 +142,6 @@ RULES = (
     Rule("MIT-0", "permissive", f"{_HOLDER} mit_grant as_is"),
     Rule("ISC", "permissive", f"{_HOLDER} isc_grant"),
     *(Rule(licence, category, f"{_HOLDER} names_{licence}") for licence, category, _ in _NAMED),
+    Rule("PSF-2.0", "permissive", "psf_agreement"),
     Rule("All-Rights-Reserved", "reserved", "rights_reserved"),
 )

@@ -26,7 +26,10 @@ _LINE_LEAD = r"(?m)^[ \t/*#;%!<>-]*+(?:\(?[0-9a-z][.)][ \t])?"
 # A sentence ends at a stop that closes no common abbreviation, at a blank line, before a list of conditions,
 # and around a machine-readable tag.
 _SENTENCE_END = r"[.!?](?<!\b(?:v|inc|ltd|corp)\.)\s|\n\r?\n|:(?<=\bmet:)"
-_TAG_LINE = r"spdx-license-identifier:[^\n]*"
+_TAG = "spdx-license-identifier:"
+_TAG_LINE = rf"{_TAG}[^\n]*"
+# One licence of a tag's expression that another follows, as in "(MIT OR Apache-2.0) AND ISC".
+_TAG_TERM = rf"((?:{_TAG}|\G(?!\A))[ \t(]*+\S++(?: with \S++)?(?: \))?) (?:or|and) (?!later)"
 
 
 def scan_licences(
@@ -38,7 +41,7 @@ def scan_licences(
     """Add, or replace, what each whole text says about its licence.
 
     - ``licences``: the identifiers that rules found, sorted.
-    - ``category``: the most restrictive of their categories; null if there are none.
+    - ``category``: the most restrictive of their categories, even if the text offers a choice; null if none.
     - ``evidence``: every sentence about licensing, with its ``number`` from 0 and its ``identifier``.
     - ``n_unknown``: how many of those are not known, and may deserve a reader.
 
@@ -77,14 +80,16 @@ def _mentions(text: Column, keywords: Sequence[str]) -> Column:
 
 
 def _sentences(text: Column) -> Column:
-    """A lower-case text's sentences, each on one line."""
-    bare = F.regexp_replace(F.regexp_replace(text, _LINE_LEAD, ""), _TAG_LINE, "\n\n$0\n\n")
+    """A lower-case text's sentences, each on one line. A tag is one sentence for each licence that it names."""
+    tagged = F.regexp_replace(F.regexp_replace(text, _TAG_TERM, f"$1\n{_TAG} "), _TAG_LINE, "\n\n$0\n\n")
+    bare = F.regexp_replace(F.when(text.contains(_TAG), tagged).otherwise(text), _LINE_LEAD, "")
     unwrapped = F.transform(F.split(bare, _SENTENCE_END), lambda part: F.trim(F.regexp_replace(part, r"\s+", " ")))
     return F.array_remove(unwrapped, "")
 
 
 def _normalised(sentence: Column) -> Column:
     spelled = F.replace(F.replace(sentence, F.lit("licenc"), F.lit("licens")), F.lit("©"), F.lit(" copyright "))
+    spelled = F.regexp_replace(spelled, r"(?<=[0-9])\+", " or later ")
     return F.trim(F.regexp_replace(spelled, r"[^\p{L}\p{N}]+", " "))
 
 

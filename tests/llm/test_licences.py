@@ -22,8 +22,20 @@ GPL = (
     "# This program is free software; you can redistribute it and/or modify it under the terms of the GNU\n"
     "# General Public License as published by the Free Software Foundation; either version 2 of the License"
 )
+APACHE = """# Copyright 2019 Example Mills. All rights reserved.
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+"""
 
 NOTICES = {
+    APACHE: (["Apache-2.0"], "permissive"),
+    "    Apache License\n  Version 2.0, January 2004\n\nTERMS AND CONDITIONS": (["Apache-2.0"], "permissive"),
+    "  GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n": (["LGPL-3.0-only"], "copyleft"),
+    "// All rights reserved.\n// Use of this code is governed by a BSD-style\n// license.": (["BSD"], "permissive"),
+    "/* SPDX-License-Identifier: GPL-2.0+ */": (["GPL-2.0-or-later"], "copyleft"),
+    "# SPDX-License-Identifier: MIT OR Apache-2.0\nif isc or gpl: pass": (["Apache-2.0", "MIT"], "permissive"),
+    "SPDX-License-Identifier: (GPL-2.0 WITH a-note OR MIT) AND ISC": (["GPL-2.0-only", "ISC", "MIT"], "copyleft"),
     BSD: (["BSD-2-Clause"], "permissive"),
     BSD + ENDORSEMENT: (["BSD-3-Clause"], "permissive"),
     BSD + ADVERTISING + ENDORSEMENT: (["BSD-4-Clause"], "permissive"),
