@@ -1,7 +1,7 @@
 """Quality rules for documents, and verdicts on the hosts that they come from.
 
-A host that mostly serves junk is not trusted with its other documents either. Its failure rate is first
-shrunk towards the corpus's, by a beta prior fitted to all hosts, so that a few bad pages count for little.
+A host that mostly serves junk is not trusted with its other documents either. Its failure rate under each rule
+is first shrunk towards the corpus's, by a beta prior fitted to all hosts, so that a few bad pages count for little.
 Everything here is a native Spark expression, and no text is shuffled.
 """
 
@@ -24,18 +24,25 @@ _SYMBOLS = "#*$%&|<>"
 _REPEAT_WORDS = 3
 _PLACE_MASK = (1 << 31) - 1
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_WARNINGS = ("symbols", "duplicate_lines", "word_length")
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """A document fails with under ``min_words`` words, or over ``max_repeat_percent`` of them in repeats.
 
-    A host fails if its shrunk failure rate is above both ``max_host_rate`` and the corpus's own rate.
+    Three softer rules give a warning, which counts only against the host: more symbols than
+    ``max_symbol_percent`` of the words, over ``max_duplicate_line_percent`` of lines repeated, and a mean word
+    length outside ``word_length``. A host fails if its shrunk rate of failures, or of one kind of warning,
+    is above both ``max_host_rate`` and the corpus's own rate.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_host_rate: float = 0.5
+    max_symbol_percent: int = 10
+    max_duplicate_line_percent: int = 30
+    word_length: tuple[int, int] = (3, 10)
 
 
 class BetaPrior(NamedTuple):
@@ -62,29 +69,40 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     - ``n_symbols``: characters typical of markup and code.
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words inside any run of three that the text has more than once.
+    - ``warnings``: which of ``symbols``, ``duplicate_lines`` and ``word_length`` apply; none without words.
     """
     text, measures = text_or_empty(), spare_name(docs, "measures")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
 
-    def measure(words: Column) -> Column:
+    def measure(words: Column, lines: Column) -> Column:
         values = (
             F.size(words),
             F.length(F.array_join(words, "")),
             F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")),
-            let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+            F.size(lines) - F.size(F.array_distinct(lines)),
             _repeated_words(words),
+            F.size(lines),
         )
-        return F.struct(*(value.cast("long").alias(name) for name, value in zip(_MEASURES, values)))
+        return F.struct(*(value.cast("long").alias(name) for name, value in zip((*_MEASURES, "n_lines"), values)))
 
     # Exploding an array of one pins the measures to a column, where later expressions share them.
     words = F.array_remove(F.split(text, f"{_SPACE}+"), "")
-    measured = docs.withColumn(measures, F.explode_outer(F.transform(F.array(words), measure)))
-    n_words, repeats = F.col(measures).n_words, F.col(measures).n_repeat_words
-    failed = (n_words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * n_words)
-    columns = {name: F.col(measures)[name] for name in _MEASURES} | {"base_failed": failed}
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
+    measured = docs.withColumn(measures, F.explode_outer(F.zip_with(F.array(words), F.array(lines), measure)))
+    own = F.col(measures)
+    failed = (own.n_words < rules.min_words) | (100 * own.n_repeat_words > rules.max_repeat_percent * own.n_words)
+    columns = {name: own[name] for name in _MEASURES} | {"base_failed": failed, "warnings": _warnings(own, rules)}
     return measured.withColumns(columns).drop(measures)
 
 
+def _warnings(own: Column, rules: QualityRules) -> Column:
+    broken = (
+        100 * own.n_symbols > rules.max_symbol_percent * own.n_words,
+        100 * own.n_dup_lines > rules.max_duplicate_line_percent * own.n_lines,
+        ~own.word_chars.between(*(length * own.n_words for length in rules.word_length)),
+    )
+    return F.array_compact(F.array(*map(F.when, broken, _WARNINGS)))
+
+
 def _repeated_words(words: Column) -> Column:
     """Count by sorting, which takes about the same time per word in any length of text.
 
@@ -119,13 +137,13 @@ def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(items), neighbours)
 
 
-def fit_prior(hosts: DataFrame) -> BetaPrior:
-    """Fit the prior to each host's ``documents`` and ``failures`` by Kleinman's (1973) method of moments.
+def fit_prior(hosts: DataFrame, counted: str = "failures") -> BetaPrior:
+    """Fit the prior to each host's ``documents`` and the column ``counted``, by Kleinman's (1973) method of moments.
 
     It is never worth less than one document. If hosts differ no more than chance explains, or there are
     too few to tell, its dispersion is 0.
     """
-    n, failures = F.col("documents").cast("double"), F.col("failures").cast("double")
+    n, failures = F.col("documents").cast("double"), F.col(counted).cast("double")
     sums = F.count("*"), F.sum(n), F.sum(n * n), F.sum(failures), F.sum(failures * failures / n)
     count, total, squares, failed, weighted = hosts.agg(*sums).first()
     if not count:
@@ -139,33 +157,42 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
 
 
 def host_verdicts(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """From ``host`` and ``base_failed``, per host: ``documents``, ``failures``, ``host_rate``, ``host_failed``."""
-    totals = F.count("*").alias("documents"), F.count_if("base_failed").alias("failures")
+    """Judge each ``host`` of measured documents.
+
+    Returns its counts of ``documents``, ``failures`` and each warning; ``host_rate``, its shrunk rate of
+    failures; ``host_reasons``, the names of the counts that are too high, with commas; and ``host_failed``.
+    """
+    events = {"failures": F.col("base_failed")} | {name: F.array_contains("warnings", name) for name in _WARNINGS}
+    totals = F.count("*").alias("documents"), *(F.count_if(event).alias(name) for name, event in events.items())
     hosts = stored(measured.where(F.col("host").isNotNull()).groupBy("host").agg(*totals))
-    prior = fit_prior(hosts)
-    rate = prior.shrunk_rate(F.col("failures"), F.col("documents"))
-    return hosts.withColumns({"host_rate": rate, "host_failed": rate > max(rules.max_host_rate, prior.mean)})
+    priors = {name: fit_prior(hosts, name) for name in events}
+    rates = {name: prior.shrunk_rate(F.col(name), F.col("documents")) for name, prior in priors.items()}
+    too_high = (F.when(rates[name] > max(rules.max_host_rate, priors[name].mean), name) for name in events)
+    reasons = F.concat_ws(",", *too_high)
+    return hosts.withColumns({"host_rate": rates["failures"], "host_reasons": reasons, "host_failed": reasons != ""})
 
 
 def judge_documents(
     docs: DataFrame, host: Column, rules: QualityRules = QualityRules(), carry: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Per row: the ``carry`` columns, its measures, ``host``, ``host_rate``, ``host_failed`` and ``kept``.
+    """Per row: the ``carry`` columns, its measures, ``kept``, ``warnings``, ``host`` and that host's verdict.
 
     A document is kept unless it fails a rule or its host fails. One with a null host is judged alone.
     Repeated rows all count and all get a result. Other columns are ignored; an empty table gives no rows.
     """
     measured = measure_documents(docs.withColumn("host", host.cast("string")), rules)
-    columns = list(dict.fromkeys([*carry, *_MEASURES, "base_failed", "host"]))
+    columns = list(dict.fromkeys([*carry, *_MEASURES, "base_failed"]))
+    notes = [name for name in ("warnings", "host") if name not in columns]
     # Rows are salted over the shuffle's partitions. Only the salts that occur get a copy of a host's verdict.
     salt, verdict = spare_name(measured, "salt"), spare_name(measured, "verdict")
     draw = F.pmod(F.xxhash64(F.monotonically_increasing_id()), 4 * task_count(docs.sparkSession))
-    salted = stored(measured.select(*columns, draw.alias(salt)))
+    salted = stored(measured.select(*columns, *notes, draw.alias(salt)))
     hosts = host_verdicts(salted, rules)
 
-    verdicts = hosts.select("host", F.struct("host_rate", "host_failed").alias(verdict))
+    verdicts = hosts.select("host", F.struct("host_rate", "host_failed", "host_reasons").alias(verdict))
     copies = salted.select("host", salt).distinct().join(verdicts, "host")
-    rate, failed = F.col(verdict).host_rate, F.coalesce(F.col(verdict).host_failed, F.lit(False))
-    kept = ~F.col("base_failed") & ~failed
-    joined = salted.join(copies, ["host", salt], "left")
-    return joined.select(*columns, rate.alias("host_rate"), failed.alias("host_failed"), kept.alias("kept"))
+    found = F.col(verdict)
+    failed = F.coalesce(found.host_failed, F.lit(False))
+    about_host = {"host_rate": found.host_rate, "host_failed": failed, "host_reasons": found.host_reasons}
+    joined = salted.join(copies, ["host", salt], "left").withColumns(about_host)
+    return joined.select(*columns, (~F.col("base_failed") & ~failed).alias("kept"), *notes, *about_host)

@@ -87,9 +87,7 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept once its ``source`` is judged as its host."""
-    judged = judge_documents(read_table(spark, folder, "documents"), F.col("source"))
-    about_host = ["host", "host_rate", "host_failed"]
-    return judged.select(*(name for name in judged.columns if name not in about_host), *about_host)
+    return judge_documents(read_table(spark, folder, "documents"), F.col("source"))
 
 
 def licence_report(spark: SparkSession, folder: str) -> DataFrame:

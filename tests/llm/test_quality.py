@@ -50,6 +50,22 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_gets_the_benefit_of_the
     assert rates[None] is None and 0.1 < rates["fair0"] < rates["small"] < 0.5 < rates["spam"] < 0.9
 
 
+def test_a_warning_costs_nothing_alone_but_condemns_a_host_that_earns_it_mostly(spark):
+    warned = {
+        "symbols": prose(1, 60) + " <#|#>" * 2,
+        "duplicate_lines": prose(2, 60) + "\nhome" * 3,
+        "word_length": " ".join(f"unpronounceable{number}" for number in range(60)),
+    }
+    pages = {f"fair{number}": [prose(3, 60)] * 17 + list(warned.values()) for number in range(8)}
+    pages |= {name: [text] * 18 + [prose(3, 60)] * 2 for name, text in warned.items()}
+    rows = [(0, text, None, host) for host, texts in pages.items() for text in texts]
+    judged = judge_documents(documents(spark, rows), F.col("source"), carry=["text"])
+    found = tuples(judged, "host", "host_reasons", "kept", "text", "warnings")
+    expected = {(host, host, False) if host in warned else (host, "", True) for host in pages}
+    assert {row[:3] for row in found} == expected
+    assert all(warnings == [name for name in warned if warned[name] == text] for *_, text, warnings in found)
+
+
 def test_the_prior_recovers_the_distribution_that_the_hosts_were_drawn_from(spark):
     draw = np.random.default_rng(0)
     sizes = draw.integers(1, 200, 5000)
