@@ -22,7 +22,7 @@ from acrewatch.llm.repeated_passages import remove_repeated_passages
 from acrewatch.llm.reports import RANK_FILE, tokenizer_file
 from acrewatch.session import build_session
 from acrewatch.sources.inputs import read_table
-from acrewatch.sources.workspace import scratch_folder
+from acrewatch.sources.workspace import SharedPath, run_folder, scratch_folder
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,12 +73,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but keep every stage under ``work_dir``, and take over those that an earlier call finished.
+
+    Stages are filed under a stamp of the input files, so changed input starts afresh. Every attempt at a
+    stage has a folder of its own, and counts only once it is complete. Nothing in ``work_dir`` is removed.
+    """
+    docs, stamp = read_table(spark, sf_dir, "documents"), _input_stamp(spark, sf_dir)
+    for name, stage in STAGES:
+        attempts = f"{work_dir}/{stamp}/{name}"
+        folders = (f"{attempts}/{attempt}" for attempt in sorted(SharedPath(spark, attempts).children()))
+        finished = next((folder for folder in folders if SharedPath(spark, f"{folder}/_SUCCESS").exists()), None)
+        docs = spark.read.parquet(finished) if finished else stored(stage(spark, docs, sf_dir), attempts)
+    return docs
+
+
+def _input_stamp(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the vocabulary's path, and of the name, size and time of every input file that has rows."""
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    documents, benchmark = (read_table(spark, sf_dir, name).select(*facts) for name in ("documents", "benchmark"))
+    files = documents.union(benchmark).distinct()
+    return files.agg(F.hex(F.xxhash64(F.bit_xor(F.xxhash64("*")), F.lit(tokenizer_file(RANK_FILE))))).first()[0]
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
     parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="new folder for the encoded documents")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.input).write.parquet(arguments.output)
+    parser.add_argument("--work", help="folder that keeps finished stages, so that a stopped run can go on")
+    arguments, spark = parser.parse_args(), build_session()
+    with run_folder(spark):
+        encoded = resume(spark, arguments.input, arguments.work) if arguments.work else run(spark, arguments.input)
+        encoded.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -1,4 +1,6 @@
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from acrewatch.llm import reports
@@ -44,3 +46,26 @@ def test_every_stage_takes_odd_rows_and_keeps_columns_with_clashing_names(spark,
 
 def test_an_empty_table_passes_all_stages(spark, empty_corpus):
     assert tuples(corpus_pipeline.run(spark, empty_corpus)) == []
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    calls, faults = [], [F.raise_error("stopped").cast("string")]
+
+    def shout(spark, docs, folder):
+        calls.append("shout")
+        return docs.withColumn("text", F.upper("text"))
+
+    def mirror(spark, docs, folder):
+        calls.append("mirror")
+        return docs.withColumn("text", faults.pop() if faults else F.reverse("text"))
+
+    def resumed():
+        return tuples(corpus_pipeline.resume(spark, str(tmp_path), str(tmp_path / "work")), "text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shout", shout), ("mirror", mirror)])
+    write_folder(tmp_path, [(1, "ab")])
+    with pytest.raises(Exception, match="stopped"):
+        resumed()
+    assert resumed() == resumed() == [("BA",)] and calls == ["shout", "mirror", "mirror"]
+    write_folder(tmp_path, [(1, "abc")])
+    assert resumed() == [("CBA",)]
