@@ -26,13 +26,13 @@ def by_date(keys: Sequence[str]) -> WindowSpec:
 
 
 def known_around(column: str, keys: Sequence[str]) -> tuple[Column, Column]:
-    """A column's last value before this row and its first after it, skipping nulls.
+    """A column's last value up to this row and its first after it, skipping nulls.
 
-    Both take one pass in date order. ``first`` over a frame that runs to the end of the series would be
-    evaluated afresh for every row.
+    Both take one pass in date order, and the running ``last`` of all columns shares one frame. ``first`` over
+    a frame that runs to the end of the series would be evaluated afresh for every row.
     """
-    before, after = (F.expr(f"{step}(`{column}`) IGNORE NULLS").over(by_date(keys)) for step in ("lag", "lead"))
-    return before, after
+    so_far = by_date(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(column, ignorenulls=True).over(so_far), F.expr(f"lead(`{column}`) IGNORE NULLS").over(by_date(keys))
 
 
 def interpolate(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -97,7 +97,7 @@ def with_nearest(
     """
     marked = df.withColumn("_candidate", F.when(eligible, F.struct("date", *columns)))
     before, after = known_around("_candidate", keys)
-    sides = marked.withColumns({"_before": F.coalesce("_candidate", before), "_after": after})
+    sides = marked.withColumns({"_before": before, "_after": after})
     behind, ahead = F.datediff("date", "_before.date"), F.datediff("_after.date", "date")
     closest = F.least(behind, ahead, F.lit(max_days))
     nearest = F.when(behind == closest, F.col("_before")).when(ahead == closest, F.col("_after"))
