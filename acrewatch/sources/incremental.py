@@ -227,8 +227,9 @@ class KeyedTable:
         parts = self._parts(staged)
         _write_parts(self._read(staged, parts), self._path, "dynamic", self._part)
         # A dynamic overwrite skips parts that have no rows any more.
+        filled = {folder for folder, _ in SharedPath(spark, staged).matches(f"{self._part}=*/*")}
         for part in parts:
-            if not SharedPath(spark, f"{staged}/{self._part}={part}").children():
+            if f"{self._part}={part}" not in filled:
                 self._write_empty(part)
         self._marker(f"{step}.published").touch()
 

@@ -22,7 +22,7 @@ from acrewatch.session import session_settings
 from acrewatch.sources.footers import one_file_per_layout
 from acrewatch.sources.schemas import INPUT_SCHEMAS, SENSOR_TABLES
 from acrewatch.sources.text_files import TEXT_FORMS
-from acrewatch.sources.workspace import SharedPath, scratch_folder
+from acrewatch.sources.workspace import SharedPath, scratch_folder, without_globs
 
 MISMATCH = "does not match its declared schema"
 
@@ -100,7 +100,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise InputError(f"Cannot read the table '{name}' at {path}: it has no files")
     for file in map(unquote, one_file_per_layout(spark, files) if len(files) > 1 else files):
         with reading(name, file):
-            found = spark.read.parquet(re.sub(r"[][{}*?\\]", r"\\\g<0>", file)).schema
+            found = spark.read.parquet(without_globs(file)).schema
         check_schema(name, found, StructType([field for field in declared if f"/{field.name}=" not in file]), file)
     return table.select(*declared.names)
 

@@ -26,11 +26,17 @@ _RUN_FOLDER_SETTING = "spark.acrewatch.runFolder"
 _SHIPPING = threading.Lock()
 
 
+def without_globs(path: str) -> str:
+    """Escape the characters of a path that Hadoop would take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self) -> str:
@@ -46,7 +52,7 @@ class SharedPath:
 
     def matches(self, pattern: str) -> list[list[str]]:
         """The paths below this folder that match a glob, each as the list of its names."""
-        found = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        found = self._fs.globStatus(self._path_type(f"{without_globs(self._path.toString())}/{pattern}")) or []
         return [entry.getPath().toString().split("/")[-pattern.count("/") - 1 :] for entry in found]
 
     def make_folder(self) -> None:

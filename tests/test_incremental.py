@@ -5,6 +5,7 @@ from acrewatch.session import session_settings
 from acrewatch.sources.incremental import MONTHS_SETTING, KeyedTable, PartedLog, SceneLog, dated, hashed
 from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
+from acrewatch.sources.workspace import SharedPath
 from tests.support import instant, rows_of
 
 SCHEMA = "id int, year int, value string"
@@ -89,3 +90,8 @@ def test_only_the_months_and_batches_with_the_same_scene_are_opened(spark, tmp_p
     assert rows_of(earlier, "scene_id", "batch") == [("A", 0)]
     opened = {tuple(path.split("/")[-3:-1]) for path in earlier.inputFiles() if "/log.parquet/" in path}
     assert opened == {(f"period_of_1={2020 * 12}", f"batch={batch}") for batch in (0, 2)}
+
+
+def test_parts_are_found_under_a_folder_whose_name_looks_like_a_pattern(spark, tmp_path):
+    (tmp_path / "run[1]" / "part=3" / "batch=0").mkdir(parents=True)
+    assert SharedPath(spark, str(tmp_path / "run[1]")).matches("part=*/*") == [["part=3", "batch=0"]]
