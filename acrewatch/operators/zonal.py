@@ -63,6 +63,10 @@ class Zones:
             in_crowds = self._cells.join(crowded_keys(self._cells, CELL), list(CELL), "left_semi")
             self._crowded_extent = _literal_box(in_crowds.agg(*self._box.union()).first())
 
+    def freeze(self) -> None:
+        """Store the index, so that a job which uses it again and again need not group the site list each time."""
+        self._cells, self._members = materialize(self._cells), materialize(self._members)
+
     def match(self, pixels: DataFrame) -> DataFrame:
         """One row per pixel and zone that holds it, with ``zone_id``, ``zone_lon`` and ``zone_lat`` added.
 

@@ -58,6 +58,7 @@ class SiteStream(StreamJob):
         super().__init__(store)
         self.inputs = tuple(SENSOR_TABLES[sensor] for sensor in self.sensors)
         self._seen, self._measures = Observations(sites, {}, study), measures_of(self.sensors)
+        self._seen.zones.freeze()
         partitioning = dated(F.col("date")) if self.by_day else regional(*map(F.col, _PLACE))
         self._table = KeyedTable(store, self.name, self.schema, partitioning)
         sums = ", ".join(f"{name}_sum double, {name}_weight bigint" for name in self._measures)
