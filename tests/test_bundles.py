@@ -1,18 +1,24 @@
 """Series are worked out by bundle, so that no job shuffles a row for every site and day."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from acrewatch.jobs import JOBS
 from acrewatch.operators import zonal
 from acrewatch.plans.observations import Observations, align_days
 from acrewatch.settings import DEFAULT_STUDY
 from tests.support import assert_as_stated, optical, radar, rows_of, site, weather, write_inputs
-from tests.test_plan_shapes import shuffles_of
+from tests.test_plan_shapes import plan_of, shuffles_of
 
 SITES, DAYS = 20, 730
 
+SERIES_JOBS = [
+    "refresh_annual_summary",
+]
+
 
 @pytest.fixture(scope="module")
 def farm(tmp_path_factory) -> str:
@@ -49,3 +55,18 @@ def test_a_dense_square_is_cut_into_bundles_without_changing_a_value(spark, farm
     seen = Observations.read(spark, farm, DEFAULT_STUDY)
     assert seen.bundled().select(zonal.BUNDLE).distinct().count() == 7
     assert_as_stated(seen.to_sites(seen.series()), farm, "daily_series")
+
+
+@pytest.mark.parametrize("name", SERIES_JOBS)
+def test_no_step_shuffles_or_caches_a_row_per_site_and_scene(spark, tiny, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(plan_of(JOBS[name](spark, tiny)))
+    steps = re.sub(r"#\d+L?", "", "\n".join(plans))
+    assert "Exchange hashpartitioning(bundle_id" in steps
+    assert not re.search(r"Exchange hashpartitioning\([\w, ]*zone_id, (scene_id, )?date|InMemoryTableScan", steps)
