@@ -18,6 +18,7 @@ SITES, DAYS = 20, 730
 SERIES_JOBS = [
     "refresh_annual_summary",
     "daily_series",
+    "collection_run",
 ]
 
 
