@@ -19,6 +19,7 @@ SERIES_JOBS = [
     "refresh_annual_summary",
     "daily_series",
     "collection_run",
+    "dashboard_series",
 ]
 
 
