@@ -21,6 +21,7 @@ SERIES_JOBS = [
     "collection_run",
     "dashboard_series",
     "monthly_json_export",
+    "monthly_report",
 ]
 
 
