@@ -23,6 +23,7 @@ SERIES_JOBS = [
     "monthly_json_export",
     "monthly_report",
     "collected_yield_report",
+    "annual_summary",
 ]
 
 
