@@ -26,6 +26,7 @@ SERIES_JOBS = [
     "annual_summary",
     "forecast_site_yields",
     "month_yield_correlations",
+    "month_features",
 ]
 
 
