@@ -27,6 +27,7 @@ SERIES_JOBS = [
     "forecast_site_yields",
     "month_yield_correlations",
     "month_features",
+    "season_progress",
 ]
 
 
