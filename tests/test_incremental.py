@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from acrewatch.session import session_settings
+from acrewatch.sources import incremental
 from acrewatch.sources.incremental import MONTHS_SETTING, KeyedTable, PartedLog, SceneLog, dated, hashed
 from acrewatch.sources.inputs import small_table
 from acrewatch.sources.store import Store
@@ -39,6 +40,14 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, table):
     assert table.read(near=frame(spark, (0, 2019, None))).inputFiles() == untouched
 
 
+def test_staged_parts_are_published_without_another_shuffle(spark, table, monkeypatch):
+    rebalanced, write_parts = [], incremental._write_parts
+    monkeypatch.setattr(incremental, "_write_parts", lambda *args: rebalanced.append(args[1]) or write_parts(*args))
+    upsert(table, frame(spark, (1, 2019, "A"), (2, 2020, "B")))
+    assert rows_of(table.read()) == [(1, 2019, "A"), (2, 2020, "B"), (3, 2020, "c")]
+    assert [path.split("/")[-2] for path in rebalanced] == ["t.staging"]
+
+
 def test_known_parts_need_no_partition_columns_in_the_scope(spark, table):
     change = frame(spark, (2, 2020, "B"))
     parts = table.parts_of(change)
