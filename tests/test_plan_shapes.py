@@ -67,7 +67,7 @@ def test_a_zone_comes_together_once_and_only_after_its_days_are_summed_up(spark,
     plain = re.sub(r"#\d+L?", "", plan)
     shuffles = re.findall(r"Exchange hashpartitioning\(([\w, ]*(?:zone|bundle)_id[\w, ]*), \d+\)", plain)
     assert shuffles == ["bundle_id"]
-    assert re.search(r"Exchange hashpartitioning\(bundle_id.*\n.*MapInArrow add_up", plain)
+    assert re.search(r"Exchange hashpartitioning\(bundle_id.*\n(\W*Project .*\n)?\W*MapInArrow add_up", plain)
     assert (plan.count("Sort [bundle_id"), plan.count("Sort [zone_id")) == (1, 0)
     assert all(plan.count(f"{table}.parquet") == 1 for table in ("optical_pixels", "radar_pixels", "weather_cells"))
 
