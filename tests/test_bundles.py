@@ -83,3 +83,10 @@ def test_no_step_shuffles_or_caches_a_row_per_site_and_scene(spark, tiny, monkey
     steps = re.sub(r"#\d+L?", "", "\n".join(plans))
     assert "Exchange hashpartitioning(bundle_id" in steps
     assert not re.search(r"Exchange hashpartitioning\([\w, ]*zone_id, (scene_id, )?date|InMemoryTableScan", steps)
+
+
+def test_the_many_scenes_of_a_bundle_are_shuffled_as_one_row(spark, farm):
+    seen = Observations.read(spark, farm, DEFAULT_STUDY)
+    series = seen.to_sites(seen.series())
+    assert [rows for columns, rows in shuffles_of(series) if "scene_id" in columns] == [1 + 4]
+    assert_as_stated(series, farm, "daily_series")
