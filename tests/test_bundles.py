@@ -90,3 +90,20 @@ def test_the_many_scenes_of_a_bundle_are_shuffled_as_one_row(spark, farm):
     series = seen.to_sites(seen.series())
     assert [rows for columns, rows in shuffles_of(series) if "scene_id" in columns] == [1 + 4]
     assert_as_stated(series, farm, "daily_series")
+
+
+def test_season_progress_is_added_up_without_shuffling_the_days(spark, farm):
+    progress = JOBS["season_progress"](spark, farm)
+    assert largest_shuffle(progress) < DAYS
+    assert_as_stated(progress, farm, "season_progress")
+
+
+def test_recent_rain_counts_calendar_days_and_recovers_from_an_absurd_reading(spark, tmp_path):
+    def scenes(pixel) -> list[dict]:
+        return [pixel("2020-01-05"), pixel("2020-01-05", lon=20.0)]
+
+    # The first amount is made up to drown the others. Site 2 is seen in winter only.
+    days = [("2020-04-02", 25.0, 1e30), ("2020-04-03", 25.0, 1.0), ("2020-05-02", 35.0, 2.0), ("2021-05-01", 5.0, 4.0)]
+    tables = {"optical_pixels": scenes(optical), "radar_pixels": scenes(radar)}
+    data = write_inputs(tmp_path, sites=[site(1), site(2, 20.0)], weather_cells=[weather(*d) for d in days], **tables)
+    assert rows_of(JOBS["season_progress"](spark, data)) == [(1, "2020-05-02", 20, 2, 3), (1, "2021-05-01", 0, 4, 4)]
