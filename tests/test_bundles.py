@@ -107,3 +107,20 @@ def test_recent_rain_counts_calendar_days_and_recovers_from_an_absurd_reading(sp
     tables = {"optical_pixels": scenes(optical), "radar_pixels": scenes(radar)}
     data = write_inputs(tmp_path, sites=[site(1), site(2, 20.0)], weather_cells=[weather(*d) for d in days], **tables)
     assert rows_of(JOBS["season_progress"](spark, data)) == [(1, "2020-05-02", 20, 2, 3), (1, "2021-05-01", 0, 4, 4)]
+
+
+def test_a_pixel_that_many_zones_share_is_matched_in_one_row(spark, farm):
+    seen = Observations.read(spark, farm, DEFAULT_STUDY)
+    matched = seen.zones.match_bundles(seen.feeds["weather"])
+    assert rows_of(matched, zonal.ZONE) == [(list(range(SITES)),)] * DAYS
+
+
+def test_pixels_count_on_the_edge_of_a_box_and_not_between_two_boxes(spark, tmp_path):
+    between = {"lon": 10.035, "lat": 50.005}
+    data = write_inputs(
+        tmp_path,
+        sites=[site(1, 10.0, 50.0), site(2, 10.06, 50.06)],
+        optical_pixels=[optical("2020-07-01", 0.2, lon=10.0 + 0.03), optical("2020-07-01", 0.8, **between)],
+        weather_cells=[weather("2020-07-02", **between)],
+    )
+    assert rows_of(JOBS["daily_observations"](spark, data), "site_id", "date", "ndvi") == [(1, "2020-07-01", 0.2)]
