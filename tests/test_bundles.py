@@ -82,6 +82,7 @@ def test_no_step_shuffles_or_caches_a_row_per_site_and_scene(spark, tiny, monkey
     plans.append(plan_of(JOBS[name](spark, tiny)))
     steps = re.sub(r"#\d+L?", "", "\n".join(plans))
     assert "Exchange hashpartitioning(bundle_id" in steps
+    assert {"packed" in step for step in re.findall(r"MapInArrow add_up.*", steps)} == {True}
     assert not re.search(r"Exchange hashpartitioning\([\w, ]*zone_id, (scene_id, )?date|InMemoryTableScan", steps)
 
 
